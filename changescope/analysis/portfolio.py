@@ -10,7 +10,7 @@ from changescope.functions.materiality import is_material
 from changescope.functions.text import ascii_lower, owner_of
 from changescope.operators.ranking import median_of_counts
 from changescope.operators.timeseries import with_staleness, with_value_changes
-from changescope.plans.daily import turning_points
+from changescope.plans.daily import turning_points, with_signals
 from changescope.plans.staging import NEWEST_FIRST, OLDEST_FIRST
 from changescope.settings import DEFAULTS, Settings
 from changescope.vocabulary import DAY, REPO
@@ -32,12 +32,12 @@ def license_moves(metadata_changes: DataFrame) -> DataFrame:
     )
 
 
-def quiet_after_transfer(daily: DataFrame) -> DataFrame:
+def quiet_after_transfer(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each change of owner with the pushes, staleness and archiving that came on or after it.
 
     A repository's dates are gathered into lists, which hold at most one entry per observed day.
     """
-    rows = with_value_changes(daily, REPO, DAY, "api_full_name", "is_renamed")
+    rows = with_value_changes(with_signals(days, settings), REPO, DAY, "api_full_name", "is_renamed")
     rows = with_value_changes(rows, REPO, DAY, "is_archived", "archiving_changed")
     old_owner, new_owner = owner_of("previous_api_full_name"), owner_of("api_full_name")
     transfer = F.when(

@@ -13,14 +13,13 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-# Groups: date, hours and minutes, seconds, offset.
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ISO_TIME = "yyyy-MM-dd[['T'][ ]HH:mm[:ss][.SSSSSSSSS]][XXX][X]"
+_WITHOUT_OFFSET = r"\A[\d-]+(?:[T ][\d:.]+)?\z"
 
 
 def as_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """The whole number that a JSON value spells, quoted or not; null if it spells none or is too large."""
-    text = as_column(text)
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(data_type))
+    return as_column(text).try_cast(data_type)
 
 
 def as_flag(text: ColumnOrName) -> Column:
@@ -31,12 +30,7 @@ def as_flag(text: ColumnOrName) -> Column:
 
 def as_timestamp(text: ColumnOrName) -> Column:
     """An ISO 8601 time as an instant, taken as UTC when it has no offset; null when it is unreadable."""
-
-    def part(group: int, default: str) -> Column:
-        return F.regexp_replace(F.regexp_extract(text, _ISO_TIME, group), r"\A\z", default)
-
-    spelled_out = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
-    return spelled_out.try_cast("timestamp")
+    return F.try_to_timestamp(F.regexp_replace(text, _WITHOUT_OFFSET, "$0Z"), F.lit(_ISO_TIME))
 
 
 def nested_id(json_text: ColumnOrName) -> Column:

@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changescope.functions import ColumnOrName, as_column
 
 
-def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
-    """The ratio of two whole numbers as a decimal, rounded half away from zero.
+def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
+    """The ratio of two whole-number SQL expressions as a decimal, rounded half away from zero.
 
     It is null unless the denominator is positive. Integer arithmetic rounds ties exactly, which doubles do
     not, and avoids the cost of a decimal division on every row.
     """
-    numerator, denominator = as_column(numerator).cast("bigint"), as_column(denominator).cast("bigint")
-    half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    units = F.call_function("div", numerator * (2 * 10**places) + half, F.when(denominator > 0, denominator * 2))
-    return (units * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(18,{places})")
+    top, bottom = f"bigint({numerator})", f"bigint({denominator})"
+    units = f"({top} * {2 * 10**places} + if({top} < 0, -{bottom}, {bottom})) div (2 * {bottom})"
+    return F.expr(f"if({bottom} > 0, CAST(({units}) * 1E-{places}BD AS DECIMAL(18, {places})), NULL)")
 
 
 def without_trailing_zeros(number: ColumnOrName) -> Column:

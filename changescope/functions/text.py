@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changescope.functions import ColumnOrName, as_column
+from changescope.functions import ColumnOrName
 
 
 def owner_of(full_name: ColumnOrName) -> Column:
@@ -38,4 +38,10 @@ def distinct_items(items: ColumnOrName) -> Column:
 
 def lookup(mapping: Mapping[str, str], key: ColumnOrName) -> Column:
     """The value that a small, fixed mapping holds for ``key``; null when it holds none."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values()))), as_column(key))
+    entries = ", ".join(sql_text(text) for entry in mapping.items() for text in entry)
+    return F.try_element_at(F.expr(f"map({entries})"), key)
+
+
+def sql_text(text: str) -> str:
+    """A Python string as a literal for a SQL expression. Dollars are escaped, or Spark would expand ``${...}``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -10,13 +10,13 @@ from changescope.functions import ColumnOrName, as_column
 VERSION_PARTS = ("major", "minor", "patch")
 
 # The version is the leftmost dotted triple that no further triple follows, so a runtime or platform version
-# in the prefix is passed over. Groups: prefix without a final v, major, minor, patch.
-_VERSION = r"(?s)\A(.*?)[vV]?(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)(?!.*[0-9]\.[0-9]+\.[0-9])"
-_DATE = r"(?<![0-9])(?:19|20)[0-9]{2}[.-][0-9]{1,2}[.-][0-9]{1,2}(?![0-9])"
+# in the prefix is passed over.
+_VERSION = r"(?<!\d)(\d++\.\d++\.\d++)(?!.*\d\.\d+\.\d)"
+_DATE = r"(?<!\d)(?:19|20)\d\d[.-]\d\d?[.-]\d\d?(?!\d)"
 
 # The words that open a prerelease label.
 _PRERELEASE_WORDS = ("alpha", "beta", "rc", "pre", "dev", "canary", "next", "snapshot")
-_PRERELEASE = rf"[0-9]\.[0-9]+\.[0-9]+-((?:{'|'.join(_PRERELEASE_WORDS)})[0-9A-Za-z.-]*)"
+_PRERELEASE = rf"\d\.\d+\.\d+-((?:{'|'.join(_PRERELEASE_WORDS)})[0-9A-Za-z.-]*)"
 
 
 def is_date_version(tag: ColumnOrName) -> Column:
@@ -25,16 +25,15 @@ def is_date_version(tag: ColumnOrName) -> Column:
 
 
 def version_numbers(tag: ColumnOrName) -> Column:
-    """``struct(major, minor, patch)``; null for dates, tags without a triple and parts beyond 32 bits."""
-    parts = [F.regexp_extract(tag, _VERSION, group).try_cast("int") for group in (2, 3, 4)]
-    usable = ~is_date_version(tag) & parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull()
-    return F.when(usable, F.struct(*(part.alias(name) for part, name in zip(parts, VERSION_PARTS))))
+    """``[major, minor, patch]``; null for dates, tags without a triple and parts beyond 32 bits."""
+    triple = F.regexp_extract(tag, rf"(?s)\A(?!.*{_DATE}).*?{_VERSION}", 1)
+    numbers = F.split(triple, r"\.").try_cast("array<int>")
+    return F.when(F.sort_array(numbers)[0].isNotNull(), numbers)
 
 
 def tag_prefix(tag: ColumnOrName) -> Column:
-    """The component a tag belongs to: the text before its version, or the whole tag when it has none."""
-    tag = as_column(tag)
-    return F.when(tag.rlike(_VERSION), F.regexp_extract(tag, _VERSION, 1)).otherwise(tag)
+    """The component a tag belongs to: the text before its version and a final v, or all of it without a version."""
+    return F.regexp_replace(tag, rf"(?s)[vV]?{_VERSION}.*", "")
 
 
 def prerelease_label(tag: ColumnOrName) -> Column:
@@ -42,13 +41,10 @@ def prerelease_label(tag: ColumnOrName) -> Column:
     return F.nullif(F.regexp_extract(tag, _PRERELEASE, 1), F.lit(""))
 
 
-def version_step(before: ColumnOrName, after: ColumnOrName) -> Column:
-    """How two results of :func:`version_numbers` relate: major, minor, patch, same or rollback.
+def version_step(before: str, after: str) -> Column:
+    """How two columns of :func:`version_numbers` relate: major, minor, patch, same or rollback.
 
     The step is null when either version is.
     """
-    before, after = as_column(before), as_column(after)
-    step = F.when(after == before, "same").when(after < before, "rollback")
-    for part in VERSION_PARTS:
-        step = step.when(after[part] > before[part], part)
-    return step
+    raised = " ".join(f"WHEN {after}[{at}] > {before}[{at}] THEN '{part}'" for at, part in enumerate(VERSION_PARTS))
+    return F.expr(f"CASE WHEN {after} = {before} THEN 'same' WHEN {after} < {before} THEN 'rollback' {raised} END")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from abc import ABC, abstractmethod
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescope.functions.dates import hours_between
 from changescope.functions.json import json_object
+from changescope.functions.text import sql_text
 from changescope.operators.keyed import union_all
 from changescope.sources.schemas import TableSchema
 
@@ -19,58 +21,89 @@ Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class Check:
-    """A rule on one table.
-
-    ``violated`` is either a SQL predicate that is true for a bad row, or a function that finds the violations
-    among the named tables. ``severity`` is the status reported when there are any: fail or warn.
-    """
+class Check(ABC):
+    """A rule on one table. ``severity`` is the status that violations give it: fail or warn."""
 
     name: str
     table: str
-    violated: str | Callable[[Tables], DataFrame]
-    severity: str = "fail"
+    severity: str = field(default="fail", kw_only=True)
+
+    @abstractmethod
+    def violations(self, tables: Tables) -> DataFrame:
+        """The rows, or repeated keys, that break the rule."""
+
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """A rule that each row keeps or breaks by itself. ``violated`` is a SQL predicate that is true for a bad row."""
+
+    violated: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        return self.violated(tables) if callable(self.violated) else tables[self.table].where(self.violated)
+        return tables[self.table].where(self.violated)
+
+
+@dataclass(frozen=True)
+class KeyCheck(Check):
+    """A rule that no combination of ``columns`` occurs twice."""
+
+    columns: tuple[str, ...]
+    ignore_nulls: bool
+
+    def keys(self, tables: Tables) -> DataFrame:
+        keys = tables[self.table].select(*self.columns)
+        return keys.dropna() if self.ignore_nulls else keys
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return _repeated(self.keys(tables))
+
+
+@dataclass(frozen=True)
+class QueryCheck(Check):
+    """A rule across rows or tables. ``find`` returns its violations."""
+
+    find: Callable[[Tables], DataFrame]
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return self.find(tables)
 
 
 def not_null(name: str, table: str, *columns: str, severity: str = "fail") -> Check:
     """Rows with a null in any of the columns."""
-    return Check(name, table, " OR ".join(f"`{column}` IS NULL" for column in columns), severity)
+    return RowCheck(name, table, " OR ".join(f"`{column}` IS NULL" for column in columns), severity=severity)
 
 
 def accepted_values(name: str, table: str, column: str, values: Iterable[str]) -> Check:
     """Rows whose value is outside an enumeration. Null passes."""
-    return Check(name, table, f"`{column}` NOT IN ({', '.join(map(_quoted, values))})")
+    return RowCheck(name, table, f"`{column}` NOT IN ({', '.join(map(sql_text, values))})")
 
 
 def row_invariant(name: str, table: str, predicate: str) -> Check:
     """Rows for which a SQL predicate is false. Unknown passes."""
-    return Check(name, table, f"NOT ({predicate})")
+    return RowCheck(name, table, f"NOT ({predicate})")
 
 
 def unique_grain(name: str, table: str, *columns: str) -> Check:
     """Combinations of the columns that occur more than once, null being a value like any other."""
-    return Check(name, table, lambda tables: _repeated(tables[table], columns))
+    return KeyCheck(name, table, columns, ignore_nulls=False)
 
 
 def unique(name: str, table: str, *columns: str) -> Check:
     """Values, or combinations without a null, that occur more than once."""
-    return Check(name, table, lambda tables: _repeated(tables[table].dropna(subset=columns), columns))
+    return KeyCheck(name, table, columns, ignore_nulls=True)
 
 
 def has_parent(name: str, table: str, parent: str, key: str) -> Check:
     """Rows whose key is missing from the parent table."""
-    return Check(name, table, lambda tables: tables[table].dropna(subset=key).join(tables[parent], key, "left_anti"))
 
+    def orphans(tables: Tables) -> DataFrame:
+        return tables[table].dropna(subset=key).join(tables[parent], key, "left_anti")
 
-def _repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
+    return QueryCheck(name, table, orphans)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _repeated(keys: DataFrame) -> DataFrame:
+    return keys.groupBy(*keys.columns).agg(F.expr("count(*) AS occurrences")).where("occurrences > 1")
 
 
 @dataclass(frozen=True)
@@ -83,17 +116,30 @@ class CheckRun:
     def report(self) -> DataFrame:
         """One row per check: ``table_name``, ``check_name``, ``violations`` and ``status``.
 
-        Every check is evaluated whatever the others find. All row predicates on a table share one scan.
+        Every check is evaluated whatever the others find. The row checks on a table share one scan, and all key
+        checks share one shuffle.
         """
-        counted, by_table = [], defaultdict(list)
-        for check in self.checks:
-            if callable(check.violated):
-                counted.append(_tally(check.violations(self.tables), [(check, "count(*)")]))
+        findings, keys, predicates = [], [], defaultdict(list)
+        for number, check in enumerate(self.checks):
+            if isinstance(check, RowCheck):
+                predicates[check.table].append(f"if({check.violated}, {number}, NULL)")
+            elif isinstance(check, KeyCheck):
+                keys.append(_in_typed_slots(check.keys(self.tables), number))
             else:
-                by_table[check.table].append((check, f"count_if({check.violated})"))
-        counted += [_tally(self.tables[table], counters) for table, counters in by_table.items()]
-        return union_all(counted).selectExpr(
-            "table_name", "check_name", "violations", "if(violations = 0, 'pass', severity) AS status"
+                findings.append(check.violations(self.tables).selectExpr(f"{number} AS broken"))
+        for table, broken in predicates.items():
+            findings.append(self.tables[table].selectExpr(f"explode(array({', '.join(broken)})) AS broken"))
+        if keys:
+            findings.append(_repeated(union_all(keys)).select("broken"))
+        results = ", ".join(
+            f"{sql_text(check.table)}, {sql_text(check.name)}, {sql_text(check.severity)}, count_if(broken = {number})"
+            for number, check in enumerate(self.checks)
+        )
+        return (
+            union_all(findings)
+            .where("broken IS NOT NULL")
+            .selectExpr(f"stack({len(self.checks)}, {results}) AS (table_name, check_name, severity, violations)")
+            .selectExpr("table_name", "check_name", "violations", "if(violations = 0, 'pass', severity) AS status")
         )
 
     def violations(self, check_name: str) -> DataFrame:
@@ -112,12 +158,13 @@ class CheckRun:
         )
 
 
-def _tally(rows: DataFrame, counters: Sequence[tuple[Check, str]]) -> DataFrame:
-    results = ", ".join(
-        f"{_quoted(check.table)}, {_quoted(check.name)}, {_quoted(check.severity)}, {counter}"
-        for check, counter in counters
-    )
-    return rows.selectExpr(f"stack({len(counters)}, {results}) AS (table_name, check_name, severity, violations)")
+def _in_typed_slots(keys: DataFrame, number: int) -> DataFrame:
+    """Name key columns after their types, so that the keys of different checks stack into a few shared columns."""
+    slots, used = [], Counter()
+    for column, data_type in keys.dtypes:
+        used[data_type] += 1
+        slots.append(f"`{column}` AS `{data_type} {used[data_type]}`")
+    return keys.selectExpr(f"{number} AS broken", *slots)
 
 
 def schema_report(rows: DataFrame, schema: TableSchema) -> DataFrame:
@@ -129,15 +176,15 @@ def schema_report(rows: DataFrame, schema: TableSchema) -> DataFrame:
     stored, declared = dict(rows.dtypes), schema.types
     findings = []
     for column in declared | stored:
-        data_type = _quoted(stored[column]) if column in stored else "CAST(NULL AS STRING)"
+        data_type = sql_text(stored[column]) if column in stored else "CAST(NULL AS STRING)"
         is_required = column in schema.required if column in declared else "CAST(NULL AS BOOLEAN)"
         nulls = f"count_if(`{column}` IS NULL)" if column in stored else "count(*)"
         type_matches = stored.get(column) == declared.get(column)
-        findings.append(f"{_quoted(column)}, {data_type}, {is_required}, {nulls}, {type_matches}")
+        findings.append(f"{sql_text(column)}, {data_type}, {is_required}, {nulls}, {type_matches}")
     return rows.selectExpr(
         f"stack({len(findings)}, {', '.join(findings)}) AS (column_name, data_type, is_required, null_count, fits)"
     ).selectExpr(
-        f"{_quoted(schema.name)} AS table_name",
+        f"{sql_text(schema.name)} AS table_name",
         "* EXCEPT (fits)",
         "if(fits AND NOT (is_required AND null_count > 0), 'pass', 'fail') AS status",
     )
@@ -148,7 +195,7 @@ def freshness(
 ) -> DataFrame:
     """Grade the age of a table's newest row at each of the given times. An empty table is an error."""
     age = hours_between("newest_at", "checked_at")
-    status: Column = F.when(age <= warn_after_hours, "pass").when(age <= error_after_hours, "warn").otherwise("error")
+    status = F.when(age <= warn_after_hours, "pass").when(age <= error_after_hours, "warn").otherwise("error")
     return (
         rows.agg(F.max(timestamp).alias("newest_at"))
         .select(F.explode(F.lit(list(times)).cast("array<timestamp>")).alias("checked_at"), "newest_at")

@@ -6,16 +6,19 @@ all keys and dates is ever built.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changescope.functions.dates import date_literal
 from changescope.operators.timeseries import in_day_order
 
 
-def with_following_gap(rows: DataFrame, key: str, day: str, last_day: Column) -> DataFrame:
+def with_following_gap(rows: DataFrame, key: str, day: str, last_day: date | None) -> DataFrame:
     """Add ``days_missing``: how many unobserved days follow a row. A key that stops is missing up to ``last_day``."""
-    resumes = F.coalesce(F.lead(day).over(in_day_order(key, day)), F.date_add(last_day, 1))
-    return rows.withColumn("days_missing", F.datediff(resumes, day) - 1)
+    next_day = F.expr(f"lead(`{day}`) OVER ({in_day_order(key, day)})")
+    return rows.withColumn("days_missing", F.datediff(F.coalesce(next_day - 1, date_literal(last_day)), day))
 
 
 def gap_spans(rows: DataFrame, day: str) -> DataFrame:

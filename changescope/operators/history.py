@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changescope.functions.text import sql_text
 from changescope.operators.keyed import latest_per_key
 from changescope.operators.skew import salted_join
-from changescope.operators.timeseries import in_day_order
+from changescope.operators.timeseries import in_day_order, with_previous
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class HistorySpec:
     key: str
     day: str
     tracked: Sequence[str]
-    summaries: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+    summaries: Mapping[str, str] = field(default_factory=dict)
 
 
 class Flag(NamedTuple):
@@ -38,16 +39,19 @@ class Flag(NamedTuple):
     off: str
 
 
-def with_state_sequence(rows: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Add ``opens_state`` for rows that differ from the previous one, and ``state_sequence``, which counts them.
+def with_state_changes(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add ``opens_state`` for a key's first row and for each that differs from the one before.
 
     So A, B, A is three states, and a missing day splits nothing.
     """
     window = in_day_order(spec.key, spec.day)
-    state = F.struct(*spec.tracked)
-    return rows.withColumn("opens_state", ~state.eqNullSafe(F.lag(state).over(window))).withColumn(
-        "state_sequence", F.count_if("opens_state").over(window.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    differs = " OR ".join(f"`{column}` IS DISTINCT FROM lag(`{column}`) OVER ({window})" for column in spec.tracked)
+    return rows.selectExpr("*", f"lag(`{spec.day}`) OVER ({window}) IS NULL OR {differs} AS opens_state")
+
+
+def with_state_sequence(rows: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Add ``state_sequence``, which counts a key's ``opens_state`` rows so far."""
+    return rows.selectExpr("*", f"count_if(opens_state) OVER ({in_day_order(spec.key, spec.day)}) AS state_sequence")
 
 
 def collapse_states(
@@ -59,25 +63,24 @@ def collapse_states(
     several observations, ``last_day`` and ``weight`` name the date of the last one and their number.
     """
     periods = rows.groupBy(spec.key, "state_sequence").agg(
-        F.min(spec.day).alias("valid_from"),
-        F.max(last_day or spec.day).alias("last_observed_date"),
-        (F.sum(weight) if weight else F.count("*")).alias("days_observed_in_state"),
-        *(F.expr(f"first(`{column}`) AS `{column}`") for column in spec.tracked),
-        *(summarize(column).alias(column) for column, summarize in spec.summaries.items()),
+        F.expr(f"min(`{spec.day}`) AS valid_from"),
+        F.expr(f"max(`{last_day or spec.day}`) AS last_observed_date"),
+        F.expr(f"sum({weight or 1}) AS days_observed_in_state"),
+        *(F.expr(f"first(`{column}`) IGNORE NULLS AS `{column}`") for column in spec.tracked),
+        *(F.expr(f"{aggregate}(`{column}`) AS `{column}`") for column, aggregate in spec.summaries.items()),
     )
-    next_start = F.lead("valid_from").over(in_day_order(spec.key, "state_sequence"))
-    return periods.withColumns(
-        {
-            "valid_to": F.date_sub(next_start, 1),
-            "is_initial_state": F.expr("state_sequence = 1"),
-            "is_current_state": next_start.isNull(),
-        }
+    next_start = f"lead(valid_from) OVER ({in_day_order(spec.key, 'state_sequence')})"
+    return periods.selectExpr(
+        "*",
+        f"date_sub({next_start}, 1) AS valid_to",
+        "state_sequence = 1 AS is_initial_state",
+        f"{next_start} IS NULL AS is_current_state",
     )
 
 
 def state_history(observations: DataFrame, spec: HistorySpec) -> DataFrame:
     """Collapse consecutive observations of the same state into validity periods."""
-    return collapse_states(with_state_sequence(observations, spec), spec)
+    return collapse_states(with_state_sequence(with_state_changes(observations, spec), spec), spec)
 
 
 def extend_history(history: DataFrame, observations: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -85,12 +88,10 @@ def extend_history(history: DataFrame, observations: DataFrame, spec: HistorySpe
 
     Each stored period stands in for the observations it summarises, so those need not be read again.
     """
-    shared = [spec.key, *spec.tracked, *spec.summaries]
-    stored = history.select(*shared, F.col("valid_from").alias(spec.day), "last_observed_date", "days_observed_in_state")
-    added = observations.select(*shared, spec.day).withColumns(
-        {"last_observed_date": F.col(spec.day), "days_observed_in_state": F.lit(1)}
-    )
-    sequenced = with_state_sequence(stored.unionByName(added), spec)
+    shared = [spec.key, spec.day, *spec.tracked, *spec.summaries]
+    stored = history.withColumnRenamed("valid_from", spec.day).select(*shared, "last_observed_date", "days_observed_in_state")
+    added = observations.select(*shared).selectExpr("*", f"`{spec.day}` AS last_observed_date", "1 AS days_observed_in_state")
+    sequenced = with_state_sequence(with_state_changes(stored.unionByName(added), spec), spec)
     return collapse_states(sequenced, spec, "last_observed_date", "days_observed_in_state")
 
 
@@ -101,24 +102,23 @@ def attribute_changes(history: DataFrame, key: str, change_types: Mapping[str, s
     ``before_value`` and ``after_value``. All attributes are compared in one pass over the history.
     """
 
-    def comparison(attribute: str, change_type: str | Flag) -> Column:
+    def comparison(attribute: str, change_type: str | Flag) -> str:
         if isinstance(change_type, Flag):
-            label = F.when(F.col(attribute), change_type.on).otherwise(change_type.off)
+            label = f"if(`{attribute}`, {sql_text(change_type.on)}, {sql_text(change_type.off)})"
         else:
-            label = F.lit(change_type)
-        return F.struct(
-            F.lit(attribute).alias("changed_attribute"),
-            label.alias("change_type"),
-            F.expr(f"CAST(_before.`{attribute}` AS STRING) AS before_value"),
-            F.expr(f"CAST(`{attribute}` AS STRING) AS after_value"),
-        )
+            label = sql_text(change_type)
+        return f"{sql_text(attribute)}, {label}, string(`previous_{attribute}`), string(`{attribute}`)"
 
+    comparisons = ", ".join(comparison(*item) for item in change_types.items())
     return (
-        history.withColumn("_before", F.lag(F.struct(*change_types)).over(in_day_order(key, "state_sequence")))
-        .where("_before IS NOT NULL")
-        .select("*", F.inline(F.array(*(comparison(*item) for item in change_types.items()))))
+        with_previous(history, key, "state_sequence", list(change_types))
+        .where("state_sequence > 1")
+        .selectExpr(
+            "*",
+            f"stack({len(change_types)}, {comparisons}) AS (changed_attribute, change_type, before_value, after_value)",
+        )
         .where("before_value IS DISTINCT FROM after_value")
-        .drop("_before")
+        .drop(*(f"previous_{attribute}" for attribute in change_types))
     )
 
 

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changescope.operators.columns import with_computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
@@ -28,10 +30,7 @@ def with_json_object(rows: DataFrame, source: str, data_type: str, name: str) ->
         f"values array<{data_type}>, closed boolean, damaged string",
         _STRICT,
     )
-    intact = F.expr("(_envelope.damaged IS NULL AND _envelope.closed AND size(_envelope.values) = 1) IS TRUE")
-    # A one-row generator keeps later filters from being pushed down with their own copy of the parse.
-    return (
-        rows.select("*", F.explode(F.array(envelope)).alias("_envelope"))
-        .withColumns({name: F.when(intact, F.expr("get(_envelope.values, 0)")), f"{name}_is_readable": intact})
-        .drop("_envelope")
+    intact = "(_envelope.damaged IS NULL AND _envelope.closed AND size(_envelope.values) = 1) IS TRUE"
+    return with_computed_once(rows, "_envelope", envelope).selectExpr(
+        "* EXCEPT (_envelope)", f"if({intact}, _envelope.values[0], NULL) AS {name}", f"{intact} AS {name}_is_readable"
     )

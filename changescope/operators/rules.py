@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescope.functions import ColumnOrName
+from changescope.functions.text import sql_text
+from changescope.operators.columns import with_computed_once
 
 logger = logging.getLogger(__name__)
 
@@ -64,17 +66,15 @@ def match_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
 
     Patterns are constants, so each is compiled once per task and no row is multiplied or shuffled.
     """
-    column = F.col(text)
 
-    def hit(rule: Rule) -> Column:
+    def hit(rule: Rule) -> str:
         # Starting only where a line starts keeps the search linear in the length of a line.
         whole_lines = rf"{_FLAGS}(?:\A|(?<=\n))[^\n]*(?:{rule.pattern})[^\n]*"
-        found = F.array(F.lit(rule.marker_id), F.regexp_extract(column, whole_lines, 0))
-        return F.when(column.rlike(_FLAGS + rule.pattern), found)
+        found = f"array({sql_text(rule.marker_id)}, regexp_extract(`{text}`, {sql_text(whole_lines)}, 0))"
+        return f"if(`{text}` RLIKE {sql_text(_FLAGS + rule.pattern)}, {found}, NULL)"
 
-    hits = F.array_compact(F.array(*map(hit, sorted(rules))).cast("array<array<string>>"))
-    # A one-row generator keeps later filters from being pushed down with their own copy of the scan.
-    return rows.select("*", F.explode(F.array(hits)).alias("_hits")).selectExpr(
+    hits = F.expr(f"array_compact(CAST(array({', '.join(map(hit, sorted(rules)))}) AS array<array<string>>))")
+    return with_computed_once(rows, "_hits", hits).selectExpr(
         "* EXCEPT (_hits)",
         "transform(_hits, hit -> hit[0]) AS matched_markers",
         "CAST(size(_hits) AS BIGINT) AS markers_matched",

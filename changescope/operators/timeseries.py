@@ -8,22 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescope.functions.dates import utc_date
 from changescope.functions.numbers import rounded_ratio
 
 
-def in_day_order(key: str, day: str) -> WindowSpec:
-    """One key's rows from the oldest to the newest."""
-    return Window.partitionBy(key).orderBy(day)
+def in_day_order(key: str, day: str) -> str:
+    """The SQL window of one key's rows from the oldest to the newest."""
+    return f"PARTITION BY `{key}` ORDER BY `{day}`"
 
 
 def with_previous(rows: DataFrame, key: str, day: str, columns: Sequence[str]) -> DataFrame:
     """Add ``previous_{column}``: the value at the key's previous observation, however long ago."""
     window = in_day_order(key, day)
-    return rows.withColumns({f"previous_{column}": F.lag(column).over(window) for column in columns})
+    return rows.selectExpr("*", *(f"lag(`{column}`) OVER ({window}) AS `previous_{column}`" for column in columns))
 
 
 def with_value_changes(rows: DataFrame, key: str, day: str, column: str, flag: str) -> DataFrame:
@@ -32,58 +32,78 @@ def with_value_changes(rows: DataFrame, key: str, day: str, column: str, flag: s
     A key's first row is never flagged: what was already so when observation began is not a change.
     """
     window = in_day_order(key, day)
-    value, previous = F.col(column), F.lag(column).over(window)
-    changed = F.lag(day).over(window).isNotNull() & value.isNotNull() & ~value.eqNullSafe(previous)
-    return rows.withColumns({f"previous_{column}": previous, flag: changed})
+    previous, has_previous = f"lag(`{column}`) OVER ({window})", f"lag(`{day}`) OVER ({window}) IS NOT NULL"
+    return rows.selectExpr(
+        "*",
+        f"{previous} AS `previous_{column}`",
+        f"{has_previous} AND `{column}` IS NOT NULL AND `{column}` IS DISTINCT FROM {previous} AS `{flag}`",
+    )
+
+
+def with_rising_edges(rows: DataFrame, key: str, day: str, edges: Mapping[str, str]) -> DataFrame:
+    """For each ``{edge: flag}``, mark the rows where the flag goes from false to true. Unknown is not false."""
+    window = in_day_order(key, day)
+    return rows.selectExpr(
+        "*", *(f"(`{flag}` AND NOT lag(`{flag}`) OVER ({window})) IS TRUE AS `{edge}`" for edge, flag in edges.items())
+    )
 
 
 def with_deltas(rows: DataFrame, key: str, day: str, metric: str) -> DataFrame:
     """Add ``{metric}_delta_day``, the change since the previous observation, and the count ``days_of_history``."""
     window = in_day_order(key, day)
-    return rows.withColumns(
-        {
-            f"{metric}_delta_day": F.col(metric).cast("bigint") - F.lag(metric).over(window),
-            "days_of_history": F.row_number().over(window).cast("bigint"),
-        }
+    return rows.selectExpr(
+        "*",
+        f"bigint(`{metric}`) - lag(`{metric}`) OVER ({window}) AS `{metric}_delta_day`",
+        f"bigint(row_number() OVER ({window})) AS days_of_history",
     )
 
 
-def with_velocity(rows: DataFrame, key: str, day: str, metric: str, spans: Mapping[str, int]) -> DataFrame:
+def with_growth(rows: DataFrame, key: str, day: str, metric: str, spans: Mapping[str, int]) -> DataFrame:
     """Add the growth of a counter over trailing calendar windows. Needs ``days_of_history``.
 
-    For each named span of N days, growth runs from the earliest observation at most N days back.
-    ``{span}_gain`` and ``{span}_elapsed`` hold the exact fraction and ``{metric}_per_day_{span}`` the rate to
-    three places. Gain and rate are null until the key has N observations, and when no day has elapsed.
+    For each named span of N days, growth runs from the earliest observation at most N days back:
+    ``{span}_gain`` in ``{span}_elapsed`` days. The gain is null until the key has N observations, and when no day
+    has elapsed.
 
     The earliest row inside a window is found as the successor of the last row outside it. That frame only ever
     grows, so Spark spends constant time per row, where a sliding frame would revisit all N days.
     """
     window = in_day_order(key, day)
-    rows = rows.withColumns(
-        {"_next_day": F.lead(day).over(window), "_next_value": F.lead(metric).over(window)}
-    )
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    first_day, first_value = F.first(day).over(so_far), F.first(metric).over(so_far)
-    fractions, rates = {}, {}
+    starts, fractions = [], []
     for span, days in spans.items():
-        outside = f"PARTITION BY `{key}` ORDER BY `{day}` RANGE BETWEEN UNBOUNDED PRECEDING AND {days + 1} PRECEDING"
-        start_day, start_value = F.expr(f"last(_next_day) OVER ({outside})"), F.expr(f"last(_next_value) OVER ({outside})")
-        elapsed = F.datediff(day, F.coalesce(start_day, first_day))
-        gain = F.col(metric).cast("bigint") - F.when(start_day.isNull(), first_value).otherwise(start_value)
-        fractions[f"{span}_elapsed"] = elapsed
-        fractions[f"{span}_gain"] = F.when((elapsed > 0) & F.expr(f"days_of_history >= {days}"), gain)
-        rates[f"{metric}_per_day_{span}"] = rounded_ratio(f"{span}_gain", f"{span}_elapsed", 3)
-    return rows.withColumns(fractions).withColumns(rates).drop("_next_day", "_next_value")
+        outside = f"{window} RANGE BETWEEN UNBOUNDED PRECEDING AND {days + 1} PRECEDING"
+        start = f"`_{span}_start`"
+        starts.append(f"coalesce(last(_next) OVER ({outside}), first(_point) OVER ({window})) AS {start}")
+        fractions += [
+            f"datediff(`{day}`, {start}.day) AS `{span}_elapsed`",
+            f"if(days_of_history >= {days} AND {start}.day < `{day}`, _point.value - {start}.value, NULL) AS `{span}_gain`",
+        ]
+    return (
+        rows.selectExpr("*", f"named_struct('day', `{day}`, 'value', bigint(`{metric}`)) AS _point")
+        .selectExpr(
+            "*",
+            f"named_struct('day', lead(`{day}`) OVER ({window}), 'value', bigint(lead(`{metric}`) OVER ({window}))) AS _next",
+        )
+        .selectExpr("*", *starts)
+        .selectExpr("*", *fractions)
+        .drop("_point", "_next", *(f"_{span}_start" for span in spans))
+    )
+
 
+def velocity(span: str) -> Column:
+    """The growth per day in a span of :func:`with_growth`, to three places."""
+    return rounded_ratio(f"`{span}_gain`", f"`{span}_elapsed`", 3)
 
-def with_spikes(rows: DataFrame, recent: str, baseline: str, multiple: float, flag: str) -> DataFrame:
-    """Flag growth in the ``recent`` span that exceeds ``multiple`` times a positive ``baseline``.
 
-    The spans are those of :func:`with_velocity`. Their fractions are cross-multiplied, so rounding never decides.
+def is_spike(recent: str, baseline: str, multiple: float) -> Column:
+    """Whether growth in the span ``recent`` exceeds ``multiple`` times a positive ``baseline``.
+
+    The spans are those of :func:`with_growth`. Their fractions are cross-multiplied, so rounding never decides.
     """
-    gain, usual_gain = F.col(f"{recent}_gain"), F.col(f"{baseline}_gain")
-    faster = gain * F.col(f"{baseline}_elapsed") > usual_gain * F.col(f"{recent}_elapsed") * multiple
-    return rows.withColumn(flag, (usual_gain > 0) & faster)
+    return F.expr(
+        f"""`{baseline}_gain` > 0
+            AND `{recent}_gain` * `{baseline}_elapsed` > {multiple} * `{baseline}_gain` * `{recent}_elapsed`"""
+    )
 
 
 def with_staleness(rows: DataFrame, day: str, last_active: str, after_days: int, idle_days: str) -> DataFrame:

@@ -7,80 +7,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changescope.functions.dates import date_literal
 from changescope.functions.json import fingerprint
 from changescope.functions.text import name_of, owner_of
 from changescope.operators import timeseries
 from changescope.operators.gaps import with_following_gap
-from changescope.operators.history import HistorySpec, collapse_states, with_state_sequence
+from changescope.operators.history import HistorySpec, collapse_states, with_state_changes, with_state_sequence
 from changescope.settings import DEFAULTS, Settings
 from changescope.vocabulary import DAY, LABELS, REPO, STATE
 
 REPO_HISTORY = HistorySpec(
     REPO,
     DAY,
-    STATE,
+    tracked=["state"],
     summaries={
-        "repo_full_name": F.min,
-        "repo_owner": F.min,
-        "repo_name": F.min,
-        "repo_created_at": F.min,
-        "repo_pushed_at": F.max,
+        "repo_full_name": "min",
+        "repo_owner": "min",
+        "repo_name": "min",
+        "repo_created_at": "min",
+        "repo_pushed_at": "max",
     },
 )
 
-SIGNAL_COLUMNS = (
-    REPO,
-    DAY,
-    *LABELS,
-    "stars",
-    "forks",
-    "open_issues",
-    "stars_delta_day",
-    "days_of_history",
-    "stars_per_day_recent",
-    "stars_per_day_baseline",
-    "has_velocity_history",
-    "has_baseline_history",
-    "is_star_spike",
-    "days_since_push",
-    "is_stale",
-    "velocity_caveat",
-)
-
 
 def with_signals(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add star growth, the spike and stale flags, and a caveat that says why a rate is absent.
-
-    Too little history gives a null rate and never a zero, so a new repository cannot look like a quiet one.
-    """
-    recent, baseline = settings.recent_days, settings.baseline_days
-    rows = timeseries.with_deltas(days, REPO, DAY, "stars")
-    rows = timeseries.with_velocity(rows, REPO, DAY, "stars", {"recent": recent, "baseline": baseline})
-    rows = timeseries.with_spikes(rows, "recent", "baseline", settings.spike_multiple, "is_star_spike")
+    """Add star growth, the spike and stale flags, and ``starts_spike`` and ``goes_stale`` for the day each is set."""
+    spans = {"recent": settings.recent_days, "baseline": settings.baseline_days}
+    has_baseline = F.expr(f"days_of_history >= {settings.baseline_days}")
+    rows = timeseries.with_growth(timeseries.with_deltas(days, REPO, DAY, "stars"), REPO, DAY, "stars", spans)
     rows = timeseries.with_staleness(rows, DAY, "repo_pushed_at", settings.stale_after_days, "days_since_push")
-    return rows.withColumns(
-        {
-            "has_velocity_history": F.expr(f"days_of_history >= {recent}"),
-            "has_baseline_history": F.expr(f"days_of_history >= {baseline}"),
-            "is_star_spike": F.expr(f"days_of_history >= {baseline} AND is_star_spike"),
-            "velocity_caveat": F.expr(
-                f"""CASE WHEN days_of_history < {recent}
-                         THEN 'insufficient history: ' || days_of_history || ' of {recent} days'
-                         WHEN days_of_history < {baseline}
-                         THEN 'no baseline: ' || days_of_history || ' of {baseline} days' END"""
-            ),
-        }
-    )
-
-
-def with_activity_edges(signals: DataFrame) -> DataFrame:
-    """Flag the days on which ``is_stale`` or ``is_star_spike`` goes from false to true; unknown is not false."""
-    return timeseries.with_previous(signals, REPO, DAY, ["is_stale", "is_star_spike"]).selectExpr(
-        "* EXCEPT (previous_is_stale, previous_is_star_spike)",
-        "(is_stale AND NOT previous_is_stale) IS TRUE AS goes_stale",
-        "(is_star_spike AND NOT previous_is_star_spike) IS TRUE AS starts_spike",
-    )
+    rows = rows.withColumn("is_star_spike", has_baseline & timeseries.is_spike(*spans, settings.spike_multiple))
+    return timeseries.with_rising_edges(rows, REPO, DAY, {"starts_spike": "is_star_spike", "goes_stale": "is_stale"})
 
 
 def with_new_releases(days: DataFrame) -> DataFrame:
@@ -91,23 +47,17 @@ def with_new_releases(days: DataFrame) -> DataFrame:
 def daily_facts(days: DataFrame, last_day: date | None, settings: Settings = DEFAULTS) -> DataFrame:
     """Each repository day with its state number, its signals, what begins on it and the gap that follows it.
 
-    One shuffle and one sort serve all of this. Payloads and release notes stay behind, so the rows are narrow.
+    One shuffle and one sort serve all of this. Payloads and release notes stay behind, and a state is spelled out
+    only on the day it opens, so the rows are narrow.
     """
-    rows = with_following_gap(with_new_releases(days), REPO, DAY, date_literal(last_day))
+    rows = with_following_gap(with_new_releases(days), REPO, DAY, last_day)
     rows = timeseries.with_value_changes(rows, REPO, DAY, "repo_full_name", "is_new_name")
-    rows = with_activity_edges(with_signals(with_state_sequence(rows, REPO_HISTORY), settings))
+    rows = with_state_sequence(with_signals(with_state_changes(rows, REPO_HISTORY), settings), REPO_HISTORY)
     return rows.selectExpr(
-        *dict.fromkeys([*SIGNAL_COLUMNS, *STATE]),
-        "observation_id",
-        "repo_created_at",
-        "repo_pushed_at",
-        "state_sequence",
-        "opens_state OR is_new_name AS is_revised",
-        "is_new_release",
+        "* EXCEPT (state, latest_release_tag, previous_latest_release_tag, previous_repo_full_name, is_new_name)",
+        "if(opens_state, state, NULL) AS state",
         "if(is_new_release, previous_latest_release_tag, NULL) AS previous_latest_release_tag",
-        "goes_stale",
-        "starts_spike",
-        "days_missing",
+        "opens_state OR is_new_name AS is_revised",
     )
 
 
@@ -116,10 +66,44 @@ def turning_points(daily: DataFrame) -> DataFrame:
     return daily.where("is_revised OR is_new_release OR goes_stale OR starts_spike OR days_missing > 0")
 
 
+def with_star_rates(daily: DataFrame) -> DataFrame:
+    """Add the recent and the baseline star growth per day."""
+    return daily.withColumns({f"stars_per_day_{span}": timeseries.velocity(span) for span in ("recent", "baseline")})
+
+
+def activity_signals(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The daily signals as readers see them.
+
+    Too little history gives a null rate and a caveat, never a zero, so a new repository cannot look like a quiet one.
+    """
+    recent, baseline = settings.recent_days, settings.baseline_days
+    return with_star_rates(daily).selectExpr(
+        REPO,
+        DAY,
+        *LABELS,
+        "stars",
+        "forks",
+        "open_issues",
+        "stars_delta_day",
+        "days_of_history",
+        "stars_per_day_recent",
+        "stars_per_day_baseline",
+        f"days_of_history >= {recent} AS has_velocity_history",
+        f"days_of_history >= {baseline} AS has_baseline_history",
+        "is_star_spike",
+        "days_since_push",
+        "is_stale",
+        f"""CASE WHEN days_of_history < {recent} THEN 'insufficient history: ' || days_of_history || ' of {recent} days'
+                 WHEN days_of_history < {baseline} THEN 'no baseline: ' || days_of_history || ' of {baseline} days'
+            END AS velocity_caveat""",
+    )
+
+
 def repo_history(sequenced: DataFrame) -> DataFrame:
     """The validity periods of each repository's state, from days that have a ``state_sequence``."""
     named = sequenced.withColumns({"repo_owner": owner_of("repo_full_name"), "repo_name": name_of("repo_full_name")})
-    return collapse_states(named, REPO_HISTORY).withColumns(
+    periods = collapse_states(named, REPO_HISTORY).selectExpr("* EXCEPT (state)", "state.*")
+    return periods.withColumns(
         {
             "api_repo_owner": owner_of("api_full_name"),
             "state_hash": fingerprint(*STATE),
@@ -129,6 +113,11 @@ def repo_history(sequenced: DataFrame) -> DataFrame:
 
 
 def state_openings(daily: DataFrame) -> DataFrame:
-    """Start, state and name of each period. Only days that revise one of these are read, so turning points do."""
-    spec = HistorySpec(REPO, DAY, STATE, {"repo_full_name": F.min})
-    return collapse_states(daily.where("is_revised"), spec).drop("last_observed_date", "days_observed_in_state")
+    """The day on which each period opens, under the period's name. Turning points are enough to find them."""
+    return (
+        daily.where("is_revised")
+        .repartition(REPO)
+        .withColumn("repo_full_name", F.expr(f"min(repo_full_name) OVER (PARTITION BY {REPO}, state_sequence)"))
+        .where("opens_state")
+        .selectExpr(REPO, "state_sequence", f"{DAY} AS valid_from", "repo_full_name", "days_since_push", "state.*")
+    )

@@ -14,7 +14,7 @@ from changescope.functions.numbers import rounded_ratio
 from changescope.operators.history import Flag, attribute_changes
 from changescope.operators.keyed import union_all
 from changescope.operators.rules import Rule
-from changescope.plans.daily import state_openings
+from changescope.plans.daily import state_openings, with_star_rates
 from changescope.plans.releases import release_events
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.schemas import FACT
@@ -81,12 +81,12 @@ def stale_events(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def spike_events(daily: DataFrame) -> DataFrame:
     """An event for the first day of a star spike. The ``multiple`` uses the rounded rates that the reader sees."""
-    multiple = rounded_ratio(F.expr("stars_per_day_recent * 1000"), F.expr("stars_per_day_baseline * 1000"), 2)
+    multiple = rounded_ratio("stars_per_day_recent * 1000", "stars_per_day_baseline * 1000", 2)
     evidence = json_object(
         "stars", "stars_per_day_recent", "stars_per_day_baseline", "multiple", "days_of_history", "detected_at"
     )
     return (
-        _events_on(daily, "starts_spike", "star_spike")
+        with_star_rates(_events_on(daily, "starts_spike", "star_spike"))
         .withColumn("multiple", multiple)
         .withColumns(
             {
@@ -128,9 +128,8 @@ def with_calendar(events: DataFrame) -> DataFrame:
 
 def change_events(daily: DataFrame, log: DataFrame, rules: Sequence[Rule], settings: Settings = DEFAULTS) -> DataFrame:
     """The fact table, from daily facts or their turning points, which are read once per detector."""
-    idle = daily.where("is_revised").selectExpr(REPO, f"{DAY} AS detected_at", "days_since_push")
     events = unify_events(
-        (METADATA_SOURCE, metadata_changes(state_openings(daily)).join(idle, [REPO, "detected_at"])),
+        (METADATA_SOURCE, metadata_changes(state_openings(daily))),
         (RELEASE_SOURCE, release_events(daily, log, rules)),
         (ACTIVITY_SOURCE, stale_events(daily, settings)),
         (ACTIVITY_SOURCE, spike_events(daily)),

@@ -143,7 +143,7 @@ def category_pulse(signals: DataFrame, events: DataFrame, gaps: DataFrame) -> Da
             F.expr("count(*) AS repos_observed"),
             F.expr("sum(gained) AS stars_gained"),
             F.expr("count_if(was_stale) AS repos_stale"),
-            rounded_ratio(F.sum("idle_days"), F.sum("idle_known"), 1).alias("avg_days_since_push"),
+            rounded_ratio("sum(idle_days)", "sum(idle_known)", 1).alias("avg_days_since_push"),
         )
     )
     changes = events.groupBy(F.expr("detected_week AS pulse_week"), "category").agg(

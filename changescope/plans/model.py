@@ -16,15 +16,15 @@ from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources, last_observed_day
 from changescope.sources.schemas import DIGEST, DIMENSION, FACT, MARTS, PULSE, TIMELINE, TableSchema
 from changescope.sources.scratch import materialize, store
-from changescope.vocabulary import DAY, REPO, STATE
+from changescope.vocabulary import DAY, LABELS, REPO
 
 # The staged columns that daily facts are made from: everything but the payloads and the release notes.
 STAGED_COLUMNS = (
     "observation_id",
     REPO,
     DAY,
-    "repo_full_name",
-    *STATE,
+    *LABELS,
+    "state",
     "stars",
     "forks",
     "open_issues",
@@ -123,7 +123,7 @@ class ChangeModel:
 
     @cached_property
     def signals(self) -> DataFrame:
-        return self.daily.selectExpr(*daily.SIGNAL_COLUMNS)
+        return daily.activity_signals(self.daily, self.settings)
 
     @cached_property
     def history(self) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from changescope.operators.checks import (
     Check,
+    QueryCheck,
+    RowCheck,
     Tables,
     accepted_values,
     freshness,
@@ -69,16 +71,16 @@ MODEL_CHECKS = (
     row_invariant("history_validity", "history", "valid_to >= valid_from"),
     row_invariant("metadata_values_differ", "metadata_changes", _VALUES_DIFFER),
     row_invariant("release_values_differ", "releases", _VALUES_DIFFER),
-    Check("release_names_rules", "releases", "change_type = 'breaking_release' AND matched_marker_ids IS NULL"),
+    RowCheck("release_names_rules", "releases", "change_type = 'breaking_release' AND matched_marker_ids IS NULL"),
     unique_grain("signals_grain", "signals", REPO, DAY),
     # After a long gap the recent rate is unknown, and so is the flag. That is worth knowing, but no fault.
     not_null("signals_spike_required", "signals", "is_star_spike", severity="warn"),
     row_invariant(
         "signals_spike_has_history", "signals", "NOT is_star_spike OR (has_velocity_history AND has_baseline_history)"
     ),
-    Check("signals_rate_has_history", "signals", "stars_per_day_recent IS NOT NULL AND NOT has_velocity_history"),
+    RowCheck("signals_rate_has_history", "signals", "stars_per_day_recent IS NOT NULL AND NOT has_velocity_history"),
     unique_grain("gaps_grain", "gaps", REPO, "missing_date"),
-    Check("events_score_range", FACT.name, f"(materiality_score BETWEEN 1 AND {len(LEVELS)}) IS NOT TRUE"),
+    RowCheck("events_score_range", FACT.name, f"(materiality_score BETWEEN 1 AND {len(LEVELS)}) IS NOT TRUE"),
 )
 
 # Required columns, keys and enumerations of every derived table and of the rules. These guard the code and its
@@ -146,11 +148,11 @@ def mart_checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
         accepted_values("dim_category_accepted", DIMENSION.name, "category", CATEGORIES),
         unique_grain("fact_key_unique", FACT.name, "change_key"),
         has_parent("fact_repo_exists", FACT.name, DIMENSION.name, REPO),
-        Check("fact_has_evidence", FACT.name, "evidence IS NULL OR length(evidence) < 3"),
-        Check("fact_not_early", FACT.name, too_early),
+        RowCheck("fact_has_evidence", FACT.name, "evidence IS NULL OR length(evidence) < 3"),
+        QueryCheck("fact_not_early", FACT.name, too_early),
         unique_grain("digest_grain", DIGEST.name, "detected_week", REPO, "change_type"),
         row_invariant("digest_threshold", DIGEST.name, f"materiality_score >= {settings.min_score}"),
-        Check("digest_archived_major", DIGEST.name, lambda tables: archived_major_conflicts(tables[DIGEST.name])),
+        QueryCheck("digest_archived_major", DIGEST.name, lambda tables: archived_major_conflicts(tables[DIGEST.name])),
         unique_grain("pulse_grain", PULSE.name, "pulse_week", "category"),
         row_invariant("pulse_breaking_within_releases", PULSE.name, "breaking_releases <= releases"),
         unique_grain("timeline_grain", TIMELINE.name, REPO, "timeline_month"),

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from changescope.functions import versions
 from changescope.functions.json import json_object
 from changescope.functions.materiality import base_level
+from changescope.operators.columns import with_computed_once
 from changescope.operators.keyed import latest_per_key
 from changescope.operators.rules import Rule, match_rules
 from changescope.vocabulary import DAY, LABELS, REPO
 
 
 def with_version(rows: DataFrame, tag: str) -> DataFrame:
-    """Add what a tag says: ``version`` (a struct), its three parts, the prefix, prerelease label and date flag."""
+    """Add what a tag says: ``version`` (an array), its three parts, the prefix, prerelease label and date flag."""
     return rows.withColumns(
         {
             "is_calver_tag": versions.is_date_version(tag),
@@ -24,7 +25,7 @@ def with_version(rows: DataFrame, tag: str) -> DataFrame:
             "tag_prefix": versions.tag_prefix(tag),
             "prerelease_label": versions.prerelease_label(tag),
         }
-    ).select("*", "version.*")
+    ).selectExpr("*", *(f"version[{at}] AS {part}" for at, part in enumerate(versions.VERSION_PARTS)))
 
 
 def version_catalog(log: DataFrame) -> DataFrame:
@@ -77,15 +78,15 @@ def classify_releases(new: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     releases = with_version(match_rules(new, "notes", rules), "after_value").withColumns(
         {
             "previous_version": versions.version_numbers("before_value"),
+            "previous_tag_prefix": versions.tag_prefix("before_value"),
             "has_breaking_markers": F.expr("markers_matched > 0"),
         }
     )
-    step = versions.version_step("previous_version", "version")
-    is_upgrade = (versions.tag_prefix("before_value") == F.col("tag_prefix")) & step.isin(*versions.VERSION_PARTS)
-    change_type = (
-        F.when(F.col("has_breaking_markers"), "breaking_release")
-        .when(is_upgrade, F.concat(step, F.lit("_release")))
-        .otherwise("release_unclassified")
+    stepped = releases.withColumn("step", versions.version_step("previous_version", "version"))
+    change_type = F.expr(
+        """CASE WHEN has_breaking_markers THEN 'breaking_release'
+                WHEN tag_prefix = previous_tag_prefix AND step IN ('major', 'minor', 'patch') THEN step || '_release'
+                ELSE 'release_unclassified' END"""
     )
     evidence = json_object(
         previous_tag="before_value",
@@ -96,9 +97,9 @@ def classify_releases(new: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         detected_at="detected_at",
     )
     return (
-        releases.withColumns({"change_type": change_type, "evidence": evidence})
-        .withColumn("base_materiality", base_level("change_type"))
-        .drop("notes")
+        with_computed_once(stepped, "change_type", change_type)
+        .withColumns({"base_materiality": base_level("change_type"), "evidence": evidence})
+        .drop("notes", "step")
     )
 
 

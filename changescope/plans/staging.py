@@ -27,10 +27,11 @@ def stage_observations(log: DataFrame, payload_fields: Sequence[str] = ()) -> Da
     """Add the stable repository id and the name the API returned, split names and put topics in order.
 
     No row is dropped. ``topics`` becomes text that does not depend on list order, and the list itself stays as
-    ``topic_list``. Further ``payload_fields`` are read in the same pass and appear as text in the struct ``payload``.
+    ``topic_list``. ``state`` holds the tracked attributes as one struct, which is cheaper to carry and compare.
+    Further ``payload_fields`` are read in the same pass and appear as text in the struct ``payload``.
     """
     parsed = with_json_object(log, "raw_repo_payload", text_fields(["id", "full_name", *payload_fields]), "payload")
-    return parsed.withColumnRenamed("id", "observation_id").withColumns(
+    staged = parsed.withColumnRenamed("id", "observation_id").withColumns(
         {
             REPO: as_integer("payload.id"),
             "api_full_name": F.expr("payload.full_name"),
@@ -41,6 +42,7 @@ def stage_observations(log: DataFrame, payload_fields: Sequence[str] = ()) -> Da
             "topics": sorted_list_text("topics"),
         }
     )
+    return staged.selectExpr("*", f"struct({', '.join(STATE)}) AS state")
 
 
 def stage_runs(runs: DataFrame) -> DataFrame:

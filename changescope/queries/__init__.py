@@ -5,9 +5,25 @@ Queries never write to that folder. Those that run a job give it a new folder un
 
 from __future__ import annotations
 
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions in this package that take ``spark`` and ``data_dir``."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(__path__)
+        for name, function in inspect.getmembers(import_module(f"{__name__}.{module.name}"), inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
 
 def equivalent_sql(name: str) -> str:
     """A second, independent statement of a query in DuckDB SQL over the input tables, to test it against.

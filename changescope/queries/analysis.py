@@ -32,7 +32,7 @@ def license_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quiet_after_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which projects went quiet after changing hands."""
-    return portfolio.quiet_after_transfer(_lazy_model(spark, data_dir).daily)
+    return portfolio.quiet_after_transfer(repo_days(stage_observations(_log(spark, data_dir))))
 
 
 def preexisting_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

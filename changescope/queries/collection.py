@@ -122,4 +122,4 @@ def marker_rules_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the rules as CSV, load that file into a rule table, and say what is wrong with each rule."""
     folder = scratch_folder(spark, "rules")
     write_rules(Sources(spark, data_dir).rules, f"{folder}/csv")
-    return upkeep.load_rules(spark, f"{folder}/csv", f"{folder}/table")
+    return upkeep.load_rules(spark, f"{folder}/csv", folder)

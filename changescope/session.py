@@ -17,6 +17,8 @@ _TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build has several hundred generated classes; with room for all, the next build reuses them compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Keeps streaming state on disk, where it can grow with the number of repositories.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +35,8 @@ def build_session(
         options |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
+            # Listing local folders is quicker than starting a job to list them.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }

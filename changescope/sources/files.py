@@ -12,16 +12,17 @@ class Files:
         context = spark.sparkContext
         self._gateway = context._gateway
         self._hadoop = context._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path
         self._conf = context._jsc.hadoopConfiguration()
 
     def _open(self, path: str):
-        located = self._hadoop.Path(path)
+        located = self._path(path)
         return located.getFileSystem(self._conf), located
 
     def uri(self, path: str) -> str:
         """A path as Spark spells it, with scheme and without dots, so that two paths can be compared."""
         system, located = self._open(path)
-        return self._hadoop.Path(system.makeQualified(located).toString()).toUri().toString()
+        return self._path(system.makeQualified(located).toString()).toUri().toString()
 
     def is_within(self, path: str, folder: str) -> bool:
         """Whether ``path`` is ``folder`` or lies below it."""
@@ -31,6 +32,10 @@ class Files:
         system, located = self._open(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        system, located = self._open(path)
+        return system.getFileStatus(located).getLen()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none when it does not exist."""
         system, located = self._open(folder)
@@ -55,7 +60,7 @@ class Files:
             system = self._hadoop.FileSystem.getLocal(self._conf).getRawFileSystem()
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileUtil.rename(system, self._hadoop.Path(source), located, options)
+        self._hadoop.FileUtil.rename(system, self._path(source), located, options)
 
     def new_folder(self, path: str) -> OwnFolder:
         """Create a folder that did not exist before, which makes it this run's to discard."""

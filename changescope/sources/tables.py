@@ -104,6 +104,12 @@ class KeyedTable:
         self.prepare()
         self._merge(materialize(self._placed(rows, F.lit(False)), "upserts"))
 
+    def replace_groups(self, groups: DataFrame, buckets: Sequence[int], rows: DataFrame) -> None:
+        """Store new rows for some groups of keys that lie in the given buckets, at least one row for each group."""
+        if buckets:
+            others = self._table.read(buckets).join(groups, groups.columns, "left_anti")
+            self._table.rewrite_partitions(others.unionByName(self._placed(rows, F.lit(False))))
+
     def replace_rows(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """Turn the stored rows ``old`` into ``new`` by inserts, updates and deletes.
 

@@ -27,6 +27,10 @@ PUBLISHED = "_PUBLISHED"
 DIGESTED = "_DIGESTED"
 
 
+class NothingPublishedError(LookupError):
+    """The warehouse has no published marts yet."""
+
+
 def observation_log(spark: SparkSession, path: str) -> PartitionedTable:
     """The observation log stored at ``path``, one folder per date."""
     return PartitionedTable(spark, path, STORED_LOG, DAY)
@@ -97,3 +101,8 @@ class Warehouse:
     def published(self) -> Build | None:
         """What readers see: the newest published build. One marker releases all its marts at once."""
         return next((build for build in reversed(self.builds()) if build.has(PUBLISHED)), None)
+
+    def require_published(self) -> Build:
+        if (build := self.published()) is None:
+            raise NothingPublishedError(f"no marts have been published in {self.root}")
+        return build

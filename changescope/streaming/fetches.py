@@ -10,7 +10,7 @@ from changescope.functions.dates import utc_date, utc_hour
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.schemas import TableSchema
 from changescope.sources.tables import KeyedTable
-from changescope.streaming.batches import for_each_batch, refresh_groups
+from changescope.streaming.batches import for_each_batch, record_facts
 
 FETCH_HOURS = TableSchema(
     "fetch_hours",
@@ -59,9 +59,10 @@ def monitor_fetches(
             )
         )
 
-    def update(rows: DataFrame, _: int) -> None:
+    def update(rows: DataFrame, batch_id: int) -> None:
         fetches = distinct_fetches(rows.withColumn("window_start", utc_hour("started_at")))
-        refresh_groups(hours, f"{folder}/ledger", fetches, ["window_start"], summarize)
+        groups, buckets, known = record_facts(fetches, hours.keys, hours.bucket, folder, batch_id)
+        hours.replace_groups(groups, buckets, summarize(known))
 
     hours.prepare()
     return for_each_batch(outcomes, update, folder, every)
@@ -100,8 +101,9 @@ def audit_deliveries(outcomes: DataFrame, landed: DataFrame, folder: str, every:
             )
         )
 
-    def update(rows: DataFrame, _: int) -> None:
-        refresh_groups(audit, f"{folder}/ledger", rows.distinct(), _FETCH, summarize)
+    def update(rows: DataFrame, batch_id: int) -> None:
+        groups, buckets, known = record_facts(rows.distinct(), _FETCH, audit.bucket, folder, batch_id)
+        audit.replace_groups(groups, buckets, summarize(known))
 
     audit.prepare()
     return for_each_batch(successes.unionByName(payloads), update, folder, every)

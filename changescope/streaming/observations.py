@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changescope.operators.history import HistorySpec, attribute_changes, state_history
 from changescope.operators.keyed import union_all
 from changescope.operators.timeseries import with_staleness
-from changescope.plans.daily import with_activity_edges, with_signals
+from changescope.plans.daily import with_signals
 from changescope.plans.events import ATTRIBUTE_CHANGE_TYPES, EVENT_KEY, spike_events, stale_events
 from changescope.plans.staging import NEWEST_FIRST, PREFERENCE, repo_days, stage_observations
 from changescope.settings import DEFAULTS, Settings
@@ -18,7 +18,7 @@ from changescope.sources.inputs import read_table
 from changescope.sources.schemas import TableSchema
 from changescope.sources.scratch import materialize
 from changescope.sources.tables import KeyedTable, hash_bucket
-from changescope.streaming.batches import for_each_batch, refresh_groups
+from changescope.streaming.batches import for_each_batch, record_facts
 from changescope.vocabulary import BASE_LEVELS, DAY, REPO
 
 CURRENT_STATE = TableSchema(
@@ -92,9 +92,10 @@ def watch_critical_changes(observations: DataFrame, folder: str, every: str | No
         changes = attribute_changes(history, REPO, {name: ATTRIBUTE_CHANGE_TYPES[name] for name in _CRITICAL_ATTRIBUTES})
         return changes.where(F.col("change_type").isin(_CRITICAL_TYPES)).withColumnRenamed("valid_from", "detected_at")
 
-    def update(rows: DataFrame, _: int) -> None:
+    def update(rows: DataFrame, batch_id: int) -> None:
         days = repo_days(stage_observations(rows)).select(REPO, DAY, *PREFERENCE, *_CRITICAL_ATTRIBUTES)
-        refresh_groups(alerts, f"{folder}/ledger", days, [REPO], summarize)
+        repos, buckets, known = record_facts(days, [REPO], alerts.bucket, folder, batch_id)
+        alerts.replace_rows(old=alerts.read(buckets).join(repos, REPO, "left_semi"), new=summarize(known))
 
     alerts.prepare()
     return for_each_batch(observations, update, folder, every)
@@ -128,7 +129,7 @@ def watch_activity(
                 .where(f"(is_new AND {DAY} <= known_through) IS NOT TRUE")
             )
         flagged = materialize(
-            with_activity_edges(with_signals(days, settings))
+            with_signals(days, settings)
             .selectExpr("*", f"count(*) {of_repo} - days_of_history <= {settings.baseline_days} AS is_recent")
             .where("is_recent OR goes_stale OR starts_spike"),
             "flagged_days",
