@@ -88,11 +88,14 @@ def related_candidates(log: DataFrame, watchlist: DataFrame, min_score: float =
     watched = (
         _traits(known.where("is_watched"), upstream="parent_id", fork=REPO)
         .groupBy("relation", "trait", "category")
-        .agg(F.expr("count(*) AS repos"), F.expr("min_by(repo_full_name, (-nvl(stars, 0L), repo_full_name)) AS example"))
+        .agg(
+            F.expr("count(*) AS repos"), F.expr("min_by(repo_full_name, (-nvl(stars, 0L), repo_full_name)) AS example")
+        )
         .selectExpr("*", "repos / sum(repos) OVER (PARTITION BY relation, trait) AS share")
     )
     weights = " ".join(f"WHEN '{relation}' THEN {weight}" for relation, weight in _WEIGHTS.items())
-    strength = "CASE relation WHEN 'upstream_of_watched' THEN repos WHEN 'shared_topic' THEN share * share ELSE share END"
+    strength = """CASE relation WHEN 'upstream_of_watched' THEN repos
+                                WHEN 'shared_topic' THEN share * share ELSE share END"""
     offers = _traits(candidates, upstream=REPO, fork="parent_id").drop("category")
     # Decimal weights add up to the same total in any order.
     ties = salted_join(offers, watched, ["relation", "trait"], spread_by=REPO, how="inner").selectExpr(

@@ -41,7 +41,9 @@ def fork_families(log: DataFrame) -> DataFrame:
         "parents",
     )
     traced = repos.join(trace_roots(repos, REPO, "parent_repo_id"), REPO)
-    families = traced.groupBy("root").agg(F.expr("count(*) AS family_size"), F.expr("sum(nvl(stars, 0)) AS family_stars"))
+    families = traced.groupBy("root").agg(
+        F.expr("count(*) AS family_size"), F.expr("sum(nvl(stars, 0)) AS family_stars")
+    )
     return salted_join(traced, families, ["root"], spread_by=REPO).selectExpr(
         REPO, "parent_repo_id", "root AS root_repo_id", "int(depth) AS fork_depth", "family_size", "family_stars"
     )

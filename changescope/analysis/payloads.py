@@ -21,7 +21,7 @@ def key_drift(log: DataFrame) -> DataFrame:
         .groupBy(
             week_start(DAY).alias("week_start"),
             F.expr("map_keys(payload) AS keys"),
-            F.expr("transform(filter(map_entries(payload), entry -> entry.value IS NULL), entry -> entry.key) AS nulls"),
+            F.expr("transform(filter(map_entries(payload), item -> item.value IS NULL), item -> item.key) AS nulls"),
         )
         .agg(F.expr("count(*) AS payloads")),
         "payload_shapes",

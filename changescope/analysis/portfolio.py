@@ -72,7 +72,8 @@ def preexisting_conditions(staged: DataFrame, settings: Settings = DEFAULTS) ->
     flags = ", ".join(f"({condition}) IS TRUE AS {name}" for name, condition in conditions.items())
     then_and_now = ", ".join(f"'{name}', first_day.{name}, last_day.{name}" for name in conditions)
     return (
-        with_staleness(staged.where(f"{REPO} IS NOT NULL"), DAY, "repo_pushed_at", settings.stale_after_days, "idle_days")
+        with_staleness(staged, DAY, "repo_pushed_at", settings.stale_after_days, "idle_days")
+        .where(f"{REPO} IS NOT NULL")
         .groupBy(REPO)
         .agg(
             F.expr(f"min_by(struct(repo_full_name, {DAY}, {flags}), {OLDEST_FIRST}) AS first_day"),

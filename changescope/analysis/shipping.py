@@ -13,9 +13,9 @@ from changescope.operators.ranking import exact_percentiles
 from changescope.operators.rules import Rule, match_rules
 from changescope.operators.timeseries import with_previous
 from changescope.plans.daily import with_new_releases
-from changescope.plans.releases import release_events, with_version
+from changescope.plans.releases import RELEASE_DAY_COLUMNS, release_events, with_version
 from changescope.sources.scratch import materialize
-from changescope.vocabulary import DAY, LABELS, REPO
+from changescope.vocabulary import DAY, REPO
 
 
 def release_cadence(daily: DataFrame, log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -27,10 +27,7 @@ def release_cadence(daily: DataFrame, log: DataFrame, rules: Sequence[Rule]) ->
     notable = materialize(
         with_previous(daily, REPO, DAY, ["repo_pushed_at"])
         .where("is_new_release OR days_of_history = 1 OR repo_pushed_at IS DISTINCT FROM previous_repo_pushed_at")
-        .select(
-            *("observation_id", REPO, DAY, *LABELS),
-            *("repo_pushed_at", "days_since_push", "is_new_release", "previous_latest_release_tag"),
-        ),
+        .select(*RELEASE_DAY_COLUMNS, "repo_pushed_at"),
         "push_days",
     )
     pushes = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from changescope.functions.dates import date_literal
 from changescope.operators.keyed import diff_by_key, union_all, upsert
 from changescope.operators.rules import Rule
+from changescope.operators.skew import salted_join
 from changescope.plans.daily import daily_facts, turning_points
 from changescope.plans.events import EVENT_KEY, change_events, score_events
 from changescope.plans.ingest import LOG_KEY, with_fresh_ids
@@ -102,7 +103,7 @@ def correction_impact(
     staged = materialize(stage_observations(log).selectExpr(*STAGED_COLUMNS).dropna(subset=REPO), "staged")
     replaced = staged.join(batch, LOG_KEY, "left_semi")
     affected = materialize(arrivals.select(REPO).union(replaced.select(REPO)).distinct(), "affected")
-    before = staged.join(affected, REPO, "left_semi")
+    before = salted_join(staged, affected, [REPO], "observation_id", "left_semi")
     last_day = last_observed_day(log)
 
     def events(rows: DataFrame, notes: DataFrame) -> DataFrame:

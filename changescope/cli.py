@@ -22,12 +22,21 @@ from changescope.session import build_session
 from changescope.settings import Settings
 from changescope.sources.inputs import Sources, read_stream, table_path
 from changescope.sources.rule_files import starter_rules, write_rules
-from changescope.sources.schemas import FETCH_OUTCOMES, LANDED_PAYLOADS, OBSERVATIONS, WATCHLIST
+from changescope.sources.schemas import FETCH_OUTCOMES, LANDED_PAYLOADS, OBSERVATIONS, WATCHLIST, TableSchema
 from changescope.sources.scratch import scratch_scope
 from changescope.sources.warehouse import NothingPublishedError, Warehouse
 from changescope.streaming import fetches, landing, observations
 
-_STREAMS = ("load", "refresh", "breaking-notes", "current-state", "critical-alerts", "activity-alerts", "fetches", "audit")
+_STREAMS = (
+    "load",
+    "refresh",
+    "breaking-notes",
+    "current-state",
+    "critical-alerts",
+    "activity-alerts",
+    "fetches",
+    "audit",
+)
 _REFUSALS = (EmptyWatchlistError, collect.NothingCollectedError, NothingPublishedError, PublishRefusedError)
 
 
@@ -69,9 +78,10 @@ class Commands:
         self._show(collect.plan_restart(self.warehouse.over(self.sources), self.options.out))
 
     def transform(self) -> None:
-        """Rebuild, check and publish the marts from the warehouse's logs."""
+        """Rebuild, check and publish the marts."""
+        sources = self.warehouse.over(self.sources) if self.options.logs == "warehouse" else self.sources
         job = transform.publish_if_sound if self.options.gated else transform.build_warehouse
-        result = job(self.warehouse.over(self.sources), self.warehouse, self.options.now, self.settings)
+        result = job(sources, self.warehouse, self.options.now, self.settings)
         self._show(result.build.table(transform.CHECK_REPORT).where("status != 'pass'"))
         if result.outcome != "published":
             raise PublishRefusedError(f"{result.outcome}: see {result.build.path}")
@@ -94,7 +104,7 @@ class Commands:
         sources, warehouse, settings, every = self.sources, self.warehouse, self.settings, self.options.every
         folder = f"{warehouse.root}/streams/{self.options.name}"
 
-        def arriving(schema) -> DataFrame:
+        def arriving(schema: TableSchema) -> DataFrame:
             return read_stream(self.spark, table_path(self.options.data, schema), schema)
 
         match self.options.name:
@@ -176,8 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.verify, "data")
     command(Commands.collect, "data", "warehouse")
     command(Commands.resume, "data", "warehouse", "out")
-    for job in (Commands.transform, Commands.run_day):
-        timed = command(job, "data", "warehouse")
+    building = command(Commands.transform, "data", "warehouse")
+    building.add_argument("--logs", choices=("warehouse", "data"), default="warehouse", help="whose logs to read")
+    for timed in (building, command(Commands.run_day, "data", "warehouse")):
         timed.add_argument("--now", type=_instant, default=now, help="ISO time of the run; UTC without an offset")
         timed.add_argument("--gated", action="store_true", help="publish only if sources are fresh and checks pass")
     rendering = command(Commands.digest, "warehouse")

@@ -10,7 +10,7 @@ from changescope.jobs.transform import build_warehouse, publish_if_sound
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.files import Files
-from changescope.sources.inputs import Sources
+from changescope.sources.inputs import Sources, last_observed_day
 from changescope.sources.warehouse import Warehouse
 
 STAGES = ("collect", "transform", "digest")
@@ -31,7 +31,8 @@ def run_day(
     """Run the stages in order, up to ``through``, and return those that had to be run.
 
     ``now`` identifies the run. Each finished stage is recorded under it, so calling again with the same time
-    resumes after the last finished stage; a stage that was cut short is simply repeated.
+    resumes after the last finished stage; a stage that was cut short is simply repeated. Digests are rendered as
+    of the merged log's last day.
     """
 
     def collect() -> None:
@@ -45,7 +46,7 @@ def run_day(
 
     def digest() -> None:
         if digest_is_due(warehouse):
-            render_published(warehouse, now.date())
+            render_published(warehouse, last_observed_day(warehouse.log.read()))
 
     now = now.astimezone(timezone.utc)
     files, ran = Files(sources.spark), []

@@ -44,7 +44,8 @@ def quiet_examples(days: DataFrame, last_day: date | None, horizon_days: int = 3
             F.expr(f"count_if({lately} AND datediff({DAY}, push_date) <= 7) AS active_days"),
         )
         .where("last_push IS NOT NULL")
-        .withColumns({"idle_days": F.datediff("cutoff", utc_date("last_push")), "label": F.expr("next_push <= last_push")})
+        .withColumn("idle_days", F.datediff("cutoff", utc_date("last_push")))
+        .withColumn("label", F.expr("next_push <= last_push"))
     )
 
 
@@ -70,6 +71,7 @@ def star_trend(
     points = days.withColumn("age", F.datediff(DAY, date_literal(last_day))).selectExpr(
         REPO, f"if(age >= -{window_days} AND stars IS NOT NULL, named_struct('x', bigint(age), 'y', stars), NULL) AS p"
     )
+    slope = "try_divide(points * xy - x * y, points * xx - x * x)"
     return (
         points.groupBy(REPO)
         .agg(
@@ -79,7 +81,7 @@ def star_trend(
             F.expr("sum(p.x * p.x) AS xx"),
             F.expr("sum(p.x * p.y) AS xy"),
         )
-        .selectExpr("*", f"if(points >= {min_points}, try_divide(points * xy - x * y, points * xx - x * x), NULL) AS slope")
+        .selectExpr("*", f"if(points >= {min_points}, {slope}, NULL) AS slope")
         .selectExpr(
             REPO,
             "points",

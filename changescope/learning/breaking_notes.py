@@ -40,7 +40,8 @@ def score_notes(notes: DataFrame) -> DataFrame:
     lasso penalty leaves the many ordinary words without weight.
     """
     tokens = materialize(notes, "notes").withColumn("words", words("notes"))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(tokens).withColumn("terms", F.concat("words", "pairs"))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(tokens)
+    terms = paired.withColumn("terms", F.concat("words", "pairs"))
     features = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True).transform(terms)
     classifier = LogisticRegression(regParam=0.05, elasticNetParam=0.5, maxIter=30)
     return with_probability(features, classifier, "breaking_probability").select(

@@ -33,7 +33,9 @@ def suggest_categories(profiles: DataFrame) -> DataFrame:
     # At most one label per assigned category.
     labels = sorted(row.label for row in train.select("label").distinct().collect())
     if not labels:
-        return profiles.selectExpr("* EXCEPT (terms)", "string(NULL) AS suggested_category", "double(NULL) AS confidence")
+        return profiles.selectExpr(
+            "* EXCEPT (terms)", "string(NULL) AS suggested_category", "double(NULL) AS confidence"
+        )
     vectorizer = CountVectorizer(inputCol="terms", outputCol="features").fit(train)
     indexed = train.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
     model = NaiveBayes(labelCol="label_index", smoothing=0.5).fit(vectorizer.transform(indexed))

@@ -89,10 +89,11 @@ def extend_history(history: DataFrame, observations: DataFrame, spec: HistorySpe
     Each stored period stands in for the observations it summarises, so those need not be read again.
     """
     shared = [spec.key, spec.day, *spec.tracked, *spec.summaries]
-    stored = history.withColumnRenamed("valid_from", spec.day).select(*shared, "last_observed_date", "days_observed_in_state")
-    added = observations.select(*shared).selectExpr("*", f"`{spec.day}` AS last_observed_date", "1 AS days_observed_in_state")
+    last_day, weight = "last_observed_date", "days_observed_in_state"
+    stored = history.withColumnRenamed("valid_from", spec.day).select(*shared, last_day, weight)
+    added = observations.select(*shared).selectExpr("*", f"`{spec.day}` AS {last_day}", f"1 AS {weight}")
     sequenced = with_state_sequence(with_state_changes(stored.unionByName(added), spec), spec)
-    return collapse_states(sequenced, spec, "last_observed_date", "days_observed_in_state")
+    return collapse_states(sequenced, spec, last_day, weight)
 
 
 def attribute_changes(history: DataFrame, key: str, change_types: Mapping[str, str | Flag]) -> DataFrame:

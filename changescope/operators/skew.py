@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SHARD = 200_000
+ROWS_PER_SHARD = 50_000
 # Bounds the broadcast. A key outside the heaviest 10,000 holds under 0.01% of the rows and is joined unsplit.
 MAX_HOT_KEYS = 10_000
 

@@ -69,21 +69,18 @@ def with_growth(rows: DataFrame, key: str, day: str, metric: str, spans: Mapping
     grows, so Spark spends constant time per row, where a sliding frame would revisit all N days.
     """
     window = in_day_order(key, day)
+    point = f"struct(`{day}` AS day, bigint(`{metric}`) AS value)"
+    successor = f"struct(lead(`{day}`) OVER ({window}) AS day, bigint(lead(`{metric}`) OVER ({window})) AS value)"
     starts, fractions = [], []
     for span, days in spans.items():
         outside = f"{window} RANGE BETWEEN UNBOUNDED PRECEDING AND {days + 1} PRECEDING"
         start = f"`_{span}_start`"
+        is_known = f"days_of_history >= {days} AND {start}.day < `{day}`"
         starts.append(f"coalesce(last(_next) OVER ({outside}), first(_point) OVER ({window})) AS {start}")
-        fractions += [
-            f"datediff(`{day}`, {start}.day) AS `{span}_elapsed`",
-            f"if(days_of_history >= {days} AND {start}.day < `{day}`, _point.value - {start}.value, NULL) AS `{span}_gain`",
-        ]
+        fractions.append(f"datediff(`{day}`, {start}.day) AS `{span}_elapsed`")
+        fractions.append(f"if({is_known}, _point.value - {start}.value, NULL) AS `{span}_gain`")
     return (
-        rows.selectExpr("*", f"named_struct('day', `{day}`, 'value', bigint(`{metric}`)) AS _point")
-        .selectExpr(
-            "*",
-            f"named_struct('day', lead(`{day}`) OVER ({window}), 'value', bigint(lead(`{metric}`) OVER ({window}))) AS _next",
-        )
+        rows.selectExpr("*", f"{point} AS _point", f"{successor} AS _next")
         .selectExpr("*", *starts)
         .selectExpr("*", *fractions)
         .drop("_point", "_next", *(f"_{span}_start" for span in spans))

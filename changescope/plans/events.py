@@ -73,7 +73,9 @@ def _events_on(daily: DataFrame, flag: str, change_type: str) -> DataFrame:
 
 def stale_events(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """An event for the day on which an active repository becomes stale."""
-    evidence = json_object("days_since_push", threshold_days=F.lit(settings.stale_after_days), detected_at="detected_at")
+    evidence = json_object(
+        "days_since_push", threshold_days=F.lit(settings.stale_after_days), detected_at="detected_at"
+    )
     return _events_on(daily, "goes_stale", "went_stale").withColumns(
         {"before_value": F.lit("active"), "after_value": F.lit("stale"), "evidence": evidence}
     )

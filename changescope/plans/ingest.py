@@ -42,7 +42,8 @@ def inspect_payloads(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
     deliveries are still there; what follows removes them together with its own grouping.
     """
     settings = watchlist.select("repo_full_name", "category", "priority")
-    rows = salted_join(landed, settings, ["repo_full_name"], spread_by="landing_id")
+    # Payloads are wide and costly to parse, so a much-requested name is cut into small shards.
+    rows = salted_join(landed, settings, ["repo_full_name"], spread_by="landing_id", rows_per_shard=2_000)
     rows = with_json_object(rows, "repo_json", _REPO_FIELDS, "repo")
     rows = with_json_object(rows, "release_json", _RELEASE_FIELDS, "release")
     reason = (

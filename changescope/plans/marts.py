@@ -31,9 +31,10 @@ def repo_dimension(history: DataFrame, signals: DataFrame, events: DataFrame, ou
     """
     latest = signals.groupBy(REPO).agg(
         F.expr("count(*) AS days_tracked"),
+        F.expr(f"max_by(is_stale, {DAY}) IS TRUE AS is_stale"),
         *(
             F.expr(f"max_by({column}, {DAY}) AS {column}")
-            for column in ("stars", "forks", "open_issues", "days_since_push", "is_stale")
+            for column in ("stars", "forks", "open_issues", "days_since_push")
         ),
     )
     changes = events.groupBy(REPO).agg(
@@ -47,7 +48,7 @@ def repo_dimension(history: DataFrame, signals: DataFrame, events: DataFrame, ou
         .join(latest, REPO)
         .join(changes, REPO, "left")
         .join(missing, REPO, "left")
-        .fillna({"is_stale": False, "total_change_events": 0, "material_change_events": 0, "missing_observation_days": 0})
+        .fillna(0, ["total_change_events", "material_change_events", "missing_observation_days"])
         .selectExpr(
             "*",
             "valid_from AS current_state_since",
@@ -110,7 +111,8 @@ def weekly_digest(groups: DataFrame, gaps: DataFrame) -> DataFrame:
     # One row per calendar week.
     blind_spots = F.broadcast(weekly_gaps(gaps).toDF("detected_week", *counts))
     ranked = number_rows(groups.drop("all_after_values"), order, "digest_rank", within=["detected_week"])
-    return with_iso_week(ranked).join(blind_spots, "detected_week", "left").fillna(0, counts).selectExpr(*DIGEST.columns)
+    digest = with_iso_week(ranked).join(blind_spots, "detected_week", "left").fillna(0, counts)
+    return digest.selectExpr(*DIGEST.columns)
 
 
 def pulse_grid(signals: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ STRUCTURE_CHECKS = (
     unique("gaps_key_unique", "explained_gaps", "gap_key"),
     accepted_values("gaps_reason_accepted", "explained_gaps", "gap_reason", GAP_REASONS),
     accepted_values("fact_type_accepted", FACT.name, "change_type", BASE_LEVELS),
-    accepted_values("fact_source_accepted", FACT.name, "source_model", [METADATA_SOURCE, RELEASE_SOURCE, ACTIVITY_SOURCE]),
+    accepted_values(
+        "fact_source_accepted", FACT.name, "source_model", [METADATA_SOURCE, RELEASE_SOURCE, ACTIVITY_SOURCE]
+    ),
     accepted_values("fact_base_level_accepted", FACT.name, "base_materiality", LEVELS),
     accepted_values("fact_level_accepted", FACT.name, "materiality", LEVELS),
     accepted_values("digest_level_accepted", DIGEST.name, "materiality", LEVELS),
@@ -160,6 +162,11 @@ def mart_checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
     )
 
 
+def all_checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
+    """The checks of every layer."""
+    return (*SOURCE_CHECKS, *MODEL_CHECKS, *mart_checks(settings), *STRUCTURE_CHECKS)
+
+
 def source_freshness(sources: Sources, times: Sequence[datetime], settings: Settings = DEFAULTS) -> DataFrame:
     """Grade the age of the newest observation and the newest run at each of the given times."""
     clocks = {OBSERVATIONS: "observed_at", RUNS: "started_at"}

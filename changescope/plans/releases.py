@@ -15,6 +15,17 @@ from changescope.operators.keyed import latest_per_key
 from changescope.operators.rules import Rule, match_rules
 from changescope.vocabulary import DAY, LABELS, REPO
 
+# The daily facts that a release event is made from.
+RELEASE_DAY_COLUMNS = (
+    "observation_id",
+    REPO,
+    DAY,
+    *LABELS,
+    "days_since_push",
+    "is_new_release",
+    "previous_latest_release_tag",
+)
+
 
 def with_version(rows: DataFrame, tag: str) -> DataFrame:
     """Add what a tag says: ``version`` (an array), its three parts, the prefix, prerelease label and date flag."""

@@ -92,7 +92,12 @@ def with_day_choice(staged: DataFrame) -> DataFrame:
 def set_aside_observations(choices: DataFrame) -> DataFrame:
     """From :func:`with_day_choice`, the observations that no history uses, so that none vanishes silently."""
     return choices.where("set_aside_reason IS NOT NULL").selectExpr(
-        "observation_id", "repo_full_name", DAY, REPO, "set_aside_reason AS reason", "chosen_id AS chosen_observation_id"
+        "observation_id",
+        "repo_full_name",
+        DAY,
+        REPO,
+        "set_aside_reason AS reason",
+        "chosen_id AS chosen_observation_id",
     )
 
 

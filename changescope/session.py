@@ -15,10 +15,11 @@ _TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build has several hundred generated classes; with room for all, the next build reuses them compiled.
-    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Keeps streaming state on disk, where it can grow with the number of repositories.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +36,9 @@ def build_session(
         options |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
+            # The log compresses very well, so even a few megabytes are worth a task of their own.
+            "spark.sql.files.openCostInBytes": "512k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
             # Listing local folders is quicker than starting a job to list them.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.ui.enabled": "false",

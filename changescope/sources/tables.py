@@ -36,11 +36,11 @@ class PartitionedTable:
         """The partitions that some rows fall into."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
-
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. A folder that holds anything else is refused, in case the path is mistaken."""
+        own = (f"{self.partition}=", "_", ".")
+        if foreign := [name for name in self._files.names_in(self.path) if not name.startswith(own)]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]}, so it is not a table by {self.partition}")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def prepare(self) -> None:

@@ -84,7 +84,9 @@ def audit_deliveries(outcomes: DataFrame, landed: DataFrame, folder: str, every:
     """
     audit = deliveries(outcomes.sparkSession, folder)
     # A row without a landing id stands for a successful fetch.
-    successes = outcomes.where("status = 'ok'").selectExpr("run_id", "repo AS repo_full_name", "bigint(NULL) AS landing_id")
+    successes = outcomes.where("status = 'ok'").selectExpr(
+        "run_id", "repo AS repo_full_name", "bigint(NULL) AS landing_id"
+    )
     payloads = landed.dropna(subset=_FETCH).select(*_FETCH, "landing_id")
 
     def summarize(seen: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ ACTIVITY_ALERTS = TableSchema(
     repo_full_name string NOT NULL, before_value string, after_value string
     """,
 )
-_RECENT_DAYS = TableSchema("recent_days", "github_repo_id bigint, observed_date date, stars int, repo_pushed_at timestamp")
+_RECENT_DAYS = TableSchema(
+    "recent_days", "github_repo_id bigint, observed_date date, stars int, repo_pushed_at timestamp"
+)
 
-_CRITICAL_ATTRIBUTES = ("api_full_name", "license_spdx", "is_archived")
+_CRITICAL_ATTRIBUTES = {name: ATTRIBUTE_CHANGE_TYPES[name] for name in ("api_full_name", "license_spdx", "is_archived")}
 _CRITICAL_TYPES = [change_type for change_type, level in BASE_LEVELS.items() if level == "critical"]
 
 
@@ -88,8 +90,8 @@ def watch_critical_changes(observations: DataFrame, folder: str, every: str | No
     alerts = critical_alerts(observations.sparkSession, folder)
 
     def summarize(seen: DataFrame) -> DataFrame:
-        history = state_history(repo_days(seen), HistorySpec(REPO, DAY, _CRITICAL_ATTRIBUTES))
-        changes = attribute_changes(history, REPO, {name: ATTRIBUTE_CHANGE_TYPES[name] for name in _CRITICAL_ATTRIBUTES})
+        history = state_history(repo_days(seen), HistorySpec(REPO, DAY, list(_CRITICAL_ATTRIBUTES)))
+        changes = attribute_changes(history, REPO, _CRITICAL_ATTRIBUTES)
         return changes.where(F.col("change_type").isin(_CRITICAL_TYPES)).withColumnRenamed("valid_from", "detected_at")
 
     def update(rows: DataFrame, batch_id: int) -> None:
@@ -137,7 +139,8 @@ def watch_activity(
         arrived = flagged.where("is_new")
         alerts = union_all(map(ACTIVITY_ALERTS.conform, [stale_events(arrived, settings), spike_events(arrived)]))
         alerts.write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
-        _RECENT_DAYS.conform(flagged.where("is_recent")).write.mode("overwrite").parquet(f"{folder}/state/{batch_id % 2}")
+        state = _RECENT_DAYS.conform(flagged.where("is_recent"))
+        state.write.mode("overwrite").parquet(f"{folder}/state/{batch_id % 2}")
 
     Files(spark).make_folder(f"{folder}/table")
     return for_each_batch(observations, update, folder, every)

@@ -47,7 +47,9 @@ def values(rows: DataFrame, *columns: str) -> list:
     return found[0].to_pylist() if found.num_columns == 1 else list(zip(*(part.to_pylist() for part in found.columns)))
 
 
-def seen(repo: int | None, on: int, api_name: str | None = None, payload: Mapping | None = None, **columns: Any) -> dict:
+def seen(
+    repo: int | None, on: int, api_name: str | None = None, payload: Mapping | None = None, **columns: Any
+) -> dict:
     """An observation of a repository on a day. Without a repository it has no payload."""
     name = columns.get("repo_full_name", f"org/repo{repo}")
     answer = {"id": repo, "full_name": api_name or name, **(payload or {})}

@@ -19,7 +19,12 @@ def test_distinct_estimates_are_close_at_every_grain(spark):
     groups = defaultdict(list)
     for repo, owner, on, category, pushed in values(staged.where("github_repo_id IS NOT NULL")):
         week, is_active = on.isocalendar().week, pushed is not None and (on - pushed.date()).days <= 7
-        for key in (("week_category", week, category), ("week", week, None), ("category", None, category), ("all", None, None)):
+        for key in (
+            ("week_category", week, category),
+            ("week", week, None),
+            ("category", None, category),
+            ("all", None, None),
+        ):
             groups[key].append((repo, owner, repo if is_active else None))
     found = values(estimates.active_repo_estimates(staged))
     assert len(found) == len(groups)

@@ -10,7 +10,7 @@ from changescope.sources.schemas import TableSchema
 from changescope.sources.scratch import materialize
 from tests.builders import at, model, run, seen, table, values
 
-ALL_CHECKS = (*quality.SOURCE_CHECKS, *quality.MODEL_CHECKS, *quality.mart_checks(), *quality.STRUCTURE_CHECKS)
+ALL_CHECKS = quality.all_checks()
 
 # Per table, the values that a spoiled copy of its rows gets.
 FAULTS = {
@@ -37,14 +37,17 @@ FAULTS = {
 
 @pytest.fixture(scope="module")
 def sound_tables(spark):
-    observations = [seen(1, 1, latest_release_tag="v1.0.0"), seen(1, 3, latest_release_tag="v2.0.0", license_spdx="MIT")]
+    observations = [
+        seen(1, 1, latest_release_tag="v1.0.0"),
+        seen(1, 3, latest_release_tag="v2.0.0", license_spdx="MIT"),
+    ]
     built = model(spark, observations, [run(1)])
     return {name: materialize(built[name], name) for name in {check.table for check in ALL_CHECKS}}
 
 
 def test_sound_tables_pass_every_check(sound_tables):
     report = checks.CheckRun(ALL_CHECKS, sound_tables).report()
-    assert values(report, "check_name", "violations", "status") == sorted((check.name, 0, "pass") for check in ALL_CHECKS)
+    assert values(report.drop("table_name")) == sorted((check.name, 0, "pass") for check in ALL_CHECKS)
 
 
 def test_every_check_catches_a_planted_fault(sound_tables):

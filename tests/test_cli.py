@@ -21,7 +21,9 @@ def places(spark, tmp_path):
 
 def test_from_landed_payloads_to_a_digest(places, tmp_path, capsys):
     release = '{"tag_name": "v1.0.1", "body": "Tidy up"}'
-    data, warehouse = places(landed=[landing(1, 1, 2, release_json=release)], outcomes=[outcome(2, "org/repo1", "ok", on=2)])
+    data, warehouse = places(
+        landed=[landing(1, 1, 2, release_json=release)], outcomes=[outcome(2, "org/repo1", "ok", on=2)]
+    )
     assert main(["starter-rules", "--out", str(tmp_path / "rules")]) == 0
     assert main(["load-rules", "--csv", str(tmp_path / "rules"), *data]) == 0
     assert main(["copy-logs", *data, *warehouse]) == 0

@@ -114,7 +114,10 @@ def test_a_rule_outranks_the_version_step(warehouse):
 
 
 def test_high_priority_adds_a_level_up_to_critical(warehouse):
-    assert values(of(warehouse.events, 9), "change_type", "materiality_score") == [("archived", 4), ("patch_release", 2)]
+    assert values(of(warehouse.events, 9), "change_type", "materiality_score") == [
+        ("archived", 4),
+        ("patch_release", 2),
+    ]
 
 
 def test_a_year_without_a_push_takes_a_level(warehouse):
@@ -128,7 +131,9 @@ def test_going_stale_is_reported_once_and_only_from_a_known_state(warehouse):
 
 
 def test_a_lasting_spike_is_one_event_with_its_rates(warehouse):
-    [(on, before, after, evidence)] = values(of(warehouse.events, 13), "detected_at", "before_value", "after_value", "evidence")
+    [(on, before, after, evidence)] = values(
+        of(warehouse.events, 13), "detected_at", "before_value", "after_value", "evidence"
+    )
     assert (on, before, after) == (day(101), "2.100", "15.143")
     assert json.loads(evidence)["multiple"] == 7.21
 

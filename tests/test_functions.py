@@ -72,7 +72,9 @@ def test_only_one_whole_json_object_is_parsed(spark):
 
 
 def test_fingerprints_tell_apart_what_concatenation_would_not(spark):
-    rows = table(spark, "a string, b string", [("x", None), (None, "x"), ("", "x"), ("x", ""), ("null", None), (None, None)])
+    rows = table(
+        spark, "a string, b string", [("x", None), (None, "x"), ("", "x"), ("x", ""), ("null", None), (None, None)]
+    )
     hashes = values(rows.union(rows).select(json.fingerprint("a", "b").alias("hash")))
     assert len(set(hashes)) == 6 and {len(value) for value in hashes} == {64}
 
@@ -142,7 +144,9 @@ def test_tags(spark):
     assert {row[0]: row[1:] for row in found} == expected
 
 
-@pytest.mark.parametrize("setting", [{"recent_days": 0}, {"baseline_days": 3}, {"min_score": 5}, {"warn_after_hours": 99}])
+@pytest.mark.parametrize(
+    "setting", [{"recent_days": 0}, {"baseline_days": 3}, {"min_score": 5}, {"warn_after_hours": 99}]
+)
 def test_settings_refuse_contradictions(setting):
     with pytest.raises(ValueError):
         Settings(**setting)

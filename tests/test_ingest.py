@@ -42,7 +42,9 @@ def test_unusable_payloads_get_the_first_reason_that_applies(spark, as_if_large)
         landing(8, 1, 1, repo_full_name=None),
     ]
     given = sources(spark, landed=landed)
-    quarantine = ingest.quarantined_payloads(ingest.inspect_payloads(given.landed, normalize_watchlist(given.watchlist)))
+    quarantine = ingest.quarantined_payloads(
+        ingest.inspect_payloads(given.landed, normalize_watchlist(given.watchlist))
+    )
     assert dict(values(quarantine, "landing_id", "reason")) == {
         1: "missing_field",
         2: "not_watched",
@@ -78,7 +80,15 @@ def test_a_mistyped_field_harms_no_other(spark):
 
 
 def test_a_repository_counts_once_per_run(spark):
-    tries = [("a", "failed"), ("a", "ok"), ("a", "ok"), ("b", "skipped"), ("c", "skipped"), ("c", "not_found"), ("d", "odd")]
+    tries = [
+        ("a", "failed"),
+        ("a", "ok"),
+        ("a", "ok"),
+        ("b", "skipped"),
+        ("c", "skipped"),
+        ("c", "not_found"),
+        ("d", "odd"),
+    ]
     outcomes = [outcome(1, repo, status, remaining=900 - at) for at, (repo, status) in enumerate(tries)]
     runs = ingest.summarize_runs(sources(spark, outcomes=[*outcomes, outcome(2, "a", "ok")]).outcomes)
     counts = ("repos_attempted", "repos_succeeded", "repos_failed", "repos_skipped")
@@ -92,7 +102,11 @@ def test_verdicts_on_the_watchlist(spark):
     given = sources(
         spark,
         watched=[f"org/repo{number}" for number in range(1, 5)],
-        landed=[landing(1, 1, 2), landing(2, 1, 1, {"full_name": "old/name"}), landing(3, 2, 1, {"full_name": "Org/repo2"})],
+        landed=[
+            landing(1, 1, 2),
+            landing(2, 1, 1, {"full_name": "old/name"}),
+            landing(3, 2, 1, {"full_name": "Org/repo2"}),
+        ],
         outcomes=[
             *(outcome(1, "org/repo1", status) for status in ("not_found", "ok")),
             outcome(1, "org/repo3", "ok"),
@@ -100,7 +114,12 @@ def test_verdicts_on_the_watchlist(spark):
         ],
     )
     verdicts = ingest.verify_watchlist(normalize_watchlist(given.watchlist), given.landed, given.outcomes)
-    assert [row[1] for row in values(verdicts, "repo_full_name", "verdict")] == ["ok", "redirected", "not_found", "unverified"]
+    assert [row[1] for row in values(verdicts, "repo_full_name", "verdict")] == [
+        "ok",
+        "redirected",
+        "not_found",
+        "unverified",
+    ]
 
 
 def test_a_restart_fetches_only_what_the_newest_day_lacks(spark):
@@ -110,9 +129,17 @@ def test_a_restart_fetches_only_what_the_newest_day_lacks(spark):
         [seen(6, 2), seen(7, 1)],
         watched=[f"org/repo{number}" for number in range(1, 8)],
         landed=[landing(1, 1, 2), landing(2, 2, 2, repo_json=None)],
-        outcomes=[outcome(1, "org/repo7", "not_found"), *(outcome(2, f"org/repo{n}", status, on=2) for n, status in tries)],
+        outcomes=[
+            outcome(1, "org/repo7", "not_found"),
+            *(outcome(2, f"org/repo{n}", status, on=2) for n, status in tries),
+        ],
     )
     watchlist = normalize_watchlist(given.watchlist)
     pending = ingest.pending_fetches(watchlist, given.outcomes, given.landed, given.observations)
-    assert values(pending, "entry_no", "pending_reason") == [(2, "payload_lost"), (3, "failed"), (4, "skipped"), (7, "not_reached")]
+    assert values(pending, "entry_no", "pending_reason") == [
+        (2, "payload_lost"),
+        (3, "failed"),
+        (4, "skipped"),
+        (7, "not_reached"),
+    ]
     assert ingest.pending_fetches(watchlist, given.outcomes.limit(0), given.landed, given.observations).isEmpty()

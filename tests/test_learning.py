@@ -72,7 +72,11 @@ def test_quiet_repositories_are_foreseen(spark, data_dir):
 
 def test_examples_see_nothing_after_their_cutoff_but_the_label(spark):
     observations = [seen(repo, 5, repo_pushed_at=at(3)) for repo in (1, 2, 3)]
-    observations += [seen(1, 40, repo_pushed_at=at(3)), seen(2, 11, repo_pushed_at=at(11), is_archived=True), seen(3, 20)]
+    observations += [
+        seen(1, 40, repo_pushed_at=at(3)),
+        seen(2, 11, repo_pushed_at=at(11), is_archived=True),
+        seen(3, 20),
+    ]
     observations += [seen(4, 41, repo_pushed_at=at(41))]
     examples = activity.quiet_examples(repo_days(stage_observations(log(spark, observations))), day(70))
     train = examples.where("data_split = 'train'")
@@ -88,7 +92,8 @@ def test_examples_see_nothing_after_their_cutoff_but_the_label(spark):
 def test_the_star_trend_is_the_least_squares_line(spark):
     points = {on: on * on % 97 + 3 * on for on in range(10, 101, 3)}
     observations = [seen(1, on, stars=stars) for on, stars in {9: 10**6, 11: None, **points}.items()]
-    observations += [seen(2, on, stars=2**31 - 1) for on in range(90, 97)] + [seen(3, 100, stars=1), seen(4, 1, stars=1)]
+    observations += [seen(2, on, stars=2**31 - 1) for on in range(90, 97)]
+    observations += [seen(3, 100, stars=1), seen(4, 1, stars=1)]
     fits = values(activity.star_trend(repo_days(stage_observations(log(spark, observations))), day(100)))
     line = np.polyfit(list(points), list(points.values()), 1)
     assert fits[0] == pytest.approx((1, len(points), line[0], np.polyval(line, 130)))

@@ -63,7 +63,14 @@ def warehouse(spark):
         seen(2, 1, stars=5, latest_release_tag="v1.0.0", default_branch="main", **second),
         seen(2, 2, stars=4, latest_release_tag="v1.1.0", default_branch="", **second),
         seen(3, 1, "moved/repo3", **third),
-        seen(3, 2, "moved/repo3", latest_release_tag="v2", latest_release_body="## * Export no longer works. \r\n", **third),
+        seen(
+            3,
+            2,
+            "moved/repo3",
+            latest_release_tag="v2",
+            latest_release_body="## * Export no longer works. \r\n",
+            **third,
+        ),
     ]
     return model(spark, observations)
 
@@ -96,7 +103,8 @@ def test_a_lower_threshold_lets_low_events_in(warehouse):
 
 def test_the_dimension_flags_what_predates_tracking(warehouse):
     flags = ("is_renamed_from_config", "was_archived_before_tracking", "is_stale")
-    assert values(warehouse.dimension, "github_repo_id", *flags, "material_change_events", "missing_observation_days") == [
+    totals = ("material_change_events", "missing_observation_days")
+    assert values(warehouse.dimension, "github_repo_id", *flags, *totals) == [
         (1, False, False, False, 3, 25),
         (2, False, False, False, 0, 27),
         (3, True, True, False, 1, 27),
@@ -127,7 +135,10 @@ def test_top_gainers_come_from_the_newest_month_only(warehouse):
 
 
 def test_quotes_lose_their_markup_and_spikes_show_their_rates(spark):
-    facts = [("breaking_release", {"matched_text": text}) for text in ("\r\n intro\r\n## Migration", "- - x", "-\t", "#", " \r")]
+    facts = [
+        ("breaking_release", {"matched_text": text})
+        for text in ("\r\n intro\r\n## Migration", "- - x", "-\t", "#", " \r")
+    ]
     facts.append(("star_spike", {"stars_per_day_recent": 15, "stars_per_day_baseline": 2.1, "multiple": 7.14}))
     rows = [(at, kind, json.dumps(evidence)) for at, (kind, evidence) in enumerate(facts)]
     lines = documents.with_evidence_lines(table(spark, "position int, change_type string, evidence string", rows))

@@ -2,6 +2,7 @@
 
 import logging
 import random
+from datetime import timedelta
 from itertools import groupby
 from math import ceil
 from statistics import median
@@ -42,7 +43,7 @@ def test_history_is_the_runs_of_equal_states(log, timelines):
     for key, rows in timelines.items():
         runs = [list(run) for _, run in groupby(rows, key=lambda row: row[2])]
         for number, (run, following) in enumerate(zip(runs, [*runs[1:], None]), start=1):
-            until = following and following[0][1] - (day(1) - day(0))
+            until = following and following[0][1] - timedelta(days=1)
             expected.append((key, number, run[0][1], until, run[-1][1], len(run), run[0][2]))
     assert values(history.state_history(log, SPEC), *PERIOD) == expected
 
@@ -61,9 +62,8 @@ def test_state_as_of_prefers_the_latest_start_among_overlapping_periods(spark, a
         [("x", 1, day(1), None), ("x", 2, day(5), day(6)), ("x", 3, day(5), day(5)), ("y", 4, day(3), day(3))],
     )
     asked = [("x", 0), ("x", 4), ("x", 5), ("x", 5), ("x", 6), ("x", 900), ("y", 4), ("z", 3), (None, 3), ("x", None)]
-    probes = table(
-        spark, "probe int, name string, on date", [(at, name, on if on is None else day(on)) for at, (name, on) in enumerate(asked)]
-    )
+    numbered = [(number, name, None if on is None else day(on)) for number, (name, on) in enumerate(asked)]
+    probes = table(spark, "probe int, name string, on date", numbered)
     answers = values(history.state_as_of(periods, probes, "name", "on", "probe", "id"), "probe", "id")
     assert [found for _, found in answers] == [None, 1, 3, 3, 2, 1, None, None, None, None]
 
@@ -103,7 +103,8 @@ def test_diff_by_key_treats_null_as_a_value(spark):
 def lopsided():
     chance = random.Random(3)
     groups = ["hot"] * 6 + ["a", "b", None]
-    return [(number, chance.choice(groups), chance.choice([None, *range(-5, 25)])) for number in range(600)] + [(600, "one", 7)]
+    rows = [(number, chance.choice(groups), chance.choice([None, *range(-5, 25)])) for number in range(600)]
+    return [*rows, (600, "one", 7)]
 
 
 @pytest.mark.parametrize("within", [[], ["group"]])
@@ -111,17 +112,20 @@ def test_number_rows_equals_row_number_when_groups_span_partitions(spark, lopsid
     rows = table(spark, "id int, group string, value int", lopsided)
     partition = "PARTITION BY `group`" if within else ""
     expected = rows.selectExpr("id", f"row_number() OVER ({partition} ORDER BY value DESC, id) AS number")
-    assert values(ranking.number_rows(rows, [F.desc("value"), "id"], "number", within), "id", "number") == values(expected)
+    numbered = ranking.number_rows(rows, [F.desc("value"), "id"], "number", within)
+    assert values(numbered, "id", "number") == values(expected)
 
 
 def test_exact_quantiles(spark, lopsided, as_if_large):
     rows = table(spark, "id int, group string, value int", lopsided)
     ordered = {
-        group: sorted(value for _, its, value in lopsided if its == group and value is not None) for _, group, _ in lopsided
+        group: sorted(value for _, its, value in lopsided if its == group and value is not None)
+        for _, group, _ in lopsided
     }
     found = values(ranking.exact_percentiles(rows, ["group"], "value", {"p50": 50, "p95": 95}))
     assert {row[0]: row[1:] for row in found} == {
-        group: tuple(items[ceil(len(items) * percent / 100) - 1] for percent in (50, 95)) for group, items in ordered.items()
+        group: tuple(items[ceil(len(items) * percent / 100) - 1] for percent in (50, 95))
+        for group, items in ordered.items()
     }
     medians = dict(values(ranking.median_of_counts(rows, ["group"], "value", "median")))
     assert medians == {group: median(items) for group, items in ordered.items()}
@@ -150,10 +154,14 @@ def test_linked_groups_equal_a_union_find(spark, as_if_large):
     pairs += [(chance.randrange(90), f"link{chance.randrange(120)}") for _ in range(110)]
     groups = []
     for member, link in pairs:
-        joined = [group for group in groups if member in group[0] or link in group[1]]
-        merged = ({member}.union(*(group[0] for group in joined)), {link}.union(*(group[1] for group in joined)) - {None})
-        groups = [group for group in groups if group not in joined] + [merged]
-    expected = sorted((member, min(members), len(members), len(links)) for members, links in groups for member in members)
+        members, links = {member}, {link} - {None}
+        for other in [group for group in groups if member in group[0] or link in group[1]]:
+            groups.remove(other)
+            members, links = members | other[0], links | other[1]
+        groups.append((members, links))
+    expected = sorted(
+        (member, min(members), len(members), len(links)) for members, links in groups for member in members
+    )
     assert values(graph.linked_groups(table(spark, "member int, link string", pairs), "member", "link")) == expected
 
 
@@ -174,7 +182,16 @@ def scanned(spark, patterns, texts):
 def test_anchors_mean_the_ends_of_the_whole_text(spark):
     patterns = {"start": r"^feat!:", "end": r"done$", "dot": r"one.two", "price": r"[$]5|\$6"}
     texts = ["FEAT!: x", "intro\nfeat!: x", "all done", "all done\n", "one\ntwo", "$5", "$6", None]
-    assert [ids for _, ids, _ in scanned(spark, patterns, texts)] == ["start", None, "end", None, "dot", "price", "price", None]
+    assert [ids for _, ids, _ in scanned(spark, patterns, texts)] == [
+        "start",
+        None,
+        "end",
+        None,
+        "dot",
+        "price",
+        "price",
+        None,
+    ]
 
 
 def test_the_quote_is_the_smallest_match_widened_to_whole_lines(spark):

@@ -7,27 +7,30 @@ import pytest
 
 from changescope import queries
 from tests.sql_comparison import assert_matches_sql
+from tests.unruly_tables import write_unruly_tables
 
 QUERIES = queries.catalog()
 WITH_SQL = sorted(name for name in QUERIES if (files(queries) / "sql" / f"{name}.sql").is_file())
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir):
+def comparisons(request, spark, data_dir, tmp_path_factory):
     """The selected comparisons, several at a time, because on small data one query keeps only one core busy."""
+    folders = {"given": data_dir, "unruly": write_unruly_tables(spark, tmp_path_factory.mktemp("unruly"))}
 
-    def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), queries.equivalent_sql(name), data_dir)
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), queries.equivalent_sql(name), folders[tables])
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(compare, name) for name in selected}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["given", "unruly"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_every_query_says_what_it_returns():

@@ -42,6 +42,13 @@ def test_a_rewrite_that_stops_half_way_is_completed_by_the_next_run(spark, tmp_p
     assert files_in(tmp_path / "pairs" / "key=3") == untouched
 
 
+def test_a_folder_with_other_contents_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        PartitionedTable(spark, str(tmp_path), PAIRS, "key").overwrite(table(spark, PAIRS.ddl, [(1, "a")]))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_keyed_table_can_lose_all_its_rows_and_regain_them(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "pairs"), PAIRS, ["key"], hash_bucket("key"))
     keyed.upsert(table(spark, PAIRS.ddl, [(1, "a"), (2, "b")]))
@@ -69,7 +76,9 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 
 def test_large_files_hash_like_small_ones(spark, tmp_path):
-    contents = {str(tmp_path / f"week {n}.md"): "".join(f"é {n} {line}\r\n\n" for line in range(3000)).encode() for n in (1, 2)}
+    contents = {
+        str(tmp_path / f"week {n}.md"): "".join(f"é {n} {line}\r\n\n" for line in range(3000)).encode() for n in (1, 2)
+    }
     for path, content in contents.items():
         Path(path).write_bytes(content)
     expected = {path: hashlib.sha256(content).hexdigest() for path, content in contents.items()}

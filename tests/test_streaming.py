@@ -72,7 +72,8 @@ def test_a_correction_retracts_an_event_from_marts_and_digest(spark, tmp_path, f
     for landing_id, archived in ((1, True), (2, False)):
         inbox.receive(landing(landing_id, 1, 2, {"archived": archived}))
         landed_streams.refresh_on_arrival(inbox.stream, given, warehouse, clock=lambda: at(2)).awaitTermination()
-        assert values(warehouse.published().table(FACT.name), "change_type") == ["archived"] * archived + ["license_changed"]
+        published = values(warehouse.published().table(FACT.name), "change_type")
+        assert published == (["archived", "license_changed"] if archived else ["license_changed"])
         assert ("archived" in Path(warehouse.digests_path, "2026-W02.md").read_text()) == archived
 
 
@@ -105,7 +106,9 @@ def test_an_older_observation_adds_days_but_leaves_the_current_state(spark, tmp_
 
 def test_late_rows_move_and_withdraw_critical_alerts(spark, tmp_path, folder, run_twice):
     inbox, alerts = Inbox(spark, tmp_path, OBSERVATIONS), observations.critical_alerts(spark, folder)
-    inbox.receive(seen(1, 1, id=1), seen(1, 9, id=2, is_archived=True), seen(2, 1, id=3), seen(2, 2, id=4, license_spdx="X"))
+    inbox.receive(
+        seen(1, 1, id=1), seen(1, 9, id=2, is_archived=True), seen(2, 1, id=3), seen(2, 2, id=4, license_spdx="X")
+    )
     observations.watch_critical_changes(inbox.stream, folder).awaitTermination()
     assert values(alerts.read(), *alerts.keys) == [(1, day(9), "archived"), (2, day(2), "license_changed")]
     inbox.receive(seen(1, 4, id=5, is_archived=True), seen(2, 2, "org/repo2", id=6, repo_full_name="a/alias"))
@@ -138,7 +141,9 @@ def test_a_retried_fetch_counts_under_each_status_once(spark, tmp_path, folder,
     inbox = Inbox(spark, tmp_path, FETCH_OUTCOMES)
     inbox.receive(outcome(1, "a", "failed", remaining=500), outcome(3, "a", "ok", on=40))
     fetches.monitor_fetches(inbox.stream, folder).awaitTermination()
-    inbox.receive(outcome(1, "a", "failed", remaining=99), outcome(1, "a", "ok"), outcome(2, "a", "ok", started_at=at(1, 6.9)))
+    inbox.receive(
+        outcome(1, "a", "failed", remaining=99), outcome(1, "a", "ok"), outcome(2, "a", "ok", started_at=at(1, 6.9))
+    )
     run_twice(lambda: fetches.monitor_fetches(inbox.stream, folder))
     hours = fetches.fetch_hours(spark, folder).read()
     assert values(hours) == [(at(1), 2, 2, 0, 1, 0, 99, True), (at(40), 1, 1, 0, 0, 0, None, False)]
@@ -150,7 +155,10 @@ def test_either_side_of_a_delivery_may_come_first(spark, tmp_path, folder, run_t
     outcomes.receive(outcome(1, "org/repo1", "ok"), outcome(1, "org/repo3", "failed"))
     payloads.receive(landing(1, 2, 1), landing(2, 3, 1, run_id=None))
     fetches.audit_deliveries(outcomes.stream, payloads.stream, folder).awaitTermination()
-    assert values(audit.read()) == [(1, "org/repo1", "payload_missing", 0, None), (1, "org/repo2", "outcome_missing", 1, 1)]
+    assert values(audit.read()) == [
+        (1, "org/repo1", "payload_missing", 0, None),
+        (1, "org/repo2", "outcome_missing", 1, 1),
+    ]
     outcomes.receive(*[outcome(1, "org/repo2", "ok")] * 2)
     payloads.receive(landing(1, 2, 1), landing(3, 1, 1), landing(4, 1, 1, repo_json=None))
     run_twice(lambda: fetches.audit_deliveries(outcomes.stream, payloads.stream, folder))

@@ -39,7 +39,12 @@ DRIFT = {
         *("é" * 350 + " no longer available", "", None),
     ],
     "latest_release_published_at": [at(-3, 0.123456), at(20), None],
-    "payload": [{}, {"has_wiki": None}, {"full_name": None}, *({"parent": {"id": parent}} for parent in (*IDS[:5], 777))],
+    "payload": [
+        {},
+        {"has_wiki": None},
+        {"full_name": None},
+        *({"parent": {"id": parent}} for parent in (*IDS[:5], 777)),
+    ],
 }
 
 
@@ -64,7 +69,10 @@ def _landed(chance: random.Random) -> list[dict]:
     for number in range(90):
         answer = {"license": chance.choice([{"spdx_id": "MIT"}, None]), "archived": chance.choice([True, False, None])}
         answer |= {"topics": chance.choice(DRIFT["topics"]), "stargazers_count": chance.choice([5, "many", 2**31])}
-        release = {"tag_name": chance.choice(DRIFT["latest_release_tag"]), "body": chance.choice(DRIFT["latest_release_body"])}
+        release = {
+            "tag_name": chance.choice(DRIFT["latest_release_tag"]),
+            "body": chance.choice(DRIFT["latest_release_body"]),
+        }
         row = landing(
             7 * number,
             chance.choice([*IDS, 99]),
@@ -74,7 +82,8 @@ def _landed(chance: random.Random) -> list[dict]:
             run_id=chance.choice([1, 900, 5000, None]),
             release_json=chance.choice([json.dumps(release, indent=1)] * 6 + ["{}", "null", "{", None]),
         )
-        rows += [row | chance.choice([{}] * 8 + [{"observed_at": None}, {"repo_json": "[]"}])] * chance.choice([1, 1, 3])
+        fault = chance.choice([{}] * 8 + [{"observed_at": None}, {"repo_json": "[]"}])
+        rows += [row | fault] * chance.choice([1, 1, 3])
     return rows
 
 
@@ -88,14 +97,19 @@ def write_unruly_tables(spark: SparkSession, folder: Path, seed: int = 0) -> str
         schemas.LANDED_PAYLOADS: _landed(chance),
         schemas.RUNS: [run(pick([*DAYS, 39, 45]), run_id=number, **pick(flaws)) for number in range(150)],
         schemas.FETCH_OUTCOMES: [
-            outcome(pick([1, 900, 5000]), pick(NAMES), pick(statuses), pick([38, 41, 42]), remaining=pick([50, 100, None]))
+            outcome(
+                pick([1, 900, 5000]), pick(NAMES), pick(statuses), pick([38, 41, 42]), remaining=pick([50, 100, None])
+            )
             for _ in range(40)
         ],
         schemas.WATCHLIST: [
-            (-number, pick([*names, " a/one\t", ""]), pick(DRIFT["category"]), pick(DRIFT["priority"])) for number in range(25)
+            (-number, pick([*names, " a/one\t", ""]), pick(DRIFT["category"]), pick(DRIFT["priority"]))
+            for number in range(25)
         ],
         schemas.RULES: [*RULES, ("Unsorted", "fix", None, ""), ("invalid", "(", "prose", "never compiles")],
-        schemas.STATE_LOOKUPS: [(number, pick(names), pick([None, *map(day, range(-80, 50))])) for number in range(300)],
+        schemas.STATE_LOOKUPS: [
+            (number, pick(names), pick([None, *map(day, range(-80, 50))])) for number in range(300)
+        ],
         schemas.RELEASE_REVIEWS: [
             (number, pick(names), pick(tags), pick([True, False, None]), at(pick([1, 2]))) for number in range(200)
         ],
