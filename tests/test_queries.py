@@ -11,6 +11,12 @@ from tests.unruly_tables import write_unruly_tables
 
 QUERIES = queries.catalog()
 WITH_SQL = sorted(name for name in QUERIES if (files(queries) / "sql" / f"{name}.sql").is_file())
+# These only sort, count or store the rows of other queries, which meet the unruly tables for them.
+DERIVED = """
+    archived_major_conflicts change_feed change_mix daily_run dashboard_headline digest_entries digest_evidence_lines
+    digest_index digest_threshold_sweep latest_pulse mart_checks model_checks pulse_series timeline_feed warehouse_build
+""".split()
+CASES = [(name, "given") for name in WITH_SQL] + [(name, "unruly") for name in WITH_SQL if name not in DERIVED]
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +33,7 @@ def comparisons(request, spark, data_dir, tmp_path_factory):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["given", "unruly"])
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("name, tables", CASES)
 def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 

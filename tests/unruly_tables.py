@@ -16,6 +16,10 @@ from tests.builders import RULES, at, day, landing, outcome, run, seen, table
 DAYS = range(-70, 40)
 NAMES = ["a/one", "A/One", "a/two", "b/three", "é/vier", "noslash", "c/d/e", "/lead", "z/ last ", "𝒳/wide", "\uffee/x"]
 IDS = [-5, 0, 1, 2, 3, 10, 2**40, 2**63 - 1]
+ORDERS = schemas.TableSchema(
+    "orders",
+    "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz, o_orderstatus string, o_orderpriority string",
+)
 
 # The values that a repository's columns move between.
 DRIFT = {
@@ -92,7 +96,9 @@ def write_unruly_tables(spark: SparkSession, folder: Path, seed: int = 0) -> str
     pick, names, tags = chance.choice, [*NAMES, None], DRIFT["latest_release_tag"]
     flaws = [{}, {}, {"finished_at": None}, {"repos_failed": 2}, {"rate_limit_hit": True}, {"repos_succeeded": 12}]
     statuses = ["ok", "failed", "skipped", "not_found", "OK"]
+    order_times = [None, *(at(on, hour).replace(tzinfo=None) for on in range(30) for hour in (0, 23.9))]
     tables = {
+        ORDERS: [(n, pick([1, 2, None]), pick(order_times), pick(["O", None]), pick(["1", ""])) for n in range(150)],
         schemas.OBSERVATIONS: _observations(chance),
         schemas.LANDED_PAYLOADS: _landed(chance),
         schemas.RUNS: [run(pick([*DAYS, 39, 45]), run_id=number, **pick(flaws)) for number in range(150)],
