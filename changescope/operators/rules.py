@@ -20,8 +20,8 @@ logger = logging.getLogger(__name__)
 MAX_RULES = 2_000
 QUOTE_LENGTH = 300
 
-# Ignore case, and let a dot match line breaks.
-_FLAGS = "(?isu)"
+# A character beyond ASCII, or an escape that can stand for one.
+_BEYOND_ASCII = re.compile(r"[^\x00-\x7f]|\\[0NPpux]")
 # A dollar sign that is not quoted, escaped or part of a character class.
 _END_ANCHOR = re.compile(r"\\Q.*?\\E|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|(\$)", re.DOTALL)
 
@@ -57,6 +57,11 @@ def compile_rules(table: DataFrame) -> list[Rule]:
     return sorted(rules)
 
 
+def _flags(pattern: str) -> str:
+    """Ignore case and let a dot match line breaks. Unicode case folding is slow, so it is used only where needed."""
+    return "(?isu)" if _BEYOND_ASCII.search(pattern) else "(?is)"
+
+
 def match_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
     """Scan the whole of each text with every rule.
 
@@ -69,9 +74,9 @@ def match_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
 
     def hit(rule: Rule) -> str:
         # Starting only where a line starts keeps the search linear in the length of a line.
-        whole_lines = rf"{_FLAGS}(?:\A|(?<=\n))[^\n]*(?:{rule.pattern})[^\n]*"
+        whole_lines = rf"{_flags(rule.pattern)}(?:\A|(?<=\n))[^\n]*(?:{rule.pattern})[^\n]*"
         found = f"array({sql_text(rule.marker_id)}, regexp_extract(`{text}`, {sql_text(whole_lines)}, 0))"
-        return f"if(`{text}` RLIKE {sql_text(_FLAGS + rule.pattern)}, {found}, NULL)"
+        return f"if(`{text}` RLIKE {sql_text(_flags(rule.pattern) + rule.pattern)}, {found}, NULL)"
 
     hits = F.expr(f"array_compact(CAST(array({', '.join(map(hit, sorted(rules)))}) AS array<array<string>>))")
     return with_computed_once(rows, "_hits", hits).selectExpr(

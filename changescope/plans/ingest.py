@@ -101,14 +101,18 @@ def latest_writes(inspected: DataFrame) -> DataFrame:
     return latest_per_key(usable_observations(inspected).drop("api_full_name"), LOG_KEY, ["landing_id"])
 
 
-def with_fresh_ids(batch: DataFrame, log: DataFrame) -> DataFrame:
-    """Give the rows of a batch ids above all those in the log.
+def highest_id(log: DataFrame) -> int:
+    """The highest row id of a log; 0 when it is empty."""
+    return log.agg(F.expr("coalesce(max(id), 0)")).first()[0]
+
+
+def with_fresh_ids(batch: DataFrame, above: int) -> DataFrame:
+    """Give the rows of a batch distinct ids that are all higher than ``above``.
 
     Landing ids are already distinct, so shifting them needs no sort and gives a retried task the same ids.
     """
-    highest = log.agg(F.expr("coalesce(max(id), 0)")).first()[0]
     lowest = batch.agg(F.expr("coalesce(min(landing_id), 0)")).first()[0]
-    return batch.withColumn("id", F.col("landing_id") - lowest + highest + 1)
+    return batch.withColumn("id", F.col("landing_id") - lowest + above + 1)
 
 
 def merge_observations(log: DataFrame, batch: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
-from functools import cached_property, partial
+from functools import partial, wraps
+from threading import Lock
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -44,6 +46,19 @@ _PROPERTY_NAMES = {published: name for name, published in _PUBLISHED_NAMES.items
 _STORABLE = {"staged", "daily", "turning_points", "history", "outages", "coverage", *_PUBLISHED_NAMES}
 
 
+def _once(make: Callable[[ChangeModel], Any]) -> property:
+    """Like ``cached_property``, except that a thread waits for a value that another thread is already making."""
+
+    @wraps(make)
+    def get(model: ChangeModel) -> Any:
+        with model._locks.setdefault(make.__name__, Lock()):
+            if make.__name__ not in model._made:
+                model._made[make.__name__] = make(model)
+            return model._made[make.__name__]
+
+    return property(get)
+
+
 class ChangeModel:
     """Every table derived from one observation log. Each is a pure function of the sources.
 
@@ -70,6 +85,8 @@ class ChangeModel:
         self.settings = settings
         self._stored = frozenset(stored)
         self._marts_folder = marts_folder
+        self._locks: dict[str, Lock] = {}
+        self._made: dict[str, Any] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table by its property name or, for a mart, by its published name."""
@@ -77,9 +94,6 @@ class ChangeModel:
 
     def marts(self, *only: TableSchema) -> dict[str, DataFrame]:
         """All five marts, or some, by published name. Those to be stored are written side by side, after the fact."""
-        # What the marts share is settled first, so that no two threads set out to store it.
-        for shared in ("signals", "history", "gaps", "events"):
-            self[shared]
         names = [mart.name for mart in only or MARTS]
         return dict(zip(names, run_together(self.sources.spark, *(partial(self.__getitem__, name) for name in names))))
 
@@ -88,92 +102,92 @@ class ChangeModel:
             return store(rows, f"{self._marts_folder}/{_PUBLISHED_NAMES[name]}")
         return materialize(rows, name) if name in self._stored else rows
 
-    @cached_property
+    @_once
     def last_day(self) -> date | None:
         return last_observed_day(self.sources.observations)
 
-    @cached_property
+    @_once
     def rule_table(self) -> DataFrame:
         return self.sources.rules
 
-    @cached_property
+    @_once
     def rules(self) -> list[Rule]:
         return compile_rules(self.rule_table)
 
-    @cached_property
+    @_once
     def runs(self) -> DataFrame:
         return staging.stage_runs(self.sources.runs)
 
-    @cached_property
+    @_once
     def staged(self) -> DataFrame:
         return self._keep("staged", staging.stage_observations(self.sources.observations).selectExpr(*STAGED_COLUMNS))
 
-    @cached_property
+    @_once
     def daily(self) -> DataFrame:
         return self._keep("daily", daily.daily_facts(staging.repo_days(self.staged), self.last_day, self.settings))
 
-    @cached_property
+    @_once
     def turning_points(self) -> DataFrame:
         return self._keep("turning_points", daily.turning_points(self.daily))
 
-    @cached_property
+    @_once
     def _eventful_days(self) -> DataFrame:
         # Detectors filter for themselves; unless the turning points are stored, filtering first only costs.
         return self.turning_points if "turning_points" in self._stored else self.daily
 
-    @cached_property
+    @_once
     def signals(self) -> DataFrame:
         return daily.activity_signals(self.daily, self.settings)
 
-    @cached_property
+    @_once
     def history(self) -> DataFrame:
         return self._keep("history", daily.repo_history(self.daily))
 
-    @cached_property
+    @_once
     def metadata_changes(self) -> DataFrame:
         return events.metadata_changes(daily.state_openings(self._eventful_days))
 
-    @cached_property
+    @_once
     def releases(self) -> DataFrame:
         return releases.release_events(self._eventful_days, self.sources.observations, self.rules)
 
-    @cached_property
+    @_once
     def outages(self) -> DataFrame:
         return self._keep("outages", coverage.outages(self._eventful_days))
 
-    @cached_property
+    @_once
     def gaps(self) -> DataFrame:
         return missing_days(self.outages)
 
-    @cached_property
+    @_once
     def explained_gaps(self) -> DataFrame:
         return coverage.explain_gaps(self.gaps, self.runs)
 
-    @cached_property
+    @_once
     def events(self) -> DataFrame:
         fact = events.change_events(self._eventful_days, self.sources.observations, self.rules, self.settings)
         return self._keep("events", fact)
 
-    @cached_property
+    @_once
     def event_groups(self) -> DataFrame:
         return marts.collapse_events(self.events, self.settings.min_score)
 
-    @cached_property
+    @_once
     def digest(self) -> DataFrame:
         return self._keep("digest", marts.weekly_digest(self.event_groups, self.gaps))
 
-    @cached_property
+    @_once
     def dimension(self) -> DataFrame:
         return self._keep("dimension", marts.repo_dimension(self.history, self.signals, self.events, self.outages))
 
-    @cached_property
+    @_once
     def pulse(self) -> DataFrame:
         return self._keep("pulse", marts.category_pulse(self.signals, self.events, self.gaps))
 
-    @cached_property
+    @_once
     def timeline(self) -> DataFrame:
         return self._keep("timeline", marts.repo_timeline(self.signals, self.events, self.gaps))
 
-    @cached_property
+    @_once
     def coverage(self) -> DataFrame:
         return self._keep("coverage", coverage.week_coverage(self.daily))

@@ -84,7 +84,7 @@ MODEL_CHECKS = (
 )
 
 # Required columns, keys and enumerations of every derived table and of the rules. These guard the code and its
-# configuration more than the data, so they are reported but do not hold back a publish.
+# configuration more than the data, so they are run after a change to either and not in every build.
 STRUCTURE_CHECKS = (
     not_null("rule_required", "rule_table", *RULES.columns),
     unique("rule_id_unique", "rule_table", "marker_id"),
@@ -162,11 +162,6 @@ def mart_checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
     )
 
 
-def all_checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
-    """The checks of every layer."""
-    return (*SOURCE_CHECKS, *MODEL_CHECKS, *mart_checks(settings), *STRUCTURE_CHECKS)
-
-
 def source_freshness(sources: Sources, times: Sequence[datetime], settings: Settings = DEFAULTS) -> DataFrame:
     """Grade the age of the newest observation and the newest run at each of the given times."""
     clocks = {OBSERVATIONS: "observed_at", RUNS: "started_at"}

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changescope.jobs import collect, upkeep
 from changescope.plans import ingest, watchlist
@@ -58,17 +57,14 @@ def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         log_path=warehouse.log.path,
         quarantine_path=warehouse.quarantine_path,
     )
-    return (
-        warehouse.log.read()
-        .withColumn("highest_old_id", log.agg(F.max("id")).scalar())
-        .selectExpr(
-            "repo_full_name",
-            "observed_date",
-            "id",
-            "if(landing_id IS NULL, 'kept', if(id <= highest_old_id, 'updated', 'inserted')) AS action",
-            *"""category priority observed_at collector_version stars forks license_spdx is_archived description
-                repo_pushed_at latest_release_tag latest_release_body_sha256""".split(),
-        )
+    is_old = f"id <= {ingest.highest_id(log)}"
+    return warehouse.log.read().selectExpr(
+        "repo_full_name",
+        "observed_date",
+        "id",
+        f"CASE WHEN landing_id IS NULL THEN 'kept' WHEN {is_old} THEN 'updated' ELSE 'inserted' END AS action",
+        *"""category priority observed_at collector_version stars forks license_spdx is_archived description
+            repo_pushed_at latest_release_tag latest_release_body_sha256""".split(),
     )
 
 

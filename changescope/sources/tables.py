@@ -30,7 +30,11 @@ class PartitionedTable:
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
         """The stored rows, or only those of the given partitions."""
         rows = self.spark.read.schema(self.schema.ddl).parquet(self.path).selectExpr(*self.schema.columns)
-        return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
+        return rows if partitions is None else rows.where(self.is_in(partitions))
+
+    def is_in(self, partitions: Sequence[Any]) -> Column:
+        """A filter with which Spark opens only the files of the given partitions."""
+        return F.col(self.partition).isin(list(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that some rows fall into."""
