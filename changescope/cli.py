@@ -13,7 +13,7 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from changescope import queries
-from changescope.jobs import collect, digest, transform, upkeep
+from changescope.jobs import collect, digest, history, transform, upkeep
 from changescope.jobs.daily import PublishRefusedError, run_day
 from changescope.operators.rules import compile_rules
 from changescope.plans.ingest import verify_watchlist
@@ -71,7 +71,7 @@ class Commands:
         warehouse, data = self.warehouse, self.options.data
         collect.record_runs(self.sources.outcomes, warehouse.runs_path)
         paths = table_path(data, WATCHLIST), table_path(data, LANDED_PAYLOADS)
-        collect.collect(self.spark, *paths, warehouse.log.path, warehouse.quarantine_path)
+        collect.collect(self.spark, *paths, warehouse.log.path, warehouse.quarantine_path, warehouse.history)
 
     def resume(self) -> None:
         """Write the watchlist of what a stopped collection still has to fetch."""
@@ -128,6 +128,20 @@ class Commands:
                 query = fetches.audit_deliveries(arriving(FETCH_OUTCOMES), arriving(LANDED_PAYLOADS), folder, every)
         query.awaitTermination()
 
+    def store_history(self) -> None:
+        """Store the state history of the warehouse's log. From then on every load keeps it current."""
+        history.rebuild_history(self.warehouse.history, self.warehouse.log.read())
+
+    def backfill(self) -> None:
+        """Write the warehouse's log widened by the fields that can be recovered from its payloads."""
+        upkeep.backfill_fields(self.warehouse.log.read(), self.options.out)
+
+    def propose(self) -> None:
+        """Add unwatched repositories that are related to watched ones to the warehouse's review table."""
+        review_path = f"{self.warehouse.root}/{upkeep.REVIEW_TABLE.name}"
+        proposals = upkeep.propose_repositories(self.warehouse.over(self.sources), review_path)
+        self._show(proposals.orderBy("score", ascending=False))
+
     def starter_rules(self) -> None:
         """Write a first set of breaking-change rules as CSV, to edit and then load."""
         write_rules(starter_rules(self.spark), self.options.out)
@@ -198,6 +212,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(Commands.stream, "data", "warehouse")
     streaming.add_argument("name", choices=_STREAMS)
     streaming.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    command(Commands.store_history, "warehouse")
+    command(Commands.backfill, "warehouse", "out")
+    command(Commands.propose, "data", "warehouse")
     command(Commands.starter_rules, "out")
     command(Commands.load_rules, "csv", "data")
     command(Commands.sql, "warehouse").add_argument("statement")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from changescope.jobs.collect import load_payloads, record_runs
+from changescope.jobs.collect import load_into, record_runs
 from changescope.jobs.digest import digest_is_due, render_published
 from changescope.jobs.transform import build_warehouse, publish_if_sound
 from changescope.plans.watchlist import normalize_watchlist
@@ -36,7 +36,7 @@ def run_day(
     """
 
     def collect() -> None:
-        load_payloads(sources.landed, normalize_watchlist(sources.watchlist), warehouse.log, warehouse.quarantine_path)
+        load_into(warehouse, sources.landed, normalize_watchlist(sources.watchlist))
         record_runs(sources.outcomes, warehouse.runs_path)
 
     def transform() -> None:

@@ -14,7 +14,7 @@ from changescope.sources.scratch import checkpoint
 def number_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str, within: Sequence[str] = (), total: str | None = None
 ) -> DataFrame:
-    """Number rows from 1 in the given order, starting again in each ``within`` group.
+    """Number rows from 1 in the given order, starting again in each ``within`` group. Ties fall any way.
 
     ``row_number`` would sort a whole group in one task. Here the rows are sorted across the cluster, each
     partition numbers its own, and the sizes of the group's slices in earlier partitions are added. Only those

@@ -44,7 +44,8 @@ def is_valid_pattern(pattern: ColumnOrName) -> Column:
 
 def compile_rules(table: DataFrame) -> list[Rule]:
     """Read a table of ``marker_id`` and ``pattern``. Invalid patterns are reported and match nothing."""
-    rows = table.select("marker_id", "pattern", is_valid_pattern("pattern").alias("is_valid")).take(MAX_RULES + 1)
+    usable = F.col("marker_id").isNotNull() & is_valid_pattern("pattern")
+    rows = table.select("marker_id", "pattern", usable).take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"the rule table has more than {MAX_RULES} rows")
     rules = []
@@ -53,7 +54,7 @@ def compile_rules(table: DataFrame) -> list[Rule]:
             # Java's $ also matches before a final line break; in a rule it means the very end.
             rules.append(Rule(marker_id, _END_ANCHOR.sub(lambda found: r"\z" if found[1] else found[0], pattern)))
         else:
-            logger.warning("rule %s is skipped: %r is not a valid regular expression", marker_id, pattern)
+            logger.warning("rule %s (%r) is skipped: it needs an id and a valid regular expression", marker_id, pattern)
     return sorted(rules)
 
 

@@ -115,6 +115,14 @@ def with_fresh_ids(batch: DataFrame, above: int) -> DataFrame:
     return batch.withColumn("id", F.col("landing_id") - lowest + above + 1)
 
 
+def without_superseded(batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of a batch that :func:`merge_observations` accepts: those no later landing has already overwritten."""
+    if "landing_id" not in log.columns:
+        return batch
+    written = log.where("landing_id IS NOT NULL").selectExpr(*LOG_KEY, "landing_id AS written_by")
+    return batch.join(written, LOG_KEY, "left").where("(written_by > landing_id) IS NOT TRUE").drop("written_by")
+
+
 def merge_observations(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch with fresh ids and one row per name and day into the log.
 

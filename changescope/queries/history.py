@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changescope.jobs.history import history_table, rebuild_history, update_history
+from changescope.jobs.history import rebuild_history, update_history
 from changescope.operators import history
 from changescope.operators.keyed import latest_per_key
 from changescope.plans import staging
@@ -15,6 +15,7 @@ from changescope.plans.watchlist import normalize_watchlist
 from changescope.sources.inputs import Sources
 from changescope.sources.schemas import HISTORY
 from changescope.sources.scratch import materialize, scratch_folder, store
+from changescope.sources.warehouse import history_table
 from changescope.vocabulary import DAY, LABELS, REPO
 
 
@@ -76,7 +77,7 @@ def history_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = history_table(spark, f"{scratch_folder(spark, 'history')}/{HISTORY.name}")
     rebuild_history(table, sources.observations)
     batch = latest_writes(inspect_payloads(sources.landed, normalize_watchlist(sources.watchlist)))
-    difference = update_history(table, sources.observations, batch)
+    difference = update_history(table, sources.observations, materialize(batch, "batch"))
     shown = """state_sequence valid_to last_observed_date days_observed_in_state api_full_name license_spdx
                is_archived category priority""".split()
     looks_the_same = " AND ".join(f"old.{column} <=> new.{column}" for column in shown)

@@ -27,6 +27,9 @@ class PartitionedTable:
         self._files = Files(spark)
         self._rewrites = f"{path}/_rewrites"
 
+    def exists(self) -> bool:
+        return self._files.exists(self.path)
+
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
         """The stored rows, or only those of the given partitions."""
         rows = self.spark.read.schema(self.schema.ddl).parquet(self.path).selectExpr(*self.schema.columns)
@@ -52,7 +55,7 @@ class PartitionedTable:
         self._files.make_folder(self.path)
         for name in self._files.names_in(self._rewrites):
             pending = f"{self._rewrites}/{name}"
-            if self._files.exists(f"{pending}/_READY") and not self._files.exists(f"{pending}/_APPLIED"):
+            if self._files.exists(f"{pending}/_READY"):
                 self._apply(pending)
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
@@ -70,7 +73,7 @@ class PartitionedTable:
     def _apply(self, pending: str) -> None:
         rows = self.spark.read.schema(self.schema.ddl).parquet(f"{pending}/rows")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        self._files.mark(f"{pending}/_APPLIED")
+        self._files.move(f"{pending}/_READY", f"{pending}/_APPLIED")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # A rebalance gives small partitions one file each and splits large ones over many tasks.
@@ -86,7 +89,6 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: TableSchema, keys: Sequence[str], bucket: Column):
-        self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self.bucket = bucket
@@ -96,6 +98,9 @@ class KeyedTable:
         """The standing rows, or only those of the given buckets."""
         return self._table.read(buckets).where("NOT is_deleted").drop("is_deleted", "bucket")
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def prepare(self) -> None:
         self._table.prepare()
 

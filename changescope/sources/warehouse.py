@@ -5,6 +5,7 @@
     raw/repo_observations/observed_date=.../   the observation log
     raw/collection_runs/                       the run log
     raw/quarantine/                            payloads that could not be loaded
+    state_history/                             optional; once it exists, every load keeps it current
     builds/00000001/                           the marts and reports of one transform
     digests/2026-W01.md                        the weekly documents
 """
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources, read_table
-from changescope.sources.schemas import MARTS, OBSERVATIONS, RUNS, STORED_LOG
+from changescope.sources.schemas import HISTORY, MARTS, OBSERVATIONS, RUNS, STORED_LOG
 from changescope.sources.scratch import store
-from changescope.sources.tables import PartitionedTable
-from changescope.vocabulary import DAY
+from changescope.sources.tables import KeyedTable, PartitionedTable, hash_bucket
+from changescope.vocabulary import DAY, REPO
 
 PUBLISHED = "_PUBLISHED"
 DIGESTED = "_DIGESTED"
@@ -36,6 +37,11 @@ def observation_log(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, STORED_LOG, DAY)
 
 
+def history_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The state history stored at ``path``."""
+    return KeyedTable(spark, path, HISTORY, [REPO, "valid_from"], hash_bucket(REPO))
+
+
 def read_log(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
     """The stored observations from ``since`` through ``until``. Files of other dates are not opened."""
     return observation_log(spark, path).read().where(F.col(DAY).between(since, until)).drop("landing_id")
@@ -79,6 +85,7 @@ class Warehouse:
         self.log = observation_log(spark, f"{self.root}/raw/{OBSERVATIONS.name}")
         self.runs_path = f"{self.root}/raw/{RUNS.name}"
         self.quarantine_path = f"{self.root}/raw/quarantine"
+        self.history = history_table(spark, f"{self.root}/{HISTORY.name}")
         self.digests_path = f"{self.root}/digests"
         self._files = Files(spark)
 

@@ -90,6 +90,12 @@ def test_the_violation_log_has_a_row_for_everything_the_report_counts(spark, dat
     assert values(logged) == values(failing, "check_name", "violations") != []
 
 
+def test_the_sample_tables_break_only_the_structure_checks_that_dirty_data_can(spark, data_dir):
+    status = dict(values(quality_queries.structure_checks(spark, data_dir), "check_name", "status"))
+    assert set(status) == {check.name for check in quality.STRUCTURE_CHECKS}
+    assert {name for name in status if status[name] != "pass"} <= {"dim_repos_required", "agg_category_pulse_required"}
+
+
 def test_a_schema_report_names_wrong_missing_and_unexpected_columns(spark):
     declared = TableSchema("t", "id bigint NOT NULL, name string NOT NULL, rate decimal(18,1), note string, gone int")
     rows = table(spark, "id bigint, name string, rate double, note string, extra int", [(1, "", 1.0), (None, "", 2.0)])

@@ -8,6 +8,7 @@ from changescope import Sources
 from changescope.learning import activity, breaking_notes, categories
 from changescope.plans.staging import latest_days, repo_days, stage_observations
 from changescope.queries import learning
+from changescope.sources.schemas import RELEASE_REVIEWS
 from tests.builders import at, day, log, seen, table, values
 
 
@@ -28,6 +29,21 @@ def test_breaking_notes_are_recognised_without_a_look_at_the_test_labels(spark,
     assert values(breaking_notes.score_notes(flipped.repartition(5)), *columns) == values(scored, *columns)
 
 
+def test_a_release_has_its_latest_notes_and_verdict_and_is_split_by_first_sight(spark):
+    def released(on, tag, notes="notes"):
+        return seen(1, on, latest_release_tag=tag, latest_release_body=notes)
+
+    observations = [released(5, "a"), released(7, "a", "edited"), released(8, "a", None), released(6, "b")]
+    verdicts = [("a", False, at(1)), ("a", True, at(1)), ("a", None, at(2)), ("b", False, at(1)), ("c", None, at(1))]
+    reviews = table(spark, RELEASE_REVIEWS.ddl, [(number, "org/repo1", *row) for number, row in enumerate(verdicts)])
+    notes = breaking_notes.labelled_notes(log(spark, [*observations, released(9, "c"), released(50, None)]), reviews)
+    assert values(notes, "release_tag", "first_seen", "notes", "label", "data_split") == [
+        ("a", day(5), "edited", True, "train"),
+        ("b", day(6), "notes", False, "test"),
+        ("c", day(9), "notes", None, "unlabelled"),
+    ]
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([True, True], 0.75)])
 def test_notes_get_the_base_rate_when_there_is_nothing_to_learn(spark, labels, expected):
     rows = [{"label": label, "data_split": "train", "notes": "x"} for label in labels] + [{"data_split": "unlabelled"}]

@@ -14,7 +14,8 @@ WITH_SQL = sorted(name for name in QUERIES if (files(queries) / "sql" / f"{name}
 # These only sort, count or store the rows of other queries, which meet the unruly tables for them.
 DERIVED = """
     archived_major_conflicts change_feed change_mix daily_run dashboard_headline digest_entries digest_evidence_lines
-    digest_index digest_threshold_sweep latest_pulse mart_checks model_checks pulse_series timeline_feed warehouse_build
+    digest_index digest_threshold_sweep latest_pulse mart_checks mart_schema_contract model_checks pulse_series
+    timeline_feed warehouse_build
 """.split()
 CASES = [(name, "given") for name in WITH_SQL] + [(name, "unruly") for name in WITH_SQL if name not in DERIVED]
 
