@@ -80,7 +80,7 @@ def weekly_gaps(gaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def week_coverage(days: DataFrame) -> DataFrame:
-    """How many repositories, observations and dates each week really has."""
+    """How many repositories, observations and dates each week really has. A repository counts once per date."""
     counts = _per_week(days, DAY, (), ["observations", "repos", "days_observed"])
     return counts.select("week_start", "repos", "observations", "days_observed")
 

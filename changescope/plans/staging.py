@@ -23,6 +23,14 @@ OLDEST_FIRST = f"({DAY}, {', '.join(PREFERENCE)})"
 NEWEST_FIRST = f"(-unix_date({DAY}), {', '.join(PREFERENCE)})"
 
 
+def _with_payload(log: DataFrame, further_fields: Sequence[str]) -> DataFrame:
+    """Add the struct ``payload``. A warehouse's own log has its id and name ready; any other log is parsed."""
+    if further_fields or "api_identity" not in log.columns:
+        return with_json_object(log, "raw_repo_payload", text_fields(["id", "full_name", *further_fields]), "payload")
+    foreign = F.raise_error("the log holds files written by another tool; import them with copy-logs")
+    return log.withColumn("payload", F.coalesce("api_identity", foreign))
+
+
 def stage_observations(log: DataFrame, payload_fields: Sequence[str] = ()) -> DataFrame:
     """Add the stable repository id and the name the API returned, split names and put topics in order.
 
@@ -30,8 +38,8 @@ def stage_observations(log: DataFrame, payload_fields: Sequence[str] = ()) -> Da
     ``topic_list``. ``state`` holds the tracked attributes as one struct, which is cheaper to carry and compare.
     Further ``payload_fields`` are read in the same pass and appear as text in the struct ``payload``.
     """
-    parsed = with_json_object(log, "raw_repo_payload", text_fields(["id", "full_name", *payload_fields]), "payload")
-    staged = parsed.withColumnRenamed("id", "observation_id").withColumns(
+    staged = _with_payload(log, payload_fields).withColumnRenamed("id", "observation_id")
+    staged = staged.withColumns(
         {
             REPO: as_integer("payload.id"),
             "api_full_name": F.expr("payload.full_name"),

@@ -35,6 +35,7 @@ def build_session(
     if local_cores is not None:
         options |= {
             "spark.master": f"local[{local_cores}]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": str(local_cores),
             # The log compresses very well, so even a few megabytes are worth a task of their own.
             "spark.sql.files.openCostInBytes": "512k",

@@ -76,9 +76,11 @@ class PartitionedTable:
         self._files.move(f"{pending}/_READY", f"{pending}/_APPLIED")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._for_storage(rows).write.option("compression", "zstd").partitionBy(self.partition)
+
+    def _for_storage(self, rows: DataFrame) -> DataFrame:
         # A rebalance gives small partitions one file each and splits large ones over many tasks.
-        balanced = self.schema.conform(rows).hint("rebalance", self.partition)
-        return balanced.write.partitionBy(self.partition)
+        return self.schema.conform(rows).hint("rebalance", self.partition)
 
 
 class KeyedTable:

@@ -17,6 +17,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changescope.operators.payloads import with_json_object
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources, read_table
 from changescope.sources.schemas import HISTORY, MARTS, OBSERVATIONS, RUNS, STORED_LOG
@@ -27,14 +28,26 @@ from changescope.vocabulary import DAY, REPO
 PUBLISHED = "_PUBLISHED"
 DIGESTED = "_DIGESTED"
 
+_IDENTITY = "struct<id:string,full_name:string>"
+
 
 class NothingPublishedError(LookupError):
     """The warehouse has no published marts yet."""
 
 
-def observation_log(spark: SparkSession, path: str) -> PartitionedTable:
-    """The observation log stored at ``path``, one folder per date."""
-    return PartitionedTable(spark, path, STORED_LOG, DAY)
+class ObservationLog(PartitionedTable):
+    """The observation log as stored, one folder per date.
+
+    Each row is written with ``api_identity``, the id and name in its payload. Builds need nothing else from the
+    payloads, which are the bulk of the log, and so never read or parse them again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, STORED_LOG.plus(f"api_identity {_IDENTITY}"), DAY)
+
+    def _for_storage(self, rows: DataFrame) -> DataFrame:
+        parsed = with_json_object(super()._for_storage(rows), "raw_repo_payload", _IDENTITY, "payload")
+        return parsed.selectExpr(*STORED_LOG.columns, "struct(payload.id, payload.full_name) AS api_identity")
 
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -44,7 +57,7 @@ def history_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def read_log(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
     """The stored observations from ``since`` through ``until``. Files of other dates are not opened."""
-    return observation_log(spark, path).read().where(F.col(DAY).between(since, until)).drop("landing_id")
+    return OBSERVATIONS.conform(ObservationLog(spark, path).read().where(F.col(DAY).between(since, until)))
 
 
 class Build:
@@ -82,7 +95,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log = observation_log(spark, f"{self.root}/raw/{OBSERVATIONS.name}")
+        self.log = ObservationLog(spark, f"{self.root}/raw/{OBSERVATIONS.name}")
         self.runs_path = f"{self.root}/raw/{RUNS.name}"
         self.quarantine_path = f"{self.root}/raw/quarantine"
         self.history = history_table(spark, f"{self.root}/{HISTORY.name}")

@@ -5,7 +5,9 @@ from collections import defaultdict
 
 from changescope.analysis import estimates
 from changescope.jobs.upkeep import propose_repositories
+from changescope.queries import analysis, expand_sql
 from tests.builders import seen, sources, values
+from tests.sql_comparison import run_sql
 
 
 def test_distinct_estimates_are_close_at_every_grain(spark):
@@ -36,6 +38,23 @@ def test_distinct_estimates_are_close_at_every_grain(spark):
             assert abs(estimate - exact) <= max(2, 0.03 * exact)
 
 
+def test_estimates_on_the_sample_log_are_close_to_the_exact_figures(spark, data_dir):
+    def exactly(statement):
+        return [tuple(row.values()) for row in run_sql(expand_sql(statement), data_dir).to_pylist()]
+
+    weekly = analysis.approx_active_repos(spark, data_dir).where("grain = 'week'")
+    coverage = exactly("SELECT week_start, repos FROM {{week_coverage}}")
+    assert dict(values(weekly, "week_start", "approx_repos")) == pytest.approx(dict(coverage), abs=2)
+    quantiles = exactly(
+        """SELECT week_start, category, n, q[1] AS p50, q[2] AS p90, q[3] AS p99
+           FROM (SELECT date_trunc('week', observed_date)::DATE AS week_start, category, count(*) AS n,
+                        quantile_disc(stars_per_day_recent, [0.5, 0.9, 0.99]) AS q
+                 FROM {{activity_signals}} WHERE stars_per_day_recent IS NOT NULL GROUP BY ALL)"""
+    )
+    # Groups this small fit into the sketch whole.
+    assert set(values(analysis.approx_growth_quantiles(spark, data_dir))) == set(quantiles)
+
+
 def test_growth_quantiles_are_values_near_their_position(spark):
     signals = spark.range(40_000).selectExpr(
         "DATE '2026-01-05' AS observed_date",

@@ -3,7 +3,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from changescope import ChangeModel
 from changescope.jobs import upkeep
 from changescope.operators.rules import compile_rules, match_rules
 from changescope.sources import markdown, rule_files, scratch
@@ -132,6 +134,20 @@ def test_a_copy_replaces_the_last_one_and_keeps_every_value(spark, tmp_path):
     assert values(read_log(spark, warehouse.log.path, day(2), day(3))) == values(given.observations.where("id = 2"))
 
 
+def test_a_stored_log_is_staged_without_reading_its_payloads(spark, tmp_path, capsys):
+    given = sources(spark, [seen(1, 1, "new/name"), seen(None, 1), seen(2, 2, raw_repo_payload='{"id": 2')])
+    warehouse = Warehouse(spark, str(tmp_path))
+    upkeep.copy_raw_logs(given, warehouse)
+    staged = ChangeModel(warehouse.over(given)).staged
+    assert values(staged) == values(ChangeModel(given).staged)
+    staged.explain("formatted")
+    assert "raw_repo_payload" not in capsys.readouterr().out
+
+    given.observations.write.mode("append").partitionBy("observed_date").parquet(warehouse.log.path)
+    with pytest.raises(SparkRuntimeException, match="another tool"):
+        ChangeModel(warehouse.over(given), stored=()).signals.collect()
+
+
 def test_a_copy_refuses_to_overwrite_its_own_source(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "my warehouse"))
     upkeep.copy_raw_logs(sources(spark, [seen(1, 1)], [run(1)]), warehouse)
