@@ -3,6 +3,8 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import pytest
+
 from changescope.analysis import estimates
 from changescope.jobs.upkeep import propose_repositories
 from changescope.queries import analysis, expand_sql
