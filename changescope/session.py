@@ -25,6 +25,17 @@ _TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+_LOCAL_TUNING = {
+    "spark.driver.memory": "4g",
+    # The log compresses very well, so even a few megabytes are worth a task of their own.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # Listing local folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def build_session(
@@ -33,18 +44,8 @@ def build_session(
     """Start or join a session: the one ``spark-submit`` describes, or a local one on ``local_cores``."""
     options = dict(_TUNING)
     if local_cores is not None:
-        options |= {
-            "spark.master": f"local[{local_cores}]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            # The log compresses very well, so even a few megabytes are worth a task of their own.
-            "spark.sql.files.openCostInBytes": "512k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
-            # Listing local folders is quicker than starting a job to list them.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        }
+        options |= _LOCAL_TUNING
+        options |= {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
     return SparkSession.builder.appName(app_name).config(map=options | dict(config or {})).getOrCreate()
 
 
