@@ -49,6 +49,22 @@ def test_a_collection_fails_without_any_observation_or_watchlist(places, capsys,
     assert message in capsys.readouterr().err
 
 
+def test_the_occasional_jobs_and_a_stream_write_their_tables(spark, places, tmp_path):
+    data, warehouse = places(landed=[landing(1, 1, 2)], outcomes=[outcome(1, "org/repo1", "ok", on=2)])
+    for command in (
+        ["copy-logs", *data, *warehouse],
+        ["verify", *data],
+        ["resume", *data, *warehouse, "--out", str(tmp_path / "restart")],
+        ["store-history", *warehouse],
+        ["backfill", *warehouse, "--out", str(tmp_path / "widened")],
+        ["propose", *data, *warehouse],
+        ["stream", "audit", *data, *warehouse],
+    ):
+        assert main(command) == 0
+    expected = {"restart": 2, "widened": 1, "warehouse/state_history": 1, "warehouse/streams/audit/table": 1}
+    assert {folder: spark.read.parquet(str(tmp_path / folder)).count() for folder in expected} == expected
+
+
 def test_a_query_by_name(places, capsys):
     data, _ = places()
     assert main(["query", "version_catalog", *data]) == 0
