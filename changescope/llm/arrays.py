@@ -155,10 +155,13 @@ class WordMemo:
     def __call__(self, distinct: pa.Array) -> pa.Array:
         if self._words.nbytes + self._results.nbytes > self._max_bytes:
             self._forget()
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # Looked up this way round, the hash table is built from the few asked words and not from all known ones.
+        asked_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[asked_as.drop_null().to_numpy()] = pc.indices_nonzero(asked_as.is_valid()).to_numpy()
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._words) + np.arange(len(unseen))
         words = distinct.take(unseen)
-        self._words = pa.concat_arrays([self._words, words])
         self._results = pa.concat_arrays([self._results, self._compute(words)])
+        self._words = pa.concat_arrays([self._words, words])
         return self._results.take(places)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changescope.llm.arrays import slices
@@ -26,6 +26,21 @@ def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arr
     return by_slice(values)
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[], Callable]) -> Callable[[], Callable]:
+    """Let all the tasks that one Python worker runs share what ``make`` gives, and with it what that has remembered.
+
+    A worker unpickles a broadcast value once and keeps it until it moves on to a plan that does not use it.
+    """
+    kept = spark.sparkContext.broadcast([])
+
+    def get() -> Callable:
+        if not kept.value:
+            kept.value.append(make())
+        return kept.value[0]
+
+    return get
+
+
 def valid_text(name: str) -> Column:
     """A text column as well-formed UTF-8, which Arrow relies on; stray bytes become U+FFFD."""
     return F.make_valid_utf8(F.col(name).cast("string"))

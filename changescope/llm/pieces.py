@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from changescope.llm.arrays import WordMemo, Words, binaries_of, bytes_of, lengths_of, list_array, offsets_of, slices
-from changescope.llm.frames import map_slices, valid_text, with_fields
+from changescope.llm.frames import map_slices, once_per_worker, valid_text, with_fields
 from changescope.llm.suffix_array import find_all
 
 _SPACE = "▁"
@@ -212,7 +212,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
     """
     model = _read_model(model_file)
     fields = "struct<token_ids: array<int>, n_tokens: long, is_lossless: boolean>"
-    return with_fields(docs, map_slices(valid_text(text_col), lambda: PieceCodec(model).encode_and_check, fields))
+    encode = once_per_worker(docs.sparkSession, lambda: PieceCodec(model).encode_and_check)
+    return with_fields(docs, map_slices(valid_text(text_col), encode, fields))
 
 
 def decode_pieces(rows: DataFrame, model_file: str, ids_col: str = "token_ids", text_col: str = "text") -> DataFrame:

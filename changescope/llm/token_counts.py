@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from changescope.llm.arrays import WordMemo, Words, run_sums
-from changescope.llm.frames import map_slices, valid_text
+from changescope.llm.frames import map_slices, once_per_worker, valid_text
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -123,4 +123,5 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # An unsupported tokenizer is refused here rather than in every task.
     TokenCounter(definition)
-    return docs.withColumn("n_tokens", map_slices(valid_text(text_col), lambda: TokenCounter(definition).count, "long"))
+    count = once_per_worker(docs.sparkSession, lambda: TokenCounter(definition).count)
+    return docs.withColumn("n_tokens", map_slices(valid_text(text_col), count, "long"))
