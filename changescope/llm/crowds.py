@@ -97,7 +97,8 @@ class Crowd:
             .selectExpr("shingle", "min_size", "max_reach", "coalesce(root, node) AS home")
         )
         strays = entries.join(homes, "shingle").where("root != home AND min_size <= reach AND size <= max_reach")
-        strays = materialize(strays.selectExpr("shingle", "struct(node, root, size, own, reach, parity) AS a"), "strays")
+        strays = strays.selectExpr("shingle", "struct(node, root, size, own, reach, parity) AS a")
+        strays = materialize(strays, "strays")
         differing = " + ".join(f"bit_count(parity[{word}] ^ a.parity[{word}])" for word in range(_PARITY_WORDS))
         return (
             sieve(entries, strays, ["shingle"])

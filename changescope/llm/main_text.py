@@ -137,7 +137,7 @@ def _distinct_pages(outlines: DataFrame) -> DataFrame:
 
 
 def _verdicts(outlines: DataFrame, pruning: Pruning) -> DataFrame:
-    """Which branches are ``kept``, once for each ``layout``, that is, for all pages of a site with the same branches."""
+    """Which branches are ``kept``, once per ``layout``, that is, for all pages of a site with the same branches."""
     tree = materialize(style_tree(_distinct_pages(outlines)), "style-tree")
     layouts = (
         outlines.selectExpr("layout", "site", "posexplode(branches) AS (position, branch)")

@@ -63,7 +63,8 @@ def _with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     """Replace the node numbers ``a`` and ``b`` by structs of the node and the given columns."""
     details = sets.selectExpr("node", f"struct(node, {', '.join(columns)}) AS details")
     for end in "ab":
-        pairs = pairs.withColumnRenamed(end, "node").join(details, "node").drop("node").withColumnRenamed("details", end)
+        pairs = pairs.withColumnRenamed(end, "node").join(details, "node").drop("node")
+        pairs = pairs.withColumnRenamed("details", end)
     return pairs
 
 
@@ -125,7 +126,8 @@ def _decisions(docs: DataFrame, minhash: MinHash, max_paired: int, id_col: str,
         firsts = nodes.join(_components(texts, nodes, minhash, max_paired), "node", "left")
         firsts = firsts.selectExpr("fingerprint", "coalesce(component.doc, doc) AS first")
         rows = sketches.join(firsts, "fingerprint", "left")
-        return store(rows.selectExpr("doc", "size AS n_shingles", "coalesce(first, doc) AS component"), f"{result}/rows")
+        rows = rows.selectExpr("doc", "size AS n_shingles", "coalesce(first, doc) AS component")
+        return store(rows, f"{result}/rows")
 
 
 def find_near_duplicates(

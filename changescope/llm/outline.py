@@ -201,7 +201,7 @@ def _containing(branches: list[_Branch], flags: list[bool]) -> list[bool]:
 
 
 def _furniture(branches: list[_Branch]) -> list[bool]:
-    """The branches in furniture. A wrapper of the main part, or of a page's only article, is none, whatever its name."""
+    """The branches in furniture. A wrapper of the main part or of a page's only article is none, whatever its name."""
     articles = [branch.is_article and not branch.is_marked_furniture for branch in branches]
     has_title = _containing(branches, [any(part.startswith("h1") for part in branch.style) for branch in branches])
     is_lone = sum(articles) == 1

@@ -52,7 +52,7 @@ def _before_first_spaces(content: np.ndarray) -> np.ndarray:
 
 
 def _shared_positions(text: np.ndarray) -> np.ndarray:
-    """Map each position between characters to the same position in the first of the adjacent words that agree so far."""
+    """Map each position between characters to the same one in the first of the adjacent words that agree so far."""
     starts, own = np.flatnonzero(text == ord(_SEPARATOR)), np.arange(len(text))
     lengths = np.diff(starts, append=len(text))
     above = own - np.repeat(np.diff(starts, prepend=0), lengths)

@@ -70,8 +70,9 @@ class TokenCounter:
         model, added = parsed["model"], parsed["added_tokens"]
         if model["type"] != "BPE" or any(model.get(option) for option in _UNSUPPORTED_MODEL_OPTIONS):
             raise ValueError(f"only BPE models without {', '.join(_UNSUPPORTED_MODEL_OPTIONS)} can be counted")
-        if any(re.search(r"\s", token["content"]) or any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)) for token in added):
-            raise ValueError("added tokens must be plain strings without white space")
+        for token in added:
+            if re.search(r"\s", token["content"]) or any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS)):
+                raise ValueError("added tokens must be plain strings without white space")
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self._vocabulary = set(model["vocab"])

@@ -219,7 +219,7 @@ def top_k_join(
         raise ValueError(f"k must be positive and n_pivots between 1 and {MAX_PIVOTS}")
 
     def usable(rows: DataFrame) -> DataFrame:
-        rows = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
+        rows = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>")).toDF("id", "vector")
         return rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
     query_tiles, data_tiles, dimensions = tile_inputs(usable(queries), usable(data), k, n_pivots, tile)

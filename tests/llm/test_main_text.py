@@ -12,7 +12,7 @@ from changescope.llm.outline import UNMARKED, outline
 from tests.llm.corpus import column, prose
 
 ENTROPY_ONLY = Pruning(article=1, unmarked=1, beside_article=1, furniture=1)
-SOUP = "<p> </p> <div> </div> <li> <td> <tr> <table> <b> </b> <a href=x> <svg> <nav> <h1> </h2> <!-- <![ < & x &#0;".split()
+SOUP = "<p> </p> <div> </div> <li> <td> <tr> <table> <b> </b> <a href=x> <svg> <nav> <h1> </h2> <!-- <![ < & x &#0;"
 
 
 def extract(spark, pages: list[tuple[str | None, str | None]], pruning: Pruning = Pruning()) -> list[str]:
@@ -38,7 +38,7 @@ def test_blocks(html, texts):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from(SOUP) | st.text(max_size=3), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(SOUP.split()) | st.text(max_size=3), max_size=25).map("".join))
 def test_any_tag_soup_gives_a_tree_and_trimmed_blocks(html):
     page = outline(html)
     assert all(parent < index for index, (_, parent, _, _) in enumerate(page["branches"]))

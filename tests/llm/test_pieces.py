@@ -13,7 +13,7 @@ from changescope.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from changescope.llm.suffix_array import find_all
 from tests.llm.corpus import documents, numbered
 
-FRAGMENTS = [" ", "   ", " " * 17, "\n", "▁", "the", "in", "tion", "aaa", "....", "====", "梦", "😀", "\0", "<s>", "<0x41>"]
+FRAGMENTS = [" ", "   ", " " * 17, "\n", "▁", "\0", *"the in tion aaa .... ==== 梦 😀 <s> <0x41>".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
 examples = settings(deadline=None, database=None, derandomize=True, max_examples=80)
 

@@ -17,8 +17,9 @@ NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not
 def record(name, kind, second, http, body=b"", url=URL, fields=()) -> bytes:
     block = "\r\n".join([*http, "", ""]).encode() + body
     date = "soon" if second is None else f"{datetime(2026, 1, 1, tzinfo=UTC) + timedelta(seconds=second):%FT%TZ}"
-    head = ["WARC/1.1", f"WARC-Type: {kind}", f"warc-record-id: {name}", f"WARC-Date: {date}", f"WARC-Target-URI: {url}"]
-    return "\r\n".join([*head, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    head = ["WARC/1.1", f"WARC-Type: {kind}", f"warc-record-id: {name}", f"WARC-Date: {date}"]
+    head += [f"WARC-Target-URI: {url}", *fields, f"Content-Length: {len(block)}"]
+    return "\r\n".join([*head, "", ""]).encode() + block
 
 
 def response(name, second, *headers, status=200, body=None, **options) -> bytes:

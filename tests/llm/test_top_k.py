@@ -16,8 +16,9 @@ def brute_force(queries, data, k):
 
 
 def search(spark, queries, data, k, **options):
-    frames = (spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS score", "0 AS cell") for rows in (queries, data))
-    return sorted(map(tuple, top_k_join(*(frame.coalesce(2) for frame in frames), k, **options).collect()))
+    frames = (spark.createDataFrame(rows, SCHEMA).coalesce(2) for rows in (queries, data))
+    clashing = (frame.selectExpr("*", "0 AS score", "0 AS cell") for frame in frames)
+    return sorted(map(tuple, top_k_join(*clashing, k, **options).collect()))
 
 
 def clustered(count: int, spread: int) -> list[tuple[int, list[int]]]:

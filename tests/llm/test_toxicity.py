@@ -23,7 +23,8 @@ def text_with(rng: random.Random, insults: int) -> str:
 def model(spark):
     rng = random.Random(0)
     docs = numbered(spark, [text_with(rng, 3 * (number % 5 == 0)) for number in range(500)] + [None])
-    labels = [(number, int(number % 5 == 0)) for number in range(500)] + [(500, 0), (None, 1), (1, None), (2, 7), (5, 1)]
+    labels = [(number, int(number % 5 == 0)) for number in range(500)]
+    labels += [(500, 0), (None, 1), (1, None), (2, 7), (5, 1)]
     return fit_toxicity(docs, spark.createDataFrame(labels, LABELS), SMALL)
 
 
