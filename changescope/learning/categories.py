@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescope.functions.text import distinct_items
 from changescope.learning.classify import PROBABILITY_PLACES, words
+from changescope.operators.skew import salted_join
 from changescope.sources.scratch import materialize
 from changescope.vocabulary import ASSIGNED_CATEGORIES, REPO
 
+# Added to every count of a term under a label.
+_SMOOTHING = 0.5
+
 
 def labelled_profiles(latest: DataFrame, test_every: int = 5) -> DataFrame:
     """Each repository's ``terms`` and assigned category. Ids divisible by ``test_every`` are held out."""
@@ -26,23 +29,42 @@ def labelled_profiles(latest: DataFrame, test_every: int = 5) -> DataFrame:
     return latest.select(REPO, label.alias("label"), split.alias("data_split"), terms.alias("terms"))
 
 
+def _term_evidence(train: DataFrame, labels: list[str]) -> DataFrame:
+    """Every train ``term`` with its log likelihood under each label, as ``evidence_0``, ``evidence_1``, ..."""
+    columns = [f"evidence_{number}" for number in range(len(labels))]
+    uses = train.selectExpr("label", "explode(terms) AS term").groupBy("term")
+    counts = uses.agg(*(F.count_if(F.col("label") == label).alias(name) for label, name in zip(labels, columns)))
+    counts = materialize(counts, "term_counts")
+    totals = counts.select(*(F.sum(F.col(name) + _SMOOTHING) for name in columns)).first()
+    likelihoods = {name: F.log((F.col(name) + _SMOOTHING) / total) for name, total in zip(columns, totals)}
+    # Decimals add up to the same sum in any order.
+    return counts.withColumns({name: value.cast("decimal(18, 12)") for name, value in likelihoods.items()})
+
+
 def suggest_categories(profiles: DataFrame) -> DataFrame:
-    """Add ``suggested_category`` and its ``confidence`` from a naive Bayes model of the train rows."""
+    """Add ``suggested_category`` and its ``confidence`` from a naive Bayes model of the train rows.
+
+    The model is a table with a row per term, so the vocabulary has no limit.
+    """
     profiles = materialize(profiles, "profiles")
     train = profiles.where("data_split = 'train'")
-    # At most one label per assigned category.
-    labels = sorted(row.label for row in train.select("label").distinct().collect())
-    if not labels:
+    # At most one row per assigned category.
+    examples = dict(sorted(train.groupBy("label").count().collect()))
+    if not examples:
         return profiles.selectExpr(
             "* EXCEPT (terms)", "string(NULL) AS suggested_category", "double(NULL) AS confidence"
         )
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features").fit(train)
-    indexed = train.withColumn("label_index", F.array_position(F.lit(labels), F.col("label")) - 1)
-    model = NaiveBayes(labelCol="label_index", smoothing=0.5).fit(vectorizer.transform(indexed))
-    return model.transform(vectorizer.transform(profiles)).select(
-        REPO,
-        "label",
-        "data_split",
-        F.get(F.lit(labels), F.col("prediction").cast("int")).alias("suggested_category"),
-        F.round(F.array_max(vector_to_array("probability")), PROBABILITY_PLACES).alias("confidence"),
+    evidence = _term_evidence(train, list(examples))
+    columns = evidence.columns[1:]
+    terms = profiles.selectExpr(REPO, "label", "data_split", "explode_outer(terms) AS term")
+    scores = (F.coalesce(F.sum(name), F.lit(0)) + log(count) for name, count in zip(columns, examples.values()))
+    best = F.array_max("scores")
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
+    return (
+        salted_join(terms, evidence, ["term"], spread_by=REPO)
+        .groupBy(REPO, "label", "data_split")
+        .agg(F.array(*scores).alias("scores"))
+        .withColumn("suggested_category", F.lit(list(examples))[F.array_position("scores", best) - 1])
+        .withColumn("confidence", F.round(1 / odds, PROBABILITY_PLACES))
+        .drop("scores")
     )

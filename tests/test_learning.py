@@ -82,6 +82,18 @@ def test_suggestions_with_one_label_or_none(spark):
     assert suggestions(spark, [seen(5, 1)]) == {5: (None, None)}
 
 
+def test_every_term_of_a_very_large_vocabulary_counts(spark):
+    profiles = spark.range(300_000).selectExpr(
+        "id AS github_repo_id",
+        "if(id % 2 = 0, 'mcp-servers', 'orchestration') AS label",
+        "'train' AS data_split",
+        "array(string(id)) AS terms",
+    )
+    suggested = categories.suggest_categories(profiles)
+    verdicts = suggested.selectExpr("label = suggested_category AS is_right", "confidence")
+    assert values(verdicts.distinct()) == [(True, 0.75)]
+
+
 def test_quiet_repositories_are_foreseen(spark, data_dir):
     assert held_out_auc(learning.quiet_risk_model(spark, data_dir), "quiet_probability") >= 0.9
 
