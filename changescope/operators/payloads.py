@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from changescope.operators.columns import with_computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+# A field name that no text can be expected to hold.
+_SEAL = f"seal_{secrets.token_hex(12)}"
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -23,14 +26,18 @@ def with_json_object(rows: DataFrame, source: str, data_type: str, name: str) ->
     ``{name}_is_readable`` is true for an object, for JSON null and for a null text.
 
     ``from_json`` alone stops reading after the first value and accepts whatever follows. The text is therefore
-    parsed inside an envelope, which comes out intact only if the text is exactly one value.
+    parsed as the first of two elements in a list. The second element and the list's own key are a seal that the text
+    cannot supply, so the envelope comes out intact only if the text is exactly one value.
     """
+    is_struct = data_type.startswith("struct<")
+    element = f"{data_type.removesuffix('>')}, {_SEAL}: string>" if is_struct else data_type
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), F.coalesce(source, F.lit("null")), F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, damaged string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), F.coalesce(source, F.lit("null")), F.lit(f',{{"{_SEAL}":""}}]}}')),
+        f"{_SEAL} array<{element}>, damaged string",
         _STRICT,
     )
-    intact = "(_envelope.damaged IS NULL AND _envelope.closed AND size(_envelope.values) = 1) IS TRUE"
-    return with_computed_once(rows, "_envelope", envelope).selectExpr(
-        "* EXCEPT (_envelope)", f"if({intact}, _envelope.values[0], NULL) AS {name}", f"{intact} AS {name}_is_readable"
-    )
+    values = F.col("_envelope")[_SEAL]
+    sealed = F.col("_envelope.damaged").isNull() & (F.size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
+    value = F.get(values, 0).dropFields(_SEAL) if is_struct else F.get(values, 0)
+    parsed = {name: F.when(sealed, value), f"{name}_is_readable": sealed.eqNullSafe(True)}
+    return with_computed_once(rows, "_envelope", envelope).withColumns(parsed).drop("_envelope")

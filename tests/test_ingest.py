@@ -57,6 +57,14 @@ def test_unusable_payloads_get_the_first_reason_that_applies(spark, as_if_large)
     assert quarantine.count() == 7
 
 
+def test_a_text_cannot_pass_by_closing_the_parsers_envelope(spark):
+    # Deliberately malformed answers, made up for the test.
+    endings = ['],"x":[', '],"closed":true} junk', '],"x":[1', ',{}],"x":[{}', ",{}]}", ",{}", "]}"]
+    given = sources(spark, landed=[landing(n, 1, 1, repo_json='{"id":1}' + end) for n, end in enumerate(endings)])
+    inspected = ingest.inspect_payloads(given.landed, normalize_watchlist(given.watchlist))
+    assert values(inspected, "reason") == ["bad_repo_json"] * len(endings)
+
+
 def test_a_mistyped_field_harms_no_other(spark):
     answer = {"stargazers_count": "many", "forks_count": 3, "license": "MIT", "topics": None, "description": " x "}
     release = json.dumps({"tag_name": "v1", "body": "naïve\r\n", "prerelease": 1, "published_at": "soon"})
