@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,18 @@ from changescope.operators.columns import with_computed_once
 
 logger = logging.getLogger(__name__)
 
-# Rules are written by hand and become constants of the plan. A table larger than this is refused, never cut.
-MAX_RULES = 2_000
+# Rules become constants of the plan, this many to an expression, so that no expression grows with the table.
+_RULES_PER_STEP = 250
 QUOTE_LENGTH = 300
 
 # A character beyond ASCII, or an escape that can stand for one.
 _BEYOND_ASCII = re.compile(r"[^\x00-\x7f]|\\[0NPpux]")
 # A dollar sign that is not quoted, escaped or part of a character class.
 _END_ANCHOR = re.compile(r"\\Q.*?\\E|\\.|\[\^?\]?(?:\\.|[^\]\\])*\]|(\$)", re.DOTALL)
+# A pattern whose last \Q has no \E.
+_OPEN_QUOTE = re.compile(r"(?:\\Q.*?\\E|\\[^Q]|[^\\])*+\\Q", re.DOTALL)
+# Ends a comment that runs to the end of a pattern, and is ignored white space after any other pattern.
+_END_OF_COMMENT = "(?x)\n"
 
 
 class Rule(NamedTuple):
@@ -34,25 +39,24 @@ class Rule(NamedTuple):
 
 
 def is_valid_pattern(pattern: ColumnOrName) -> Column:
-    """Whether a pattern compiles, both alone and as a group inside a longer expression."""
+    """Whether a pattern compiles."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), pattern, F.lit("")).isNotNull()
 
-    def compiles(expression: ColumnOrName) -> Column:
-        return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), expression, F.lit("")).isNotNull()
 
-    return compiles(pattern) & compiles(F.concat(F.lit("(?:"), pattern, F.lit(")")))
+def _embeddable(pattern: str) -> str:
+    """A valid pattern in a form that can stand in a group of a longer one."""
+    closed = pattern + (r"\E" if _OPEN_QUOTE.match(pattern) else "") + _END_OF_COMMENT
+    # Java's $ also matches before a final line break; in a rule it means the very end.
+    return _END_ANCHOR.sub(lambda found: r"\z" if found[1] else found[0], closed)
 
 
 def compile_rules(table: DataFrame) -> list[Rule]:
     """Read a table of ``marker_id`` and ``pattern``. Invalid patterns are reported and match nothing."""
     usable = F.col("marker_id").isNotNull() & is_valid_pattern("pattern")
-    rows = table.select("marker_id", "pattern", usable).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"the rule table has more than {MAX_RULES} rows")
     rules = []
-    for marker_id, pattern, is_valid in rows:
+    for marker_id, pattern, is_valid in table.select("marker_id", "pattern", usable).collect():
         if is_valid:
-            # Java's $ also matches before a final line break; in a rule it means the very end.
-            rules.append(Rule(marker_id, _END_ANCHOR.sub(lambda found: r"\z" if found[1] else found[0], pattern)))
+            rules.append(Rule(marker_id, _embeddable(pattern)))
         else:
             logger.warning("rule %s (%r) is skipped: it needs an id and a valid regular expression", marker_id, pattern)
     return sorted(rules)
@@ -79,8 +83,11 @@ def match_rules(rows: DataFrame, text: str, rules: Sequence[Rule]) -> DataFrame:
         found = f"array({sql_text(rule.marker_id)}, regexp_extract(`{text}`, {sql_text(whole_lines)}, 0))"
         return f"if(`{text}` RLIKE {sql_text(_flags(rule.pattern) + rule.pattern)}, {found}, NULL)"
 
-    hits = F.expr(f"array_compact(CAST(array({', '.join(map(hit, sorted(rules)))}) AS array<array<string>>))")
-    return with_computed_once(rows, "_hits", hits).selectExpr(
+    rows = rows.withColumn("_hits", F.array().cast("array<array<string>>"))
+    for step in batched(sorted(rules), _RULES_PER_STEP):
+        hits = F.expr(f"concat(_earlier_hits, array_compact(array({', '.join(map(hit, step))})))")
+        rows = with_computed_once(rows.withColumnRenamed("_hits", "_earlier_hits"), "_hits", hits).drop("_earlier_hits")
+    return rows.selectExpr(
         "* EXCEPT (_hits)",
         "transform(_hits, hit -> hit[0]) AS matched_markers",
         "CAST(size(_hits) AS BIGINT) AS markers_matched",

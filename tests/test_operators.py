@@ -10,7 +10,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from changescope.operators import gaps, graph, history, keyed, ranking, rules, skew, timeseries
+from changescope.operators import gaps, graph, history, keyed, ranking, rules, sieve, skew, timeseries
 from tests.builders import day, table, values
 
 LOG = "key int, day date, state string, counter int"
@@ -214,6 +214,24 @@ def test_invalid_patterns_are_reported_and_match_nothing(spark, caplog):
     assert "open" in caplog.text and "twisted" in caplog.text
 
 
-def test_an_oversized_rule_table_is_refused(spark):
-    with pytest.raises(ValueError, match="more than"):
-        rules.compile_rules(spark.range(rules.MAX_RULES + 1).selectExpr("string(id) AS marker_id", "'a' AS pattern"))
+def test_a_pattern_may_end_in_an_open_quote_or_a_comment(spark):
+    patterns = {"quote": r"\Qa.b$", "comment": "(?x) br eak # why", "escape": r"\\Q"}
+    assert scanned(spark, patterns, ["x\nsee a.b$ here", "aXb$", "a break now", r"a \Q"]) == [
+        (1, "quote", "see a.b$ here"),
+        (0, None, None),
+        (1, "comment", "a break now"),
+        (1, "escape", r"a \Q"),
+    ]
+
+
+def test_thousands_of_rules_all_match(spark):
+    patterns = {f"rule{number:04}": f"<{number}>" for number in range(2001)}
+    assert scanned(spark, patterns, ["<2000>\n<0> <1000>"]) == [(3, "rule0000,rule1000,rule2000", "<0> <1000>")]
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others_until_it_is_full(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    kept = values(sieve.sieve(rows, wanted, ["id"], words=256))
+    assert set(kept) >= set(range(0, 100_000, 100)) and len(kept) < 2_000
+    assert sieve.sieve(rows, wanted, ["id"], words=1).count() == 100_000
+    assert sieve.sieved_join(rows, wanted, ["id"]).count() == 1_000
