@@ -11,6 +11,7 @@ from changescope.functions.dates import hours_between, utc_date, week_start
 from changescope.functions.versions import version_step
 from changescope.operators.ranking import exact_percentiles
 from changescope.operators.rules import Rule, match_rules
+from changescope.operators.sieve import sieved_join
 from changescope.operators.timeseries import with_previous
 from changescope.plans.daily import with_new_releases
 from changescope.plans.releases import RELEASE_DAY_COLUMNS, release_events, with_version
@@ -103,7 +104,7 @@ def release_note_edits(days: DataFrame, log: DataFrame, rules: Sequence[Rule]) -
         ),
         "note_versions",
     )
-    texts = versions.join(log.selectExpr("id", "latest_release_body AS notes"), "id")
+    texts = sieved_join(log.selectExpr("id", "latest_release_body AS notes"), versions, ["id"])
     return (
         match_rules(texts, "notes", rules)
         .groupBy(REPO, "edited_on", "release_tag")

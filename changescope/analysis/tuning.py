@@ -15,7 +15,7 @@ from changescope.plans.daily import daily_facts, turning_points
 from changescope.plans.events import EVENT_KEY, change_events, score_events
 from changescope.plans.ingest import LOG_KEY, highest_id, with_fresh_ids
 from changescope.plans.model import STAGED_COLUMNS
-from changescope.plans.releases import classify_releases, release_verdicts
+from changescope.plans.releases import classify_releases, release_events, release_verdicts
 from changescope.plans.staging import repo_days, stage_observations
 from changescope.session import run_together
 from changescope.settings import DEFAULTS, Settings
@@ -108,7 +108,7 @@ def correction_impact(
 
     def events(rows: DataFrame, notes: DataFrame) -> DataFrame:
         points = materialize(turning_points(daily_facts(repo_days(rows), last_day, settings)), "turning_points")
-        return change_events(points, notes, rules, settings).selectExpr(
+        return change_events(points, release_events(points, notes, rules), settings).selectExpr(
             *EVENT_KEY, "before_value", "after_value", "materiality_score AS score"
         )
 

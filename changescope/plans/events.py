@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,7 @@ from changescope.functions.materiality import base_level, clamp_score, level_of,
 from changescope.functions.numbers import rounded_ratio
 from changescope.operators.history import Flag, attribute_changes
 from changescope.operators.keyed import union_all
-from changescope.operators.rules import Rule
 from changescope.plans.daily import state_openings, with_star_rates
-from changescope.plans.releases import release_events
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.schemas import FACT
 from changescope.vocabulary import (
@@ -128,11 +124,11 @@ def with_calendar(events: DataFrame) -> DataFrame:
     )
 
 
-def change_events(daily: DataFrame, log: DataFrame, rules: Sequence[Rule], settings: Settings = DEFAULTS) -> DataFrame:
-    """The fact table, from daily facts or their turning points, which are read once per detector."""
+def change_events(daily: DataFrame, releases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fact table, from release events and from daily facts or their turning points, read once per detector."""
     events = unify_events(
         (METADATA_SOURCE, metadata_changes(state_openings(daily))),
-        (RELEASE_SOURCE, release_events(daily, log, rules)),
+        (RELEASE_SOURCE, releases),
         (ACTIVITY_SOURCE, stale_events(daily, settings)),
         (ACTIVITY_SOURCE, spike_events(daily)),
     )

@@ -43,7 +43,7 @@ _PUBLISHED_NAMES = {
     "timeline": TIMELINE.name,
 }
 _PROPERTY_NAMES = {published: name for name, published in _PUBLISHED_NAMES.items()}
-_STORABLE = {"staged", "daily", "turning_points", "history", "outages", "coverage", *_PUBLISHED_NAMES}
+_STORABLE = {"staged", "daily", "turning_points", "history", "releases", "outages", "coverage", *_PUBLISHED_NAMES}
 
 
 def _once(make: Callable[[ChangeModel], Any]) -> property:
@@ -147,9 +147,16 @@ class ChangeModel:
     def metadata_changes(self) -> DataFrame:
         return events.metadata_changes(daily.state_openings(self._eventful_days))
 
+    @_once
+    def new_releases(self) -> DataFrame:
+        days = self._eventful_days
+        if self._stored.isdisjoint({"daily", "turning_points"}):
+            days = materialize(days.where("is_new_release").select(*releases.RELEASE_DAY_COLUMNS), "release_days")
+        return releases.new_releases(days, self.sources.observations)
+
     @_once
     def releases(self) -> DataFrame:
-        return releases.release_events(self._eventful_days, self.sources.observations, self.rules)
+        return self._keep("releases", releases.classify_releases(self.new_releases, self.rules))
 
     @_once
     def outages(self) -> DataFrame:
@@ -165,8 +172,7 @@ class ChangeModel:
 
     @_once
     def events(self) -> DataFrame:
-        fact = events.change_events(self._eventful_days, self.sources.observations, self.rules, self.settings)
-        return self._keep("events", fact)
+        return self._keep("events", events.change_events(self._eventful_days, self.releases, self.settings))
 
     @_once
     def event_groups(self) -> DataFrame:

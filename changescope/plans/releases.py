@@ -13,6 +13,7 @@ from changescope.functions.materiality import base_level
 from changescope.operators.columns import with_computed_once
 from changescope.operators.keyed import latest_per_key
 from changescope.operators.rules import Rule, match_rules
+from changescope.operators.sieve import sieve
 from changescope.vocabulary import DAY, LABELS, REPO
 
 # The daily facts that a release event is made from.
@@ -58,8 +59,8 @@ def marker_matches(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def new_releases(daily: DataFrame, log: DataFrame) -> DataFrame:
     """Each day with a new release tag, with the old and new tag and the release's name, date and ``notes``.
 
-    The notes are fetched from ``log`` for these days alone, so they never travel through the daily windows and
-    the rules later run on a small share of the rows.
+    The notes are fetched from ``log`` for these days alone, so they never travel through the daily windows, and those
+    of other days are dropped in the scan. ``daily`` is read twice and should be stored.
     """
     new = daily.where("is_new_release").selectExpr(
         "observation_id",
@@ -77,7 +78,7 @@ def new_releases(daily: DataFrame, log: DataFrame) -> DataFrame:
         "coalesce(latest_release_is_prerelease, false) AS is_github_prerelease",
         "latest_release_body AS notes",
     )
-    return new.join(details, "observation_id")
+    return new.join(sieve(details, new, ["observation_id"]), "observation_id")
 
 
 def classify_releases(new: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
+A query whose result depends on a threshold also takes ``settings``.
+
 Queries never write to that folder. Those that run a job give it a new folder under ``spark.checkpoint.dir``.
 """
 

@@ -10,9 +10,9 @@ from changescope.jobs import upkeep
 from changescope.operators.rules import compile_rules
 from changescope.plans.ingest import inspect_payloads, latest_writes
 from changescope.plans.model import ChangeModel
-from changescope.plans.releases import new_releases
 from changescope.plans.staging import repo_days, stage_observations
 from changescope.plans.watchlist import normalize_watchlist
+from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources
 from changescope.sources.scratch import scratch_folder
 
@@ -30,19 +30,19 @@ def license_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.license_moves(_lazy_model(spark, data_dir).metadata_changes)
 
 
-def quiet_after_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+def quiet_after_transfer(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which projects went quiet after changing hands."""
-    return portfolio.quiet_after_transfer(repo_days(stage_observations(_log(spark, data_dir))))
+    return portfolio.quiet_after_transfer(repo_days(stage_observations(_log(spark, data_dir))), settings)
 
 
-def preexisting_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def preexisting_conditions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repositories that were already archived, moved or stale when tracking began."""
-    return portfolio.preexisting_conditions(stage_observations(_log(spark, data_dir)))
+    return portfolio.preexisting_conditions(stage_observations(_log(spark, data_dir)), settings)
 
 
-def owner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reach, growth, events and the leading repository per owner and month."""
-    model = ChangeModel(Sources(spark, data_dir))
+    model = ChangeModel(Sources(spark, data_dir), settings)
     return portfolio.owner_rollup(model.daily, model.events)
 
 
@@ -123,23 +123,25 @@ def discovery_review_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return upkeep.propose_repositories(Sources(spark, data_dir), f"{scratch_folder(spark, 'review')}/candidates")
 
 
-def late_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_correction_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reported events that the landed payloads would add, retract or revise."""
     sources = Sources(spark, data_dir)
     batch = latest_writes(inspect_payloads(sources.landed, normalize_watchlist(sources.watchlist)))
-    return tuning.correction_impact(sources.observations, batch, compile_rules(sources.rules))
+    return tuning.correction_impact(sources.observations, batch, compile_rules(sources.rules), settings)
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str, without_kind: str = "heading") -> DataFrame:
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, without_kind: str = "heading", settings: Settings = DEFAULTS
+) -> DataFrame:
     """The releases whose class would change if the rules of one kind were retired."""
     model = _lazy_model(spark, data_dir)
     trial = compile_rules(model.rule_table.where(~F.col("marker_kind").eqNullSafe(without_kind)))
-    return tuning.rule_change_impact(new_releases(model.daily, model.sources.observations), model.rules, trial)
+    return tuning.rule_change_impact(model.new_releases, model.rules, trial, settings)
 
 
-def digest_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each week's digest would be at every threshold."""
-    return tuning.threshold_sweep(ChangeModel(Sources(spark, data_dir), stored=["turning_points"]).events)
+    return tuning.threshold_sweep(ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points"]).events)
 
 
 def marker_rule_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changescope.operators.rules import compile_rules
 from changescope.plans import coverage, events, releases
 from changescope.plans.model import ChangeModel
+from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources
 from changescope.vocabulary import LABELS, REPO
 
@@ -40,28 +41,28 @@ def release_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def activity_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily star growth, spike and stale flags per repository."""
-    return ChangeModel(Sources(spark, data_dir), stored=()).signals
+    return ChangeModel(Sources(spark, data_dir), settings, stored=()).signals
 
 
-def went_stale_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def went_stale_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which repositories cross the threshold of days without a push."""
-    model = ChangeModel(Sources(spark, data_dir), stored=())
-    return events.stale_events(model.daily).select(*_EVENT, "days_since_push", "evidence")
+    model = ChangeModel(Sources(spark, data_dir), settings, stored=())
+    return events.stale_events(model.daily, settings).select(*_EVENT, "days_since_push", "evidence")
 
 
-def star_spike_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_spike_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which recent star growth first exceeds its multiple of the baseline."""
-    model = ChangeModel(Sources(spark, data_dir), stored=())
+    model = ChangeModel(Sources(spark, data_dir), settings, stored=())
     return events.spike_events(model.daily).select(
         *_EVENT, "stars", "days_of_history", "stars_per_day_recent", "stars_per_day_baseline", "multiple", "evidence"
     )
 
 
-def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fact table: every detected change, scored, with evidence and calendar buckets."""
-    return ChangeModel(Sources(spark, data_dir), stored=["turning_points"]).events
+    return ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points"]).events
 
 
 def collection_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,9 @@ def gap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.gap_summary(ChangeModel(Sources(spark, data_dir), stored=["outages"]).gaps)
 
 
-def outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def outage_spans(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unbroken stretches of missing days, and how many changes surfaced when each ended."""
-    model = ChangeModel(Sources(spark, data_dir), stored=["turning_points"])
+    model = ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points"])
     return coverage.outage_report(model.explained_gaps, model.events, model.last_day)
 
 

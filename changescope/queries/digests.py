@@ -9,29 +9,30 @@ from changescope.plans import documents
 from changescope.plans.marts import with_iso_week
 from changescope.plans.model import ChangeModel
 from changescope.queries.marts import weekly_digest, weekly_event_groups
+from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources
 from changescope.sources.scratch import scratch_folder
 from changescope.vocabulary import REPO
 
 
-def digest_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_index(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of digest entries per ISO week."""
-    return documents.digest_index(with_iso_week(weekly_event_groups(spark, data_dir)))
+    return documents.digest_index(with_iso_week(weekly_event_groups(spark, data_dir, settings)))
 
 
-def digest_evidence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_evidence_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The quoted notes, rules, dates and numbers behind each digest entry."""
-    return documents.evidence_line_table(weekly_event_groups(spark, data_dir))
+    return documents.evidence_line_table(weekly_event_groups(spark, data_dir, settings))
 
 
-def digest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each digest entry's headline and Markdown block."""
-    return documents.digest_entries(weekly_digest(spark, data_dir)).select(
+    return documents.digest_entries(weekly_digest(spark, data_dir, settings)).select(
         "week_label", "digest_rank", "detected_week", REPO, "change_type", "materiality", "headline", "markdown"
     )
 
 
-def digest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def digest_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write one Markdown file per week as of the log's last day, and return the paragraphs."""
-    model = ChangeModel(Sources(spark, data_dir), stored=["daily", "digest", "coverage"])
+    model = ChangeModel(Sources(spark, data_dir), settings, stored=["daily", "digest", "coverage"])
     return render_digests(model.digest, model.coverage, scratch_folder(spark, "digests"), model.last_day).paragraphs

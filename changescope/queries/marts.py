@@ -13,35 +13,36 @@ from changescope.jobs.transform import build_warehouse, summarize_marts
 from changescope.jobs.upkeep import copy_raw_logs
 from changescope.plans import dashboard, marts
 from changescope.plans.model import ChangeModel
+from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources, last_observed_day
 from changescope.sources.schemas import DIGEST
 from changescope.sources.scratch import scratch_folder
 from changescope.sources.warehouse import Warehouse
 
 
-def weekly_event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_event_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The events above the digest threshold, one line per week, repository and change type."""
-    return ChangeModel(Sources(spark, data_dir), stored=["turning_points"]).event_groups
+    return ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points"]).event_groups
 
 
-def weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_digest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What changed each week, most important first, with evidence and the week's blind spots."""
-    return ChangeModel(Sources(spark, data_dir), stored=["turning_points"]).digest
+    return ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points"]).digest
 
 
-def repo_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each repository's current state, latest counters, and event and gap totals."""
-    return ChangeModel(Sources(spark, data_dir)).dimension
+    return ChangeModel(Sources(spark, data_dir), settings).dimension
 
 
-def category_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_pulse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Activity, events and gaps for every week and category."""
-    return ChangeModel(Sources(spark, data_dir)).pulse
+    return ChangeModel(Sources(spark, data_dir), settings).pulse
 
 
-def repo_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def repo_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each repository month by month."""
-    return ChangeModel(Sources(spark, data_dir)).timeline
+    return ChangeModel(Sources(spark, data_dir), settings).timeline
 
 
 def _transform_time(day: date | None) -> datetime:
@@ -49,22 +50,22 @@ def _transform_time(day: date | None) -> datetime:
     return noon_utc(day or date.today())
 
 
-def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build, check and publish all five marts, and measure them as stored."""
     sources = Sources(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    result = build_warehouse(sources, warehouse, _transform_time(last_observed_day(sources.observations)))
+    result = build_warehouse(sources, warehouse, _transform_time(last_observed_day(sources.observations)), settings)
     return summarize_marts(result.build)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the newest collection day on a copy of the logs, pausing after the load, and return the digest mart."""
     sources = Sources(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     copy_raw_logs(sources, warehouse)
     now = _transform_time(sources.outcomes.agg(utc_date(F.max("started_at"))).first()[0])
-    run_day(sources, warehouse, now, through="collect")
-    run_day(sources, warehouse, now)
+    run_day(sources, warehouse, now, settings, through="collect")
+    run_day(sources, warehouse, now, settings)
     digest = warehouse.published().table(DIGEST.name)
     return digest.select(
         """detected_week github_repo_id change_type digest_rank repo_full_name category priority materiality
@@ -72,20 +73,20 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_headline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The dashboard's six headline numbers."""
-    model = ChangeModel(Sources(spark, data_dir))
+    model = ChangeModel(Sources(spark, data_dir), settings)
     return dashboard.headline(model.dimension, model.events)
 
 
-def pulse_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def pulse_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Material events and stars gained by week and category."""
-    return dashboard.pulse_series(category_pulse(spark, data_dir))
+    return dashboard.pulse_series(category_pulse(spark, data_dir, settings))
 
 
-def latest_pulse(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_pulse(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest week per category, busiest first."""
-    return dashboard.latest_pulse(category_pulse(spark, data_dir))
+    return dashboard.latest_pulse(category_pulse(spark, data_dir, settings))
 
 
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +95,15 @@ def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.collection_health(marts.pulse_gaps(marts.pulse_grid(model.signals), model.gaps))
 
 
-def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every change, newest and most important first."""
-    return dashboard.change_feed(ChangeModel(Sources(spark, data_dir), stored=["turning_points", "events"]).events)
+    model = ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points", "events"])
+    return dashboard.change_feed(model.events)
 
 
-def change_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Event counts by change type and materiality."""
-    return dashboard.change_mix(ChangeModel(Sources(spark, data_dir), stored=["turning_points"]).events)
+    return dashboard.change_mix(ChangeModel(Sources(spark, data_dir), settings, stored=["turning_points"]).events)
 
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,9 +111,9 @@ def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_gainers(marts.monthly_activity(ChangeModel(Sources(spark, data_dir), stored=()).signals))
 
 
-def timeline_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def timeline_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All repository months, newest first and then by how much happened."""
-    return dashboard.timeline_feed(repo_timeline(spark, data_dir))
+    return dashboard.timeline_feed(repo_timeline(spark, data_dir, settings))
 
 
 def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

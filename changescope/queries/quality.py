@@ -12,6 +12,7 @@ from changescope.plans import quality
 from changescope.plans.model import ChangeModel
 from changescope.plans.staging import stage_observations, stage_runs
 from changescope.queries.marts import weekly_event_groups
+from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources, last_observed_day
 from changescope.sources.schemas import DIMENSION, FACT
 from changescope.sources.scratch import materialize, scratch_folder
@@ -24,18 +25,18 @@ def check_sources(sources: Sources) -> CheckRun:
     return CheckRun(quality.SOURCE_CHECKS, {"staged": materialize(staged, "staged"), "runs": sources.runs})
 
 
-def check_models(sources: Sources) -> CheckRun:
+def check_models(sources: Sources, settings: Settings = DEFAULTS) -> CheckRun:
     """The checks on history, events, signals and gaps, ready to give their report or the rows behind it."""
-    return CheckRun(quality.MODEL_CHECKS, ChangeModel(sources))
+    return CheckRun(quality.MODEL_CHECKS, ChangeModel(sources, settings))
 
 
-def check_marts(sources: Sources) -> CheckRun:
+def check_marts(sources: Sources, settings: Settings = DEFAULTS) -> CheckRun:
     """The checks on the five marts as stored, ready to give their report or the rows behind it."""
-    return CheckRun(quality.mart_checks(), _with_stored_marts(sources))
+    return CheckRun(quality.mart_checks(settings), _with_stored_marts(sources, settings))
 
 
-def _with_stored_marts(sources: Sources) -> ChangeModel:
-    model = ChangeModel(sources, marts_folder=scratch_folder(sources.spark, "marts"))
+def _with_stored_marts(sources: Sources, settings: Settings) -> ChangeModel:
+    model = ChangeModel(sources, settings, marts_folder=scratch_folder(sources.spark, "marts"))
     model.marts()
     return model
 
@@ -50,40 +51,40 @@ def source_check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_sources(Sources(spark, data_dir)).violation_log().drop("table_name")
 
 
-def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The invariants of the derived history, events, signals and gaps."""
-    return check_models(Sources(spark, data_dir)).report().drop("table_name")
+    return check_models(Sources(spark, data_dir), settings).report().drop("table_name")
 
 
-def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The checks that decide whether the marts may be published."""
-    return check_marts(Sources(spark, data_dir)).report().drop("table_name")
+    return check_marts(Sources(spark, data_dir), settings).report().drop("table_name")
 
 
-def structure_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def structure_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Required columns, surrogate keys and enumerations of the rules and of every derived table."""
-    return CheckRun(quality.STRUCTURE_CHECKS, _with_stored_marts(Sources(spark, data_dir))).report()
+    return CheckRun(quality.STRUCTURE_CHECKS, _with_stored_marts(Sources(spark, data_dir), settings)).report()
 
 
-def mart_schema_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_schema_contract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the dimension and the fact, and compare what the files hold with the declared columns."""
     folder = scratch_folder(spark, "marts")
-    ChangeModel(Sources(spark, data_dir), marts_folder=folder).marts(DIMENSION, FACT)
+    ChangeModel(Sources(spark, data_dir), settings, marts_folder=folder).marts(DIMENSION, FACT)
     dimension, fact = (schema_report(spark.read.parquet(f"{folder}/{mart.name}"), mart) for mart in (DIMENSION, FACT))
     return dimension.unionByName(fact)
 
 
-def archived_major_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_major_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Repositories that the digest shows as both archived and shipping a major release in one week."""
-    return quality.archived_major_conflicts(weekly_event_groups(spark, data_dir))
+    return quality.archived_major_conflicts(weekly_event_groups(spark, data_dir, settings))
 
 
-def source_freshness(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+def source_freshness(spark: SparkSession, data_dir: str, days: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
     """How both sources are graded at noon on the log's last day and, if nothing more arrives, on the days after."""
     sources = Sources(spark, data_dir)
     last_day = last_observed_day(sources.observations)
     times = [noon_utc(last_day + timedelta(days=ahead)) for ahead in range(days)] if last_day else []
-    return quality.source_freshness(sources, times)
+    return quality.source_freshness(sources, times, settings)
 
 
 def run_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

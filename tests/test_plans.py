@@ -7,6 +7,7 @@ import pytest
 from changescope import ChangeModel, Sources
 from changescope.plans import ingest
 from changescope.plans.watchlist import normalize_watchlist
+from changescope.queries import catalog
 
 # The JVM never compiles a longer method to machine code.
 JIT_LIMIT_BYTES = 8_000
@@ -48,6 +49,19 @@ def test_gaps_read_only_the_columns_they_need(sources, explained):
     assert columns == {"id", "repo_full_name", "category", "priority", "observed_date", "raw_repo_payload"}
 
 
+@pytest.mark.parametrize("name", ["release_events", "release_note_edits", "late_correction_impact"])
+def test_unwanted_release_notes_are_dropped_before_any_shuffle(sources, data_dir, explained, name):
+    plan = explained(catalog()[name](sources.spark, data_dir))
+    steps = [(len(indent), step) for indent, step in re.findall(r"(?m)^([ :+-]*)(.+)", plan)]
+    scans = [at for at, (_, step) in enumerate(steps) if step.startswith("FileScan") and "latest_release_body#" in step]
+    assert scans
+    for at in scans:
+        above = [steps[at]]
+        for depth, step in reversed(steps[:at]):
+            above += [(depth, step)] * (depth < above[-1][0])
+        assert "_sieve_bits" in next(step for _, step in above if "Exchange" in step or "_sieve_bits" in step)
+
+
 def test_the_digest_threshold_does_not_repeat_the_rule_scan(stored, explained):
     assert explained(stored.event_groups).count("RLIKE(notes") == len(stored.rules)
 
