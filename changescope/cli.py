@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -15,13 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from changescope import queries
 from changescope.jobs import collect, digest, history, transform, upkeep
 from changescope.jobs.daily import PublishRefusedError, run_day
-from changescope.operators.rules import compile_rules
 from changescope.plans.ingest import verify_watchlist
 from changescope.plans.watchlist import EmptyWatchlistError, normalize_watchlist
 from changescope.session import build_session
 from changescope.settings import Settings
 from changescope.sources.inputs import Sources, read_stream, table_path
-from changescope.sources.rule_files import starter_rules, write_rules
+from changescope.sources.rule_files import write_rules
 from changescope.sources.schemas import FETCH_OUTCOMES, LANDED_PAYLOADS, OBSERVATIONS, WATCHLIST, TableSchema
 from changescope.sources.scratch import scratch_scope
 from changescope.sources.warehouse import NothingPublishedError, Warehouse
@@ -54,7 +54,7 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse)
+        return Warehouse(self.spark, self.options.warehouse, self.settings.buckets)
 
     def copy_logs(self) -> None:
         """Replace the warehouse's two raw logs by those in the data folder, and measure the copy."""
@@ -109,17 +109,15 @@ class Commands:
 
         match self.options.name:
             case "load":
-                watchlist = normalize_watchlist(sources.watchlist)
-                query = landing.load_on_arrival(arriving(LANDED_PAYLOADS), watchlist, warehouse, every)
+                query = landing.load_on_arrival(arriving(LANDED_PAYLOADS), sources, warehouse, every)
             case "refresh":
                 query = landing.refresh_on_arrival(arriving(LANDED_PAYLOADS), sources, warehouse, settings, every=every)
             case "breaking-notes":
-                watchlist, rules = normalize_watchlist(sources.watchlist), compile_rules(sources.rules)
-                query = landing.watch_breaking_notes(arriving(LANDED_PAYLOADS), watchlist, rules, folder, every)
+                query = landing.watch_breaking_notes(arriving(LANDED_PAYLOADS), sources, folder, settings, every)
             case "current-state":
                 query = observations.track_current_state(arriving(OBSERVATIONS), folder, settings, every)
             case "critical-alerts":
-                query = observations.watch_critical_changes(arriving(OBSERVATIONS), folder, every)
+                query = observations.watch_critical_changes(arriving(OBSERVATIONS), folder, settings, every)
             case "activity-alerts":
                 query = observations.watch_activity(arriving(OBSERVATIONS), folder, settings, every)
             case "fetches":
@@ -142,9 +140,9 @@ class Commands:
         proposals = upkeep.propose_repositories(self.warehouse.over(self.sources), review_path)
         self._show(proposals.orderBy("score", ascending=False))
 
-    def starter_rules(self) -> None:
-        """Write a first set of breaking-change rules as CSV, to edit and then load."""
-        write_rules(starter_rules(self.spark), self.options.out)
+    def export_rules(self) -> None:
+        """Write the data folder's breaking-change rules as CSV, to edit and then load."""
+        write_rules(self.sources.rules, self.options.out)
 
     def load_rules(self) -> None:
         """Replace the data folder's rule table by the rules of a CSV file, and show their problems."""
@@ -157,7 +155,9 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query over the data folder, and show it or write it to a new Parquet folder."""
-        result = queries.catalog()[self.options.name](self.spark, self.options.data)
+        query = queries.catalog()[self.options.name]
+        thresholds = {"settings": self.settings} if "settings" in inspect.signature(query).parameters else {}
+        result = query(self.spark, self.options.data, **thresholds)
         if self.options.out is None:
             self._show(result)
         else:
@@ -215,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.store_history, "warehouse")
     command(Commands.backfill, "warehouse", "out")
     command(Commands.propose, "data", "warehouse")
-    command(Commands.starter_rules, "out")
+    command(Commands.export_rules, "data", "out")
     command(Commands.load_rules, "csv", "data")
     command(Commands.sql, "warehouse").add_argument("statement")
     querying = command(Commands.query, "data")

@@ -9,8 +9,10 @@ from changescope.functions.dates import utc_date
 from changescope.functions.json import as_flag, as_integer, as_timestamp
 from changescope.operators.keyed import first_per_key, latest_per_key, union_all
 from changescope.operators.payloads import text_fields, with_json_object
+from changescope.operators.ranking import number_rows
 from changescope.operators.skew import salted_join
-from changescope.sources.schemas import OBSERVATIONS, QUARANTINE, RUNS, STORED_LOG
+from changescope.sources.schemas import IDENTIFIED_LOG, OBSERVATIONS, QUARANTINE, RUNS, STORED_LOG
+from changescope.sources.scratch import materialize
 from changescope.vocabulary import DAY
 
 LOG_KEY = ["repo_full_name", DAY]
@@ -107,12 +109,9 @@ def highest_id(log: DataFrame) -> int:
 
 
 def with_fresh_ids(batch: DataFrame, above: int) -> DataFrame:
-    """Give the rows of a batch distinct ids that are all higher than ``above``.
-
-    Landing ids are already distinct, so shifting them needs no sort and gives a retried task the same ids.
-    """
-    lowest = batch.agg(F.expr("coalesce(min(landing_id), 0)")).first()[0]
-    return batch.withColumn("id", F.col("landing_id") - lowest + above + 1)
+    """Number the rows of a batch from ``above + 1`` in landing order, without holes. Only the ids are sorted."""
+    numbers = materialize(number_rows(batch.select("landing_id"), ["landing_id"], "id"), "row_ids")
+    return batch.join(numbers, "landing_id").withColumn("id", F.col("id") + above)
 
 
 def without_superseded(batch: DataFrame, log: DataFrame) -> DataFrame:
@@ -127,9 +126,10 @@ def merge_observations(log: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch with fresh ids and one row per name and day into the log.
 
     A batch row replaces the stored row for its name and day whole and takes over its id, unless a later landing
-    wrote that row. So a batch can be merged twice, and batches in any order, with the same result.
+    wrote that row. So a batch can be merged twice, and batches in any order, with the same result. Rows that stay keep
+    their ``api_identity``, if the log has one.
     """
-    log = STORED_LOG.conform(log)
+    log = IDENTIFIED_LOG.conform(log) if "api_identity" in log.columns else STORED_LOG.conform(log)
     arrivals = batch.selectExpr(*LOG_KEY, "landing_id AS arriving")
     stored = (
         log.join(arrivals, LOG_KEY, "left_semi")
@@ -142,7 +142,7 @@ def merge_observations(log: DataFrame, batch: DataFrame) -> DataFrame:
         .withColumn("id", F.coalesce("stored_id", "id"))
     )
     kept = log.join(arrivals, LOG_KEY, "left").where("arriving IS NULL OR landing_id > arriving")
-    return union_all(rows.selectExpr(*STORED_LOG.columns) for rows in (kept, written))
+    return union_all([written.selectExpr(*STORED_LOG.columns), kept.drop("arriving")])
 
 
 def summarize_runs(outcomes: DataFrame) -> DataFrame:

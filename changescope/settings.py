@@ -19,6 +19,8 @@ class Settings:
         warn_after_hours: Age of a source's newest row that draws a warning.
         error_after_hours: Age of a source's newest row that stops a gated publish.
         budget_floor: Remaining API requests below which a collector is expected to stop.
+        buckets: Into how many folders a table by repository is split when it is created. An update rewrites the
+            buckets that it touches, so a bucket should hold no more than a few hundred megabytes.
     """
 
     recent_days: int = 7
@@ -30,6 +32,7 @@ class Settings:
     warn_after_hours: float = 36
     error_after_hours: float = 72
     budget_floor: int = 100
+    buckets: int = 8
 
     def __post_init__(self) -> None:
         if not 0 < self.recent_days <= self.baseline_days:
@@ -38,6 +41,8 @@ class Settings:
             raise ValueError("min_score must lie between 1 and 4")
         if self.warn_after_hours > self.error_after_hours:
             raise ValueError("warn_after_hours must not exceed error_after_hours")
+        if self.buckets < 1:
+            raise ValueError("buckets must be positive")
 
 
 DEFAULTS = Settings()

@@ -1,17 +1,22 @@
-"""Folder listings, markers and renames on whichever file system a path names (HDFS, object store or disk)."""
+"""Listings, markers, renames and byte copies on whichever file system a path names (HDFS, object store or disk)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from contextlib import closing
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The few metadata operations that DataFrames do not offer, through Spark's own Hadoop client."""
+    """The few file operations that DataFrames do not offer, through Spark's own Hadoop client."""
 
     def __init__(self, spark: SparkSession):
         context = spark.sparkContext
         self._gateway = context._gateway
         self._hadoop = context._jvm.org.apache.hadoop.fs
+        self._jvm = context._jvm
         self._path = self._hadoop.Path
         self._conf = context._jsc.hadoopConfiguration()
 
@@ -19,22 +24,53 @@ class Files:
         located = self._path(path)
         return located.getFileSystem(self._conf), located
 
+    def _open_plain(self, path: str):
+        """Like :meth:`_open`, but without checksum files, which would make a file unreadable after an edit by hand."""
+        system, located = self._open(path)
+        return self._plain_disk if system.getScheme() == "file" else system, located
+
     def uri(self, path: str) -> str:
         """A path as Spark spells it, with scheme and without dots, so that two paths can be compared."""
         system, located = self._open(path)
         return self._path(system.makeQualified(located).toString()).toUri().toString()
 
-    def is_within(self, path: str, folder: str) -> bool:
-        """Whether ``path`` is ``folder`` or lies below it."""
-        return f"{self.uri(path)}/".startswith(f"{self.uri(folder).rstrip('/')}/")
-
     def exists(self, path: str) -> bool:
         system, located = self._open(path)
         return system.exists(located)
 
-    def size(self, path: str) -> int:
+    def stamp(self, path: str) -> str | None:
+        """A file's size and time of change; None when it does not exist."""
         system, located = self._open(path)
-        return system.getFileStatus(located).getLen()
+        if not system.exists(located):
+            return None
+        status = system.getFileStatus(located)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    def sha256(self, path: str) -> str:
+        """The hash of a file of any size, which is streamed and never held."""
+        system, located = self._open_plain(path)
+        with closing(system.open(located)) as content:
+            return self._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(content)
+
+    def read_text(self, path: str) -> str:
+        system, located = self._open_plain(path)
+        with closing(system.open(located)) as content:
+            return content.readAllBytes().decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create or replace a small file, so that a reader finds either the old or the new text."""
+        system, draft = self._open_plain(f"{path}.new")
+        with closing(system.create(draft)) as content:
+            content.write(text.encode())
+        self.move(f"{path}.new", path)
+
+    def concatenate(self, sources: Sequence[str], target: str) -> None:
+        """Stream the bytes of several files, in order, into a new one."""
+        system, located = self._open_plain(target)
+        with closing(system.create(located, False)) as joined:
+            for source_system, source in map(self._open, sources):
+                with closing(source_system.open(source)) as content:
+                    content.transferTo(joined)
 
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none when it does not exist."""
@@ -54,13 +90,18 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Put a file in its final place, in one step where the file system allows it."""
-        system, located = self._open(target)
-        if system.getScheme() == "file":
-            # Leaves no checksum file beside the target, which would make it unreadable after an edit by hand.
-            system = self._hadoop.FileSystem.getLocal(self._conf).getRawFileSystem()
+        system, located = self._open_plain(target)
+        self._hadoop.FileUtil.rename(system, self._path(source), located, self._overwriting)
+
+    @cached_property
+    def _overwriting(self):
         options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE
-        self._hadoop.FileUtil.rename(system, self._path(source), located, options)
+        return options
+
+    @cached_property
+    def _plain_disk(self):
+        return self._hadoop.FileSystem.getLocal(self._conf).getRawFileSystem()
 
     def new_folder(self, path: str) -> OwnFolder:
         """Create a folder that did not exist before, which makes it this run's to discard."""

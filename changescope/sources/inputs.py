@@ -50,19 +50,26 @@ class Sources:
         self.spark = spark
         self._folder = folder
         self._tables = tables
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, schema: TableSchema) -> DataFrame:
         """The input table that ``schema`` declares. Its files are listed once, on first use."""
         if schema.name not in self._tables and self._folder is None:
             raise ValueError(f"no location was given for the table {schema.name}")
         table = self._tables.get(schema.name, table_path(self._folder, schema))
-        if isinstance(table, str):
-            table = self._tables[schema.name] = read_table(self.spark, table, schema)
-        return table
+        if isinstance(table, str) and schema.name not in self._opened:
+            self._opened[schema.name] = read_table(self.spark, table, schema)
+        return self._opened.get(schema.name, table)
+
+    def reopened(self) -> Sources:
+        """The same sources, with the files of those that were given by path to be listed afresh."""
+        return Sources(self.spark, self._folder, **self._tables)
 
     def replace(self, **tables: DataFrame | str) -> Sources:
         """The same sources with some tables swapped."""
-        return Sources(self.spark, self._folder, **(self._tables | tables))
+        swapped = Sources(self.spark, self._folder, **(self._tables | tables))
+        swapped._opened = {name: rows for name, rows in self._opened.items() if name not in tables}
+        return swapped
 
     def as_of(self, day: date) -> Sources:
         """The sources without the observations dated, and the runs started, after ``day``."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,6 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Common ways in which release notes announce a break: id, pattern, kind, description.
-_STARTER_RULES = (
-    ("breaking_change_block", r"BREAKING[ _-]?CHANGES?", "conventional_commit", "The words 'breaking change'"),
-    ("conventional_bang", r"^[a-z]+(\([^)]*\))?!:", "conventional_commit", "The notes open like 'feat(api)!:'"),
-    ("heading_breaking", r"(^|\n)#{1,6}[^\n]*break(ing)?[^\n]*", "heading", "A section on what breaks"),
-    ("heading_migration", r"(^|\n)#{1,6}[^\n]*migrat(e|ion)[^\n]*", "heading", "A section on migrating"),
-    ("heading_upgrade_guide", r"(^|\n)#{1,6}[^\n]*upgrade guide[^\n]*", "heading", "A section on how to upgrade"),
-    ("removed_support", r"(dropped|removed) support for", "prose", "A sentence that ends support for something"),
-    ("no_longer_supported", r"no longer (supported|works|available)", "prose", "A sentence on what is gone"),
-)
-
-
-def starter_rules(spark: SparkSession) -> DataFrame:
-    """A rule table to begin with."""
-    return spark.createDataFrame(list(_STARTER_RULES), RULES.ddl)
-
 
 def write_rules(rules: DataFrame, folder: str) -> None:
     """Write a rule table as one CSV file in a new folder."""
@@ -42,8 +28,8 @@ def write_rules(rules: DataFrame, folder: str) -> None:
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:
     """Read rules from a CSV file or folder. A row that does not fit the schema fails the read."""
-    # Unless null is given another spelling, Spark also reads a quoted empty string as null.
-    reader = spark.read.schema(RULES.ddl).options(**_CSV, multiLine=True, nullValue="\0", mode="FAILFAST")
+    # Unless null is given a spelling that no value has, Spark also reads a quoted empty string as null.
+    reader = spark.read.schema(RULES.ddl).options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex, mode="FAILFAST")
     return reader.csv(path)
 
 

@@ -110,6 +110,9 @@ RELEASE_REVIEWS = TableSchema(
 
 # A stored log remembers which landing wrote each row, so deliveries can be merged in any order.
 STORED_LOG = OBSERVATIONS.plus("landing_id bigint")
+# The id and name in a row's payload, which the stored log keeps ready.
+IDENTITY = "struct<id:string,full_name:string>"
+IDENTIFIED_LOG = STORED_LOG.plus(f"api_identity {IDENTITY}")
 
 QUARANTINE = LANDED_PAYLOADS.plus("reason string")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -43,6 +44,23 @@ class PartitionedTable:
         """The partitions that some rows fall into."""
         return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
+    def existing(self, partitions: Sequence[Any]) -> list[Any]:
+        """Those of the given partitions that the table has."""
+        folders = set(self._files.names_in(self.path))
+        return [partition for partition in partitions if f"{self.partition}={partition}" in folders]
+
+    def writes_in(self, partition: Any) -> int:
+        """How many writes the files of a partition stem from. Spark names a write's files ``part-<task>-<write>.*``."""
+        names = self._files.names_in(f"{self.path}/{self.partition}={partition}")
+        return len({name.split("-", 2)[2].partition(".")[0] for name in names if name.startswith("part-")})
+
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows).mode("append").parquet(self.path)
+
+    def write_partitions(self, rows: DataFrame) -> None:
+        """Write the partitions that ``rows`` fall into. A stop can lose them, so they must be reproducible."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. A folder that holds anything else is refused, in case the path is mistaken."""
         own = (f"{self.partition}=", "_", ".")
@@ -71,8 +89,7 @@ class PartitionedTable:
         pending.discard()
 
     def _apply(self, pending: str) -> None:
-        rows = self.spark.read.schema(self.schema.ddl).parquet(f"{pending}/rows")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self.write_partitions(self.spark.read.schema(self.schema.ddl).parquet(f"{pending}/rows"))
         self._files.move(f"{pending}/_READY", f"{pending}/_APPLIED")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -86,16 +103,24 @@ class PartitionedTable:
 class KeyedTable:
     """A table with one row per key, split into buckets so that an update rewrites only those it touches.
 
-    ``bucket`` is an integer expression over the key columns. A deleted row stays in the files with
-    ``is_deleted`` set, so that consumers can see what was withdrawn; :meth:`read` leaves it out.
+    ``bucket`` is an integer expression over the key columns, or a number of buckets to hash the first key into. That
+    number is stored beside the table when it is first written, and holds from then on. A deleted row stays in the files
+    with ``is_deleted`` set, so that consumers can see what was withdrawn; :meth:`read` leaves it out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, keys: Sequence[str], bucket: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, keys: Sequence[str], bucket: Column | int):
         self.schema = schema
         self.keys = list(keys)
-        self.bucket = bucket
+        self._bucket = bucket
         self._table = PartitionedTable(spark, path, schema.plus("is_deleted boolean, bucket int"), "bucket")
 
+    @cached_property
+    def bucket(self) -> Column:
+        """The bucket of a row. Only writers need it."""
+        if isinstance(self._bucket, int):
+            return stored_hash_bucket(self._table.spark, self._table.path, self.keys[0], self._bucket)
+        return self._bucket
+
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The standing rows, or only those of the given buckets."""
         return self._table.read(buckets).where("NOT is_deleted").drop("is_deleted", "bucket")
@@ -143,9 +168,15 @@ class KeyedTable:
             self._table.rewrite_partitions(upsert(self._table.read(buckets), changes, self.keys))
 
 
-def hash_bucket(column: str, buckets: int = 8) -> Column:
-    """Spread the values of a column evenly over buckets. A bucket is a folder of many files, not one task."""
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+def stored_hash_bucket(spark: SparkSession, path: str, column: str, buckets: int) -> Column:
+    """Spread a column's values over as many buckets as the table at ``path`` has, or over ``buckets`` if it is new.
+
+    A bucket is a folder of many files, not one task.
+    """
+    files, note = Files(spark), f"{path}.buckets"
+    if not files.exists(note):
+        files.write_text(note, str(buckets))
+    return F.pmod(F.xxhash64(column), F.lit(int(files.read_text(note)))).cast("int")
 
 
 def append_new(rows: DataFrame, path: str, schema: TableSchema, key: str) -> None:

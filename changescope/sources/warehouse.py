@@ -8,6 +8,7 @@
     state_history/                             optional; once it exists, every load keeps it current
     builds/00000001/                           the marts and reports of one transform
     digests/2026-W01.md                        the weekly documents
+    digest_records/                            which documents were written, and those since retired
 """
 
 from __future__ import annotations
@@ -18,18 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changescope.operators.payloads import with_json_object
+from changescope.settings import DEFAULTS
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources, read_table
-from changescope.sources.schemas import HISTORY, MARTS, OBSERVATIONS, RUNS, STORED_LOG
+from changescope.sources.schemas import HISTORY, IDENTIFIED_LOG, IDENTITY, MARTS, OBSERVATIONS, RUNS, STORED_LOG
 from changescope.sources.scratch import store
-from changescope.sources.tables import KeyedTable, PartitionedTable, hash_bucket
+from changescope.sources.tables import KeyedTable, PartitionedTable
 from changescope.vocabulary import DAY, REPO
 
 PUBLISHED = "_PUBLISHED"
 DIGESTED = "_DIGESTED"
 
-_IDENTITY = "struct<id:string,full_name:string>"
-
 
 class NothingPublishedError(LookupError):
     """The warehouse has no published marts yet."""
@@ -43,16 +43,27 @@ class ObservationLog(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, STORED_LOG.plus(f"api_identity {_IDENTITY}"), DAY)
+        super().__init__(spark, path, IDENTIFIED_LOG, DAY)
+
+    def reserve_ids(self, count: int) -> int:
+        """Set aside ``count`` unused row ids, and return the id below them. Only the first call scans the log."""
+        note = f"{self.path}/_HIGHEST_ID"
+        if self._files.exists(note):
+            highest = int(self._files.read_text(note))
+        else:
+            highest = self.read().agg(F.max("id")).first()[0] or 0
+        self._files.write_text(note, str(highest + count))
+        return highest
 
     def _for_storage(self, rows: DataFrame) -> DataFrame:
-        parsed = with_json_object(super()._for_storage(rows), "raw_repo_payload", _IDENTITY, "payload")
-        return parsed.selectExpr(*STORED_LOG.columns, "struct(payload.id, payload.full_name) AS api_identity")
+        rows = super()._for_storage(rows).withColumn("unread", F.expr("nvl2(api_identity, NULL, raw_repo_payload)"))
+        identity = "coalesce(api_identity, struct(payload.id, payload.full_name)) AS api_identity"
+        return with_json_object(rows, "unread", IDENTITY, "payload").selectExpr(*STORED_LOG.columns, identity)
 
 
-def history_table(spark: SparkSession, path: str) -> KeyedTable:
+def history_table(spark: SparkSession, path: str, buckets: int = DEFAULTS.buckets) -> KeyedTable:
     """The state history stored at ``path``."""
-    return KeyedTable(spark, path, HISTORY, [REPO, "valid_from"], hash_bucket(REPO))
+    return KeyedTable(spark, path, HISTORY, [REPO, "valid_from"], buckets)
 
 
 def read_log(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
@@ -92,14 +103,15 @@ class Build:
 class Warehouse:
     """A folder with the raw logs, the builds made from them and the digests."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULTS.buckets):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = ObservationLog(spark, f"{self.root}/raw/{OBSERVATIONS.name}")
         self.runs_path = f"{self.root}/raw/{RUNS.name}"
         self.quarantine_path = f"{self.root}/raw/quarantine"
-        self.history = history_table(spark, f"{self.root}/{HISTORY.name}")
+        self.history = history_table(spark, f"{self.root}/{HISTORY.name}", buckets)
         self.digests_path = f"{self.root}/digests"
+        self.digest_records_path = f"{self.root}/digest_records"
         self._files = Files(spark)
 
     def runs(self) -> DataFrame:

@@ -59,9 +59,9 @@ def monitor_fetches(
             )
         )
 
-    def update(rows: DataFrame, batch_id: int) -> None:
+    def update(rows: DataFrame, _: int) -> None:
         fetches = distinct_fetches(rows.withColumn("window_start", utc_hour("started_at")))
-        groups, buckets, known = record_facts(fetches, hours.keys, hours.bucket, folder, batch_id)
+        groups, buckets, known = record_facts(fetches, hours.keys, hours.bucket, folder)
         hours.replace_groups(groups, buckets, summarize(known))
 
     hours.prepare()
@@ -103,8 +103,8 @@ def audit_deliveries(outcomes: DataFrame, landed: DataFrame, folder: str, every:
             )
         )
 
-    def update(rows: DataFrame, batch_id: int) -> None:
-        groups, buckets, known = record_facts(rows.distinct(), _FETCH, audit.bucket, folder, batch_id)
+    def update(rows: DataFrame, _: int) -> None:
+        groups, buckets, known = record_facts(rows.distinct(), _FETCH, audit.bucket, folder)
         audit.replace_groups(groups, buckets, summarize(known))
 
     audit.prepare()

@@ -17,8 +17,8 @@ from changescope.sources.files import Files
 from changescope.sources.inputs import read_table
 from changescope.sources.schemas import TableSchema
 from changescope.sources.scratch import materialize
-from changescope.sources.tables import KeyedTable, hash_bucket
-from changescope.streaming.batches import for_each_batch, record_facts
+from changescope.sources.tables import KeyedTable, stored_hash_bucket
+from changescope.streaming.batches import Ledger, for_each_batch, record_facts
 from changescope.vocabulary import BASE_LEVELS, DAY, REPO
 
 CURRENT_STATE = TableSchema(
@@ -43,17 +43,21 @@ ACTIVITY_ALERTS = TableSchema(
     repo_full_name string NOT NULL, before_value string, after_value string
     """,
 )
-_RECENT_DAYS = TableSchema(
-    "recent_days", "github_repo_id bigint, observed_date date, stars int, repo_pushed_at timestamp"
+LATE_OBSERVATIONS = TableSchema(
+    "late_observations",
+    """
+    observation_id bigint NOT NULL, github_repo_id bigint NOT NULL, repo_full_name string NOT NULL,
+    observed_date date NOT NULL, known_through date NOT NULL, reason string NOT NULL
+    """,
 )
 
 _CRITICAL_ATTRIBUTES = {name: ATTRIBUTE_CHANGE_TYPES[name] for name in ("api_full_name", "license_spdx", "is_archived")}
 _CRITICAL_TYPES = [change_type for change_type, level in BASE_LEVELS.items() if level == "critical"]
 
 
-def current_state(spark: SparkSession, folder: str) -> KeyedTable:
+def current_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> KeyedTable:
     """The table that :func:`track_current_state` keeps in ``folder``."""
-    return KeyedTable(spark, f"{folder}/table", CURRENT_STATE, [REPO], hash_bucket(REPO))
+    return KeyedTable(spark, f"{folder}/table", CURRENT_STATE, [REPO], settings.buckets)
 
 
 def track_current_state(
@@ -63,7 +67,7 @@ def track_current_state(
 
     Spark's state store holds one entry per repository: its newest row and the set of its dates.
     """
-    table = current_state(observations.sparkSession, folder)
+    table = current_state(observations.sparkSession, folder, settings)
     newest = f"""struct(repo_full_name, api_full_name, category, license_spdx, is_archived, stars,
                         latest_release_tag, repo_pushed_at, {DAY} AS last_observed_date)"""
     states = (
@@ -80,23 +84,25 @@ def track_current_state(
     )
 
 
-def critical_alerts(spark: SparkSession, folder: str) -> KeyedTable:
+def critical_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> KeyedTable:
     """The table that :func:`watch_critical_changes` keeps in ``folder``."""
-    return KeyedTable(spark, f"{folder}/table", CRITICAL_ALERTS, EVENT_KEY, hash_bucket(REPO))
+    return KeyedTable(spark, f"{folder}/table", CRITICAL_ALERTS, EVENT_KEY, settings.buckets)
 
 
-def watch_critical_changes(observations: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def watch_critical_changes(
+    observations: DataFrame, folder: str, settings: Settings = DEFAULTS, every: str | None = None
+) -> StreamingQuery:
     """Keep alerts for archiving, licence changes and renames. A late row may move, revise or withdraw one."""
-    alerts = critical_alerts(observations.sparkSession, folder)
+    alerts = critical_alerts(observations.sparkSession, folder, settings)
 
     def summarize(seen: DataFrame) -> DataFrame:
         history = state_history(repo_days(seen), HistorySpec(REPO, DAY, list(_CRITICAL_ATTRIBUTES)))
         changes = attribute_changes(history, REPO, _CRITICAL_ATTRIBUTES)
         return changes.where(F.col("change_type").isin(_CRITICAL_TYPES)).withColumnRenamed("valid_from", "detected_at")
 
-    def update(rows: DataFrame, batch_id: int) -> None:
+    def update(rows: DataFrame, _: int) -> None:
         days = repo_days(stage_observations(rows)).select(REPO, DAY, *PREFERENCE, *_CRITICAL_ATTRIBUTES)
-        repos, buckets, known = record_facts(days, [REPO], alerts.bucket, folder, batch_id)
+        repos, buckets, known = record_facts(days, [REPO], alerts.bucket, folder)
         alerts.replace_rows(old=alerts.read(buckets).join(repos, REPO, "left_semi"), new=summarize(known))
 
     alerts.prepare()
@@ -108,39 +114,47 @@ def activity_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/table", ACTIVITY_ALERTS.plus("batch_id bigint"))
 
 
+def late_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The observations that :func:`watch_activity` has set aside in ``folder``, each with its ``batch_id``."""
+    return read_table(spark, f"{folder}/set_aside", LATE_OBSERVATIONS.plus("batch_id bigint"))
+
+
 def watch_activity(
     observations: DataFrame, folder: str, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
     """Append star-spike and went-stale alerts as whole dates arrive in rising order. An alert is final.
 
     The state is each repository's last ``baseline_days + 1`` observations: enough to fill both windows, to prove
-    the history they require and to tell the previous flags. It does not grow with time. Batches write it to two
-    folders in turn, so a replayed batch still finds the state it started from. Rows that are not newer than
-    their repository's state are ignored.
+    the history they require and to tell the previous flags. A batch appends its own days and sorts only its own
+    repositories; older days go when a bucket is compacted. An observation that is not newer than its repository's
+    state could only revise a final alert, so it is set aside with that reason.
     """
-    spark = observations.sparkSession
-    of_repo = f"OVER (PARTITION BY {REPO} ORDER BY {DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        days = repo_days(stage_observations(rows)).selectExpr(*_RECENT_DAYS.columns, "repo_full_name", "true AS is_new")
-        if batch_id > 0:
-            known = read_table(spark, f"{folder}/state/{(batch_id - 1) % 2}", _RECENT_DAYS)
-            days = (
-                union_all([days, known.selectExpr("*", "false AS is_new")])
-                .selectExpr("*", f"max(if(is_new, NULL, {DAY})) {of_repo} AS known_through")
-                .where(f"(is_new AND {DAY} <= known_through) IS NOT TRUE")
-            )
-        flagged = materialize(
-            with_signals(days, settings)
-            .selectExpr("*", f"count(*) {of_repo} - days_of_history <= {settings.baseline_days} AS is_recent")
-            .where("is_recent OR goes_stale OR starts_spike"),
-            "flagged_days",
+        def state(days: DataFrame) -> DataFrame:
+            # A replayed batch must not see what its first attempt added.
+            ranked = days.where(F.col("batch_id") < batch_id).distinct()
+            ranked = ranked.selectExpr("*", f"row_number() OVER (PARTITION BY {REPO} ORDER BY {DAY} DESC) AS age")
+            return ranked.where(F.col("age") <= settings.baseline_days + 1).drop("age")
+
+        arriving = repo_days(stage_observations(rows)).select(REPO, DAY, *PREFERENCE, "stars", "repo_pushed_at")
+        ledger = Ledger(arriving.withColumn("batch_id", F.lit(batch_id).cast("long")), [REPO], bucket, folder, state)
+        days = materialize(
+            union_all([ledger.arrived, state(ledger.known())])
+            .withColumn("is_new", F.col("batch_id") == batch_id)
+            .withColumn("known_through", F.expr(f"max(if(is_new, NULL, {DAY})) OVER (PARTITION BY {REPO})"))
+            .withColumn("reason", F.expr(f"if(is_new AND {DAY} <= known_through, 'not_newer_than_state', NULL)")),
+            "recent_days",
         )
-        arrived = flagged.where("is_new")
-        alerts = union_all(map(ACTIVITY_ALERTS.conform, [stale_events(arrived, settings), spike_events(arrived)]))
+        accepted = days.where("reason IS NULL")
+        flagged = with_signals(accepted, settings).where("is_new")
+        alerts = union_all(map(ACTIVITY_ALERTS.conform, [stale_events(flagged, settings), spike_events(flagged)]))
         alerts.write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
-        state = _RECENT_DAYS.conform(flagged.where("is_recent"))
-        state.write.mode("overwrite").parquet(f"{folder}/state/{batch_id % 2}")
+        late = LATE_OBSERVATIONS.conform(days.where("reason IS NOT NULL"))
+        late.write.mode("overwrite").parquet(f"{folder}/set_aside/batch_id={batch_id}")
+        ledger.add(accepted.where("is_new"))
 
-    Files(spark).make_folder(f"{folder}/table")
+    bucket = stored_hash_bucket(observations.sparkSession, f"{folder}/ledger", REPO, settings.buckets)
+    for table in ("table", "set_aside"):
+        Files(observations.sparkSession).make_folder(f"{folder}/{table}")
     return for_each_batch(observations, update, folder, every)

@@ -5,7 +5,14 @@ from changescope.sources import schemas
 from changescope.sources.inputs import table_path
 from tests.builders import landing, outcome, run, seen, sources
 
-INPUTS = (schemas.OBSERVATIONS, schemas.RUNS, schemas.WATCHLIST, schemas.LANDED_PAYLOADS, schemas.FETCH_OUTCOMES)
+INPUTS = (
+    schemas.OBSERVATIONS,
+    schemas.RUNS,
+    schemas.WATCHLIST,
+    schemas.LANDED_PAYLOADS,
+    schemas.FETCH_OUTCOMES,
+    schemas.RULES,
+)
 
 
 @pytest.fixture
@@ -24,7 +31,7 @@ def test_from_landed_payloads_to_a_digest(places, tmp_path, capsys):
     data, warehouse = places(
         landed=[landing(1, 1, 2, release_json=release)], outcomes=[outcome(2, "org/repo1", "ok", on=2)]
     )
-    assert main(["starter-rules", "--out", str(tmp_path / "rules")]) == 0
+    assert main(["export-rules", *data, "--out", str(tmp_path / "rules")]) == 0
     assert main(["load-rules", "--csv", str(tmp_path / "rules"), *data]) == 0
     assert main(["copy-logs", *data, *warehouse]) == 0
     assert main(["collect", *data, *warehouse]) == 0
@@ -69,3 +76,8 @@ def test_a_query_by_name(places, capsys):
     data, _ = places()
     assert main(["query", "version_catalog", *data]) == 0
     assert "v1.0.0" in capsys.readouterr().out
+
+
+def test_thresholds_reach_a_query(spark, data_dir, tmp_path):
+    assert main(["--min-score", "4", "query", "weekly_digest", "--data", data_dir, "--out", str(tmp_path / "out")]) == 0
+    assert {row.materiality_score for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {4}

@@ -7,12 +7,11 @@ from pyspark.errors import SparkRuntimeException
 
 from changescope import ChangeModel
 from changescope.jobs import upkeep
-from changescope.operators.rules import compile_rules, match_rules
 from changescope.sources import markdown, rule_files, scratch
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources
 from changescope.sources.schemas import RULES, TableSchema
-from changescope.sources.tables import KeyedTable, PartitionedTable, hash_bucket
+from changescope.sources.tables import KeyedTable, PartitionedTable
 from changescope.sources.warehouse import Warehouse, read_log
 from tests.builders import at, day, run, seen, sources, table, values
 
@@ -52,7 +51,7 @@ def test_a_folder_with_other_contents_is_not_overwritten(spark, tmp_path):
 
 
 def test_a_keyed_table_can_lose_all_its_rows_and_regain_them(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path / "pairs"), PAIRS, ["key"], hash_bucket("key"))
+    keyed = KeyedTable(spark, str(tmp_path / "pairs"), PAIRS, ["key"], 8)
     keyed.upsert(table(spark, PAIRS.ddl, [(1, "a"), (2, "b")]))
     keyed.replace_rows(keyed.read(), table(spark, PAIRS.ddl, []))
     assert keyed.read().isEmpty()
@@ -60,6 +59,15 @@ def test_a_keyed_table_can_lose_all_its_rows_and_regain_them(spark, tmp_path):
     assert values(keyed.read()) == [(2, None)]
 
 
+def test_a_keyed_table_keeps_the_number_of_buckets_it_was_made_with(spark, tmp_path):
+    path = tmp_path / "pairs"
+    KeyedTable(spark, str(path), PAIRS, ["key"], 32).upsert(table(spark, PAIRS.ddl, [(key, "a") for key in range(400)]))
+    before, reopened = files_in(path), KeyedTable(spark, str(path), PAIRS, ["key"], 3)
+    reopened.upsert(table(spark, PAIRS.ddl, [(7, "b")]))
+    assert len(before) == 32 and len(before - files_in(path)) == 1
+    assert values(reopened.read().where("key = 7")) == [(7, "b")]
+
+
 def test_a_scratch_scope_discards_only_what_was_made_inside_it(spark):
     before = scratch.scratch_folder(spark, "before")
     with scratch.scratch_scope():
@@ -77,17 +85,43 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_large_files_hash_like_small_ones(spark, tmp_path):
-    contents = {
-        str(tmp_path / f"week {n}.md"): "".join(f"é {n} {line}\r\n\n" for line in range(3000)).encode() for n in (1, 2)
-    }
-    for path, content in contents.items():
-        Path(path).write_bytes(content)
-    expected = {path: hashlib.sha256(content).hexdigest() for path, content in contents.items()}
-    assert markdown.file_hashes(spark, list(contents)) == expected
-    in_blocks = spark.newSession()
-    in_blocks.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    assert markdown.file_hashes(in_blocks, list(contents), whole_up_to=0) == expected
+@pytest.mark.parametrize("size", [0, 9, 40_000_000])
+def test_a_file_of_any_size_is_hashed_byte_for_byte(spark, tmp_path, size):
+    content = "\ufeffé\r\n".encode()[:size].ljust(size, b"x")
+    (tmp_path / "a week.md").write_bytes(content)
+    assert Files(spark).sha256(str(tmp_path / "a week.md")) == hashlib.sha256(content).hexdigest()
+
+
+def test_one_large_document_is_sorted_by_several_tasks(spark, tmp_path, as_if_large):
+    paragraphs = spark.range(3000, 0, -1).selectExpr("'week' AS name", "id AS number", "'line ' || id AS text")
+    markdown.write_parts(paragraphs, str(tmp_path / "parts"))
+    assert len(list(tmp_path.glob("parts/name=week/part-*"))) == 8
+    markdown.store_documents(paragraphs, str(tmp_path))
+    assert (tmp_path / "week.md").read_text() == "\n".join(f"line {number}\n" for number in range(1, 3001))
+
+
+def test_records_spare_unchanged_documents_notice_edits_and_retire_only_their_own(spark, tmp_path, monkeypatch):
+    folder, drafted, write_parts = tmp_path / "documents", [], markdown.write_parts
+
+    def watched(paragraphs, target):
+        drafted.append(values(paragraphs, "name"))
+        write_parts(paragraphs, target)
+
+    def store(is_complete=True, **texts):
+        rows = table(spark, "name string, number int, text string", [(name, 1, text) for name, text in texts.items()])
+        stored = markdown.store_documents(rows, str(folder), str(tmp_path / "records"), is_complete)
+        return {document.name: document.status for document in stored}
+
+    monkeypatch.setattr(markdown, "write_parts", watched)
+    store(a="1", b="1", c="1")
+    (folder / "b.md").write_text("2\n")
+    (folder / "mine.md").write_text("not written by the job")
+    assert store(a="1", b="1", c="2") == {"a": "unchanged", "b": "updated", "c": "updated"}
+    assert store(is_complete=False, a="1") == {"a": "unchanged"}
+    assert drafted == [["a", "b", "c"], ["b", "c"]]
+    assert store() == dict.fromkeys("abc", "retired")
+    assert [file.name for file in folder.iterdir()] == ["mine.md"]
+    assert sorted(file.read_text() for file in tmp_path.glob("records/retired/*/*.md")) == ["1\n", "1\n", "2\n"]
 
 
 def test_rules_survive_a_csv_file_unchanged(spark, tmp_path):
@@ -98,29 +132,16 @@ def test_rules_survive_a_csv_file_unchanged(spark, tmp_path):
         ("d", "z", "Prose", "windows\r\nline end"),
         ("e", "(z", "prose", '""'),
         ("f", "", "prose", ""),
+        ("g", r"\Qa.b", "prose", "\0"),
+        ("h", "(?x) break # c", "prose", "x"),
     ]
     rule_files.write_rules(table(spark, RULES.ddl, rules), str(tmp_path / "csv"))
     for _ in range(2):
         loaded = upkeep.load_rules(spark, str(tmp_path / "csv"), str(tmp_path))
-    problems = [None, "bad_pattern", "missing_value", "unknown_kind", "bad_pattern", None]
+    problems = [None, "bad_pattern", "missing_value", "unknown_kind", "bad_pattern", None, None, None]
     assert values(loaded) == [(*rule, problem) for rule, problem in zip(rules, problems)]
 
 
-def test_each_starter_rule_fires_on_its_kind_of_note(spark):
-    notes = {
-        "breaking_change_block": "fix\n\nBREAKING-CHANGE: keys",
-        "conventional_bang": "feat(api)!: new paths",
-        "heading_breaking": "intro\n### What will break",
-        "heading_migration": "# How to migrate",
-        "heading_upgrade_guide": "## Upgrade Guide",
-        "no_longer_supported": "The old flag no longer works",
-        "removed_support": "We dropped support for XML",
-    }
-    rules = compile_rules(rule_files.starter_rules(spark))
-    matched = match_rules(table(spark, "expected string, text string", notes.items()), "text", rules)
-    assert values(matched, "expected", "matched_marker_ids") == [(name, name) for name in notes]
-
-
 def test_a_copy_replaces_the_last_one_and_keeps_every_value(spark, tmp_path):
     odd = {"topics": ["b", None, "a"], "description": "", "observed_at": at(2).replace(microsecond=999_999)}
     warehouse = Warehouse(spark, str(tmp_path))

@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from changescope import Settings, Warehouse
+from changescope.jobs import transform
 from changescope.jobs.upkeep import seed_log
-from changescope.operators.rules import compile_rules
-from changescope.plans.watchlist import normalize_watchlist
 from changescope.sources.inputs import read_stream
 from changescope.sources.schemas import FACT, FETCH_OUTCOMES, LANDED_PAYLOADS, OBSERVATIONS
 from changescope.streaming import batches, fetches, observations
@@ -55,11 +54,11 @@ def run_twice(monkeypatch):
 
 def test_a_late_delivery_never_replaces_a_later_write(spark, tmp_path, folder, run_twice):
     inbox, warehouse = Inbox(spark, tmp_path, LANDED_PAYLOADS), Warehouse(spark, folder)
-    watchlist = normalize_watchlist(sources(spark).watchlist)
+    given = sources(spark)
     inbox.receive(landing(5, 1, 1, {"stargazers_count": 5}))
-    landed_streams.load_on_arrival(inbox.stream, watchlist, warehouse).awaitTermination()
+    landed_streams.load_on_arrival(inbox.stream, given, warehouse).awaitTermination()
     inbox.receive(landing(4, 1, 1, {"stargazers_count": 4}), landing(6, 1, 1, repo_json=None), landing(1, 2, 1))
-    run_twice(lambda: landed_streams.load_on_arrival(inbox.stream, watchlist, warehouse))
+    run_twice(lambda: landed_streams.load_on_arrival(inbox.stream, given, warehouse))
     assert values(warehouse.log.read(), "landing_id", "stars") == [(1, None), (5, 5)]
     assert len(set(values(warehouse.log.read(), "id"))) == 2
     assert values(spark.read.parquet(warehouse.quarantine_path), "landing_id") == [6]
@@ -77,12 +76,62 @@ def test_a_correction_retracts_an_event_from_marts_and_digest(spark, tmp_path, f
         assert ("archived" in Path(warehouse.digests_path, "2026-W02.md").read_text()) == archived
 
 
+def test_a_week_that_loses_its_last_entry_loses_its_digest_and_every_build_is_audited(spark, tmp_path, folder):
+    given = sources(spark, [seen(1, 1), seen(None, 1, repo_full_name="org/lost")], [run(1)])
+    inbox, warehouse = Inbox(spark, tmp_path, LANDED_PAYLOADS), Warehouse(spark, folder)
+    seed_log(given.observations, warehouse.log)
+    deliveries = [landing(1, 1, 2, {"archived": True}), landing(2, 1, 2), landing(3, 1, 2, repo_json=None)]
+    for delivery, digests in zip(deliveries, (["2026-W02.md"], [], [])):
+        inbox.receive(delivery)
+        landed_streams.refresh_on_arrival(inbox.stream, given, warehouse, clock=lambda: at(2)).awaitTermination()
+        assert [file.name for file in Path(warehouse.digests_path).iterdir()] == digests
+    build = warehouse.published()
+    assert len(warehouse.builds()) == 2
+    assert set(values(build.table(transform.CHECK_REPORT), "suite")) == {"source", "model", "mart", "freshness"}
+    assert build.table(transform.SET_ASIDE).count() == 1 and not build.table(transform.SCHEMA_REPORT).isEmpty()
+
+
+def test_a_running_stream_picks_up_an_edited_watchlist(spark, tmp_path, folder):
+    inbox, warehouse, path = Inbox(spark, tmp_path, LANDED_PAYLOADS), Warehouse(spark, folder), str(tmp_path / "list")
+    stream = landed_streams.load_on_arrival(inbox.stream, sources(spark).replace(watchlist=path), warehouse, "1 second")
+    try:
+        for repo in (1, 2):
+            sources(spark, watched=[f"org/repo{repo}"]).watchlist.write.mode("overwrite").parquet(path)
+            inbox.receive(landing(repo, repo, repo))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert values(warehouse.log.read(), "repo_full_name") == ["org/repo1", "org/repo2"]
+
+
+def test_the_files_behind_one_key_do_not_grow_with_the_number_of_batches(spark, tmp_path, folder):
+    def files_of(bucket):
+        return set(Path(folder).glob(f"*/bucket={bucket}/*.parquet"))
+
+    outcomes, payloads = Inbox(spark, tmp_path, FETCH_OUTCOMES), Inbox(spark, tmp_path, LANDED_PAYLOADS)
+    outcomes.receive(outcome(5000, "org/repo2", "ok"))
+    fetches.audit_deliveries(outcomes.stream, payloads.stream, folder).awaitTermination()
+    other_key = files_of(4)
+    for file in Path(folder).glob("ledger/bucket=4/*.parquet"):
+        # Deliberately corrupted, to show that batches of another bucket never open it.
+        file.write_text("not parquet")
+    for number in range(1, 11):
+        payloads.receive(landing(number, 1, 1), landing(1, 1, 1))
+        fetches.audit_deliveries(outcomes.stream, payloads.stream, folder).awaitTermination()
+        assert len(files_of(0)) <= batches.WRITES_PER_COMPACTION + 1
+    assert files_of(4) == other_key and len(other_key) == 2
+    assert values(fetches.deliveries(spark, folder).read()) == [
+        (1, "org/repo1", "outcome_missing", 10, 10),
+        (5000, "org/repo2", "payload_missing", 0, None),
+    ]
+
+
 def test_the_earliest_sighting_gives_the_notice_even_if_it_arrives_last(spark, tmp_path, folder, run_twice):
     def notes(landing_id, on, body):
         return landing(landing_id, 1, on, release_json=json.dumps({"tag_name": "v2", "body": body}))
 
     given, inbox = sources(spark), Inbox(spark, tmp_path, LANDED_PAYLOADS)
-    arguments = (inbox.stream, normalize_watchlist(given.watchlist), compile_rules(given.rules), folder)
+    arguments = (inbox.stream, given, folder)
     for delivery in ([notes(1, 1, "all fine")], [notes(2, 3, "feat!: new")]):
         inbox.receive(*delivery)
         landed_streams.watch_breaking_notes(*arguments).awaitTermination()
@@ -116,7 +165,8 @@ def test_late_rows_move_and_withdraw_critical_alerts(spark, tmp_path, folder, ru
     assert values(alerts.read(), *alerts.keys) == [(1, day(4), "archived")]
 
 
-def test_activity_alerts_equal_the_batch_events_with_bounded_state(spark, tmp_path, folder, run_twice):
+def test_activity_alerts_equal_the_batch_events_with_bounded_state(spark, tmp_path, folder, run_twice, monkeypatch):
+    monkeypatch.setattr(batches, "WRITES_PER_COMPACTION", 1)
     thresholds = {"recent_days": 2, "baseline_days": 9, "spike_multiple": 2, "stale_after_days": 20}
     rows = [seen(1, on, stars=on + 80 * (on >= 12) + 900 * (on >= 25)) for on in range(1, 31)]
     rows += [seen(2, on, repo_pushed_at=at(1)) for on in (2, 29)]
@@ -134,7 +184,9 @@ def test_activity_alerts_equal_the_batch_events_with_bounded_state(spark, tmp_pa
     columns = observations.ACTIVITY_ALERTS.columns
     assert values(alerts, *columns) == values(model(spark, rows, **thresholds).events, *columns)
     assert values(alerts, "detected_at", "batch_id") == [(day(12), 0), (day(25), 2), (day(29), 2)]
-    assert spark.read.parquet(f"{folder}/state/0").count() == 10 + 2
+    assert spark.read.parquet(f"{folder}/ledger").where("batch_id < 2").count() == 10 + 1
+    late = values(observations.late_observations(spark, folder), "observed_date", "reason", "batch_id")
+    assert late == [(day(24), "not_newer_than_state", 2)]
 
 
 def test_a_retried_fetch_counts_under_each_status_once(spark, tmp_path, folder, run_twice):
