@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescope.llm.edit_variants import deletion_variants, within_edits
-from changescope.llm.frames import attach, document_key, spare_name
+from changescope.llm.frames import attach, document_key
 from changescope.operators.sieve import sieve, sieved_join
 from changescope.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
@@ -62,10 +62,10 @@ def _hash_lines(texts: DataFrame, match: LineMatch) -> DataFrame:
     def halves(size: str) -> list[str]:
         return [f"xxhash64(slice(symbols, {start}, {size}))" for start in ("1", f"length - {size} + 1")]
 
-    lines = _lines(texts).select("place", match.symbols("line").alias("symbols")).withColumn("length", F.size("symbols"))
+    lines = _lines(texts).select("place", match.symbols("line").alias("symbols"))
     head, tail = halves("shiftright(length + 1, 1)")
     short_head, short_tail = halves("shiftright(length, 1)")
-    return lines.selectExpr(
+    return lines.withColumn("length", F.size("symbols")).selectExpr(
         "place",
         "length",
         f"{head} AS head",
@@ -146,6 +146,15 @@ def _removals(texts: DataFrame, match: LineMatch) -> DataFrame:
         return store(places.groupBy("place.doc").agg(numbers), f"{result}/rows")
 
 
+def _without_lines(text: str, numbers: Column) -> Column:
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    # As a column, the lines could be inlined by a later filter and split anew for each one; as an argument they cannot.
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+
+
 def dedup_lines(
     docs: DataFrame, match: LineMatch = LineMatch(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -161,11 +170,6 @@ def dedup_lines(
     """
     key = document_key(id_col, text_col)
     rows = attach(docs, key, _removals(docs.select(key.alias("doc"), F.col(text_col).alias("text")), match))
-    lines = spare_name(rows)
-    staying = F.expr(f"transform(array_except(sequence(0, size({lines}) - 1), removed_lines), n -> {lines}[n])")
-    return (
-        rows.withColumn(lines, F.when(F.col("removed_lines").isNotNull(), F.split(text_col, "\n")))
-        .withColumn(text_col, F.coalesce(F.array_join(staying, "\n"), text_col))
-        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-        .drop(lines)
-    )
+    removed = F.col("removed_lines")
+    text = F.when(removed.isNull(), F.col(text_col)).otherwise(_without_lines(text_col, removed))
+    return rows.withColumns({text_col: text, "removed_lines": F.coalesce(removed, F.array().cast("array<int>"))})
