@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gc
+import pickle
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,15 +16,23 @@ from changescope.llm.arrays import slices
 # A task works on about this many bytes of text at a time, whatever the size of Spark's Arrow batches.
 SLICE_BYTES = 2 << 20
 
+_SAMPLE = pa.schema({"text_hash": pa.int64(), "label": pa.int32(), "text": pa.string()})
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Python workers are kept for later tasks and would sit on it meanwhile."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Column:
     """A column computed from slices of string or list ``values``, by the function that ``prepare`` gives each task."""
 
     @F.arrow_udf(returns)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compute = prepare()
-        for batch in batches:
-            yield from map(compute, slices(batch, SLICE_BYTES))
+        yield from map(prepare(), (part for batch in batches for part in slices(batch, SLICE_BYTES)))
+        _release_memory()
 
     return by_slice(values)
 
@@ -76,8 +87,8 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, on: str = "doc") ->
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, id_col: str, text_col: str
-) -> pa.Table:
-    """Fetch whole texts to fit a model on: at most ``max_rows`` of them and ``max_bytes`` in all.
+) -> DataFrame:
+    """Choose whole texts to fit a model on: at most ``max_rows`` of them and ``max_bytes`` in all.
 
     ``labels`` has two columns, the id and the label. The result has ``text`` and ``label``, once for each distinct
     pair of a document and a label. Documents are drawn in the order of their texts' hashes, so the sample does not
@@ -96,6 +107,21 @@ def labelled_sample(
         .where(F.col("bytes_so_far") <= max_bytes)
         .select("doc", "label")
     )
-    sample = texts.join(F.broadcast(chosen), "doc").select(*draw, "text").distinct().toArrow()
-    order = [("text_hash", "ascending"), ("label", "ascending")]
-    return sample.sort_by(order).select(["text", "label"])
+    return texts.join(F.broadcast(chosen), "doc").select(*draw, "text").distinct().select(*_SAMPLE.names)
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], object]) -> dict[str, np.ndarray]:
+    """Call ``fit(texts, labels)`` on a :func:`labelled_sample` in one task, and fetch only the model's attributes."""
+
+    def fitted(rows: pa.Table) -> dict[str, np.ndarray]:
+        rows = rows.sort_by([("text_hash", "ascending"), ("label", "ascending")])
+        return vars(fit(rows["text"].combine_chunks(), rows["label"].to_numpy()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.dumps(fitted(pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)))
+        _release_memory()
+        yield pa.record_batch({"model": [model]})
+
+    # Spark starts no task for an empty sample.
+    results = sample.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(results[0].model) if results else fitted(_SAMPLE.empty_table())

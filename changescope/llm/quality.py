@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescope.llm.arrays import Words, hash_strings, hash_windows, mix, offsets_of, ranges, run_sums, slices
-from changescope.llm.frames import SLICE_BYTES, labelled_sample, map_slices, valid_text, with_fields
+from changescope.llm.frames import SLICE_BYTES, fit_in_task, labelled_sample, map_slices, valid_text, with_fields
 from changescope.llm.optimize import minimize, sigmoid
 
 _BUCKET_BITS = 18
@@ -126,7 +126,7 @@ def fit_quality(
         raise ValueError("a scale needs at least two grades")
     on_scale = ratings.where(F.col(grade_col).between(0, n_grades - 1)).select(id_col, F.col(grade_col).cast("int"))
     sample = labelled_sample(docs, on_scale, max_rows, max_bytes, id_col, text_col)
-    return fit_ordinal(sample["text"].combine_chunks(), sample["label"].to_numpy(), n_grades, penalty)
+    return QualityModel(**fit_in_task(sample, lambda texts, grades: fit_ordinal(texts, grades, n_grades, penalty)))
 
 
 def grade_quality(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changescope.llm.frames import attach, labelled_sample, map_slices, valid_text
+from changescope.llm.frames import attach, fit_in_task, labelled_sample, map_slices, valid_text
 from changescope.llm.text_cnn import CnnSettings, TextCnn, train_cnn
 from changescope.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def fit_toxicity(
     any label, all scores are low.
     """
     sample = labelled_sample(docs, _known(labels, id_col, label_col), max_rows, max_bytes, id_col, text_col)
-    return train_cnn(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    return TextCnn(**fit_in_task(sample, lambda texts, toxic: train_cnn(texts, toxic, settings)))
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, text_col: str = "text") -> DataFrame:

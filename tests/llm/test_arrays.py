@@ -46,13 +46,13 @@ def test_a_memo_computes_a_word_once_until_it_is_full():
 def test_a_sample_keeps_both_bounds_and_ignores_partitioning(spark):
     docs = numbered(spark, [f"text {number:03}" for number in range(60)] + ["x" * 500])
     labels = docs.selectExpr("doc_id", "1")
-    by_bytes = labelled_sample(docs, labels, 50, 100, "doc_id", "text")
-    by_rows = labelled_sample(docs.repartition(5), labels, 12, 400, "doc_id", "text")
-    assert len(by_bytes) == 12 and by_bytes == by_rows
+    by_bytes = labelled_sample(docs, labels, 50, 100, "doc_id", "text").collect()
+    by_rows = labelled_sample(docs.repartition(5), labels, 12, 400, "doc_id", "text").collect()
+    assert len(by_bytes) == 12 and sorted(by_bytes) == sorted(by_rows)
 
 
 def test_a_sample_has_each_pair_of_document_and_label_once(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, None), (None, "b"), (3, "c")])
     labels = spark.createDataFrame([(1, 0), (1, 0), (1, 1), (2, 1), (None, 1), (3, None)], "id long, label int")
-    sample = labelled_sample(docs, labels, 50, 100, "doc_id", "text").to_pylist()
+    sample = labelled_sample(docs, labels, 50, 100, "doc_id", "text").collect()
     assert sorted((row["text"] or "", row["label"]) for row in sample) == [("", 1), ("a", 0), ("a", 1)]
