@@ -12,12 +12,6 @@ ROWS_PER_SHARD = 50_000
 MAX_HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``, so a join broadcasts them."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return 0 <= rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -33,11 +27,9 @@ def salted_join(
     ``spread_by``, a column with many values, and only that key's lookup rows are repeated for each shard. The
     hash is deterministic, so retried tasks agree. The key columns of ``rows`` are read twice.
 
-    A lookup that is small enough to be broadcast needs none of this, because ``rows`` are then not shuffled.
+    Spark still broadcasts a lookup that it finds to be within ``spark.sql.autoBroadcastJoinThreshold``.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
         .agg(F.expr(f"CAST(ceil(count(*) / {rows_per_shard}) AS INT) AS _shards"))
