@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescope.functions.dates import date_literal, month_start, week_start, weekday_bit
@@ -59,12 +59,12 @@ def explain_gaps(gaps: DataFrame, staged_runs: DataFrame) -> DataFrame:
     )
 
 
-def _per_week(rows: DataFrame, day: str, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+def _per_week(rows: DataFrame, day: str, weekdays: Column, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Count the rows, distinct repositories and distinct dates of each week, reducing per repository first."""
     row_count, repos, dates = names
     return (
         rows.groupBy(REPO, week_start(day).alias("week_start"), *by)
-        .agg(F.bit_or(weekday_bit(day)).alias("weekdays"))
+        .agg(F.bit_or(weekdays).alias("weekdays"))
         .groupBy("week_start", *by)
         .agg(
             F.expr(f"sum(bit_count(weekdays)) AS {row_count}"),
@@ -76,12 +76,17 @@ def _per_week(rows: DataFrame, day: str, by: Sequence[str], names: Sequence[str]
 
 def weekly_gaps(gaps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Missing observations, repositories and dates per ``week_start`` and any further columns."""
-    return _per_week(gaps, "missing_date", by, ["missing_observations", "repos_with_gaps", "dates_with_gaps"])
+    names = ["missing_observations", "repos_with_gaps", "dates_with_gaps"]
+    return _per_week(gaps, "missing_date", weekday_bit("missing_date"), by, names)
 
 
-def week_coverage(days: DataFrame) -> DataFrame:
-    """How many repositories, observations and dates each week really has. A repository counts once per date."""
-    counts = _per_week(days, DAY, (), ["observations", "repos", "days_observed"])
+def week_coverage(days: DataFrame, weekdays: Column | None = None) -> DataFrame:
+    """How many repositories, observations and dates each week really has. A repository counts once per date.
+
+    Where a row stands for several days of its week, ``weekdays`` has a bit for each.
+    """
+    weekdays = weekday_bit(DAY) if weekdays is None else weekdays
+    counts = _per_week(days, DAY, weekdays, (), ["observations", "repos", "days_observed"])
     return counts.select("week_start", "repos", "observations", "days_observed")
 
 

@@ -12,6 +12,7 @@ from changescope.functions.text import name_of, owner_of
 from changescope.operators import timeseries
 from changescope.operators.gaps import with_following_gap
 from changescope.operators.history import HistorySpec, collapse_states, with_state_changes, with_state_sequence
+from changescope.operators.keyed import union_all
 from changescope.settings import DEFAULTS, Settings
 from changescope.vocabulary import DAY, LABELS, REPO, STATE
 
@@ -99,11 +100,19 @@ def activity_signals(daily: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     )
 
 
-def repo_history(sequenced: DataFrame) -> DataFrame:
-    """The validity periods of each repository's state, from days that have a ``state_sequence``."""
+def repo_history(sequenced: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The validity periods of each repository's state, from days that have a ``state_sequence``.
+
+    ``earlier`` is the history of the days before these, which they continue.
+    """
     named = sequenced.withColumns({"repo_owner": owner_of("repo_full_name"), "repo_name": name_of("repo_full_name")})
-    periods = collapse_states(named, REPO_HISTORY).selectExpr("* EXCEPT (state)", "state.*")
-    return periods.withColumns(
+    if earlier is None:
+        periods = collapse_states(named, REPO_HISTORY)
+    else:
+        extent = {"last_observed_date": F.col(DAY), "days_observed_in_state": F.lit(1)}
+        stored = earlier.withColumns({DAY: F.col("valid_from"), "state": F.struct(*STATE)})
+        periods = collapse_states(union_all([named.withColumns(extent), stored]), REPO_HISTORY, *extent)
+    return periods.selectExpr("* EXCEPT (state)", "state.*").withColumns(
         {
             "api_repo_owner": owner_of("api_full_name"),
             "state_hash": fingerprint(*STATE),

@@ -1,4 +1,7 @@
-"""The tables that readers query: dimension, weekly digest, category pulse and timeline."""
+"""The tables that readers query: dimension, weekly digest, category pulse and timeline.
+
+Activity comes in as the ``spells`` of :mod:`changescope.plans.spells`, which may be single days or merged.
+"""
 
 from __future__ import annotations
 
@@ -23,14 +26,14 @@ def _event_counts() -> list[Column]:
     ]
 
 
-def repo_dimension(history: DataFrame, signals: DataFrame, events: DataFrame, outages: DataFrame) -> DataFrame:
+def repo_dimension(history: DataFrame, spells: DataFrame, events: DataFrame, outages: DataFrame) -> DataFrame:
     """One row per repository: current state, latest counters, event and gap totals.
 
     Two flags cover what no event reports, because it was already so when tracking began: a name that redirects,
     and an archived repository.
     """
-    latest = signals.groupBy(REPO).agg(
-        F.expr("count(*) AS days_tracked"),
+    latest = spells.groupBy(REPO).agg(
+        F.expr("sum(days_observed) AS days_tracked"),
         F.expr(f"max_by(is_stale, {DAY}) IS TRUE AS is_stale"),
         *(
             F.expr(f"max_by({column}, {DAY}) AS {column}")
@@ -115,11 +118,11 @@ def weekly_digest(groups: DataFrame, gaps: DataFrame) -> DataFrame:
     return digest.selectExpr(*DIGEST.columns)
 
 
-def pulse_grid(signals: DataFrame) -> DataFrame:
+def pulse_grid(spells: DataFrame) -> DataFrame:
     """Every observed week for every category that some repository has now."""
-    categories = signals.groupBy(REPO).agg(F.expr(f"max_by(category, {DAY}) AS category")).select("category").distinct()
+    categories = spells.groupBy(REPO).agg(F.expr(f"max_by(category, {DAY}) AS category")).select("category").distinct()
     # The list of weeks is bounded by the calendar.
-    weeks = signals.agg(F.collect_set(week_start(DAY))).scalar()
+    weeks = spells.agg(F.collect_set(week_start(DAY))).scalar()
     return categories.withColumn("weeks", weeks).selectExpr("explode(weeks) AS pulse_week", "category")
 
 
@@ -129,16 +132,16 @@ def pulse_gaps(grid: DataFrame, gaps: DataFrame) -> DataFrame:
     return grid.join(missing, ["pulse_week", "category"], "left").fillna(0, ["missing_observations", "repos_with_gaps"])
 
 
-def category_pulse(signals: DataFrame, events: DataFrame, gaps: DataFrame) -> DataFrame:
+def category_pulse(spells: DataFrame, events: DataFrame, gaps: DataFrame) -> DataFrame:
     """Activity, events and gaps by week and category. Empty cells hold zeros, so a quiet week shows as one."""
     cell = ["pulse_week", "category"]
     activity = (
-        signals.groupBy(REPO, week_start(DAY).alias("pulse_week"), "category")
+        spells.groupBy(REPO, week_start(DAY).alias("pulse_week"), "category")
         .agg(
-            F.expr("sum(stars_delta_day) AS gained"),
-            F.expr("bool_or(is_stale) AS was_stale"),
-            F.expr("sum(days_since_push) AS idle_days"),
-            F.expr("count(days_since_push) AS idle_known"),
+            F.expr("sum(stars_gained) AS gained"),
+            F.expr("bool_or(was_stale) AS was_stale"),
+            F.expr("sum(idle_days) AS idle_days"),
+            F.expr("sum(idle_known) AS idle_known"),
         )
         .groupBy(*cell)
         .agg(
@@ -156,7 +159,7 @@ def category_pulse(signals: DataFrame, events: DataFrame, gaps: DataFrame) -> Da
     )
     counts = [column for column, data_type in PULSE.types.items() if data_type == "bigint"]
     return (
-        pulse_gaps(pulse_grid(signals), gaps)
+        pulse_gaps(pulse_grid(spells), gaps)
         .join(activity, cell, "left")
         .join(changes, cell, "left")
         .fillna(0, counts)
@@ -164,19 +167,19 @@ def category_pulse(signals: DataFrame, events: DataFrame, gaps: DataFrame) -> Da
     )
 
 
-def monthly_activity(signals: DataFrame) -> DataFrame:
+def monthly_activity(spells: DataFrame) -> DataFrame:
     """Per repository and observed month: its star growth and the values at the month's last observation."""
     closing = ("stars", "forks", "open_issues", "days_since_push", "is_stale")
-    return signals.groupBy(REPO, month_start(DAY).alias("timeline_month")).agg(
+    return spells.groupBy(REPO, month_start(DAY).alias("timeline_month")).agg(
         F.expr(f"max({DAY}) AS last_observed_in_month"),
-        F.expr("count(*) AS days_observed"),
-        F.expr("nvl(sum(stars_delta_day), 0) AS stars_gained_in_month"),
+        F.expr("sum(days_observed) AS days_observed"),
+        F.expr("nvl(sum(stars_gained), 0) AS stars_gained_in_month"),
         *(F.expr(f"max_by({label}, {DAY}) AS {label}") for label in LABELS),
         *(F.expr(f"max_by({column}, {DAY}) AS {column}_at_month_end") for column in closing),
     )
 
 
-def repo_timeline(signals: DataFrame, events: DataFrame, gaps: DataFrame) -> DataFrame:
+def repo_timeline(spells: DataFrame, events: DataFrame, gaps: DataFrame) -> DataFrame:
     """Each repository month by month: closing counters, growth, events and missing days."""
     key = [REPO, "timeline_month"]
     changes = events.groupBy(REPO, F.expr("detected_month AS timeline_month")).agg(
@@ -186,7 +189,7 @@ def repo_timeline(signals: DataFrame, events: DataFrame, gaps: DataFrame) -> Dat
         F.expr("count(*) AS missing_observation_days")
     )
     return (
-        monthly_activity(signals)
+        monthly_activity(spells)
         .join(changes, key, "left")
         .join(missing, key, "left")
         .fillna(0, ["change_events", "releases", "material_events", "missing_observation_days"])

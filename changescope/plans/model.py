@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from changescope.operators.gaps import missing_days
 from changescope.operators.rules import Rule, compile_rules
-from changescope.plans import coverage, daily, events, marts, releases, staging
+from changescope.plans import coverage, daily, events, marts, releases, spells, staging
 from changescope.session import run_together
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources, last_observed_day
@@ -46,7 +46,7 @@ _PROPERTY_NAMES = {published: name for name, published in _PUBLISHED_NAMES.items
 _STORABLE = {"staged", "daily", "turning_points", "history", "releases", "outages", "coverage", *_PUBLISHED_NAMES}
 
 
-def _once(make: Callable[[ChangeModel], Any]) -> property:
+def once(make: Callable[[ChangeModel], Any]) -> property:
     """Like ``cached_property``, except that a thread waits for a value that another thread is already making."""
 
     @wraps(make)
@@ -102,98 +102,106 @@ class ChangeModel:
             return store(rows, f"{self._marts_folder}/{_PUBLISHED_NAMES[name]}")
         return materialize(rows, name) if name in self._stored else rows
 
-    @_once
+    @once
     def last_day(self) -> date | None:
         return last_observed_day(self.sources.observations)
 
-    @_once
+    @once
     def rule_table(self) -> DataFrame:
         return self.sources.rules
 
-    @_once
+    @once
     def rules(self) -> list[Rule]:
         return compile_rules(self.rule_table)
 
-    @_once
+    @once
     def runs(self) -> DataFrame:
         return staging.stage_runs(self.sources.runs)
 
-    @_once
+    @once
     def staged(self) -> DataFrame:
         return self._keep("staged", staging.stage_observations(self.sources.observations).selectExpr(*STAGED_COLUMNS))
 
-    @_once
+    @once
+    def days(self) -> DataFrame:
+        return staging.repo_days(self.staged)
+
+    @once
     def daily(self) -> DataFrame:
-        return self._keep("daily", daily.daily_facts(staging.repo_days(self.staged), self.last_day, self.settings))
+        return self._keep("daily", daily.daily_facts(self.days, self.last_day, self.settings))
 
-    @_once
+    @once
     def turning_points(self) -> DataFrame:
         return self._keep("turning_points", daily.turning_points(self.daily))
 
-    @_once
+    @once
     def _eventful_days(self) -> DataFrame:
         # Detectors filter for themselves; unless the turning points are stored, filtering first only costs.
         return self.turning_points if "turning_points" in self._stored else self.daily
 
-    @_once
+    @once
     def signals(self) -> DataFrame:
         return daily.activity_signals(self.daily, self.settings)
 
-    @_once
+    @once
+    def spells(self) -> DataFrame:
+        return spells.single_days(self.signals)
+
+    @once
     def history(self) -> DataFrame:
         return self._keep("history", daily.repo_history(self.daily))
 
-    @_once
+    @once
     def metadata_changes(self) -> DataFrame:
         return events.metadata_changes(daily.state_openings(self._eventful_days))
 
-    @_once
+    @once
     def new_releases(self) -> DataFrame:
         days = self._eventful_days
         if self._stored.isdisjoint({"daily", "turning_points"}):
             days = materialize(days.where("is_new_release").select(*releases.RELEASE_DAY_COLUMNS), "release_days")
         return releases.new_releases(days, self.sources.observations)
 
-    @_once
+    @once
     def releases(self) -> DataFrame:
         return self._keep("releases", releases.classify_releases(self.new_releases, self.rules))
 
-    @_once
+    @once
     def outages(self) -> DataFrame:
         return self._keep("outages", coverage.outages(self._eventful_days))
 
-    @_once
+    @once
     def gaps(self) -> DataFrame:
         return missing_days(self.outages)
 
-    @_once
+    @once
     def explained_gaps(self) -> DataFrame:
         return coverage.explain_gaps(self.gaps, self.runs)
 
-    @_once
+    @once
     def events(self) -> DataFrame:
         return self._keep("events", events.change_events(self._eventful_days, self.releases, self.settings))
 
-    @_once
+    @once
     def event_groups(self) -> DataFrame:
         return marts.collapse_events(self.events, self.settings.min_score)
 
-    @_once
+    @once
     def digest(self) -> DataFrame:
         return self._keep("digest", marts.weekly_digest(self.event_groups, self.gaps))
 
-    @_once
+    @once
     def dimension(self) -> DataFrame:
-        return self._keep("dimension", marts.repo_dimension(self.history, self.signals, self.events, self.outages))
+        return self._keep("dimension", marts.repo_dimension(self.history, self.spells, self.events, self.outages))
 
-    @_once
+    @once
     def pulse(self) -> DataFrame:
-        return self._keep("pulse", marts.category_pulse(self.signals, self.events, self.gaps))
+        return self._keep("pulse", marts.category_pulse(self.spells, self.events, self.gaps))
 
-    @_once
+    @once
     def timeline(self) -> DataFrame:
-        return self._keep("timeline", marts.repo_timeline(self.signals, self.events, self.gaps))
+        return self._keep("timeline", marts.repo_timeline(self.spells, self.events, self.gaps))
 
-    @_once
+    @once
     def coverage(self) -> DataFrame:
         return self._keep("coverage", coverage.week_coverage(self.daily))

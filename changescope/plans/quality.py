@@ -141,7 +141,7 @@ def mart_checks(settings: Settings = DEFAULTS) -> tuple[Check, ...]:
     """The checks on the five marts, which decide whether they may be published."""
 
     def too_early(tables: Tables) -> DataFrame:
-        return early_events(tables[FACT.name], tables["signals"])
+        return early_events(tables[FACT.name], tables["history"].withColumnRenamed("valid_from", DAY))
 
     return (
         unique_grain("dim_id_unique", DIMENSION.name, REPO),

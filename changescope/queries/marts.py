@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from changescope.functions.dates import noon_utc, utc_date
 from changescope.jobs.daily import run_day
 from changescope.jobs.transform import build_warehouse, summarize_marts
+from changescope.jobs.trial import build_marts, build_trial, digest_impact
 from changescope.jobs.upkeep import copy_raw_logs
 from changescope.plans import dashboard, marts
 from changescope.plans.model import ChangeModel
+from changescope.session import run_together
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import Sources, last_observed_day
 from changescope.sources.schemas import DIGEST
 from changescope.sources.scratch import scratch_folder
 from changescope.sources.warehouse import Warehouse
 
+# Thresholds that let more changes into the digest, and sooner.
+WIDER_NET = Settings(min_score=1, stale_after_days=90, abandoned_after_days=120, spike_multiple=2, baseline_days=60)
+
 
 def weekly_event_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The events above the digest threshold, one line per week, repository and change type."""
@@ -58,6 +63,20 @@ def warehouse_build(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return summarize_marts(result.build)
 
 
+def threshold_trial_build(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, trial: Settings = WIDER_NET
+) -> DataFrame:
+    """Build the marts under the current and under trial thresholds, and show how each digest line would change."""
+    sources, production = Sources(spark, data_dir), Warehouse(spark, scratch_folder(spark, "warehouse"))
+    location = scratch_folder(spark, "trial")
+    old, new = run_together(
+        spark,
+        lambda: build_marts(sources, production, settings),
+        lambda: build_trial(sources, production, location, trial),
+    )
+    return digest_impact(old.build, new.build)
+
+
 def daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the newest collection day on a copy of the logs, pausing after the load, and return the digest mart."""
     sources = Sources(spark, data_dir)
@@ -92,7 +111,7 @@ def latest_pulse(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing observations and affected repositories per week of the pulse."""
     model = ChangeModel(Sources(spark, data_dir))
-    return dashboard.collection_health(marts.pulse_gaps(marts.pulse_grid(model.signals), model.gaps))
+    return dashboard.collection_health(marts.pulse_gaps(marts.pulse_grid(model.spells), model.gaps))
 
 
 def change_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,7 +127,7 @@ def change_mix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def top_gainers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 repositories that gained the most stars in the newest month."""
-    return dashboard.top_gainers(marts.monthly_activity(ChangeModel(Sources(spark, data_dir), stored=()).signals))
+    return dashboard.top_gainers(marts.monthly_activity(ChangeModel(Sources(spark, data_dir), stored=()).spells))
 
 
 def timeline_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

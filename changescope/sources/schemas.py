@@ -113,6 +113,8 @@ STORED_LOG = OBSERVATIONS.plus("landing_id bigint")
 # The id and name in a row's payload, which the stored log keeps ready.
 IDENTITY = "struct<id:string,full_name:string>"
 IDENTIFIED_LOG = STORED_LOG.plus(f"api_identity {IDENTITY}")
+# What the log's journal keeps of a load.
+LOG_WRITES = TableSchema("log_writes", "repo_full_name string NOT NULL, observed_date date NOT NULL")
 
 QUARANTINE = LANDED_PAYLOADS.plus("reason string")
 

@@ -8,11 +8,13 @@
     state_history/                             optional; once it exists, every load keeps it current
     builds/00000001/                           the marts and reports of one transform
     digests/2026-W01.md                        the weekly documents
+    digest_pages/2026-W01-p0001.md             optional; the same documents in pages of bounded size
     digest_records/                            which documents were written, and those since retired
 """
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,18 @@ from changescope.operators.payloads import with_json_object
 from changescope.settings import DEFAULTS
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources, read_table
-from changescope.sources.schemas import HISTORY, IDENTIFIED_LOG, IDENTITY, MARTS, OBSERVATIONS, RUNS, STORED_LOG
+from changescope.sources.journal import Journal
+from changescope.sources.schemas import (
+    HISTORY,
+    IDENTIFIED_LOG,
+    IDENTITY,
+    LOG_WRITES,
+    MARTS,
+    OBSERVATIONS,
+    QUARANTINE,
+    RUNS,
+    STORED_LOG,
+)
 from changescope.sources.scratch import store
 from changescope.sources.tables import KeyedTable, PartitionedTable
 from changescope.vocabulary import DAY, REPO
@@ -44,6 +57,7 @@ class ObservationLog(PartitionedTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, IDENTIFIED_LOG, DAY)
+        self.journal = Journal(spark, f"{path}/_journal", LOG_WRITES)
 
     def reserve_ids(self, count: int) -> int:
         """Set aside ``count`` unused row ids, and return the id below them. Only the first call scans the log."""
@@ -88,10 +102,10 @@ class Build:
                 return read_table(self.spark, f"{self.path}/{name}", mart)
         return self.spark.read.parquet(f"{self.path}/{name}")
 
-    def register_views(self) -> None:
+    def register_views(self, prefix: str = "") -> None:
         """Make the five marts available to ``spark.sql`` under their names."""
         for mart in MARTS:
-            self.table(mart.name).createOrReplaceTempView(mart.name)
+            self.table(mart.name).createOrReplaceTempView(prefix + mart.name)
 
     def mark(self, marker: str) -> None:
         Files(self.spark).mark(f"{self.path}/{marker}")
@@ -99,6 +113,12 @@ class Build:
     def has(self, marker: str) -> bool:
         return Files(self.spark).exists(f"{self.path}/{marker}")
 
+    def write_note(self, name: str, values: dict) -> None:
+        Files(self.spark).write_text(f"{self.path}/{name}", json.dumps(values))
+
+    def read_note(self, name: str) -> dict:
+        return json.loads(Files(self.spark).read_text(f"{self.path}/{name}"))
+
 
 class Warehouse:
     """A folder with the raw logs, the builds made from them and the digests."""
@@ -111,12 +131,19 @@ class Warehouse:
         self.quarantine_path = f"{self.root}/raw/quarantine"
         self.history = history_table(spark, f"{self.root}/{HISTORY.name}", buckets)
         self.digests_path = f"{self.root}/digests"
+        self.pages_path = f"{self.root}/digest_pages"
         self.digest_records_path = f"{self.root}/digest_records"
         self._files = Files(spark)
 
     def runs(self) -> DataFrame:
         return read_table(self.spark, self.runs_path, RUNS)
 
+    def quarantine(self) -> DataFrame:
+        """The payloads that could not be loaded; none before the first load."""
+        if not self._files.exists(self.quarantine_path):
+            return self.spark.createDataFrame([], QUARANTINE.ddl)
+        return read_table(self.spark, self.quarantine_path, QUARANTINE)
+
     def over(self, sources: Sources) -> Sources:
         """``sources`` with this warehouse's two logs, as they are now, in place of their own."""
         return sources.replace(repo_observations=self.log.read(), collection_runs=self.runs())
