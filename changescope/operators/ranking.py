@@ -1,4 +1,4 @@
-"""Exact row numbers and quantiles for groups that are too large for one task."""
+"""Exact row numbers, running totals and quantiles for groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -48,6 +48,26 @@ def number_rows(
     )
 
 
+def with_running_total(
+    rows: DataFrame, within: str, position: str, value: str, name: str, total: str, block_size: int = 65_536
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row of its ``within`` group, and the group's ``total``.
+
+    ``position`` is a whole number that orders a group's rows without ties. A task sums one block of positions, and
+    only the blocks' sums pass through a window over the group. ``rows`` are read twice and should be stored.
+    """
+    blocked = rows.withColumn("_block", F.expr(f"`{position}` div {block_size}"))
+    group, block = Window.partitionBy(within), Window.partitionBy(within, "_block")
+    sums = blocked.groupBy(within, "_block").agg(F.sum(value).alias("_sum"))
+    before = F.sum("_sum").over(group.orderBy("_block")) - F.col("_sum")
+    offsets = sums.select(within, "_block", before.alias("_before"), F.sum("_sum").over(group).alias(total))
+    return (
+        blocked.join(offsets, [within, "_block"])
+        .withColumn(name, F.col("_before") + F.sum(value).over(block.orderBy(position)))
+        .drop("_block", "_before")
+    )
+
+
 def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Per group, the non-null values at the given percentages of its size, rounded up to a whole position."""
     values = rows.select(*by, value).dropna(subset=[value])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changescope.jobs.digest import render_digests
+from changescope.jobs.digest import render_digests, render_pages
 from changescope.plans import documents
 from changescope.plans.marts import with_iso_week
 from changescope.plans.model import ChangeModel
@@ -36,3 +36,10 @@ def digest_documents(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Write one Markdown file per week as of the log's last day, and return the paragraphs."""
     model = ChangeModel(Sources(spark, data_dir), settings, stored=["daily", "digest", "coverage"])
     return render_digests(model.digest, model.coverage, scratch_folder(spark, "digests"), model.last_day).paragraphs
+
+
+def digest_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, max_bytes: int = 4096) -> DataFrame:
+    """Write each week's document as numbered files of bounded size, and return the paragraphs with their pages."""
+    model = ChangeModel(Sources(spark, data_dir), settings, stored=["daily", "digest", "coverage"])
+    folder = scratch_folder(spark, "pages")
+    return render_pages(model.digest, model.coverage, folder, model.last_day, max_bytes).paragraphs
