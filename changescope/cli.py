@@ -14,7 +14,7 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 
 from changescope import queries
-from changescope.jobs import collect, digest, history, transform, upkeep
+from changescope.jobs import collect, digest, history, refresh, transform, trial, upkeep
 from changescope.jobs.daily import PublishRefusedError, run_day
 from changescope.plans.ingest import verify_watchlist
 from changescope.plans.watchlist import EmptyWatchlistError, normalize_watchlist
@@ -86,10 +86,27 @@ class Commands:
         if result.outcome != "published":
             raise PublishRefusedError(f"{result.outcome}: see {result.build.path}")
 
+    def refresh(self) -> None:
+        """Merge the landed payloads into the log, and update the marts from what is new since the last refresh."""
+        result = refresh.refresh_with_batch(self.sources.landed, self.sources, self.warehouse, self.settings)
+        self._show(result.build.table(transform.CHECK_REPORT).where("status != 'pass'"))
+
+    def trial(self) -> None:
+        """Build marts with the given thresholds beside the published ones, and show how the digest would change."""
+        production = self.warehouse.require_published()
+        sources = self.warehouse.over(self.sources) if self.options.logs == "warehouse" else self.sources
+        result = trial.build_trial(sources, self.warehouse, self.options.out, self.settings)
+        changes = trial.digest_impact(production, result.build).where("impact != 'same'")
+        self._show(changes.orderBy("detected_week", "new_digest_rank", ascending=[False, True]))
+
     def digest(self) -> None:
-        """Render the published marts as one Markdown file per week."""
-        rendering = digest.render_published(self.warehouse, self.options.today, self.options.week, self.options.dry_run)
-        if self.options.dry_run:
+        """Render the published marts as one Markdown file per week, or as pages of bounded size."""
+        today, week, dry_run = self.options.today, self.options.week, self.options.dry_run
+        if self.options.page_bytes is None:
+            rendering = digest.render_published(self.warehouse, today, week, dry_run)
+        else:
+            rendering = digest.render_published_pages(self.warehouse, today, self.options.page_bytes, week, dry_run)
+        if dry_run:
             for row in rendering.paragraphs.orderBy("week_label", "paragraph_no").toLocalIterator():
                 print(row.paragraph, end="\n\n")
         for document in rendering.documents:
@@ -201,11 +218,14 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.collect, "data", "warehouse")
     command(Commands.resume, "data", "warehouse", "out")
     building = command(Commands.transform, "data", "warehouse")
-    building.add_argument("--logs", choices=("warehouse", "data"), default="warehouse", help="whose logs to read")
+    for reader in (building, command(Commands.trial, "data", "warehouse", "out")):
+        reader.add_argument("--logs", choices=("warehouse", "data"), default="warehouse", help="whose logs to read")
     for timed in (building, command(Commands.run_day, "data", "warehouse")):
         timed.add_argument("--now", type=_instant, default=now, help="ISO time of the run; UTC without an offset")
         timed.add_argument("--gated", action="store_true", help="publish only if sources are fresh and checks pass")
+    command(Commands.refresh, "data", "warehouse")
     rendering = command(Commands.digest, "warehouse")
+    rendering.add_argument("--page-bytes", type=int, metavar="N", help="split each week into files of at most N bytes")
     rendering.add_argument("--today", type=date.fromisoformat, default=now.date(), help="decides the partial week")
     rendering.add_argument("--week", help="render only this week, such as 2026-W01")
     rendering.add_argument("--dry-run", action="store_true", help="print the documents and write nothing")
