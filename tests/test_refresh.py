@@ -48,13 +48,15 @@ def test_new_days_pauses_and_corrections_give_the_marts_of_a_rebuild(spark, ware
 
     def observed(repo, on):
         columns = ("stars", "repo_pushed_at", "latest_release_tag", "license_spdx")
-        return seen(repo, on, category="model-serving" if on < repo else "orchestration", **dict(zip(columns, facts(on))))
+        category = "model-serving" if on < repo else "orchestration"
+        return seen(repo, on, category=category, **dict(zip(columns, facts(on))))
 
     def landed(repo, on, name=None):
         stars, pushed, tag, licence = facts(on)
         answer = {"stargazers_count": stars, "pushed_at": pushed.isoformat(), "license": {"spdx_id": licence}}
         release = json.dumps({"tag_name": tag, "body": chance.choice(["Tidy up", "It no longer works"])})
-        return landing(next(landing_ids), repo, on, answer, release_json=release, repo_full_name=name or NAMES[repo - 1])
+        name = name or NAMES[repo - 1]
+        return landing(next(landing_ids), repo, on, answer, release_json=release, repo_full_name=name)
 
     past = [(repo, on) for repo in range(1, 21) for on in range(10, min(9 + 2 * repo, 27)) if chance.random() < 0.9]
     given = sources(spark, [observed(*key) for key in past], watched=NAMES)
