@@ -93,8 +93,9 @@ class Commands:
 
     def trial(self) -> None:
         """Build marts with the given thresholds beside the published ones, and show how the digest would change."""
-        production = self.warehouse.require_published()
-        sources = self.warehouse.over(self.sources) if self.options.logs == "warehouse" else self.sources
+        production, sources = self.warehouse.require_published(), self.sources
+        if self.options.logs == "warehouse":
+            sources = sources.replace(repo_observations=self.warehouse.log.read())
         result = trial.build_trial(sources, self.warehouse, self.options.out, self.settings)
         changes = trial.digest_impact(production, result.build).where("impact != 'same'")
         self._show(changes.orderBy("detected_week", "new_digest_rank", ascending=[False, True]))

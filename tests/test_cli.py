@@ -72,6 +72,16 @@ def test_the_occasional_jobs_and_a_stream_write_their_tables(spark, places, tmp_
     assert {folder: spark.read.parquet(str(tmp_path / folder)).count() for folder in expected} == expected
 
 
+def test_a_refresh_is_published_in_pages_and_compared_with_a_trial(places, tmp_path, capsys):
+    data, warehouse = places(landed=[landing(1, 1, 1), landing(2, 1, 2, {"archived": True, "description": "Done"})])
+    assert main(["refresh", *data, *warehouse]) == 0
+    assert main(["digest", *warehouse, "--page-bytes", "200", "--today", "2026-01-12"]) == 0
+    assert (tmp_path / "warehouse" / "digest_pages" / "2026-W02-p0002.md").exists()
+    capsys.readouterr()
+    assert main(["--min-score", "1", "trial", *data, *warehouse, "--out", str(tmp_path / "trial")]) == 0
+    assert "description_changed|enters" in capsys.readouterr().out
+
+
 def test_a_query_by_name(places, capsys):
     data, _ = places()
     assert main(["query", "version_catalog", *data]) == 0
