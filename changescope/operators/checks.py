@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changescope.functions.dates import hours_between
@@ -32,6 +32,14 @@ class Check(ABC):
     def violations(self, tables: Tables) -> DataFrame:
         """The rows, or repeated keys, that break the rule."""
 
+    def as_json(self) -> Column:
+        """One of the :meth:`violations` as a JSON object."""
+        return json_object("*")
+
+    def holds_within(self, *columns: str) -> bool:
+        """Whether the table can be split by the values of these columns and each part be checked on its own."""
+        return False
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -42,6 +50,9 @@ class RowCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.violated)
 
+    def holds_within(self, *columns: str) -> bool:
+        return True
+
 
 @dataclass(frozen=True)
 class KeyCheck(Check):
@@ -57,6 +68,9 @@ class KeyCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return _repeated(self.keys(tables))
 
+    def holds_within(self, *columns: str) -> bool:
+        return set(columns) <= set(self.columns)
+
 
 @dataclass(frozen=True)
 class QueryCheck(Check):
@@ -68,6 +82,19 @@ class QueryCheck(Check):
         return self.find(tables)
 
 
+@dataclass(frozen=True)
+class RecordedCheck(Check):
+    """A rule whose violations have been found already and stand in a :meth:`CheckRun.violation_log`."""
+
+    log: DataFrame
+
+    def violations(self, tables: Tables) -> DataFrame:
+        return self.log.where(F.col("check_name") == self.name)
+
+    def as_json(self) -> Column:
+        return F.col("violation")
+
+
 def not_null(name: str, table: str, *columns: str, severity: str = "fail") -> Check:
     """Rows with a null in any of the columns."""
     return RowCheck(name, table, " OR ".join(f"`{column}` IS NULL" for column in columns), severity=severity)
@@ -146,13 +173,14 @@ class CheckRun:
         """The rows, or repeated keys, that break one check."""
         return {check.name: check for check in self.checks}[check_name].violations(self.tables)
 
-    def violation_log(self) -> DataFrame:
-        """What breaks any of the checks, in one table: ``table_name``, ``check_name`` and ``violation`` as JSON."""
+    def violation_log(self, *kept: str) -> DataFrame:
+        """What breaks any check: ``table_name``, ``check_name``, the ``violation`` as JSON and its ``kept`` columns."""
         return union_all(
             check.violations(self.tables).select(
                 F.lit(check.table).alias("table_name"),
                 F.lit(check.name).alias("check_name"),
-                json_object("*").alias("violation"),
+                check.as_json().alias("violation"),
+                *kept,
             )
             for check in self.checks
         )
