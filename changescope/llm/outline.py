@@ -50,12 +50,17 @@ _FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended "
     "related replies reply share sharing sidebar signup social subscribe toolbar topbar widget".split()
 )
+# Words for an article itself, whose header holds its title and not the site's.
+_STORY_NAMES = frozenset("article entry post story".split())
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<![\w-])visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes that tell a state or a subject, as in "has-sidebar" or "tag-cookies", say nothing of what the element is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
 # Up to this many siblings of one signature are told apart by their order; more are items of a list and share a path.
 _MAX_NUMBERED_SIBLINGS = 8
+# A title with less text around it may be a site's name with its motto.
+_MIN_STORY_CHARS = 120
 
 
 def _hash(text: str, seed: int = 0) -> int:
@@ -72,6 +77,8 @@ class _Branch:
     is_article: bool = False
     style: list[str] = field(default_factory=list)
     own_chars: int = 0
+    has_title: bool = False
+    has_linked_block: bool = False
 
 
 @dataclass
@@ -145,11 +152,15 @@ class _OutlineParser(HTMLParser):
         telling = names[bool(attributes.get("id")) :] if tag in _HEADINGS else names
         words = set() if in_code else {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
         if tag == "header" or "header" in words:
-            words = words - {"header"} if self._depths["article"][-1] else words | {"header"}
+            around = words | set(_NAME_WORD.findall(self.branches[outer.branch].signature))
+            in_story = self._depth_of(("article", "main")) or around & _STORY_NAMES
+            words = words - {"header"} if in_story and "site" not in words else words | {"header"}
+        if attributes.get("itemprop") == "comment":
+            words.add("comment")
         is_furniture = tag in _FURNITURE_TAGS - {"header"} or role in _FURNITURE_ROLES or bool(words & _FURNITURE_NAMES)
         in_running_text = bool(self._pending) or self._stack[outer.nearest_block].tag in _TEXT_BLOCKS
         is_block = tag in _BLOCKS or is_furniture and not in_running_text
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         is_muted = outer.is_muted or tag in _UNRENDERED or is_hidden or not is_block and bool(words & _ADVERT_NAMES)
         is_link = outer.is_link or tag == "a" and "href" in attributes
         nearest_block = len(self._stack) if is_block else outer.nearest_block
@@ -157,6 +168,7 @@ class _OutlineParser(HTMLParser):
         if is_block and not is_muted:
             signature = " ".join([tag, *sorted(_DIGITS.sub("0", name) for name in names)])
             self.branches[outer.branch].style.append(signature)
+            self.branches[outer.branch].has_title |= tag == "h1"
             if tag in _CONTAINERS or names or is_furniture:
                 is_main = tag == "main" or role == "main"
                 is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
@@ -200,14 +212,54 @@ def _containing(branches: list[_Branch], flags: list[bool]) -> list[bool]:
     return flags
 
 
+def _totals(branches: list[_Branch], counts: list[int], apart: list[bool]) -> list[int]:
+    """The sum of the counts in and below each branch. A branch that is set ``apart`` adds nothing to its ancestors."""
+    totals = list(counts)
+    for index in range(len(branches) - 1, 0, -1):
+        totals[branches[index].parent] += 0 if apart[index] else totals[index]
+    return totals
+
+
+def _page_wrappers(branches: list[_Branch]) -> list[bool]:
+    """The forms and boxes that hold most of a page and, outside any further furniture, its title and its story."""
+    marked, chars = [branch.is_marked_furniture for branch in branches], [branch.own_chars for branch in branches]
+    held, free = _totals(branches, chars, [False] * len(branches)), _totals(branches, chars, marked)
+    titles, least = _totals(branches, [branch.has_title for branch in branches], marked), max(free[0], _MIN_STORY_CHARS)
+    return [
+        branch.tag in ("div", "form") and titles[i] > 0 and 2 * held[i] > held[0] and free[i] > least
+        for i, branch in enumerate(branches)
+    ]
+
+
+def _side_articles(branches: list[_Branch], is_furniture: list[bool]) -> list[bool]:
+    """The ``article`` elements that are reader comments or teasers, although no name says so.
+
+    They lack the page's title. Either another article has it and a story too, or they are links with less text than
+    the undeclared story beside them.
+    """
+    has_title = _containing(branches, [branch.has_title and not is_furniture[i] for i, branch in enumerate(branches)])
+    untitled = [branch.tag == "article" and not has_title[i] for i, branch in enumerate(branches)]
+    if not any(untitled):
+        return untitled
+    chars = _totals(branches, [branch.own_chars * (not is_furniture[i]) for i, branch in enumerate(branches)], untitled)
+    stories = [branch for i, branch in enumerate(branches) if has_title[i] and chars[i] >= _MIN_STORY_CHARS]
+    if any(story.is_article for story in stories):
+        return untitled
+    has_link = _containing(branches, [branch.has_linked_block for branch in branches])
+    return [bool(stories) and untitled[i] and has_link[i] and chars[i] < chars[0] for i in range(len(branches))]
+
+
 def _furniture(branches: list[_Branch]) -> list[bool]:
-    """The branches in furniture. A wrapper of the main part or of a page's only article is none, whatever its name."""
+    """The branches in furniture. A wrapper of the main part or of a page's only story is none, whatever its name."""
     articles = [branch.is_article and not branch.is_marked_furniture for branch in branches]
-    has_title = _containing(branches, [any(part.startswith("h1") for part in branch.style) for branch in branches])
-    is_lone = sum(articles) == 1
-    is_core = [branch.is_main or is_lone and articles[i] and has_title[i] for i, branch in enumerate(branches)]
-    wraps_core = _containing(branches, is_core)
-    return _inherited(branches, [branch.is_marked_furniture and not wraps_core[i] for i, branch in enumerate(branches)])
+    has_title = _containing(branches, [branch.has_title for branch in branches])
+    titled = [is_article and has_title[i] for i, is_article in enumerate(articles)]
+    is_lone = sum(titled) == 1
+    is_core = [branch.is_main or is_lone and titled[i] for i, branch in enumerate(branches)]
+    wraps_core = _containing(branches, is_core if any(is_core) else _page_wrappers(branches))
+    marked = [branch.is_marked_furniture and not wraps_core[i] for i, branch in enumerate(branches)]
+    beside = _side_articles(branches, _inherited(branches, marked))
+    return _inherited(branches, [is_marked or is_beside for is_marked, is_beside in zip(marked, beside)])
 
 
 def _zones(branches: list[_Branch]) -> list[str]:
@@ -250,8 +302,9 @@ def outline(html: str | None) -> dict[str, list]:
     parser.close()
     parser.end_block()
     branches = parser.branches
-    for branch, text, _ in parser.blocks:
+    for branch, text, link_chars in parser.blocks:
         branches[branch].own_chars += len(text)
+        branches[branch].has_linked_block |= link_chars == len(text)
     styles = (_hash("|".join(branch.style)) for branch in branches)
     return {
         "branches": list(zip(_paths(branches), (branch.parent for branch in branches), _zones(branches), styles)),

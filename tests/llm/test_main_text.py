@@ -73,6 +73,26 @@ def test_markup_removes_what_varies_and_entropy_what_is_unnamed(spark):
     assert extract(spark, pages) == expected
 
 
+def test_misleading_and_missing_names_neither_lose_a_story_nor_add_to_it(spark):
+    body = prose(random.Random(3), 80)
+    story, remarks = f"<h1>Title</h1><p>{body}</p>", "<article><p>First!</p></article><article><p>Agreed</p></article>"
+    layouts = [
+        f'<form><div class="menu">Menu</div><div>{story}</div></form>',
+        f'<div class="content-sidebar-wrap"><div>{story}</div><div class="sidebar">Side</div></div>',
+        f'<div><div class="entry-header"><h1>Title</h1></div><div><p>{body}</p></div></div>',
+        f'<header>Site</header><div class="post"><header><h1>Title</h1></header><p>{body}</p></div>',
+        f'<main><header class="site-header">Site</header><header><h1>Title</h1></header><p>{body}</p></main>',
+        f'<div>{story}</div><div><article><h3><a href="/next">Next</a></h3><p>Read on</p></article></div>',
+        f"<article>{story}</article><section>{remarks}</section>",
+        f"<form><article>{story}<section>{remarks}</section></article></form>",
+        f"<article><h1>Title</h1><article><p>{body}</p></article></article>",
+        f'<article>{story}<p style="DISPLAY: none">a<p style="visibility:hidden">b<div itemprop="comment">c</article>',
+    ]
+    without_story = f'<div class="header"><h1>Site</h1><p>A motto</p><nav>{body}</nav></div>'
+    pages = [(f"http://site{number}.example", html) for number, html in enumerate([*layouts, without_story])]
+    assert extract(spark, pages) == [f"Title\n{body}"] * len(layouts) + [""]
+
+
 def test_varied_presentation_saves_a_branch_that_uniform_presentation_loses():
     def node(parent, chars=0, content_entropy=0.0, styles=1):
         measures = dict(chars=chars, content_entropy=content_entropy, styles=styles, style_entropy=log(styles))
