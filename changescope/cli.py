@@ -88,7 +88,8 @@ class Commands:
 
     def refresh(self) -> None:
         """Merge the landed payloads into the log, and update the marts from what is new since the last refresh."""
-        result = refresh.refresh_with_batch(self.sources.landed, self.sources, self.warehouse, self.settings)
+        audit_at = self.options.now if self.options.audit else None
+        result = refresh.refresh_with_batch(self.sources.landed, self.sources, self.warehouse, self.settings, audit_at)
         self._show(result.build.table(transform.CHECK_REPORT).where("status != 'pass'"))
 
     def trial(self) -> None:
@@ -224,7 +225,9 @@ def _parser() -> argparse.ArgumentParser:
     for timed in (building, command(Commands.run_day, "data", "warehouse")):
         timed.add_argument("--now", type=_instant, default=now, help="ISO time of the run; UTC without an offset")
         timed.add_argument("--gated", action="store_true", help="publish only if sources are fresh and checks pass")
-    command(Commands.refresh, "data", "warehouse")
+    refreshing = command(Commands.refresh, "data", "warehouse")
+    refreshing.add_argument("--audit", action="store_true", help="write every report of a transform too")
+    refreshing.add_argument("--now", type=_instant, default=now, help="ISO time at which the audit grades freshness")
     rendering = command(Commands.digest, "warehouse")
     rendering.add_argument("--page-bytes", type=int, metavar="N", help="split each week into files of at most N bytes")
     rendering.add_argument("--today", type=date.fromisoformat, default=now.date(), help="decides the partial week")

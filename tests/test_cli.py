@@ -75,6 +75,9 @@ def test_the_occasional_jobs_and_a_stream_write_their_tables(spark, places, tmp_
 def test_a_refresh_is_published_in_pages_and_compared_with_a_trial(places, tmp_path, capsys):
     data, warehouse = places(landed=[landing(1, 1, 1), landing(2, 1, 2, {"archived": True, "description": "Done"})])
     assert main(["refresh", *data, *warehouse]) == 0
+    assert "repo_observations_fresh" not in capsys.readouterr().out
+    assert main(["refresh", *data, *warehouse, "--audit", "--now", "2026-02-01T12:00"]) == 0
+    assert "repo_observations_fresh" in capsys.readouterr().out
     assert main(["digest", *warehouse, "--page-bytes", "200", "--today", "2026-01-12"]) == 0
     assert (tmp_path / "warehouse" / "digest_pages" / "2026-W02-p0002.md").exists()
     capsys.readouterr()
