@@ -13,7 +13,7 @@ from changescope.operators.rules import Rule
 from changescope.operators.skew import salted_join
 from changescope.plans.daily import daily_facts, turning_points
 from changescope.plans.events import EVENT_KEY, change_events, score_events
-from changescope.plans.ingest import LOG_KEY, highest_id, with_fresh_ids
+from changescope.plans.ingest import LOG_KEY, highest_id
 from changescope.plans.model import STAGED_COLUMNS
 from changescope.plans.releases import classify_releases, release_events, release_verdicts
 from changescope.plans.staging import repo_days, stage_observations
@@ -98,7 +98,8 @@ def correction_impact(
 
     Events depend on their own repository's rows alone, so only repositories that gain or lose a row are rebuilt.
     """
-    batch = with_fresh_ids(materialize(batch, "batch"), highest_id(log))
+    # These ids never reach the log, so they may have holes, and the batch's release notes need no shuffle to get them.
+    batch = materialize(batch.withColumn("id", F.monotonically_increasing_id() + highest_id(log) + 1), "batch")
     arrivals = stage_observations(batch).selectExpr(*STAGED_COLUMNS)
     staged = materialize(stage_observations(log).selectExpr(*STAGED_COLUMNS).dropna(subset=REPO), "staged")
     replaced = staged.join(batch, LOG_KEY, "left_semi")
