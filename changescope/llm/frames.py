@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import gc
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from changescope.llm.arrays import slices
 
@@ -37,6 +40,46 @@ def map_slices(values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Arr
     return by_slice(values)
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str | StructType
+) -> DataFrame:
+    """Like ``mapInArrow``, for work that leaves much freed memory behind."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, returns)
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[Iterator[dict]], Iterator[dict]],
+    returns: str,
+) -> DataFrame:
+    """Each group's ``keys`` with the records that ``work`` makes of its rows, which it is handed one by one in order.
+
+    Unlike ``applyInArrow``, this never holds a group, and many small groups share one batch.
+    """
+    schema = StructType(rows.select(*keys).schema.toNullable().fields + StructType.fromDDL(returns).fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = ((number, record) for number, batch in enumerate(batches) for record in batch.to_pylist())
+        results, sent_through = [], 0
+        for key, group in groupby(records, lambda numbered: {name: numbered[1][name] for name in keys}):
+            number, first = next(group)
+            if number > sent_through:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, sent_through = [], number
+            results += (key | result for result in work(chain([first], (record for _, record in group))))
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
+
+
 def once_per_worker(spark: SparkSession, make: Callable[[], Callable]) -> Callable[[], Callable]:
     """Let all the tasks that one Python worker runs share what ``make`` gives, and with it what that has remembered.
 
