@@ -7,20 +7,24 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changescope.llm.curriculum import plan_curriculum, ramp_from_uniform
 from changescope.llm.decontamination import find_contamination
 from changescope.llm.inputs import PIECE_BPE, WORD_BPE, read_table, tokenizer_file
 from changescope.llm.line_dedup import dedup_lines
 from changescope.llm.main_text import extract_main_text
 from changescope.llm.near_duplicates import find_near_duplicates
+from changescope.llm.phrases import mine_collocations
 from changescope.llm.pieces import encode_pieces
 from changescope.llm.quality import QualityModel, fit_quality, grade_quality
 from changescope.llm.token_counts import count_tokens
 from changescope.llm.top_k import quantize, top_k_join
 from changescope.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
+from changescope.operators.ranking import number_rows
 from changescope.sources.scratch import materialize
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
+PHRASES_PER_LANGUAGE = 2000
 
 
 def equivalent_sql(name: str) -> str:
@@ -112,3 +116,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return extracted.selectExpr("page_id", "url", "text", "CAST(length(text) AS LONG) AS n_chars")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words, among those that occur 100 times or more."""
+    return mine_collocations(read_table(spark, data_dir, "documents")).where(F.col("rank") <= PHRASES_PER_LANGUAGE)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words a mix as large as the corpus takes, and at which positions of the training.
+
+    The sources weigh 1, 2, 3, 1 and so on in the order of their names. Training starts with equal shares and moves
+    steadily towards the heavier sources, so that those weights hold over its whole length.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
+    schedule = ramp_from_uniform(sources.selectExpr("source", "(number - 1) % 3 + 1 AS weight"))
+    return plan_curriculum(docs, schedule).usage().withColumnRenamed("id", "doc_id")

@@ -3,6 +3,7 @@
 import html
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 from changescope.llm import queries
 from changescope.llm.inputs import PIECE_BPE, WORD_BPE, tokenizer_file
+from tests.llm.test_curriculum import shared_by_weight
 from tests.sql_comparison import assert_matches_sql
 
 
@@ -36,7 +38,9 @@ def without_held_out_labels(data_dir, labels, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "near_duplicate_groups", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["nearest_embeddings", "near_duplicate_groups", "benchmark_contamination", "phrase_collocations"]
+)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, data_dir), queries.equivalent_sql(name), data_dir)
 
@@ -84,3 +88,15 @@ def test_page_texts_are_the_blocks_of_each_article(spark, data_dir):
         text = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(map(tuple, queries.page_texts(spark, data_dir).collect())) == expected
+
+
+def test_the_source_mix_meets_weights_of_one_two_and_three(spark, data_dir, texts):
+    sources = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["source"].to_pylist()
+    rows, sizes, taken = sorted(queries.source_mix(spark, data_dir).collect()), Counter(), Counter()
+    for row, source, text in zip(rows, sources, texts, strict=True):
+        assert row.size == len(text.encode().split()) and row.taken <= 3 * row.size
+        sizes[source] += row.size
+        taken[source] += row.taken
+    targets = shared_by_weight(sizes, {source: n % 3 + 1 for n, source in enumerate(sorted(sizes))}, sizes.total())
+    assert [row.target for row in rows] == pytest.approx([targets[source] for source in sources], rel=1e-12)
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
