@@ -111,7 +111,7 @@ class Commands:
         if dry_run:
             for row in rendering.paragraphs.orderBy("week_label", "paragraph_no").toLocalIterator():
                 print(row.paragraph, end="\n\n")
-        for document in rendering.documents:
+        for document in rendering.documents.orderBy("name").toLocalIterator():
             print(document.status, document.path)
 
     def run_day(self) -> None:

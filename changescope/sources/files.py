@@ -1,8 +1,7 @@
-"""Listings, markers, renames and byte copies on whichever file system a path names (HDFS, object store or disk)."""
+"""Listings, markers, notes and renames on whichever file system a path names (HDFS, object store or disk)."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from contextlib import closing
 from functools import cached_property
 
@@ -38,20 +37,6 @@ class Files:
         system, located = self._open(path)
         return system.exists(located)
 
-    def stamp(self, path: str) -> str | None:
-        """A file's size and time of change; None when it does not exist."""
-        system, located = self._open(path)
-        if not system.exists(located):
-            return None
-        status = system.getFileStatus(located)
-        return f"{status.getLen()} bytes at {status.getModificationTime()}"
-
-    def sha256(self, path: str) -> str:
-        """The hash of a file of any size, which is streamed and never held."""
-        system, located = self._open_plain(path)
-        with closing(system.open(located)) as content:
-            return self._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex(content)
-
     def read_text(self, path: str) -> str:
         system, located = self._open_plain(path)
         with closing(system.open(located)) as content:
@@ -64,14 +49,6 @@ class Files:
             content.write(text.encode())
         self.move(f"{path}.new", path)
 
-    def concatenate(self, sources: Sequence[str], target: str) -> None:
-        """Stream the bytes of several files, in order, into a new one."""
-        system, located = self._open_plain(target)
-        with closing(system.create(located, False)) as joined:
-            for source_system, source in map(self._open, sources):
-                with closing(source_system.open(source)) as content:
-                    content.transferTo(joined)
-
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder; none when it does not exist."""
         system, located = self._open(folder)

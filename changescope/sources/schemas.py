@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _COLUMN = re.compile(r"(\w+) (\S+?)( NOT NULL)?(?:,\s|\s*\Z)")
 
@@ -44,6 +48,12 @@ class TableSchema:
             *(name if name in expected else f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         )
 
+    def rows(self, spark: SparkSession, values: Iterable[Sequence] = ()) -> DataFrame:
+        """A few given rows, or none, as a constant of the plan, for which no Python worker has to start."""
+        schema = StructType.fromDDL(self.ddl)
+        records = [dict(zip(schema.names, row)) for row in values]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
     def plus(self, declaration: str) -> TableSchema:
         """The same table with further columns."""
         return TableSchema(self.name, f"{self.declaration.rstrip()}, {declaration}")

@@ -32,9 +32,19 @@ class PartitionedTable:
         return self._files.exists(self.path)
 
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions."""
-        rows = self.spark.read.schema(self.schema.ddl).parquet(self.path).selectExpr(*self.schema.columns)
-        return rows if partitions is None else rows.where(self.is_in(partitions))
+        """The stored rows, or only those of the given partitions, in which case no other folder is even listed."""
+        if partitions is None:
+            return self._read_folders([self.path])
+        return self._read_folders([self._folder_of(partition) for partition in self.existing(partitions)])
+
+    def _folder_of(self, partition: Any) -> str:
+        return f"{self.path}/{self.partition}={partition}"
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.schema.rows(self.spark)
+        reader = self.spark.read.schema(self.schema.ddl).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.schema.columns)
 
     def is_in(self, partitions: Sequence[Any]) -> Column:
         """A filter with which Spark opens only the files of the given partitions."""
@@ -51,7 +61,7 @@ class PartitionedTable:
 
     def writes_in(self, partition: Any) -> int:
         """How many writes the files of a partition stem from. Spark names a write's files ``part-<task>-<write>.*``."""
-        names = self._files.names_in(f"{self.path}/{self.partition}={partition}")
+        names = self._files.names_in(self._folder_of(partition))
         return len({name.split("-", 2)[2].partition(".")[0] for name in names if name.startswith("part-")})
 
     def append(self, rows: DataFrame) -> None:

@@ -154,7 +154,7 @@ def test_quotes_lose_their_markup_and_spikes_show_their_rates(spark):
 
 def render(warehouse, folder, today, **options):
     rendering = render_digests(warehouse.digest, warehouse.coverage, str(folder), day(today), **options)
-    return {document.name: document.status for document in rendering.documents}
+    return dict(values(rendering.documents, "name", "status"))
 
 
 def test_a_document_is_exactly_this_text(warehouse, tmp_path, as_if_large):

@@ -46,13 +46,13 @@ def test_pages_join_to_the_document_and_only_surplus_ones_are_retired(spark, tmp
     def pages(week=""):
         return sorted(folder.glob(f"{week}*.md"))
 
-    assert render(400, dry_run=True).documents == [] and not folder.exists()
-    assert list(map(Path, render(400).files_written)) == pages()
+    assert render(400, dry_run=True).documents.isEmpty() and not folder.exists()
+    assert list(map(Path, values(render(400).files_written))) == pages()
     render_digests(built.digest, built.coverage, str(tmp_path), day(20))
     for week in ("2026-W02", "2026-W03"):
         assert len(pages(week)) > 2 and all(page.stat().st_size <= 400 for page in pages(week))
         assert b"\n".join(page.read_bytes() for page in pages(week)) == (tmp_path / f"{week}.md").read_bytes()
-    assert render(400).files_written == []
+    assert render(400).files_written.isEmpty()
     foreign = folder / "2026-W03-p0099.md"
     foreign.write_text("written by hand")
     other_week = pages("2026-W03")

@@ -1,4 +1,3 @@
-import hashlib
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +6,7 @@ from pyspark.errors import SparkRuntimeException
 
 from changescope import ChangeModel
 from changescope.jobs import upkeep
-from changescope.sources import markdown, rule_files, scratch
+from changescope.sources import rule_files, scratch
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources
 from changescope.sources.schemas import RULES, TableSchema
@@ -85,45 +84,6 @@ def test_a_cluster_must_name_its_shared_folder(master):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.mark.parametrize("size", [0, 9, 40_000_000])
-def test_a_file_of_any_size_is_hashed_byte_for_byte(spark, tmp_path, size):
-    content = "\ufeffé\r\n".encode()[:size].ljust(size, b"x")
-    (tmp_path / "a week.md").write_bytes(content)
-    assert Files(spark).sha256(str(tmp_path / "a week.md")) == hashlib.sha256(content).hexdigest()
-
-
-def test_one_large_document_is_sorted_by_several_tasks(spark, tmp_path, as_if_large):
-    paragraphs = spark.range(3000, 0, -1).selectExpr("'week' AS name", "id AS number", "'line ' || id AS text")
-    markdown.write_parts(paragraphs, str(tmp_path / "parts"))
-    assert len(list(tmp_path.glob("parts/name=week/part-*"))) == 8
-    markdown.store_documents(paragraphs, str(tmp_path))
-    assert (tmp_path / "week.md").read_text() == "\n".join(f"line {number}\n" for number in range(1, 3001))
-
-
-def test_records_spare_unchanged_documents_notice_edits_and_retire_only_their_own(spark, tmp_path, monkeypatch):
-    folder, drafted, write_parts = tmp_path / "documents", [], markdown.write_parts
-
-    def watched(paragraphs, target):
-        drafted.append(values(paragraphs, "name"))
-        write_parts(paragraphs, target)
-
-    def store(is_complete=True, **texts):
-        rows = table(spark, "name string, number int, text string", [(name, 1, text) for name, text in texts.items()])
-        stored = markdown.store_documents(rows, str(folder), str(tmp_path / "records"), is_complete)
-        return {document.name: document.status for document in stored}
-
-    monkeypatch.setattr(markdown, "write_parts", watched)
-    store(a="1", b="1", c="1")
-    (folder / "b.md").write_text("2\n")
-    (folder / "mine.md").write_text("not written by the job")
-    assert store(a="1", b="1", c="2") == {"a": "unchanged", "b": "updated", "c": "updated"}
-    assert store(is_complete=False, a="1") == {"a": "unchanged"}
-    assert drafted == [["a", "b", "c"], ["b", "c"]]
-    assert store() == dict.fromkeys("abc", "retired")
-    assert [file.name for file in folder.iterdir()] == ["mine.md"]
-    assert sorted(file.read_text() for file in tmp_path.glob("records/retired/*/*.md")) == ["1\n", "1\n", "2\n"]
-
-
 def test_rules_survive_a_csv_file_unchanged(spark, tmp_path):
     rules = [
         ("a", r'(^|\n)"x",\\\(y\)$', "heading", " two\nlines, → "),
