@@ -73,6 +73,13 @@ class Commands:
         paths = table_path(data, WATCHLIST), table_path(data, LANDED_PAYLOADS)
         collect.collect(self.spark, *paths, warehouse.log.path, warehouse.quarantine_path, warehouse.history)
 
+    def replay_quarantine(self) -> None:
+        """Load the quarantined payloads that the watchlist, as it is now, makes usable."""
+        warehouse, watchlist_path = self.warehouse, table_path(self.options.data, WATCHLIST)
+        paths = warehouse.quarantine_path, watchlist_path, warehouse.log.path
+        outcomes = collect.replay_quarantine(self.spark, *paths, warehouse.history)
+        self._show(outcomes.groupBy("outcome", "old_reason", "new_reason").count().orderBy("outcome", "old_reason"))
+
     def resume(self) -> None:
         """Write the watchlist of what a stopped collection still has to fetch."""
         self._show(collect.plan_restart(self.warehouse.over(self.sources), self.options.out))
@@ -218,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.copy_logs, "data", "warehouse")
     command(Commands.verify, "data")
     command(Commands.collect, "data", "warehouse")
+    command(Commands.replay_quarantine, "data", "warehouse")
     command(Commands.resume, "data", "warehouse", "out")
     building = command(Commands.transform, "data", "warehouse")
     for reader in (building, command(Commands.trial, "data", "warehouse", "out")):

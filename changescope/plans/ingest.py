@@ -9,10 +9,8 @@ from changescope.functions.dates import utc_date
 from changescope.functions.json import as_flag, as_integer, as_timestamp
 from changescope.operators.keyed import first_per_key, latest_per_key, union_all
 from changescope.operators.payloads import text_fields, with_json_object
-from changescope.operators.ranking import number_rows
 from changescope.operators.skew import salted_join
 from changescope.sources.schemas import IDENTIFIED_LOG, OBSERVATIONS, QUARANTINE, RUNS, STORED_LOG
-from changescope.sources.scratch import materialize
 from changescope.vocabulary import DAY
 
 LOG_KEY = ["repo_full_name", DAY]
@@ -37,15 +35,25 @@ _REPO_FIELDS = text_fields(["id", "full_name", "license", "topics", *(_COUNTERS
 _RELEASE_FIELDS = text_fields(["tag_name", "name", "published_at", "prerelease", "body"])
 
 
-def inspect_payloads(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
+def with_listing(landed: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add the ``category`` and ``priority`` that each delivery's name has in the normalised watchlist, if any."""
+    settings = watchlist.select("repo_full_name", "category", "priority")
+    # Payloads are wide and costly to parse, so a much-requested name is cut into small shards.
+    return salted_join(landed, settings, ["repo_full_name"], spread_by="landing_id", rows_per_shard=2_000)
+
+
+def inspect_payloads(landed: DataFrame, watchlist: DataFrame, first_listings: DataFrame | None = None) -> DataFrame:
     """Parse each delivery and look it up in the normalised watchlist.
 
     ``reason`` says why a delivery cannot become an observation and is null for a usable one. Repeated
-    deliveries are still there; what follows removes them together with its own grouping.
+    deliveries are still there; what follows removes them together with its own grouping. For the landings in
+    ``first_listings``, the category and priority there hold instead of the watchlist's.
     """
-    settings = watchlist.select("repo_full_name", "category", "priority")
-    # Payloads are wide and costly to parse, so a much-requested name is cut into small shards.
-    rows = salted_join(landed, settings, ["repo_full_name"], spread_by="landing_id", rows_per_shard=2_000)
+    rows = with_listing(landed, watchlist)
+    if first_listings is not None:
+        firsts = first_listings.selectExpr("landing_id", "struct(category, priority) AS first")
+        listing = {name: F.expr(f"if(first IS NULL, {name}, first.{name})") for name in ("category", "priority")}
+        rows = rows.join(firsts, "landing_id", "left").withColumns(listing).drop("first")
     rows = with_json_object(rows, "repo_json", _REPO_FIELDS, "repo")
     rows = with_json_object(rows, "release_json", _RELEASE_FIELDS, "release")
     reason = (
@@ -109,9 +117,14 @@ def highest_id(log: DataFrame) -> int:
 
 
 def with_fresh_ids(batch: DataFrame, above: int) -> DataFrame:
-    """Number the rows of a batch from ``above + 1`` in landing order, without holes. Only the ids are sorted."""
-    numbers = materialize(number_rows(batch.select("landing_id"), ["landing_id"], "id"), "row_ids")
-    return batch.join(numbers, "landing_id").withColumn("id", F.col("id") + above)
+    """Number the rows of a stored batch from ``above + 1``, without holes, by their places in its files.
+
+    The rows are not shuffled. Only one count per file is summed up and broadcast.
+    """
+    placed = batch.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS place")
+    starts = placed.groupBy("file").count().selectExpr("file", "sum(count) OVER (ORDER BY file) - count AS start")
+    numbered = placed.join(F.broadcast(starts), "file").withColumn("id", F.expr("start + place + 1") + above)
+    return numbered.drop("file", "start", "place")
 
 
 def without_superseded(batch: DataFrame, log: DataFrame) -> DataFrame:
@@ -145,6 +158,25 @@ def merge_observations(log: DataFrame, batch: DataFrame) -> DataFrame:
     return union_all([written.selectExpr(*STORED_LOG.columns), kept.drop("arriving")])
 
 
+def replay_outcomes(verdicts: DataFrame, log: DataFrame) -> DataFrame:
+    """Say of each landing that was judged again whether it is ``held``, ``loaded`` or ``superseded`` by a later one.
+
+    ``verdicts`` have a ``reason`` if they are still unusable. The struct ``logged`` is the row that the log now has for
+    a usable landing's name and date.
+    """
+    written = log.where("landing_id IS NOT NULL").selectExpr(*LOG_KEY, "struct(*) AS logged")
+    dated = verdicts.withColumn(DAY, F.when(F.col("reason").isNull(), utc_date("observed_at")))
+    return salted_join(dated, written, LOG_KEY, spread_by="landing_id").selectExpr(
+        "landing_id",
+        "repo_full_name",
+        "old_reason",
+        "reason AS new_reason",
+        """CASE WHEN reason IS NOT NULL THEN 'held'
+                WHEN logged.landing_id = landing_id THEN 'loaded' ELSE 'superseded' END AS outcome""",
+        "logged",
+    )
+
+
 def summarize_runs(outcomes: DataFrame) -> DataFrame:
     """Fold fetch outcomes into one row of the run log per run.
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from changescope.jobs import collect, upkeep
 from changescope.plans import ingest, watchlist
 from changescope.sources.inputs import Sources, read_table, table_path
+from changescope.sources.log import read_log
 from changescope.sources.rule_files import write_rules
 from changescope.sources.schemas import LANDED_PAYLOADS, RUNS, WATCHLIST
 from changescope.sources.scratch import scratch_folder, store
-from changescope.sources.warehouse import Warehouse, read_log
+from changescope.sources.warehouse import Warehouse
 
 
 def watchlist_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

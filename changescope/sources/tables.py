@@ -18,13 +18,14 @@ from changescope.sources.scratch import materialize
 
 
 class PartitionedTable:
-    """A Parquet folder with one partition column, which has few values: dates or buckets."""
+    """A Parquet folder by a ``partition`` column with few values, such as dates, and by any ``inner`` ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, partition: str):
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, partition: str, *inner: str):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition = partition
+        self._levels = [partition, *inner]
         self._files = Files(spark)
         self._rewrites = f"{path}/_rewrites"
 
@@ -103,11 +104,11 @@ class PartitionedTable:
         self._files.move(f"{pending}/_READY", f"{pending}/_APPLIED")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._for_storage(rows).write.option("compression", "zstd").partitionBy(self.partition)
+        return self._for_storage(rows).write.option("compression", "zstd").partitionBy(*self._levels)
 
     def _for_storage(self, rows: DataFrame) -> DataFrame:
         # A rebalance gives small partitions one file each and splits large ones over many tasks.
-        return self.schema.conform(rows).hint("rebalance", self.partition)
+        return self.schema.conform(rows).hint("rebalance", *self._levels)
 
 
 class KeyedTable:
@@ -145,6 +146,12 @@ class KeyedTable:
         """Replace the whole table."""
         self._table.overwrite(self._placed(rows, F.lit(False)))
 
+    def insert(self, rows: DataFrame, buckets: Sequence[int]) -> None:
+        """Append rows that lie in the given buckets, except those whose key is stored or has been withdrawn."""
+        self.prepare()
+        new = rows.join(self._table.read(buckets), self.keys, "left_anti")
+        self._table.append(self._placed(new, F.lit(False)))
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows, replacing stored rows with the same keys. Repeating it changes nothing."""
         self.prepare()

@@ -2,7 +2,7 @@
 
 ::
 
-    raw/repo_observations/observed_date=.../   the observation log
+    raw/repo_observations/observed_date=.../   the observation log, each date in shards
     raw/collection_runs/                       the run log
     raw/quarantine/                            payloads that could not be loaded
     state_history/                             optional; once it exists, every load keeps it current
@@ -15,30 +15,18 @@
 from __future__ import annotations
 
 import json
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changescope.operators.payloads import with_json_object
 from changescope.settings import DEFAULTS
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources, read_table
-from changescope.sources.journal import Journal
-from changescope.sources.schemas import (
-    HISTORY,
-    IDENTIFIED_LOG,
-    IDENTITY,
-    LOG_WRITES,
-    MARTS,
-    OBSERVATIONS,
-    QUARANTINE,
-    RUNS,
-    STORED_LOG,
-)
+from changescope.sources.log import ObservationLog
+from changescope.sources.quarantine import Quarantine
+from changescope.sources.schemas import HISTORY, MARTS, OBSERVATIONS, QUARANTINE, RUNS
 from changescope.sources.scratch import store
-from changescope.sources.tables import KeyedTable, PartitionedTable
-from changescope.vocabulary import DAY, REPO
+from changescope.sources.tables import KeyedTable
+from changescope.vocabulary import REPO
 
 PUBLISHED = "_PUBLISHED"
 DIGESTED = "_DIGESTED"
@@ -48,43 +36,11 @@ class NothingPublishedError(LookupError):
     """The warehouse has no published marts yet."""
 
 
-class ObservationLog(PartitionedTable):
-    """The observation log as stored, one folder per date.
-
-    Each row is written with ``api_identity``, the id and name in its payload. Builds need nothing else from the
-    payloads, which are the bulk of the log, and so never read or parse them again.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, IDENTIFIED_LOG, DAY)
-        self.journal = Journal(spark, f"{path}/_journal", LOG_WRITES)
-
-    def reserve_ids(self, count: int) -> int:
-        """Set aside ``count`` unused row ids, and return the id below them. Only the first call scans the log."""
-        note = f"{self.path}/_HIGHEST_ID"
-        if self._files.exists(note):
-            highest = int(self._files.read_text(note))
-        else:
-            highest = self.read().agg(F.max("id")).first()[0] or 0
-        self._files.write_text(note, str(highest + count))
-        return highest
-
-    def _for_storage(self, rows: DataFrame) -> DataFrame:
-        rows = super()._for_storage(rows).withColumn("unread", F.expr("nvl2(api_identity, NULL, raw_repo_payload)"))
-        identity = "coalesce(api_identity, struct(payload.id, payload.full_name)) AS api_identity"
-        return with_json_object(rows, "unread", IDENTITY, "payload").selectExpr(*STORED_LOG.columns, identity)
-
-
 def history_table(spark: SparkSession, path: str, buckets: int = DEFAULTS.buckets) -> KeyedTable:
     """The state history stored at ``path``."""
     return KeyedTable(spark, path, HISTORY, [REPO, "valid_from"], buckets)
 
 
-def read_log(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
-    """The stored observations from ``since`` through ``until``. Files of other dates are not opened."""
-    return OBSERVATIONS.conform(ObservationLog(spark, path).read().where(F.col(DAY).between(since, until)))
-
-
 class Build:
     """The tables of one transform. They are never changed, and readers see them only once they are published."""
 
@@ -140,9 +96,8 @@ class Warehouse:
 
     def quarantine(self) -> DataFrame:
         """The payloads that could not be loaded; none before the first load."""
-        if not self._files.exists(self.quarantine_path):
-            return self.spark.createDataFrame([], QUARANTINE.ddl)
-        return read_table(self.spark, self.quarantine_path, QUARANTINE)
+        quarantine = Quarantine(self.spark, self.quarantine_path)
+        return quarantine.read() if quarantine.exists() else QUARANTINE.rows(self.spark)
 
     def over(self, sources: Sources) -> Sources:
         """``sources`` with this warehouse's two logs, as they are now, in place of their own."""

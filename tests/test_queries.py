@@ -4,8 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import functions as F
 
-from changescope import queries
+from changescope import Sources, queries
+from changescope.plans.ingest import highest_id
+from tests.builders import values
 from tests.sql_comparison import assert_matches_sql
 from tests.unruly_tables import write_unruly_tables
 
@@ -21,9 +24,13 @@ CASES = [(name, "given") for name in WITH_SQL] + [(name, "unruly") for name in W
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, tmp_path_factory):
+def folders(spark, data_dir, tmp_path_factory):
+    return {"given": data_dir, "unruly": write_unruly_tables(spark, tmp_path_factory.mktemp("unruly"))}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
     """The selected comparisons, several at a time, because on small data one query keeps only one core busy."""
-    folders = {"given": data_dir, "unruly": write_unruly_tables(spark, tmp_path_factory.mktemp("unruly"))}
 
     def compare(name, tables):
         assert_matches_sql(QUERIES[name](spark, folders[tables]), queries.equivalent_sql(name), folders[tables])
@@ -39,5 +46,14 @@ def test_query_matches_its_sql(comparisons, name, tables):
     comparisons[name, tables].result()
 
 
+@pytest.mark.parametrize("tables", ["given", "unruly"])
+def test_the_collected_log_matches_its_sql_and_new_rows_get_unused_ids(spark, folders, tables):
+    collected = QUERIES["collect_observations"](spark, folders[tables])
+    known_ids = collected.withColumn("id", F.expr("if(action = 'inserted', NULL, id)"))
+    assert_matches_sql(known_ids, queries.equivalent_sql("collected_log_without_new_ids"), folders[tables])
+    new_ids = values(collected.where("action = 'inserted'"), "id")
+    assert len(set(new_ids)) == len(new_ids) and new_ids[0] > highest_id(Sources(spark, folders[tables]).observations)
+
+
 def test_every_query_says_what_it_returns():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -82,7 +82,7 @@ def test_a_new_day_opens_no_older_date_and_survives_a_stop(spark, warehouse, mon
     given = sources(spark, [seen(repo, on, latest_release_tag="v1.0.0") for repo in (1, 2) for on in (1, 2)])
     seed_log(given.observations, warehouse.log)
     first = refresh.refresh_marts(given, warehouse, SHORT).build
-    for file in Path(warehouse.log.path, f"observed_date={day(1)}").glob("*.parquet"):
+    for file in Path(warehouse.log.path, f"observed_date={day(1)}").rglob("*.parquet"):
         # Corrupted for the test, so that any read of this date fails.
         file.write_bytes(b"made-up damage")
     new_day = landing(1, 1, 3, {"archived": True}, release_json='{"tag_name": "v1.1.0"}')

@@ -9,9 +9,10 @@ from changescope.jobs import upkeep
 from changescope.sources import rule_files, scratch
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources
+from changescope.sources.log import read_log
 from changescope.sources.schemas import RULES, TableSchema
 from changescope.sources.tables import KeyedTable, PartitionedTable
-from changescope.sources.warehouse import Warehouse, read_log
+from changescope.sources.warehouse import Warehouse
 from tests.builders import at, day, run, seen, sources, table, values
 
 PAIRS = TableSchema("pairs", "key int NOT NULL, value string")
@@ -124,7 +125,8 @@ def test_a_stored_log_is_staged_without_reading_its_payloads(spark, tmp_path, ca
     staged.explain("formatted")
     assert "raw_repo_payload" not in capsys.readouterr().out
 
-    given.observations.write.mode("append").partitionBy("observed_date").parquet(warehouse.log.path)
+    foreign = given.observations.selectExpr("*", "0 AS shard")
+    foreign.write.mode("append").partitionBy("observed_date", "shard").parquet(warehouse.log.path)
     with pytest.raises(SparkRuntimeException, match="another tool"):
         ChangeModel(warehouse.over(given), stored=()).signals.collect()
 
