@@ -54,7 +54,7 @@ class Commands:
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.settings.buckets)
+        return Warehouse(self.spark, self.options.warehouse, self.settings.buckets, self.options.keep_builds)
 
     def copy_logs(self) -> None:
         """Replace the warehouse's two raw logs by those in the data folder, and measure the copy."""
@@ -156,6 +156,11 @@ class Commands:
         """Store the state history of the warehouse's log. From then on every load keeps it current."""
         history.rebuild_history(self.warehouse.history, self.warehouse.log.read())
 
+    def surplus(self) -> None:
+        """Print the folders of retired builds that nothing needs any more, one per line. Deletes nothing."""
+        for folder in self.warehouse.surplus():
+            print(folder)
+
     def backfill(self) -> None:
         """Write the warehouse's log widened by the fields that can be recovered from its payloads."""
         upkeep.backfill_fields(self.warehouse.log.read(), self.options.out)
@@ -203,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="changescope", description="Find and rank changes in daily snapshots.")
     parser.add_argument("--local-cores", type=int, help="start a local session instead of joining spark-submit's")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to show")
+    parser.add_argument("--keep-builds", type=int, metavar="N", help="retire all but the newest N published builds")
     thresholds = parser.add_argument_group("thresholds")
     for field in fields(Settings):
         flag, kind = "--" + field.name.replace("_", "-"), get_type_hints(Settings)[field.name]
@@ -245,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("name", choices=_STREAMS)
     streaming.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     command(Commands.store_history, "warehouse")
+    command(Commands.surplus, "warehouse")
     command(Commands.backfill, "warehouse", "out")
     command(Commands.propose, "data", "warehouse")
     command(Commands.export_rules, "data", "out")

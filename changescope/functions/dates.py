@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timezone
+from calendar import monthrange
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from changescope.functions import ColumnOrName
 
+# Stands in where a week is needed and there is none.
+FIRST_MONDAY = date(1970, 1, 5)
+
 _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 _MICROS_PER_HOUR = 3_600_000_000
@@ -59,6 +63,16 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day).cast("date")
 
 
+def monday_of(day: date) -> date:
+    """:func:`week_start` for a Python date."""
+    return day - timedelta(day.weekday())
+
+
+def mondays_touching(month: date) -> set[date]:
+    """The starts of the weeks that have a day in a date's month."""
+    return {monday_of(month.replace(day=day + 1)) for day in range(monthrange(month.year, month.month)[1])}
+
+
 def noon_utc(day: date) -> datetime:
     """12:00 UTC on a date, the hour at which the daily transform is due."""
     return datetime.combine(day, time(12), timezone.utc)

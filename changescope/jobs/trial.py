@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from changescope.jobs.transform import TransformResult, publish, store_checked_marts
 from changescope.plans.model import ChangeModel
 from changescope.settings import Settings
+from changescope.sources.builds import Build
 from changescope.sources.files import Files
 from changescope.sources.inputs import Sources
 from changescope.sources.schemas import DIGEST
 from changescope.sources.scratch import scratch_scope
-from changescope.sources.warehouse import Build, Warehouse
+from changescope.sources.warehouse import Warehouse
 from changescope.vocabulary import REPO
 
 VIEW_PREFIX = "trial_"
@@ -25,7 +26,7 @@ def build_marts(sources: Sources, warehouse: Warehouse, settings: Settings, view
     build = warehouse.new_build()
     with scratch_scope():
         failed = store_checked_marts(ChangeModel(sources, settings, marts_folder=build.path), build)
-    return publish(build, failed, view_prefix)
+    return publish(warehouse, build, failed, view_prefix)
 
 
 def build_trial(sources: Sources, production: Warehouse, location: str, settings: Settings) -> TransformResult:
@@ -36,7 +37,8 @@ def build_trial(sources: Sources, production: Warehouse, location: str, settings
     files = Files(sources.spark)
     if f"{files.uri(location)}/".startswith(f"{files.uri(production.root)}/"):
         raise ValueError(f"a trial needs a location outside {production.root}")
-    return build_marts(sources, Warehouse(sources.spark, location), settings, VIEW_PREFIX)
+    beside = Warehouse(sources.spark, location, keep_builds=production.keep_builds)
+    return build_marts(sources, beside, settings, VIEW_PREFIX)
 
 
 def digest_impact(old: Build, new: Build) -> DataFrame:

@@ -36,10 +36,6 @@ class Check(ABC):
         """One of the :meth:`violations` as a JSON object."""
         return json_object("*")
 
-    def holds_within(self, *columns: str) -> bool:
-        """Whether the table can be split by the values of these columns and each part be checked on its own."""
-        return False
-
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -50,9 +46,6 @@ class RowCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.violated)
 
-    def holds_within(self, *columns: str) -> bool:
-        return True
-
 
 @dataclass(frozen=True)
 class KeyCheck(Check):
@@ -68,9 +61,6 @@ class KeyCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return _repeated(self.keys(tables))
 
-    def holds_within(self, *columns: str) -> bool:
-        return set(columns) <= set(self.columns)
-
 
 @dataclass(frozen=True)
 class QueryCheck(Check):

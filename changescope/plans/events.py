@@ -124,10 +124,15 @@ def with_calendar(events: DataFrame) -> DataFrame:
     )
 
 
-def change_events(daily: DataFrame, releases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fact table, from release events and from daily facts or their turning points, read once per detector."""
+def change_events(
+    daily: DataFrame, releases: DataFrame, settings: Settings = DEFAULTS, metadata: DataFrame | None = None
+) -> DataFrame:
+    """The fact table, from release events and from daily facts or their turning points, read once per detector.
+
+    If those are not all of a repository's days, its ``metadata`` changes have to be given as well.
+    """
     events = unify_events(
-        (METADATA_SOURCE, metadata_changes(state_openings(daily))),
+        (METADATA_SOURCE, metadata_changes(state_openings(daily)) if metadata is None else metadata),
         (RELEASE_SOURCE, releases),
         (ACTIVITY_SOURCE, stale_events(daily, settings)),
         (ACTIVITY_SOURCE, spike_events(daily)),

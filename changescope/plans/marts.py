@@ -15,7 +15,9 @@ from changescope.functions.numbers import rounded_ratio
 from changescope.operators.ranking import number_rows
 from changescope.plans.coverage import weekly_gaps
 from changescope.sources.schemas import DIGEST, DIMENSION, PULSE, TIMELINE
-from changescope.vocabulary import DAY, DIGEST_PRECEDENCE, LABELS, RELEASE_SOURCE, REPO
+from changescope.vocabulary import DAY, DIGEST_PRECEDENCE, LABELS, METADATA_SOURCE, RELEASE_SOURCE, REPO
+
+PULSE_COUNTS = [column for column, data_type in PULSE.types.items() if data_type == "bigint"]
 
 
 def _event_counts() -> list[Column]:
@@ -26,8 +28,19 @@ def _event_counts() -> list[Column]:
     ]
 
 
-def repo_dimension(history: DataFrame, spells: DataFrame, events: DataFrame, outages: DataFrame) -> DataFrame:
-    """One row per repository: current state, latest counters, event and gap totals.
+def event_totals(events: DataFrame) -> DataFrame:
+    """Each repository's numbers of events, and the date of its last."""
+    return events.groupBy(REPO).agg(
+        F.expr("count(*) AS total_change_events"),
+        F.count_if(is_material("materiality")).alias("material_change_events"),
+        F.expr("max(detected_at) AS last_change_detected_at"),
+        F.expr(f"count_if(source_model = '{METADATA_SOURCE}') AS metadata_events"),
+        F.expr(f"count_if(source_model = '{RELEASE_SOURCE}') AS release_events"),
+    )
+
+
+def repo_dimension(history: DataFrame, spells: DataFrame, changes: DataFrame, outages: DataFrame) -> DataFrame:
+    """One row per repository: current state, latest counters, its :func:`event_totals` and its missing days.
 
     Two flags cover what no event reports, because it was already so when tracking began: a name that redirects,
     and an archived repository.
@@ -40,11 +53,6 @@ def repo_dimension(history: DataFrame, spells: DataFrame, events: DataFrame, out
             for column in ("stars", "forks", "open_issues", "days_since_push")
         ),
     )
-    changes = events.groupBy(REPO).agg(
-        F.expr("count(*) AS total_change_events"),
-        F.count_if(is_material("materiality")).alias("material_change_events"),
-        F.expr("max(detected_at) AS last_change_detected_at"),
-    )
     missing = outages.groupBy(REPO).agg(F.expr("sum(days_missing) AS missing_observation_days"))
     return (
         history.where("is_current_state")
@@ -120,9 +128,13 @@ def weekly_digest(groups: DataFrame, gaps: DataFrame) -> DataFrame:
 
 def pulse_grid(spells: DataFrame) -> DataFrame:
     """Every observed week for every category that some repository has now."""
-    categories = spells.groupBy(REPO).agg(F.expr(f"max_by(category, {DAY}) AS category")).select("category").distinct()
+    return grid_of(spells.groupBy(REPO).agg(F.expr(f"max_by(category, {DAY}) AS category")), spells)
+
+
+def grid_of(repos: DataFrame, days: DataFrame) -> DataFrame:
+    """Every category of some repositories for the week of each of some days."""
     # The list of weeks is bounded by the calendar.
-    weeks = spells.agg(F.collect_set(week_start(DAY))).scalar()
+    categories, weeks = repos.select("category").distinct(), days.agg(F.collect_set(week_start(DAY))).scalar()
     return categories.withColumn("weeks", weeks).selectExpr("explode(weeks) AS pulse_week", "category")
 
 
@@ -132,7 +144,7 @@ def pulse_gaps(grid: DataFrame, gaps: DataFrame) -> DataFrame:
     return grid.join(missing, ["pulse_week", "category"], "left").fillna(0, ["missing_observations", "repos_with_gaps"])
 
 
-def category_pulse(spells: DataFrame, events: DataFrame, gaps: DataFrame) -> DataFrame:
+def category_pulse(spells: DataFrame, events: DataFrame, gaps: DataFrame, grid: DataFrame | None = None) -> DataFrame:
     """Activity, events and gaps by week and category. Empty cells hold zeros, so a quiet week shows as one."""
     cell = ["pulse_week", "category"]
     activity = (
@@ -157,12 +169,11 @@ def category_pulse(spells: DataFrame, events: DataFrame, gaps: DataFrame) -> Dat
         F.expr("count_if(change_type = 'went_stale') AS repos_went_stale"),
         F.expr("count_if(change_type = 'archived') AS repos_archived"),
     )
-    counts = [column for column, data_type in PULSE.types.items() if data_type == "bigint"]
     return (
-        pulse_gaps(pulse_grid(spells), gaps)
+        pulse_gaps(pulse_grid(spells) if grid is None else grid, gaps)
         .join(activity, cell, "left")
         .join(changes, cell, "left")
-        .fillna(0, counts)
+        .fillna(0, PULSE_COUNTS)
         .selectExpr(*PULSE.columns)
     )
 

@@ -192,7 +192,8 @@ class ChangeModel:
 
     @once
     def dimension(self) -> DataFrame:
-        return self._keep("dimension", marts.repo_dimension(self.history, self.spells, self.events, self.outages))
+        totals = marts.event_totals(self.events)
+        return self._keep("dimension", marts.repo_dimension(self.history, self.spells, totals, self.outages))
 
     @once
     def pulse(self) -> DataFrame:

@@ -21,6 +21,8 @@ class Settings:
         budget_floor: Remaining API requests below which a collector is expected to stop.
         buckets: Into how many folders a table by repository is split when it is created. An update rewrites the
             buckets that it touches, so a bucket should hold no more than a few hundred megabytes.
+        open_days: A refresh keeps at least this many days before the log's last at hand, and up to six more. Late rows
+            for those days cost nothing extra, while an older one has its repository's whole history read again.
     """
 
     recent_days: int = 7
@@ -33,6 +35,7 @@ class Settings:
     error_after_hours: float = 72
     budget_floor: int = 100
     buckets: int = 8
+    open_days: int = 7
 
     def __post_init__(self) -> None:
         if not 0 < self.recent_days <= self.baseline_days:
@@ -43,6 +46,8 @@ class Settings:
             raise ValueError("warn_after_hours must not exceed error_after_hours")
         if self.buckets < 1:
             raise ValueError("buckets must be positive")
+        if self.open_days < 0:
+            raise ValueError("open_days must not be negative")
 
 
 DEFAULTS = Settings()

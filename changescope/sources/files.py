@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
 
@@ -98,3 +99,8 @@ class OwnFolder:
 
     def discard(self) -> None:
         self._system.delete(self._located, True)
+
+    def discard_inside(self, names: Iterable[str]) -> None:
+        """Discard some of what the run has written into the folder."""
+        for name in names:
+            self._system.delete(self._located.suffix(f"/{name}"), True)

@@ -14,23 +14,21 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changescope.settings import DEFAULTS
-from changescope.sources.files import Files
+from changescope.sources.builds import PUBLISHED, RESUME_POINT, RETIRED, Build
+from changescope.sources.files import Files, OwnFolder
 from changescope.sources.inputs import Sources, read_table
 from changescope.sources.log import ObservationLog
 from changescope.sources.quarantine import Quarantine
-from changescope.sources.schemas import HISTORY, MARTS, OBSERVATIONS, QUARANTINE, RUNS
-from changescope.sources.scratch import store
+from changescope.sources.schemas import HISTORY, OBSERVATIONS, QUARANTINE, RUNS
 from changescope.sources.tables import KeyedTable
 from changescope.vocabulary import REPO
 
-PUBLISHED = "_PUBLISHED"
-DIGESTED = "_DIGESTED"
-
 
 class NothingPublishedError(LookupError):
     """The warehouse has no published marts yet."""
@@ -41,46 +39,27 @@ def history_table(spark: SparkSession, path: str, buckets: int = DEFAULTS.bucket
     return KeyedTable(spark, path, HISTORY, [REPO, "valid_from"], buckets)
 
 
-class Build:
-    """The tables of one transform. They are never changed, and readers see them only once they are published."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        return store(rows, f"{self.path}/{name}")
-
-    def table(self, name: str) -> DataFrame:
-        """A mart, read with its declared schema, or one of the build's reports."""
-        for mart in MARTS:
-            if mart.name == name:
-                return read_table(self.spark, f"{self.path}/{name}", mart)
-        return self.spark.read.parquet(f"{self.path}/{name}")
+def _folders_in_use(builds: list[Build]) -> set[str]:
+    return {folder for build in builds for folder in build.folders_in_use()}
 
-    def register_views(self, prefix: str = "") -> None:
-        """Make the five marts available to ``spark.sql`` under their names."""
-        for mart in MARTS:
-            self.table(mart.name).createOrReplaceTempView(prefix + mart.name)
 
-    def mark(self, marker: str) -> None:
-        Files(self.spark).mark(f"{self.path}/{marker}")
-
-    def has(self, marker: str) -> bool:
-        return Files(self.spark).exists(f"{self.path}/{marker}")
-
-    def write_note(self, name: str, values: dict) -> None:
-        Files(self.spark).write_text(f"{self.path}/{name}", json.dumps(values))
-
-    def read_note(self, name: str) -> dict:
-        return json.loads(Files(self.spark).read_text(f"{self.path}/{name}"))
+def _first_position_needed(builds: list[Build]) -> float:
+    """The first entry of the log's journal that a refresh would read if it resumed from one of the builds."""
+    points = (build.read_note(RESUME_POINT) for build in builds if build.has(RESUME_POINT))
+    return min((point["position"] + 1 for point in points), default=inf)
 
 
 class Warehouse:
-    """A folder with the raw logs, the builds made from them and the digests."""
+    """A folder with the raw logs, the builds made from them and the digests.
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULTS.buckets):
+    With ``keep_builds``, every job that stores marts ends with :meth:`retire_builds`. Without it all builds stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULTS.buckets, keep_builds: int | None = None):
+        if keep_builds is not None and keep_builds < 1:
+            raise ValueError("keep_builds must be at least 1")
         self.spark = spark
+        self.keep_builds = keep_builds
         self.root = root.rstrip("/")
         self.log = ObservationLog(spark, f"{self.root}/raw/{OBSERVATIONS.name}")
         self.runs_path = f"{self.root}/raw/{RUNS.name}"
@@ -90,6 +69,7 @@ class Warehouse:
         self.pages_path = f"{self.root}/digest_pages"
         self.digest_records_path = f"{self.root}/digest_records"
         self._files = Files(spark)
+        self._own_builds: list[OwnFolder] = []
 
     def runs(self) -> DataFrame:
         return read_table(self.spark, self.runs_path, RUNS)
@@ -103,18 +83,57 @@ class Warehouse:
         """``sources`` with this warehouse's two logs, as they are now, in place of their own."""
         return sources.replace(repo_observations=self.log.read(), collection_runs=self.runs())
 
+    def newest_builds(self) -> Iterator[Build]:
+        """Every build, published or not, newest first."""
+        names = filter(str.isdigit, reversed(self._files.names_in(f"{self.root}/builds")))
+        return (Build(self.spark, f"{self.root}/builds/{name}") for name in names)
+
     def builds(self) -> list[Build]:
-        """Every build, published or not, oldest first."""
-        names = filter(str.isdigit, self._files.names_in(f"{self.root}/builds"))
-        return [Build(self.spark, f"{self.root}/builds/{name}") for name in names]
+        """Every build, oldest first."""
+        return list(self.newest_builds())[::-1]
 
     def new_build(self) -> Build:
-        numbers = [int(build.path.rpartition("/")[2]) for build in self.builds()]
-        return Build(self.spark, self._files.new_folder(f"{self.root}/builds/{max(numbers, default=0) + 1:08d}").path)
+        number = next((int(build.number) + 1 for build in self.newest_builds()), 1)
+        folder = self._files.new_folder(f"{self.root}/builds/{number:08d}")
+        self._own_builds.append(folder)
+        return Build(self.spark, folder.path)
 
     def published(self) -> Build | None:
         """What readers see: the newest published build. One marker releases all its marts at once."""
-        return next((build for build in reversed(self.builds()) if build.has(PUBLISHED)), None)
+        return next((build for build in self.newest_builds() if build.has(PUBLISHED)), None)
+
+    def retire_builds(self) -> None:
+        """Retire every build but the newest ``keep_builds`` published ones, rejected and half-written ones included.
+
+        What this object wrote itself, as a running stream does batch after batch, is then removed. The library never
+        removes what another run made: :meth:`surplus` lists that.
+        """
+        if self.keep_builds is None:
+            return
+        standing = self._standing_builds()
+        kept = [build for build in standing if build.has(PUBLISHED)][: self.keep_builds]
+        for build in set(standing) - set(kept):
+            build.mark(RETIRED)
+        in_use = _folders_in_use(kept)
+        for folder in list(self._own_builds):
+            if (build := Build(self.spark, folder.path)).has(RETIRED):
+                folder.discard_inside(build.surplus(in_use))
+                if not build.holds_any(in_use):
+                    self._own_builds.remove(folder)
+        self.log.journal.discard_own(_first_position_needed(kept))
+
+    def surplus(self) -> list[str]:
+        """The folders of retired builds and of the log's journal that nothing needs any more, and that may be deleted.
+
+        A retired build's reports are never among them, nor the weeks that a later refresh has carried over.
+        """
+        standing = self._standing_builds()
+        in_use, retired = _folders_in_use(standing), (build for build in self.builds() if build.has(RETIRED))
+        tables = [f"{build.path}/{name}" for build in retired for name in build.surplus(in_use)]
+        return tables + self.log.journal.surplus(_first_position_needed(standing))
+
+    def _standing_builds(self) -> list[Build]:
+        return [build for build in self.newest_builds() if not build.has(RETIRED)]
 
     def require_published(self) -> Build:
         if (build := self.published()) is None:

@@ -4,16 +4,21 @@ import json
 import random
 from functools import partial
 from pathlib import Path
+from statistics import mean
 
 import pytest
 
 from changescope import ChangeModel, Settings, Warehouse
 from changescope.jobs import collect, refresh, transform
+from changescope.jobs.audit import RunningAudit
+from changescope.jobs.digest import render_digests
 from changescope.jobs.upkeep import seed_log
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.session import run_together
-from changescope.sources.schemas import DIMENSION, FACT, LANDED_PAYLOADS, RULES
-from tests.builders import at, day, landing, seen, sources, table, values
+from changescope.sources.inputs import read_stream
+from changescope.sources.schemas import DIGEST, DIMENSION, FACT, LANDED_PAYLOADS, RULES, TIMELINE
+from changescope.streaming.landing import refresh_on_arrival
+from tests.builders import at, day, landing, run, seen, sources, table, values
 
 NAMES = [f"org/repo{number}" for number in range(1, 25)]
 SHORT = Settings(recent_days=2, baseline_days=5, spike_multiple=1.5, stale_after_days=4, min_score=1)
@@ -37,6 +42,7 @@ def assert_equals_a_rebuild(warehouse, given):
 
     tables = model.marts() | {transform.COVERAGE: model.coverage}
     run_together(warehouse.spark, *(partial(compare, *item) for item in tables.items()))
+    return model
 
 
 def test_new_days_pauses_and_corrections_give_the_marts_of_a_rebuild(spark, warehouse):
@@ -91,7 +97,7 @@ def test_a_new_day_opens_no_older_date_and_survives_a_stop(spark, warehouse, mon
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(refresh, "store_checked_marts", stop)
+        patch.setattr(RunningAudit, "check_marts", stop)
         deliver(warehouse, given, new_day)
     assert warehouse.published().path == first.path
     for batch in ([new_day], [landing(2, 1, 4, repo_json=None)]):
@@ -115,3 +121,78 @@ def test_other_loads_new_rules_and_a_replaced_log_are_noticed(spark, warehouse):
     assert events(stricter) == ["breaking_release"]
     seed_log(given.observations, warehouse.log)
     assert events(stricter) == []
+
+
+def test_names_and_categories_of_open_days_reach_back_and_can_be_taken_back(spark, warehouse):
+    licensed = [seen(2, on, "org/api", license_spdx="MIT" if on > 1 else None) for on in range(1, 31)]
+    paused = [seen(3, on, category="unclassified") for on in (1, 5, 30)]
+    stopped, shadowed = seen(4, 2), seen(4, 2, repo_full_name="org/repo5", stars=7)
+    given = sources(spark, [*licensed, *paused, stopped, shadowed], watched=NAMES)
+    seed_log(given.observations, warehouse.log)
+    refresh.refresh_marts(given, warehouse, SHORT)
+    lower_name = landing(1, 2, 31, {"full_name": "org/api", "license": {"spdx_id": "MIT"}}, repo_full_name="org/repo1")
+    lower_category = landing(2, 3, 31)
+    handed_on = [landing(3 + n, 90 + n, on, repo_full_name=f"org/repo{n}") for n, on in ((1, 31), (3, 31), (4, 2))]
+    for batch, name in (([lower_name, lower_category], "org/repo1"), (handed_on, "org/repo2")):
+        build = deliver(warehouse, given, *batch)
+        assert values(build.table(FACT.name).where("change_type = 'license_changed'"), "repo_full_name") == [name]
+        assert_equals_a_rebuild(warehouse, given)
+    assert values(build.table(DIMENSION.name).where("github_repo_id = 4"), "stars") == [7]
+
+
+def test_an_old_correction_opens_only_its_own_shards_and_rewrites_only_the_weeks_it_changes(spark, warehouse):
+    weekly_news = [seen(repo, on, homepage=str(on // 7)) for repo in range(1, 25) for on in range(1, 43)]
+    given, warehouse.log.rows_per_shard = sources(spark, weekly_news, watched=NAMES), 12
+    seed_log(given.observations, warehouse.log)
+    refresh.refresh_marts(given, warehouse, SHORT)
+    (own,) = warehouse.log.shards_of(given.observations.where("id = 1"))
+    others = [file for file in Path(warehouse.log.path).glob("*/shard=*/*.parquet") if str(day(10)) not in str(file)]
+    for file in (file for file in others if file.parent.name != f"shard={own.start}"):
+        # Corrupted for the test, so that any read of these shards fails.
+        file.write_bytes(b"made-up damage")
+    build = deliver(warehouse, given, landing(1, 1, 10, {"homepage": "1", "archived": True}))
+    assert values(build.table(FACT.name).where("change_type LIKE '%archived'"), "detected_at") == [day(10), day(11)]
+    for name, rewritten in ((FACT.name, day(8)), (DIGEST.name, day(8)), (TIMELINE.name, day(10).replace(day=1))):
+        writers = build.periods(name)
+        assert len(writers) > 1 and [start for start in writers if writers[start] == build.number] == [rewritten]
+
+
+@pytest.fixture
+def traffic(spark):
+    """A function that tells how many bytes the session has read from and written to files, scratch tables included."""
+    # Vectored reads bypass the file system's counters.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    file_systems = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+
+    def so_far():
+        counters = list(file_systems.getAllStatistics())
+        return sum(each.getBytesRead() for each in counters), sum(each.getBytesWritten() for each in counters)
+
+    yield so_far
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
+def test_ten_batches_with_corrections_cost_the_same_while_the_history_grows_tenfold(spark, tmp_path, traffic):
+    chance, landing_ids, repos = random.Random(3), iter(range(10**6)), range(150)
+    given = sources(spark, runs=[run(1)], watched=[f"org/repo{repo}" for repo in repos])
+    warehouse, inbox, costs = Warehouse(spark, str(tmp_path / "warehouse"), keep_builds=1), str(tmp_path / "inbox"), []
+
+    def landed(repo, on):
+        answer = {"stargazers_count": chance.randrange(999), "description": chance.choice(["a", "a", "b"])}
+        return landing(next(landing_ids), repo, on, answer, release_json=json.dumps({"tag_name": f"v1.{on // 5}.0"}))
+
+    for start in range(1, 141, 14):
+        days = [*range(start, start + 14), *(on for on in (start - 1, start - 6) if on > 0)]
+        batch = [landed(repo, on) for on in days for repo in repos if chance.random() < (0.9 if on >= start else 0.3)]
+        table(spark, LANDED_PAYLOADS.ddl, batch).coalesce(1).write.mode("append").parquet(inbox)
+        before, stream = traffic(), read_stream(spark, inbox, LANDED_PAYLOADS)
+        refresh_on_arrival(stream, given, warehouse, SHORT, clock=partial(at, start + 13)).awaitTermination()
+        costs.append([after - earlier for earlier, after in zip(before, traffic())])
+    print("bytes read and written by batch:", costs)
+    for measured in zip(*costs):
+        assert mean(measured[-3:]) <= 1.05 * mean(measured[2:5])
+    rebuilt = assert_equals_a_rebuild(warehouse, given)
+    again = render_digests(rebuilt.digest, rebuilt.coverage, warehouse.digests_path, day(140))
+    assert values(again.documents, "status") == ["unchanged"] * 20
+    stored_weeks = list(Path(warehouse.root).glob(f"builds/*/periods/{FACT.name}/period*"))
+    assert len(stored_weeks) == 20 and warehouse.surplus() == []
