@@ -52,19 +52,19 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back."""
-    rows.write.parquet(path)
+def store(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
+    """Write a new Parquet table, with any of the writer's options, and return it as read back."""
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str | int) -> DataFrame:
     """Compute rows once for several readers.
 
     Each reader then scans only its own columns, and Spark knows the table's true size when it decides
     whether to broadcast it.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+    return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", **options)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
