@@ -87,7 +87,7 @@ class Build:
     def write_periods(
         self, name: str, rows: DataFrame, start: Column, earlier: Build | None = None, replaced: Collection[date] = ()
     ) -> None:
-        """Store a table by the ``start`` of each row's period: whole, or only the periods ``replaced`` in an earlier one.
+        """Store a table by the ``start`` of each row's period: whole, or only those ``replaced`` in an earlier one.
 
         Each file is sorted by repository, so a filter on a few of them skips most of it.
         """
@@ -95,10 +95,12 @@ class Build:
         if replaced or earlier is None:
             placed = rows.withColumn(_START, F.coalesce(start, F.lit(FIRST_MONDAY))).hint("rebalance", _START)
             placed.sortWithinPartitions(_START, *{REPO} & {*rows.columns}).write.partitionBy(_START).parquet(folder)
-        writers = {day: number for day, number in earlier.periods(name).items() if day not in replaced} if earlier else {}
+        carried = earlier.periods(name) if earlier else {}
+        writers = {str(day): number for day, number in carried.items() if day not in replaced}
         starts = filter(None, (entry.partition(f"{_START}=")[2] for entry in self._files.names_in(folder)))
-        writers = {str(day): number for day, number in writers.items()} | dict.fromkeys(starts, self.number)
-        self.write_note(f"{_PERIODS}/{name}.json", {"columns": ", ".join(map(" ".join, rows.dtypes)), "writers": writers})
+        writers |= dict.fromkeys(starts, self.number)
+        columns = ", ".join(map(" ".join, rows.dtypes))
+        self.write_note(f"{_PERIODS}/{name}.json", {"columns": columns, "writers": writers})
 
     def _period_folders(self, name: str) -> dict[date, str]:
         return {
