@@ -5,11 +5,14 @@ shows in the same way and in the same words on many pages is template. The outli
 path into one tree, which is a table here, so a host of any size is spread over tasks. Every node gets
 
 * a presentation importance, the entropy of the styles in which pages arrange its children, and
-* a content importance, one less the mean entropy with which its wordings are spread over the host's pages.
+* a content importance, one less the mean entropy with which its words are spread over the host's pages.
 
-These are combined from the leaves up, and branches of low importance are removed from each page. Entropy cannot see
-that reader comments or changing adverts are no part of an article, nor anything on a host with one page. So what the
-markup says about a branch weighs on its importance too.
+A small host shows an advert or a stock notice too rarely for that entropy to rise. So the content importance is scaled
+by the node's novelty, which falls with the number of pages, of any host, that have the same wording in the same place.
+
+These are combined from the leaves up, and branches of low importance are removed from each page. That needs no telling
+markup. But no count can see that a reader's comment is no part of an article, nor anything on a page unlike all others,
+so what the markup does say about a branch weighs on its importance too.
 """
 
 from __future__ import annotations
@@ -18,18 +21,27 @@ from dataclasses import dataclass
 from math import log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from changescope.llm.frames import attach, map_slices, spare_name, valid_text
-from changescope.llm.outline import ARTICLE, outline
+from changescope.llm.outline import ARTICLE, SUSPECT, UNMARKED, outline
 from changescope.llm.urls import host
+from changescope.operators.sieve import sieved_join
 from changescope.sources.scratch import materialize
 
-_BRANCH = pa.struct({"path": pa.int64(), "parent": pa.int32(), "zone": pa.string(), "style": pa.int64()})
-_BLOCK = pa.struct({"branch": pa.int32(), "wording": pa.int64(), "chars": pa.int32(), "link_chars": pa.int32()})
-_OUTLINE = pa.struct({"branches": pa.list_(_BRANCH), "blocks": pa.list_(_BLOCK), "texts": pa.list_(pa.string())})
+_BRANCH = pa.struct(
+    {
+        **dict.fromkeys(["path", "path_from_end", "style"], pa.int64()),
+        **dict.fromkeys(["parent", "chars", "link_chars"], pa.int32()),
+        "zone": pa.string(),
+        "is_attached": pa.bool_(),
+        "blocks": pa.list_(pa.int32()),
+        "pieces": pa.list_(pa.int64()),
+    }
+)
+_OUTLINE = pa.struct({"branches": pa.list_(_BRANCH), "texts": pa.list_(pa.string()), "owners": pa.list_(pa.int32())})
 # Keeps the ratio of two content importances near 1 where both are near 0, as on a host whose pages are all alike.
 _SMOOTHING = 0.02
 
@@ -39,14 +51,15 @@ class Pruning:
     """How importance is worked out and how little of it gets a branch removed.
 
     Attributes:
-        min_importance: A branch below this goes. A page's most varied content has a content importance of 1.
+        min_importance: A branch below this goes. A page's main content has a content importance of 1.
         attenuation: With s styles, a branch takes ``attenuation ** s`` of its importance from what it holds and the
             rest from its presentation.
         article: Weight of the branches in a declared article.
         unmarked: Weight of those that the markup says nothing about.
         beside_article: Weight of those outside the declared article or main part.
-        furniture: Weight of those marked as menu, advert, form, comment and the like. With all four weights at 1, the
-            markup has no say.
+        furniture: Weight of those marked as menu, advert, form, comment and the like. A box in an article that only a
+            part of its name makes suspect has this weight on one page, and nears the article's the more pages have it.
+            With all four weights at 1, the markup has no say.
     """
 
     min_importance: float = 0.5
@@ -56,98 +69,149 @@ class Pruning:
     beside_article: float = 0.4
     furniture: float = 0.1
 
+    def prior(self, node: dict) -> float:
+        if node["zone"] == SUSPECT:
+            return self.article * (self.furniture / self.article) ** (1 / node["pages"])
+        return getattr(self, node["zone"])
+
+
+def _with_surroundings(nodes: list[dict], contents: list[float], in_article: list[bool]) -> list[float]:
+    """Raise each attached branch's content importance to that of the text around it.
 
-def _weight(node: dict, pruning: Pruning) -> float:
-    """The weight of a node's zone. Outside an article it shrinks with the share of its text that is links."""
-    return getattr(pruning, node["zone"]) * (1 if node["zone"] == ARTICLE else 1 - node["link_share"])
+    A heading or a table's label may be the same on every page and still belong to the article.
+    """
+    raised = list(contents)
+    for i, node in enumerate(nodes):
+        if node["is_attached"]:
+            raised[i] = max(contents[i] if node["chars"] else 0, raised[node["parent"]] if i else 0, in_article[i])
+    return raised
 
 
 def kept_branches(nodes: list[dict], pruning: Pruning) -> list[bool]:
     """Whether each branch of a layout keeps its text, given the branches' nodes in the site's tree, root first."""
-    scale = log(nodes[0]["pages"]) or 1.0
-    weights = [_weight(node, pruning) for node in nodes]
-    contents = [1 - node["content_entropy"] / scale for node in nodes]
+    scale, priors = log(nodes[0]["pages"]) or 1.0, list(map(pruning.prior, nodes))
+    in_article = [node["zone"] == ARTICLE and pruning.article > pruning.unmarked for node in nodes]
+    weights = [priors[i] * (1 if in_article[i] else 1 - node["link_share"]) for i, node in enumerate(nodes)]
+    variety = [1 - node["content_entropy"] / scale for node in nodes]
     eligible = [i for i, node in enumerate(nodes) if node["chars"] and weights[i] >= pruning.min_importance]
     if not eligible:
         return [False] * len(nodes)
-    core = max(eligible, key=lambda i: (contents[i] + _SMOOTHING) * weights[i] * nodes[i]["chars"])
-    relative = [min((content + _SMOOTHING) / (contents[core] + _SMOOTHING), 1) for content in contents]
+    # Novelty has no say in which branch is the core, since a whole article may be syndicated.
+    core = max(eligible, key=lambda i: (variety[i] + _SMOOTHING) * weights[i] * nodes[i]["chars"])
+    unit = variety[core] * nodes[core]["novelty"] + _SMOOTHING
+    # Nor does it count against a heading or a table's cell, which unrelated sites often word alike.
+    contents = (variety[i] * max(node["novelty"], node["is_attached"]) + _SMOOTHING for i, node in enumerate(nodes))
+    relative = _with_surroundings(nodes, [min(content / unit, 1) for content in contents], in_article)
     own = [importance * weight for importance, weight in zip(relative, weights)]
 
-    chars = [node["chars"] for node in nodes]
-    held = [importance * count for importance, count in zip(own, chars)]
+    chars, held = [0.0] * len(nodes), [0.0] * len(nodes)
     composite, holds_core = [0.0] * len(nodes), [i == core for i in range(len(nodes))]
     for i, node in reversed(list(enumerate(nodes))):
+        if node["is_attached"] and chars[i] and not holds_core[i]:
+            own[i] = max(own[i], held[i] / chars[i])
+        chars[i] += node["chars"]
+        held[i] += own[i] * node["chars"]
         share = pruning.attenuation ** node["styles"]
         presentation = weights[i] * node["style_entropy"] / scale
         composite[i] = (1 - share) * presentation + share * held[i] / (chars[i] or 1)
         # What the markup alone rules out does not drag down the branch around it.
-        if i and getattr(pruning, node["zone"]) >= pruning.min_importance:
+        if i and priors[i] >= pruning.min_importance:
             chars[node["parent"]] += chars[i]
-            held[node["parent"]] += composite[i] * chars[i]
+            held[node["parent"]] += max(composite[i], own[i] * node["is_attached"]) * chars[i]
         if i:
-            holds_core[node["parent"]] |= holds_core[i] or node["zone"] == ARTICLE != nodes[node["parent"]]["zone"]
+            holds_core[node["parent"]] |= holds_core[i] or in_article[i] and not in_article[node["parent"]]
 
     stays = []
     for i, node in enumerate(nodes):
-        stays.append(holds_core[i] or stays[node["parent"]] and composite[i] >= pruning.min_importance)
+        stays.append(holds_core[i] or stays[node["parent"]] and max(composite[i], own[i]) >= pruning.min_importance)
     return [stayed and importance >= pruning.min_importance for stayed, importance in zip(stays, own)]
 
 
+def _counted_once(outlines: DataFrame) -> DataFrame:
+    """Pages with a ``weight`` of 1, followed by the copies among them with -1, so that only copies are shuffled.
+
+    Copies are pages of one site that say the same outside their furniture. They would otherwise pass for template.
+    """
+    story = f"filter(branches, branch -> branch.zone IN ('{ARTICLE}', '{UNMARKED}')).pieces"
+    outlines = outlines.withColumn("story", F.expr(f"xxhash64(site, {story})"))
+    stories = outlines.groupBy("story").agg(
+        F.expr("min(struct(xxhash64(branches.path, branches.pieces), page)).page AS first"),
+        F.expr("count(*) AS copies"),
+    )
+    repeated = materialize(stories.where("copies > 1").drop("copies"), "repeated-stories")
+    copies = sieved_join(outlines, repeated, ["story"]).where("page != first").drop("first")
+    return outlines.withColumn("weight", F.lit(1)).unionByName(copies.withColumn("weight", F.lit(-1)))
+
+
+def _page_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("weight").alias("pages")).where("pages > 0")
+
+
+def _novelty(branches: DataFrame) -> DataFrame:
+    """The mean, over a node's distinct wordings by length, of one over the number of pages that show each piece."""
+    wordings = materialize(_page_counts(branches, "node", "node_from_end", "pieces", "chars"), "wordings")
+    pieces = wordings.selectExpr("*", "pages AS weight", "chars / size(pieces) AS share", "explode(pieces) AS piece")
+    repeated = materialize(_page_counts(pieces, "piece").where("pages > 1"), "repeated-pieces")
+    return (
+        pieces.drop("pages")
+        .join(repeated, "piece", "left")
+        .selectExpr("explode(array(node, node_from_end)) AS node", "share", "nvl(pages, 1) AS pages")
+        .groupBy("node")
+        .agg(F.expr("sum(share / pages) / sum(share) AS novelty"))
+    )
+
+
 def style_tree(outlines: DataFrame) -> DataFrame:
-    """Merge the ``branches`` and ``blocks`` of each ``site`` into one row per ``(site, path)``.
+    """Merge the ``branches`` and ``texts`` of each ``page`` of a ``site`` into one row per ``node``.
 
-    A node has its number of ``pages`` and of ``styles``, its mean ``chars`` per page, its ``link_share``, and its
-    ``style_entropy`` and ``content_entropy`` in nats.
+    A node has its number of ``pages`` and of ``styles``, its mean ``chars`` per page, its ``link_share``, its
+    ``style_entropy`` and ``content_entropy`` in nats, and its ``novelty``. A path from the end has only the last.
     """
+    pages = _counted_once(outlines)
+    branches = pages.selectExpr("site", "weight", "inline(branches)").selectExpr(
+        "*", "xxhash64(site, path) AS node", "xxhash64(site, path_from_end) AS node_from_end"
+    )
     presentation = (
-        outlines.selectExpr("site", "inline(array_distinct(branches))")
-        .groupBy("site", "path", "style")
-        .count()
-        .groupBy("site", "path")
+        branches.groupBy("node", "style")
+        .agg(F.expr("sum(weight) AS pages"), *(F.expr(f"sum(weight * {n}) AS {n}") for n in ("chars", "link_chars")))
+        .where("pages > 0")
+        .groupBy("node")
         .agg(
-            F.expr("sum(count) AS pages"),
+            F.expr("sum(pages) AS pages"),
             F.expr("count(*) AS styles"),
-            F.expr("ln(sum(count)) - sum(count * ln(count)) / sum(count) AS style_entropy"),
+            F.expr("ln(sum(pages)) - sum(pages * ln(pages)) / sum(pages) AS style_entropy"),
+            F.expr("sum(chars) / sum(pages) AS chars"),
+            F.expr("try_divide(sum(link_chars), sum(chars)) AS link_share"),
         )
     )
-    # A wording that occurs once on each of n pages has an entropy of ln(n).
-    content = (
-        outlines.selectExpr("site", "branches", "inline(array_distinct(blocks))")
-        .groupBy("site", F.expr("branches[branch].path AS path"), "wording")
-        .agg(F.expr("count(*) AS pages"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
-        .groupBy("site", "path")
-        .agg(
-            F.expr("sum(chars / pages * ln(pages)) / sum(chars / pages) AS content_entropy"),
-            F.expr("sum(link_chars) / sum(chars) AS link_share"),
-            F.expr("sum(chars) AS chars"),
-        )
-    )
-    nodes = presentation.join(content, ["site", "path"], "left").withColumn("chars", F.expr("chars / pages"))
+    own_texts = "transform(branches.blocks, own -> array_join(transform(own, block -> texts[block]), ' '))"
+    words = pages.selectExpr("site", "weight", f"inline(arrays_zip(branches.path, {own_texts})) AS (path, text)")
+    words = words.selectExpr("xxhash64(site, path) AS node", "weight", "explode(array_distinct(split(text, ' '))) word")
+    # A word that occurs on n pages has an entropy of ln(n).
+    spread = _page_counts(words.withColumn("word", F.hash("word")), "node", "word")
+    content = spread.groupBy("node").agg(F.expr("avg(ln(pages)) AS content_entropy"))
+    nodes = presentation.join(content, "node", "left").join(_novelty(branches.where("chars > 0")), "node", "full")
     # Rounding hides the order in which tasks happened to add up the terms.
-    measures = "style_entropy", "content_entropy", "link_share", "chars"
-    return nodes.withColumns({name: F.round(F.coalesce(name, F.lit(0.0)), 9) for name in measures})
-
-
-def _distinct_pages(outlines: DataFrame) -> DataFrame:
-    """One of the pages of a site that say the same outside their furniture, so that copies do not pass for template."""
-    wordings = "filter(blocks, block -> branches[block.branch].zone IN ('article', 'unmarked')).wording"
-    copies = Window.partitionBy("site", F.expr(f"xxhash64({wordings})")).orderBy(F.xxhash64("branches", "blocks"))
-    return outlines.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
+    measures = "style_entropy", "content_entropy", "link_share", "chars", "novelty"
+    return nodes.withColumns({name: F.round(name, 9) for name in measures})
 
 
 def _verdicts(outlines: DataFrame, pruning: Pruning) -> DataFrame:
     """Which branches are ``kept``, once per ``layout``, that is, for all pages of a site with the same branches."""
-    tree = materialize(style_tree(_distinct_pages(outlines)), "style-tree")
+    tree = materialize(style_tree(outlines), "style-tree")
+    branch = ["position", "parent", "zone", "is_attached"]
     layouts = (
         outlines.selectExpr("layout", "site", "posexplode(branches) AS (position, branch)")
-        .select("layout", "site", "position", "branch.path", "branch.parent", "branch.zone")
+        .select("layout", "site", "position", "branch.*")
+        .selectExpr("layout", *branch, "xxhash64(site, path) AS node", "xxhash64(site, path_from_end) AS from_end")
         .distinct()
-        .join(tree, ["site", "path"], "left")
-        .fillna(1, ["pages", "styles"])
+        .join(tree, "node", "left")
+        .join(tree.selectExpr("node AS from_end", "novelty AS novelty_from_end"), "from_end", "left")
+        .withColumn("novelty", F.least("novelty", "novelty_from_end"))
+        .fillna(1, ["pages", "styles", "novelty"])
         .fillna(0.0)
         .groupBy("layout")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "parent", "zone", *tree.columns[2:]))).alias("nodes"))
+        .agg(F.sort_array(F.collect_list(F.struct(*branch, *tree.columns[1:]))).alias("nodes"))
     )
 
     def judge(layouts: pa.ListArray) -> pa.Array:
@@ -169,20 +233,21 @@ def extract_main_text(
     is parsed once and whole, however long or deeply nested. Only hashes and counts are shuffled to build the tree.
 
     Null or empty HTML gives an empty text. A page whose URL is null or has no host is a site of its own. Copies of a
-    page count once in the tree. Every row, repeated or not, gives one row, and an empty table gives an empty one.
-    Other columns pass through, nulls included, but one named ``text`` is replaced.
+    page count once in the tree. Of branches that tie as a page's main content, the first sets the scale for the others.
+    Every row, repeated or not, gives one row, and an empty table gives an empty one. Other columns pass through, nulls
+    included, but one named ``text`` is replaced.
     """
     name = spare_name(pages)
     site = F.coalesce(host(F.col(url_col)), F.concat(F.lit("/"), F.xxhash64(html_col).cast("string")))
     parsed = map_slices(valid_text(html_col), lambda: _outlines, from_arrow_type(_OUTLINE).simpleString())
     page = F.struct(F.xxhash64(site).alias("site"), parsed.alias("outline"))
-    pages = materialize(pages.withColumn(name, page).drop(html_col, "text"), "outlines")
+    numbered = F.col(name).withField("page", F.monotonically_increasing_id())
+    pages = pages.withColumn(name, page).withColumn(name, numbered).drop(html_col, "text")
+    pages = materialize(pages, "outlines", compression="zstd")
 
-    branches = f"{name}.outline.branches"
-    layout = F.xxhash64(f"{name}.site", f"{branches}.path", f"{branches}.parent", f"{branches}.zone")
-    outlines = pages.select(layout.alias("layout"), f"{name}.site", branches, f"{name}.outline.blocks")
+    branches, texts = f"{name}.outline.branches", f"{name}.outline.texts"
+    layout = F.xxhash64(f"{name}.site", *(f"{branches}.{field}" for field in ("path", "zone", "is_attached")))
+    outlines = pages.select(layout.alias("layout"), f"{name}.site", f"{name}.page", branches, texts)
     verdicts = materialize(_verdicts(outlines, pruning), "verdicts").withColumnRenamed("kept", "text")
-    blocks = F.zip_with(
-        f"{name}.outline.blocks.branch", f"{name}.outline.texts", lambda at, text: F.when(F.col("text")[at], text)
-    )
+    blocks = F.zip_with(f"{name}.outline.owners", texts, lambda owner, text: F.when(F.col("text")[owner], text))
     return attach(pages, layout, verdicts, on="layout").withColumn("text", F.array_join(blocks, "\n")).drop(name)

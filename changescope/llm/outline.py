@@ -1,7 +1,7 @@
 """Reducing a page's HTML to the branches of its layout and the blocks of text that they hold.
 
-A branch is an element that lays out the page, such as a ``div``, a list or a paragraph with a class. Plain paragraphs,
-headings and list items are the content of the nearest branch, so a paragraph is never judged apart from its article.
+A branch is an element that lays out the page, such as a ``div``, a list or a table cell. Paragraphs, headings and list
+items are the content of the nearest branch, whatever their classes, so they are never judged apart from their article.
 """
 
 from __future__ import annotations
@@ -10,12 +10,15 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import xxhash
 
-# What a page's own markup says about a branch: it is furniture (menus, adverts and the like), it lies beside or in
-# the part that is declared to be the article, or nothing is said.
-FURNITURE, BESIDE_ARTICLE, UNMARKED, ARTICLE = "furniture", "beside_article", "unmarked", "article"
+# What a page's own markup says about a branch: it is furniture (menus, adverts and the like), a part of its name
+# suggests so, it lies beside or in the part that is declared to be the article, or nothing is said.
+FURNITURE, SUSPECT, BESIDE_ARTICLE, UNMARKED, ARTICLE = "furniture", "suspect", "beside_article", "unmarked", "article"
+# A branch's text is cut into this many runs of words, so that a wording is recognised although a part of it varies.
+PIECES = 4
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = frozenset(
@@ -27,9 +30,9 @@ _TEXT_BLOCKS = _HEADINGS | frozenset(
     "address blockquote caption dd dt figcaption hgroup legend li p pre summary tbody tfoot th thead".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = _FURNITURE_TAGS | frozenset(
-    "article center details div dl fieldset figure main ol section table td tr ul".split()
-)
+# Containers that belong to whatever text is around them, but that can also lay out a page.
+_TEXT_CONTAINERS = frozenset("article details dl figure ol table td tr ul".split())
+_CONTAINERS = _FURNITURE_TAGS | _TEXT_CONTAINERS | frozenset("center div fieldset main section".split())
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS
 # An opening tag, the open elements that it ends, and the elements that shield those from it.
 _IMPLIED_ENDS = {
@@ -45,10 +48,12 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words that sites use in the classes and ids of what surrounds an article.
 _ADVERT_NAMES = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended "
-    "related replies reply share sharing sidebar signup social subscribe toolbar topbar widget".split()
+_COMMENT_NAMES = frozenset("comment commentlist comments disqus replies".split())
+_MASTHEAD_NAMES = frozenset("banner header masthead".split())
+_FURNITURE_NAMES = (_ADVERT_NAMES | _COMMENT_NAMES | _MASTHEAD_NAMES).union(
+    "breadcrumb breadcrumbs consent cookie cookies copyright foot footer gdpr menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup recommended related reply share sharing sidebar signup social subscribe "
+    "toolbar topbar widget".split()
 )
 # Words for an article itself, whose header holds its title and not the site's.
 _STORY_NAMES = frozenset("article entry post story".split())
@@ -57,28 +62,34 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<![\w-])visibility\s*:\s*hidde
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
-# Up to this many siblings of one signature are told apart by their order; more are items of a list and share a path.
-_MAX_NUMBERED_SIBLINGS = 8
-# A title with less text around it may be a site's name with its motto.
-_MIN_STORY_CHARS = 120
+# The rank of a heading is its number, and this is that of any other block.
+_NO_HEADING = 7
 
 
 def _hash(text: str, seed: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 @dataclass
 class _Branch:
     parent: int
     tag: str
     signature: str
-    is_marked_furniture: bool = False
+    mark: str | None = None
+    may_wrap_page: bool = False
     is_main: bool = False
     is_article: bool = False
+    first_block: int = 0
     style: list[str] = field(default_factory=list)
+    blocks: list[int] = field(default_factory=list)
     own_chars: int = 0
-    has_title: bool = False
-    has_linked_block: bool = False
+    link_chars: int = 0
+    top_heading: int = _NO_HEADING
+    has_prose: bool = False
 
 
 @dataclass
@@ -99,7 +110,9 @@ class _OutlineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.branches = [_Branch(-1, "body", "body")]
-        self.blocks: list[tuple[int, str, int]] = []
+        self.texts: list[str] = []
+        self.owners: list[int] = []
+        self.linked_blocks: set[int] = set()
         self._stack = [_Element("body")]
         self._depths: defaultdict[str, list[int]] = defaultdict(lambda: [0])
         self._pending: list[str] = []
@@ -112,7 +125,19 @@ class _OutlineParser(HTMLParser):
     def end_block(self) -> None:
         if self._pending:
             text = " ".join("".join(self._pending).split())
-            self.blocks.append((self._stack[-1].branch, text, min(self._link_chars, len(text))))
+            owner, tag = self._stack[-1].branch, self._stack[self._stack[-1].nearest_block].tag
+            branch = self.branches[owner]
+            branch.blocks.append(len(self.texts))
+            branch.own_chars += len(text)
+            branch.link_chars += min(self._link_chars, len(text))
+            if tag in _HEADINGS:
+                branch.top_heading = min(branch.top_heading, int(tag[1]))
+            else:
+                branch.has_prose = True
+            if self._link_chars >= len(text):
+                self.linked_blocks.add(len(self.texts))
+            self.texts.append(text)
+            self.owners.append(owner)
             self._pending, self._link_chars = [], 0
 
     def _close_from(self, depth: int) -> None:
@@ -144,36 +169,60 @@ class _OutlineParser(HTMLParser):
             self._depths[tag].append(len(self._stack))
             self._stack.append(element)
 
+    def _mark(self, tag: str, attributes: dict[str, str], classes: list[str]) -> tuple[str | None, bool]:
+        """Whether an element is furniture or suspect, and if it is furniture, whether it may yet wrap the whole page.
+
+        A name that consists of furniture words only is believed. In a longer name such a word may be a subject or a
+        state, as in ``related-work`` or ``comments-open``, and a heading's or section's id is often made of its text.
+        """
+        in_article = self._depth_of(("article",))
+        id_words = set() if tag in _HEADINGS else _name_words(attributes.get("id", ""))
+        names = [] if self._depth_of(("pre", "code")) else [id_words, *map(_name_words, classes)]
+        words, telling = set().union(*names), _FURNITURE_NAMES
+        if tag == "header" or "header" in words:
+            around = words | _name_words(self.branches[self._stack[-1].branch].signature)
+            if (in_article or self._depth_of(("main",)) or around & _STORY_NAMES) and "site" not in words:
+                telling -= {"header"}
+            elif tag == "header":
+                return FURNITURE, False
+        is_declared = attributes.get("role", "").lower() in _FURNITURE_ROLES or attributes.get("itemprop") == "comment"
+        if is_declared or any(name and name <= telling for name in names):
+            return FURNITURE, False
+        if tag in _FURNITURE_TAGS - {"header"}:
+            return FURNITURE, tag == "form"
+        unmistakable = _COMMENT_NAMES if tag == "section" else _COMMENT_NAMES | _ADVERT_NAMES
+        if tag == "section" or in_article:
+            words = set().union(words & unmistakable, *names[1:])
+        if tag in ("article", "main") or not words & telling:
+            return None, False
+        if words & unmistakable or not in_article:
+            return FURNITURE, tag == "div" and not words & _MASTHEAD_NAMES
+        return None if tag == "section" else SUSPECT, False
+
     def _open(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer, role = self._stack[-1], attributes.get("role", "").lower()
-        names = f"{attributes.get('id', '')} {_DESCRIPTIVE_CLASS.sub('', attributes.get('class', ''))}".split()
-        in_code = names and self._depth_of(("pre", "code"))
-        # The id of a heading or of a section around it is usually made from its text.
-        telling = names[bool(attributes.get("id")) :] if tag in _HEADINGS else names
-        words = set() if in_code else {word.lower() for name in telling for word in _NAME_WORD.findall(name)}
-        if tag == "header" or "header" in words:
-            around = words | set(_NAME_WORD.findall(self.branches[outer.branch].signature))
-            in_story = self._depth_of(("article", "main")) or around & _STORY_NAMES
-            words = words - {"header"} if in_story and "site" not in words else words | {"header"}
-        if attributes.get("itemprop") == "comment":
-            words.add("comment")
-        is_furniture = tag in _FURNITURE_TAGS - {"header"} or role in _FURNITURE_ROLES or bool(words & _FURNITURE_NAMES)
+        classes = _DESCRIPTIVE_CLASS.sub("", attributes.get("class", "")).split()
+        names = attributes.get("id", "").split() + classes
+        says_something = names or role or "itemprop" in attributes or tag in _FURNITURE_TAGS
+        mark, may_wrap_page = self._mark(tag, attributes, classes) if says_something else (None, False)
         in_running_text = bool(self._pending) or self._stack[outer.nearest_block].tag in _TEXT_BLOCKS
-        is_block = tag in _BLOCKS or is_furniture and not in_running_text
+        is_block = tag in _BLOCKS or bool(mark) and not in_running_text
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        is_muted = outer.is_muted or tag in _UNRENDERED or is_hidden or not is_block and bool(words & _ADVERT_NAMES)
+        is_inline_advert = bool(mark and not is_block and _name_words(" ".join(names)) & _ADVERT_NAMES)
+        is_muted = outer.is_muted or tag in _UNRENDERED or is_hidden or is_inline_advert
         is_link = outer.is_link or tag == "a" and "href" in attributes
         nearest_block = len(self._stack) if is_block else outer.nearest_block
         element = _Element(tag, outer.branch, nearest_block, is_block, is_muted, is_link)
         if is_block and not is_muted:
             signature = " ".join([tag, *sorted(_DIGITS.sub("0", name) for name in names)])
             self.branches[outer.branch].style.append(signature)
-            self.branches[outer.branch].has_title |= tag == "h1"
-            if tag in _CONTAINERS or names or is_furniture:
+            if tag in _CONTAINERS or mark:
                 is_main = tag == "main" or role == "main"
                 is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
                 element.branch = len(self.branches)
-                self.branches.append(_Branch(outer.branch, tag, signature, is_furniture, is_main, is_article))
+                self.branches.append(
+                    _Branch(outer.branch, tag, signature, mark, may_wrap_page, is_main, is_article, len(self.texts))
+                )
         return element
 
     def handle_endtag(self, tag: str) -> None:
@@ -220,51 +269,66 @@ def _totals(branches: list[_Branch], counts: list[int], apart: list[bool]) -> li
     return totals
 
 
-def _page_wrappers(branches: list[_Branch]) -> list[bool]:
-    """The forms and boxes that hold most of a page and, outside any further furniture, its title and its story."""
-    marked, chars = [branch.is_marked_furniture for branch in branches], [branch.own_chars for branch in branches]
-    held, free = _totals(branches, chars, [False] * len(branches)), _totals(branches, chars, marked)
-    titles, least = _totals(branches, [branch.has_title for branch in branches], marked), max(free[0], _MIN_STORY_CHARS)
-    return [
-        branch.tag in ("div", "form") and titles[i] > 0 and 2 * held[i] > held[0] and free[i] > least
-        for i, branch in enumerate(branches)
+def _page_wrapper(branches: list[_Branch], marked: list[bool]) -> int | None:
+    """The form or misnamed box that holds a page's story, if there is none outside: the first with the best title."""
+
+    def outside_further_furniture(counts: list[int]) -> list[int]:
+        return _totals(branches, counts, marked)
+
+    in_plain_furniture = _inherited(branches, [flag and not b.may_wrap_page for b, flag in zip(branches, marked)])
+    if not (boxes := [i for i, branch in enumerate(branches) if branch.may_wrap_page and not in_plain_furniture[i]]):
+        return None
+    chars = outside_further_furniture([branch.own_chars for branch in branches])
+    prose = outside_further_furniture([branch.has_prose for branch in branches])
+    headings = [outside_further_furniture([b.top_heading <= rank for b in branches]) for rank in range(1, _NO_HEADING)]
+    ranks = [_NO_HEADING - sum(map(bool, counts)) for counts in zip(*headings)]
+    parts = _totals(branches, [flag or b.is_article for b, flag in zip(branches, marked)], [False] * len(branches))
+    fitting = [
+        (ranks[i], i)
+        for i in boxes
+        if (ranks[i] < _NO_HEADING or parts[i] > 1) and (chars[i] > chars[0] or ranks[i] == 1)
+        if ranks[i] < ranks[0] or ranks[0] == _NO_HEADING or not prose[0]
     ]
+    return min(fitting)[1] if fitting else None
 
 
-def _side_articles(branches: list[_Branch], is_furniture: list[bool]) -> list[bool]:
+def _side_articles(branches: list[_Branch], is_furniture: list[bool], linked_blocks: set[int]) -> list[bool]:
     """The ``article`` elements that are reader comments or teasers, although no name says so.
 
-    They lack the page's title. Either another article has it and a story too, or they are links with less text than
-    the undeclared story beside them.
+    They lack the page's title. Either another article has it and prose too, or they open with a link and stand beside
+    an undeclared story.
     """
-    has_title = _containing(branches, [branch.has_title and not is_furniture[i] for i, branch in enumerate(branches)])
+    ranks = [_NO_HEADING if skipped else branch.top_heading for branch, skipped in zip(branches, is_furniture)]
+    title_rank = min(*ranks, 2)
+    has_title = _containing(branches, [rank == title_rank for rank in ranks])
     untitled = [branch.tag == "article" and not has_title[i] for i, branch in enumerate(branches)]
     if not any(untitled):
         return untitled
-    chars = _totals(branches, [branch.own_chars * (not is_furniture[i]) for i, branch in enumerate(branches)], untitled)
-    stories = [branch for i, branch in enumerate(branches) if has_title[i] and chars[i] >= _MIN_STORY_CHARS]
+    prose = _totals(branches, [branch.has_prose and not is_furniture[i] for i, branch in enumerate(branches)], untitled)
+    stories = [branch for i, branch in enumerate(branches) if has_title[i] and prose[i]]
     if any(story.is_article for story in stories):
         return untitled
-    has_link = _containing(branches, [branch.has_linked_block for branch in branches])
-    return [bool(stories) and untitled[i] and has_link[i] and chars[i] < chars[0] for i in range(len(branches))]
+    return [bool(stories) and untitled[i] and branch.first_block in linked_blocks for i, branch in enumerate(branches)]
 
 
-def _furniture(branches: list[_Branch]) -> list[bool]:
+def _furniture(branches: list[_Branch], linked_blocks: set[int]) -> list[bool]:
     """The branches in furniture. A wrapper of the main part or of a page's only story is none, whatever its name."""
-    articles = [branch.is_article and not branch.is_marked_furniture for branch in branches]
-    has_title = _containing(branches, [branch.has_title for branch in branches])
-    titled = [is_article and has_title[i] for i, is_article in enumerate(articles)]
+    marked = [branch.mark == FURNITURE for branch in branches]
+    has_title = _containing(branches, [branch.top_heading == 1 for branch in branches])
+    titled = [branch.is_article and has_title[i] and not marked[i] for i, branch in enumerate(branches)]
     is_lone = sum(titled) == 1
     is_core = [branch.is_main or is_lone and titled[i] for i, branch in enumerate(branches)]
-    wraps_core = _containing(branches, is_core if any(is_core) else _page_wrappers(branches))
-    marked = [branch.is_marked_furniture and not wraps_core[i] for i, branch in enumerate(branches)]
-    beside = _side_articles(branches, _inherited(branches, marked))
+    if not any(is_core) and (wrapper := _page_wrapper(branches, marked)):
+        is_core[wrapper] = True
+    marked = [is_marked and not wraps_core for is_marked, wraps_core in zip(marked, _containing(branches, is_core))]
+    beside = _side_articles(branches, _inherited(branches, marked), linked_blocks)
     return _inherited(branches, [is_marked or is_beside for is_marked, is_beside in zip(marked, beside)])
 
 
-def _zones(branches: list[_Branch]) -> list[str]:
+def _zones(branches: list[_Branch], linked_blocks: set[int]) -> list[str]:
     """What the markup says about each branch. Several articles with little of the text are teasers and say nothing."""
-    is_furniture = _furniture(branches)
+    is_furniture = _furniture(branches, linked_blocks)
+    is_suspect = _inherited(branches, [branch.mark == SUSPECT for branch in branches])
     articles = [branch.is_article and not skipped for branch, skipped in zip(branches, is_furniture)]
     in_article, in_main = _inherited(branches, articles), _inherited(branches, [branch.is_main for branch in branches])
     chars = [0 if skipped else branch.own_chars for branch, skipped in zip(branches, is_furniture)]
@@ -275,39 +339,57 @@ def _zones(branches: list[_Branch]) -> list[str]:
     else:
         outside = BESIDE_ARTICLE if any(in_main) else UNMARKED
         zones = [UNMARKED if inside else outside for inside in in_main]
-    return [FURNITURE if skipped else zone for skipped, zone in zip(is_furniture, zones)]
+    return [FURNITURE if is_furniture[i] else SUSPECT if is_suspect[i] else zone for i, zone in enumerate(zones)]
+
 
+def _paths(branches: list[_Branch]) -> list[tuple[int, int, int]]:
+    """Hashes of the signatures from the root down to each branch, by which pages are merged.
 
-def _paths(branches: list[_Branch]) -> list[int]:
-    """A hash of the signatures from the root down to each branch, by which the pages of a site are merged."""
+    Like siblings, however many, are counted from the first for one hash, from the last for another, and not at all for
+    the third. So a template before and after a varying number of them is aligned in one way or the other.
+    """
     siblings = defaultdict(list)
     for index, branch in enumerate(branches):
         siblings[branch.parent, branch.signature].append(index)
-    numbered = (group for group in siblings.values() if len(group) <= _MAX_NUMBERED_SIBLINGS)
-    numbers = {index: number for group in numbered for number, index in enumerate(group)}
-    paths = [0]
+    numbers = {index: (at, len(group) - at, None) for group in siblings.values() for at, index in enumerate(group)}
+    paths = [(0, 1, 2)]
     for index, branch in enumerate(branches[1:], 1):
-        paths.append(_hash(f"{branch.signature} {numbers.get(index)}", paths[branch.parent]))
+        steps = zip(numbers[index], paths[branch.parent])
+        paths.append(tuple(_hash(f"{branch.signature} {number}", above) for number, above in steps))
     return paths
 
 
+def _pieces(text: str, place: int) -> list[int]:
+    words = text.split()
+    cuts = [len(words) * number // PIECES for number in range(PIECES + 1)]
+    return [_hash(" ".join(words[start:end]), place + start) for start, end in pairwise(cuts) if start < end]
+
+
 def outline(html: str | None) -> dict[str, list]:
-    """A page's ``branches``, root first, and its non-empty blocks in page order as ``blocks`` and ``texts``.
+    """A page's ``branches``, root first, and the ``texts`` of its non-empty blocks in page order with their ``owners``.
 
-    A branch is ``(path, parent, zone, style)``, where the style is a hash of the sequence of blocks directly in it. A
-    block is ``(branch, wording, chars, link_chars)``, where the wording is a hash of its text without the numbers.
+    A branch's ``style`` is a hash of the sequence of elements directly in it, and its ``pieces`` are hashes of the runs
+    of its own text and of their place in the page. It ``is_attached`` if it only structures the text around it: a
+    list, a table, or a box with nothing but headings of its own.
     """
     parser = _OutlineParser()
     parser.feed((html or "").removeprefix("\ufeff"))
     parser.close()
     parser.end_block()
-    branches = parser.branches
-    for branch, text, link_chars in parser.blocks:
-        branches[branch].own_chars += len(text)
-        branches[branch].has_linked_block |= link_chars == len(text)
-    styles = (_hash("|".join(branch.style)) for branch in branches)
-    return {
-        "branches": list(zip(_paths(branches), (branch.parent for branch in branches), _zones(branches), styles)),
-        "blocks": [(branch, _hash(_DIGITS.sub("0", text)), len(text), links) for branch, text, links in parser.blocks],
-        "texts": [text for _, text, _ in parser.blocks],
-    }
+    described = zip(parser.branches, _paths(parser.branches), _zones(parser.branches, parser.linked_blocks))
+    branches = [
+        {
+            "path": path,
+            "path_from_end": path_from_end,
+            "parent": branch.parent,
+            "zone": zone,
+            "is_attached": branch.tag in _TEXT_CONTAINERS or not branch.has_prose,
+            "style": _hash("|".join(branch.style)),
+            "chars": branch.own_chars,
+            "link_chars": branch.link_chars,
+            "blocks": branch.blocks,
+            "pieces": _pieces(" ".join(parser.texts[block] for block in branch.blocks), place),
+        }
+        for branch, (path, path_from_end, place), zone in described
+    ]
+    return {"branches": branches, "texts": parser.texts, "owners": parser.owners}

@@ -1,13 +1,16 @@
 """The sites, articles and reader comments here are made up."""
 
 import random
+from collections import Counter, defaultdict
 from math import log
+from statistics import mean
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from changescope.llm.main_text import Pruning, extract_main_text, kept_branches
+from changescope.llm.main_text import Pruning, extract_main_text, kept_branches, style_tree
 from changescope.llm.outline import UNMARKED, outline
 from tests.llm.corpus import column, prose
 
@@ -41,7 +44,7 @@ def test_blocks(html, texts):
 @given(st.lists(st.sampled_from(SOUP.split()) | st.text(max_size=3), max_size=25).map("".join))
 def test_any_tag_soup_gives_a_tree_and_trimmed_blocks(html):
     page = outline(html)
-    assert all(parent < index for index, (_, parent, _, _) in enumerate(page["branches"]))
+    assert all(branch["parent"] < index for index, branch in enumerate(page["branches"]))
     assert all(text and text == text.strip() and "\n" not in text for text in page["texts"])
 
 
@@ -73,8 +76,9 @@ def test_markup_removes_what_varies_and_entropy_what_is_unnamed(spark):
     assert extract(spark, pages) == expected
 
 
-def test_misleading_and_missing_names_neither_lose_a_story_nor_add_to_it(spark):
-    body = prose(random.Random(3), 80)
+@pytest.mark.parametrize("chars", [20, 2000])
+def test_misleading_and_missing_names_neither_lose_a_story_nor_add_to_it(spark, chars):
+    body = prose(random.Random(3), chars)[:chars].strip()
     story, remarks = f"<h1>Title</h1><p>{body}</p>", "<article><p>First!</p></article><article><p>Agreed</p></article>"
     layouts = [
         f'<form><div class="menu">Menu</div><div>{story}</div></form>',
@@ -87,16 +91,84 @@ def test_misleading_and_missing_names_neither_lose_a_story_nor_add_to_it(spark):
         f"<form><article>{story}<section>{remarks}</section></article></form>",
         f"<article><h1>Title</h1><article><p>{body}</p></article></article>",
         f'<article>{story}<p style="DISPLAY: none">a<p style="visibility:hidden">b<div itemprop="comment">c</article>',
+        f'<nav>{body * 9}</nav><form><div><h2>Title</h2><p>{body}</p></div></form>',
+        f'<div>{story}</div><form><h2>Subscribe</h2><p>{body * 9}</p></form>',
+        f'<article class="post comments-open">{story}</article>',
+        f'<div class="post comments-open">{story}</div><div class="comments-area"><h2>Said</h2>{body * 9}</div>',
+        f'<article><h1>Title</h1><section id="related-work"><p>{body}</p></section></article>',
+        f'<div><h1>Title</h1><section id="social-impact"><p>{body}</p></section></div>',
+        f'<article>{story}<div class="share-box">Pass it on</div></article>',
     ]
     without_story = f'<div class="header"><h1>Site</h1><p>A motto</p><nav>{body}</nav></div>'
     pages = [(f"http://site{number}.example", html) for number, html in enumerate([*layouts, without_story])]
     assert extract(spark, pages) == [f"Title\n{body}"] * len(layouts) + [""]
 
 
+@pytest.mark.parametrize("wrapper", ['article class="post comments-open"', "div"])
+def test_headings_and_labels_that_every_article_has_stay_with_it(spark, wrapper):
+    rng, pages, expected = random.Random(4), [], []
+    for number in range(30):
+        title, intro, item, aside = (prose(rng, count) for count in (4, 60, 3, 30))
+        box = "related-work" if wrapper != "div" else "remark"
+        html = f"""<div>The same greeting on every page</div><{wrapper}><h1>{title}</h1><p>{intro}</p>
+            <h2 class="wp-block-heading">Ingredients</h2><ul><li>salt<li>{item}</ul><div><h3>Per portion</h3></div>
+            <figure><table><tr><td>Calories</td><td>{200 + number}</td></tr></table></figure>
+            <div class="{box}"><p>{aside}</p></div></{wrapper.split()[0]}><div>All rights reserved</div>"""
+        pages.append((f"http://recipes.example/{number}", html))
+        blocks = [title, intro, "Ingredients", "salt", item, "Per portion", "Calories", str(200 + number), aside]
+        expected.append("\n".join(blocks))
+    assert extract(spark, pages) == expected
+
+
+def test_templates_among_like_siblings_are_found_at_any_number_of_them(spark):
+    rng, pages, expected = random.Random(5), [], []
+    for site, counts in enumerate([[6], [7], [40], range(1, 30)]):
+        for number in range(20):
+            story = [prose(rng, 25) for _ in range(rng.choice(counts))]
+            boxes = [f"Welcome to site {site}", *story, f"Come back to site {site}"]
+            pages.append((f"http://site{site}.example/{number}", "".join(f"<div>{box}</div>" for box in boxes)))
+            expected.append("\n".join(story))
+    assert extract(spark, pages, ENTROPY_ONLY) == expected
+
+
+def test_a_notice_that_many_small_sites_share_goes_and_a_story_that_they_share_stays(spark):
+    rng = random.Random(6)
+    stories = [prose(rng, 50) for _ in range(10)] + [prose(rng, 50)] * 2
+    html = "<div><p>{}</p></div><div>This site is run with the best of all free software</div>"
+    pages = [(f"http://site{number}.example", html.format(story)) for number, story in enumerate(stories)]
+    assert extract(spark, pages, ENTROPY_ONLY) == stories
+
+
+def test_the_tree_has_the_entropies_of_one_merged_in_plain_python(spark, as_if_large):
+    rng = random.Random(7)
+    slogans = [prose(rng, 6) for _ in range(3)]
+    stories = ["<p>".join(prose(rng, 9) for _ in range(rng.randint(1, 3))) for _ in range(40)]
+    distinct = [(n % 2, outline(f"<div>{rng.choice(slogans)}</div><main>{s}</main>")) for n, s in enumerate(stories)]
+    merged, showing = defaultdict(list), Counter()
+    for site, page in distinct:
+        for branch in page["branches"][1:]:
+            words = {word for block in branch["blocks"] for word in page["texts"][block].split()}
+            merged[site, branch["path"]].append(branch | {"words": words})
+            showing.update(branch["pieces"])
+    expected = []
+    for branches in merged.values():
+        shares = [count / len(branches) for count in Counter(branch["style"] for branch in branches).values()]
+        spread = Counter(word for branch in branches for word in branch["words"]).values()
+        wordings = {tuple(branch["pieces"]): branch["chars"] for branch in branches}
+        novel = sum(chars * mean(1 / showing[piece] for piece in pieces) for pieces, chars in wordings.items())
+        entropies = -sum(share * log(share) for share in shares), mean(map(log, spread))
+        expected.append(pytest.approx((len(branches), *entropies, novel / sum(wordings.values())), abs=1e-8))
+    rows = [{"site": site, "page": number, **page} for number, (site, page) in enumerate(distinct + distinct[:5] * 3)]
+    nodes = spark.createDataFrame([(n, *key) for n, key in enumerate(merged)], "number long, site long, path long")
+    tree = style_tree(spark.createDataFrame(pa.Table.from_pylist(rows)))
+    found = nodes.selectExpr("number", "xxhash64(site, path) AS node").join(tree, "node").orderBy("number")
+    assert list(map(tuple, found.select("pages", "style_entropy", "content_entropy", "novelty").collect())) == expected
+
+
 def test_varied_presentation_saves_a_branch_that_uniform_presentation_loses():
     def node(parent, chars=0, content_entropy=0.0, styles=1):
         measures = dict(chars=chars, content_entropy=content_entropy, styles=styles, style_entropy=log(styles))
-        return dict(parent=parent, zone=UNMARKED, pages=20, link_share=0, **measures)
+        return dict(parent=parent, zone=UNMARKED, pages=20, link_share=0, novelty=1, is_attached=not chars, **measures)
 
     def keeps_the_note(styles: int) -> bool:
         box, template, note = node(0, styles=styles), node(2, 300, log(20)), node(2, 30)
@@ -113,6 +185,7 @@ def test_odd_pages(spark):
         (("http://a.example/2", ""), ""),
         ((None, "<p>no address"), "no address"),
         (("not a url", "bare text"), "bare text"),
+        (("http://tied.example", "<div>one half</div><div>two half</div>"), "one half\ntwo half"),
         (("http://b.example", "<nav>menu</nav><article></article><div>small print</div>"), ""),
         (("http://c.example", f'<div><a href="/">Home</a> | <a href="/a">About us</a></div><div>{long}</div>'), long),
         *[(("http://d.example/copy", copied), "same story\nsame list")] * 30,
