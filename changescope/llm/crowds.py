@@ -4,8 +4,9 @@ Such buckets come from large groups of near copies, where nearly every pair is a
 from passages that many documents share, where nearly no pair is. Prefix filtering (Xiao et al., "Efficient Similarity
 Joins for Near Duplicate Detection", 2008) tells them apart: with shingles ordered from rare to common, two similar
 sets must share one of their first few. Sets that have only a passage in common start with shingles of their own and
-drop out. Each remaining set is first tried against one well-placed leader, and what that leaves unconnected is then
-searched in full.
+drop out. Each remaining set is first tried against one well-placed leader. While a full search between the components
+would still be costly, each component is tried against a few promising others, which merges a family of loosely alike
+texts in a few rounds. Only what is then left unconnected is searched in full.
 
 Every lookup is stored before it is joined, which lets adaptive execution split the tasks of a frequent shingle.
 """
@@ -15,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changescope.operators.sieve import sieve
+from changescope.operators.sieve import sieve, sieved_join
 from changescope.sources.scratch import materialize
 
 # Each shingle flips one of 512 bits, so two sets differ in at least as many shingles as their parities do in bits.
 _PARITY_WORDS = 8
+_TRIES_PER_COMPONENT = 4
+_HOLDERS_PER_LANE = 1024
 
 
 def _parity(word: int) -> str:
@@ -55,17 +58,18 @@ class Crowd:
         )
         self._profiles = materialize(profiles, "prefixes")
         # The smaller set of a similar pair has reach >= size at their first common shingle.
+        may_lead = "FILTER (WHERE reach >= size)"
         leaders = (
             self._entries(self._profiles)
-            .where("reach >= size")
             .groupBy("shingle")
             .agg(
-                F.expr("max(struct(reach - size AS slack, node, size, reach)) AS leader"),
-                F.expr("min(size) AS min_size"),
-                F.expr("max(reach) AS max_reach"),
+                F.expr(f"max(struct(reach - size AS slack, node, size, reach)) {may_lead} AS leader"),
+                F.expr(f"min(size) {may_lead} AS min_size"),
+                F.expr(f"max(reach) {may_lead} AS max_reach"),
+                F.expr("count(*) AS holders"),
             )
         )
-        self._leaders = materialize(leaders, "prefix-leaders")
+        self._leaders = materialize(leaders.where("leader IS NOT NULL"), "prefix-leaders")
 
     def _entries(self, profiles: DataFrame) -> DataFrame:
         """One row per prefix shingle. ``reach`` is the largest set that can match if this is the first one shared."""
@@ -83,28 +87,58 @@ class Crowd:
             .agg(F.expr("max(leader).node AS b"))
         )
 
-    def remaining_pairs(self, components: DataFrame) -> DataFrame:
-        """Every pair that may be similar and is not yet connected in ``components`` of ``(node, root)``.
-
-        Of two such sets, at least one strays from the component of their common shingle's leader. Only those are
-        compared with the shingle's other holders, so the members of a connected group never meet each other.
-        """
+    def between(self, components: DataFrame) -> Divide:
+        """What is left to search once the sets are connected as in ``components`` of ``(node, root)``."""
         rooted = self._profiles.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        entries = self._entries(materialize(rooted, "rooted-prefixes"))
         homes = (
-            self._leaders.selectExpr("shingle", "min_size", "max_reach", "leader.node")
+            self._leaders.withColumn("node", F.col("leader.node"))
             .join(components, "node", "left")
-            .selectExpr("shingle", "min_size", "max_reach", "coalesce(root, node) AS home")
+            .selectExpr("shingle", "min_size", "max_reach", "holders", "coalesce(root, node) AS home")
         )
+        return Divide(self._entries(materialize(rooted, "rooted-prefixes")), homes, self._percent)
+
+
+class Divide:
+    """The pairs that may be similar and lie in different components.
+
+    Of two such sets, at least one strays from the ``home`` of their common shingle, which is its leader's component.
+    Only strays are compared with a shingle's other holders, so the members of a connected group never meet each other.
+    """
+
+    _SET = "struct(node, root, size, own, reach, parity)"
+    _DIFFERING = " + ".join(["own + a.own", *(f"bit_count(parity[{n}] ^ a.parity[{n}])" for n in range(_PARITY_WORDS))])
+
+    def __init__(self, entries: DataFrame, homes: DataFrame, min_percent: int):
+        self._entries, self._homes = entries, homes
         strays = entries.join(homes, "shingle").where("root != home AND min_size <= reach AND size <= max_reach")
-        strays = strays.selectExpr("shingle", "struct(node, root, size, own, reach, parity) AS a")
-        strays = materialize(strays, "strays")
-        differing = " + ".join(f"bit_count(parity[{word}] ^ a.parity[{word}])" for word in range(_PARITY_WORDS))
+        self._strays = materialize(strays.selectExpr("shingle", "holders", f"{self._SET} AS a"), "strays")
+        is_close = f"({self._DIFFERING}) * {100 + min_percent} <= (size + a.size) * {100 - min_percent}"
+        self._may_link = f"root != a.root AND {is_close}"
+
+    def is_costly(self) -> bool:
+        """Whether :meth:`all_pairs` would make more than two comparisons for each prefix shingle of the crowd."""
+        balance = self._strays.select("holders").union(self._homes.selectExpr("-2 * holders"))
+        return bool(balance.agg(F.sum("holders") > 0).first()[0])
+
+    def promising_pairs(self, seed: int) -> DataFrame:
+        """A few pairs per component: the closest among the neighbours in a random order of each shingle's holders."""
+        contested = materialize(self._strays.select("shingle", "holders").distinct(), "contested-shingles")
+        lane = f"pmod(xxhash64({seed}, node), holders div {_HOLDERS_PER_LANE} + 1)"
+        neighbour = f"lag({self._SET}) OVER (PARTITION BY shingle, {lane} ORDER BY xxhash64({seed}, shingle, node))"
+        return (
+            sieved_join(self._entries, contested, ["shingle"])
+            .withColumn("a", F.expr(neighbour))
+            .where(self._may_link)
+            .groupBy("root", F.expr(f"pmod(xxhash64({seed}, node, a.node), {_TRIES_PER_COMPONENT})"))
+            .agg(F.expr(f"min(struct(({self._DIFFERING}) / (size + a.size), node, a.node AS other)) AS best"))
+            .selectExpr("least(best.node, best.other) AS a", "greatest(best.node, best.other) AS b")
+            .distinct()
+        )
+
+    def all_pairs(self) -> DataFrame:
         return (
-            sieve(entries, strays, ["shingle"])
-            .join(strays, "shingle")
-            .where("root != a.root AND size <= a.reach AND a.size <= reach")
-            .where(f"(own + a.own + {differing}) * {100 + self._percent} <= (size + a.size) * {100 - self._percent}")
+            sieved_join(self._entries, self._strays, ["shingle"])
+            .where(f"size <= a.reach AND a.size <= reach AND {self._may_link}")
             .selectExpr("least(node, a.node) AS a", "greatest(node, a.node) AS b")
             .distinct()
         )

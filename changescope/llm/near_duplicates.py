@@ -8,6 +8,8 @@ paired off: :mod:`crowds` finds their links exactly. Alternating large-star and
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ from changescope.llm.frames import document_key, map_slices, spare_name, valid_t
 from changescope.llm.shingles import MinHash
 from changescope.operators.columns import with_computed_once
 from changescope.operators.graph import connected_components
+from changescope.operators.keyed import first_per_key, union_all
 from changescope.operators.sieve import sieve, sieved_join
 from changescope.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 # Larger buckets are searched by prefix filtering. The bound changes the plan, never the result.
 MAX_PAIRED_BUCKET = 6
+# Rounds of merging go on while more than this share of the pairs that they try are links. A full search always follows.
+_MIN_YIELD = 0.05
 
 
 def _bands(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -85,8 +90,7 @@ def _banded_pairs(buckets: DataFrame, sets: DataFrame, minhash: MinHash) -> Data
 
 
 def _confirmed_links(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs whose full sets are alike. Each end sorts by document, so a component's least end has its least id."""
-    pairs = materialize(pairs, "pairs")
+    """The stored pairs whose full sets are alike. Ends sort by document, so a component's least has its least id."""
     paired = sieve(sets, pairs.selectExpr("explode(array(a, b)) AS node"), ["node"])
     links = _with_both(pairs, paired, "doc", "size", "shingles").where(
         f"size(array_intersect(a.shingles, b.shingles)) * {100 + min_percent}L >= (a.size + b.size) * {min_percent}"
@@ -99,13 +103,18 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, max_paired
     buckets = materialize(_shared_buckets(_bands(nodes, minhash), max_paired), "buckets")
     sets = materialize(_candidate_sets(texts, nodes, buckets, minhash), "sets")
     crowd = Crowd(sets.where("is_crowded"), minhash.min_percent)
-    pairs = _banded_pairs(buckets, sets, minhash).union(crowd.likely_pairs())
-    stars = connected_components(_confirmed_links(pairs, sets, minhash.min_percent))
-    pairs = crowd.remaining_pairs(stars.selectExpr("node.node", "component.node AS root"))
-    late_links = _confirmed_links(pairs, sets, minhash.min_percent)
-    if not late_links.isEmpty():
-        stars = connected_components(stars.union(late_links))
-    return stars.selectExpr("node.node", "component")
+    pairs = materialize(_banded_pairs(buckets, sets, minhash).union(crowd.likely_pairs()), "pairs")
+    stars, is_merging = connected_components(_confirmed_links(pairs, sets, minhash.min_percent)), True
+    for seed in count():
+        divide = crowd.between(stars.selectExpr("node.node", "component.node AS root"))
+        is_last = not (is_merging and divide.is_costly())
+        pairs = materialize(divide.all_pairs() if is_last else divide.promising_pairs(seed), "pairs")
+        links = _confirmed_links(pairs, sets, minhash.min_percent)
+        if n_links := links.count():
+            stars = connected_components(stars.union(links))
+        if is_last:
+            return stars.selectExpr("node.node", "component")
+        is_merging = n_links > _MIN_YIELD * pairs.count()
 
 
 def _decisions(docs: DataFrame, minhash: MinHash, max_paired: int, id_col: str, text_col: str) -> DataFrame:
@@ -130,6 +139,13 @@ def _decisions(docs: DataFrame, minhash: MinHash, max_paired: int, id_col: str,
         return store(rows, f"{result}/rows")
 
 
+def _decided_by_id(decisions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop all versions of each of the ``ids`` if any is led by another id, and else none."""
+    decisions = decisions.withColumn("id", F.col("doc.id"))
+    led = decisions.join(ids, "id", "left_semi").groupBy("id").agg(F.expr("bool_or(component.id != id) AS is_led"))
+    return decisions.join(led, "id", "left").withColumn("is_dropped", F.coalesce("is_led", "is_dropped"))
+
+
 def find_near_duplicates(
     docs: DataFrame,
     minhash: MinHash = MinHash(),
@@ -160,21 +176,28 @@ def drop_near_duplicates(
     max_paired_bucket: int = MAX_PAIRED_BUCKET,
     id_col: str = "doc_id",
     text_col: str = "text",
+    other_versions: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one row of each component of :func:`find_near_duplicates`, with all its columns.
 
     It is the one with the smallest id. Among rows that share that id, hashes of the text and then of the other columns
     decide. Rows without words all stay, but for those that repeat both id and text.
+
+    ``other_versions`` has further texts, such as earlier ones, for some of the ids. They are linked like the others,
+    and a row also goes if another version of it is in a component with a smaller id.
     """
     key = spare_name(docs)
-    decisions = _decisions(docs, minhash, max_paired_bucket, id_col, text_col)
-    dropped = decisions.where("doc != component").select(F.col("doc").alias(key))
-    keyed = docs.withColumn(key, document_key(id_col, text_col))
-    others = F.xxhash64(F.to_json(F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text_col))))
-    copy = spare_name(keyed)
-    return (
-        keyed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
-        .where(F.col(copy) == 1)
-        .join(dropped.distinct(), key, "left_anti")
-        .drop(key, copy)
+    texts = union_all(rows.select(id_col, text_col) for rows in (docs, other_versions) if rows is not None)
+    decisions = _decisions(texts, minhash, max_paired_bucket, id_col, text_col)
+    decisions = decisions.withColumn("is_dropped", F.expr("doc != component"))
+    if other_versions is not None:
+        decisions = _decided_by_id(decisions, other_versions.select(F.col(id_col).alias("id")))
+    fates = decisions.groupBy(F.col("doc").alias(key)).agg(
+        F.expr("bool_or(is_dropped) AS is_dropped"), F.expr("count(*) > 1 AS is_repeated")
     )
+    special = materialize(fates.where("is_dropped OR is_repeated"), "dropped-or-repeated")
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    others = F.xxhash64(F.to_json(F.struct(*(F.col("row")[name] for name in docs.columns if name != text_col))))
+    repeated = sieved_join(keyed, special.where("NOT is_dropped").select(key), [key], "left_semi")
+    chosen = first_per_key(repeated.select(F.col(key).alias("doc"), F.struct("*").alias("row")), ["doc"], [others])
+    return keyed.join(special.select(key), key, "left_anti").unionByName(chosen.select("row.*")).drop(key)

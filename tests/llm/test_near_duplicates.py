@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from changescope.llm import near_duplicates
 from changescope.llm.crowds import Crowd
 from changescope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from changescope.llm.shingles import MinHash
@@ -74,7 +75,27 @@ def test_a_crowd_yields_one_pair_per_near_copy_and_none_for_a_shared_passage(spa
     crowd = Crowd(spark.createDataFrame(rows, "node long, size long, shingles array<long>"), 75)
     likely = crowd.likely_pairs()
     assert sorted(map(tuple, likely.collect())) == [(node, 199) for node in range(199)]
-    assert crowd.remaining_pairs(likely.toDF("node", "root")).isEmpty()
+    assert crowd.between(likely.toDF("node", "root")).all_pairs().isEmpty()
+
+
+def test_a_template_family_twice_as_large_takes_twice_as_many_comparisons(spark, monkeypatch):
+    rng, compared, confirm = random.Random(2), [], near_duplicates._confirmed_links
+    template = words(rng, 200)
+
+    def counted(pairs, *arguments):
+        compared[-1] += pairs.count()
+        return confirm(pairs, *arguments)
+
+    def filled():
+        return " ".join(f"slot{at}is{rng.randrange(4)}" if at % 20 == 10 else word for at, word in enumerate(template))
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
+    for size in (500, 1000):
+        compared.append(0)
+        texts = [filled() for _ in range(size)]
+        assert sorted(map(tuple, find_near_duplicates(numbered(spark, texts)).collect())) == brute_force(texts)
+    print("pairs compared:", compared)
+    assert compared[1] <= 2.5 * compared[0] and compared[1] <= 8 * 1000
 
 
 def test_null_and_repeated_ids(spark):
