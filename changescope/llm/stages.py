@@ -1,8 +1,9 @@
 """The stages that take documents to token ids, and a runner that stores each one's result for the next.
 
-A stage is a function of ``(spark, docs, data_dir)``. It works on all of ``docs`` and reads only labels and benchmarks
-from the folder. Columns beyond those of the documents table are dropped, whatever their names, and nulls in ``lang``,
-``source`` and ``n_chars`` pass through. An empty table gives an empty one.
+A stage is a function of ``(spark, docs, data_dir)`` that works on all of ``docs``, and on each text whole, however long
+it is. From the folder it reads only what it judges them by. Columns beyond those of the documents table are dropped,
+whatever their names, and nulls in ``lang``, ``source`` and ``n_chars`` pass through. An empty table gives an empty one.
+Rows that repeat each other fare alike and all stay, except that the near-duplicate stage keeps one of them.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from changescope.llm.near_duplicates import drop_near_duplicates
 from changescope.llm.pieces import encode_pieces
 from changescope.llm.quality import grade_quality
 from changescope.llm.queries import quality_model
-from changescope.sources.scratch import scratch_folder, scratch_scope, store
+from changescope.operators.sieve import sieved_join
+from changescope.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -30,7 +32,10 @@ def keep_sound_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove repeated lines and recount ``n_chars`` where any went. A document that this leaves blank goes too."""
+    """Remove repeated lines and recount ``n_chars`` where any went.
+
+    A document that this leaves blank goes too. One that was null, empty or blank to begin with stays.
+    """
     is_changed = F.size("removed_lines") > 0
     return (
         dedup_lines(docs.select(*DOCUMENT_COLUMNS))
@@ -40,9 +45,29 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     )
 
 
+def _earlier_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The id and text of each of the ``originals`` that is in ``docs`` with some of its lines taken out."""
+
+    def lines(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+        return rows.select("doc_id", hashes.alias(name), F.xxhash64("text").alias(f"{name}_hash"))
+
+    worded = docs.where(F.col("text").rlike(r"\S"))
+    versions = lines(worded, "left").distinct().join(lines(originals, "whole"), "doc_id")
+    shortened = versions.where("size(left) < size(whole) AND size(array_except(left, whole)) = 0")
+    shortened = materialize(shortened.select("doc_id", "whole_hash"), "shortened")
+    texts = originals.select("doc_id", "text", F.xxhash64("text").alias("whole_hash"))
+    return sieved_join(texts, shortened, shortened.columns, "left_semi").drop("whole_hash")
+
+
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are in no group."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are in no group.
+
+    Taking out repeated lines leaves of a near copy only the lines in which it differs. So a document that has lost
+    lines is also compared as the folder has it, and what remains of a copy goes with it.
+    """
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    return drop_near_duplicates(docs, other_versions=_earlier_texts(docs, read_table(spark, data_dir, "documents")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

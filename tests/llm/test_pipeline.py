@@ -11,7 +11,7 @@ from tests.llm.corpus import prose, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 RNG = random.Random(0)
-CLEAN = [prose(RNG, 150) for _ in range(40)]
+CLEAN = [prose(RNG, 150) for _ in range(39)] + ["\n".join(prose(RNG, 30) for _ in range(8))]
 QUESTION, FOOTER, REMARK = prose(RNG, 15), prose(RNG, 9), prose(RNG, 30)
 
 
@@ -25,7 +25,8 @@ def folder(tmp_path_factory) -> str:
     near_copy = CLEAN[1].split()
     near_copy[20] = near_copy[90] = "bababababa"
     planted = [FOOTER, f"{REMARK}\n{FOOTER}", CLEAN[0], " ".join(near_copy), f"{prose(RNG, 30)} {QUESTION}"]
-    texts = CLEAN + planted + [junk() for _ in range(20)]
+    shared_lines = CLEAN[-1].rpartition("\n")[0]
+    texts = CLEAN + planted + [junk() for _ in range(19)] + [f"{shared_lines}\n{prose(RNG, 30)}"]
     ids, labelled = list(range(len(texts))), [*range(30), *range(45, 60)]
     tables = {
         "documents": dict(doc_id=ids, text=texts, lang=["en"] * 65, source=["web"] * 65, n_chars=list(map(len, texts))),
