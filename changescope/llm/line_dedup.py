@@ -32,17 +32,16 @@ class LineMatch:
 
     Attributes:
         unit: What an edit inserts, deletes or replaces. Spacing is ignored between words, and at the ends of a line.
-        max_edits: The largest edit distance. A line of n units has about ``n ** max_edits`` variants.
-        min_length: Lines with fewer units match only if they are equal, since one edit changes most of them.
+        max_edits: The largest edit distance. A line of n units has about ``n ** max_edits`` variants. Lines
+            of no more units than this match only if they are equal, since the edits could replace them entirely.
     """
 
     unit: Literal["word", "character"] = "word"
     max_edits: int = 1
-    min_length: int = 5
 
     def __post_init__(self) -> None:
-        if self.unit not in ("word", "character") or not 0 <= self.max_edits < self.min_length:
-            raise ValueError("unit must be 'word' or 'character', and 0 <= max_edits < min_length")
+        if self.unit not in ("word", "character") or self.max_edits < 0:
+            raise ValueError("unit must be 'word' or 'character', and max_edits must not be negative")
 
     def symbols(self, line: str) -> Column:
         if self.unit == "word":
@@ -87,7 +86,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame, match: LineMatch) -> DataFram
     One edit leaves the first or the last half of a line untouched, so a line that shares neither half with any other
     needs no variants. Under a wider bound every line does.
     """
-    places = firsts.where(F.col("length") >= match.min_length)
+    places = firsts.where(F.col("length") > match.max_edits)
     if match.max_edits == 1:
         halves = places.selectExpr("place", "explode(array(head, ~tail, short_head, ~short_tail)) AS half")
         places = _repeated(halves.where("half IS NOT NULL"), "half")

@@ -25,7 +25,7 @@ def edit_distance(a, b) -> int:
 
 def brute_force(texts: list[str], match: LineMatch) -> list[str]:
     def is_same(a, b) -> bool:
-        may_be_near = min(len(a), len(b)) >= match.min_length and abs(len(a) - len(b)) <= match.max_edits
+        may_be_near = min(len(a), len(b)) > match.max_edits and abs(len(a) - len(b)) <= match.max_edits
         return a == b or may_be_near and edit_distance(a, b) <= match.max_edits
 
     seen, results = [], []
@@ -52,7 +52,7 @@ def test_shared_variants_and_their_gaps_tell_the_edit_distance(a, b, bound):
 
 
 @pytest.mark.parametrize(
-    "match", [LineMatch(), LineMatch(max_edits=0), LineMatch(max_edits=2), LineMatch("character", 1, 8)], ids=str
+    "match", [LineMatch(), LineMatch(max_edits=0), LineMatch(max_edits=2), LineMatch("character", 1)], ids=str
 )
 def test_results_equal_brute_force(spark, as_if_large, match):
     rng = random.Random(3)
@@ -67,6 +67,15 @@ def test_results_equal_brute_force(spark, as_if_large, match):
     assert column(dedup_lines(numbered(spark, texts), match), "text") == brute_force(texts, match)
 
 
+@pytest.mark.parametrize("match", [LineMatch(), LineMatch(max_edits=2)], ids=str)
+def test_one_rule_holds_for_every_line_longer_than_the_bound(spark, match):
+    rng = random.Random(4)
+    lines = [" ".join(rng.choices("fghijklmnopq", k=rng.randint(1, 6))) for _ in range(400)]
+    texts = ["a b c d e", "a b c d", "x", "y", *lines]
+    found = column(dedup_lines(numbered(spark, texts), match), "text")
+    assert found == brute_force(texts, match) and found[:4] == ["a b c d e", "", "x", "y"]
+
+
 def test_a_template_line_with_thousands_of_fillings_stays_once(spark):
     texts = [f"Posted by user{number} in the morning\nown{number}" for number in range(3000)]
     assert column(dedup_lines(numbered(spark, texts)), "removed_lines") == [[]] + [[0]] * 2999
