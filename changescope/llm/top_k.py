@@ -4,17 +4,20 @@ The plan follows Lu et al., "Efficient Processing of k Nearest Neighbor Joins us
 
 1. Queries and data go to the cell of their nearest pivot. Distances are taken on a sphere with one more dimension,
    where a higher inner product is a smaller distance.
-2. A few numbers per cell bound how far any query of a cell has to look, and so which rows of which cells it needs.
-3. Neighbouring query cells form groups, and a data row is copied only to the groups that need it.
-4. Each group is solved in tiles of bounded size, so a crowded cell is many tasks, and the tiles' winners are merged.
+2. Neighbouring query cells form groups, and each group is first solved against the data of its own cells.
+3. A query's k-th score so far bounds how far it still has to look. With the hyperplanes between the pivots and a few
+   numbers per cell, that tells which ring of which other cell it needs, and a data row is copied only to such groups.
+4. A group is solved in tiles of bounded size, so a crowded cell is many tasks, and the tiles' winners are merged.
 
 How much is pruned depends on how clustered the vectors are. The result does not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +26,19 @@ from pyspark.sql import functions as F
 
 from changescope.llm.arrays import lengths_of, ranges
 from changescope.llm.frames import map_slices, with_fields
+from changescope.sources.schemas import TableSchema
 from changescope.sources.scratch import materialize
 
-# Bounds what the planning step holds and broadcasts, which is at most one row per pair of pivots.
-MAX_PIVOTS = 1024
+# Bounds what the driver holds and broadcasts, which is the pivots and a few numbers for each.
+MAX_PIVOTS = 4096
+# The pivots are fitted on this many rows for each, and on no more than this many components in all.
+_SAMPLE_PER_PIVOT = 8
+_SAMPLE_COMPONENTS = 1 << 22
 # Widens every bound by far more than rounding can have narrowed it.
 _SLACK = 1e-5
 _ROWS_PER_PRODUCT = 256
 _LONG = np.iinfo(np.int64)
+_CELLS = TableSchema("cells", "cell int, data_rows bigint, home int, query_blocks int")
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -65,72 +73,94 @@ class _Sphere:
             return np.hstack([matrix / np.maximum(norms, 1), np.zeros_like(norms)])
         return np.hstack([matrix / self.longest, np.sqrt(np.maximum(1 - (norms / self.longest) ** 2, 0))])
 
+    def distances_at(self, queries: pa.ListArray, scores: pa.Array) -> np.ndarray:
+        """How far from each query the data with a given score lies; NaN where the score is null or was clamped."""
+        norms = np.linalg.norm(_matrix(queries, self.dimensions).astype(np.float64), axis=1)
+        scores = scores.to_numpy(zero_copy_only=False).astype(np.float64)
+        cosines = np.where(scores > _LONG.min + 1, scores, np.nan) / np.maximum(norms, 1) / self.longest
+        return np.sqrt(np.maximum(np.minimum(norms, 1) + 1 - 2 * cosines, 0))
 
-def _in_cells(rows: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries: bool) -> DataFrame:
-    """Store the rows, each with a ``row`` number, its nearest pivot's ``cell`` and its ``distance`` from that pivot."""
+
+def _few_at_a_time(rows: Sequence) -> Iterator[Sequence]:
+    return (rows[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows) or 1, _ROWS_PER_PRODUCT))
+
+
+def _nearest(parts: Iterable[np.ndarray], pivots: np.ndarray) -> list[np.ndarray]:
+    """The nearest pivot of each point in some parts, and its distance from it."""
+    distances = (_distances(points, pivots) for points in parts)
+    found = ((away.argmin(axis=1).astype(np.int32), away.min(axis=1)) for away in distances)
+    return list(map(np.concatenate, zip(*found)))
+
+
+def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
+    """Spread pivots as k-means++ does, so that no cluster goes without one, and move them to their cells' centres."""
+    random, squares = np.random.default_rng(0), (sample**2).sum(axis=1)
+    chosen, gaps = [], np.full(len(sample), 4.0)
+    while len(chosen) < count and gaps.max() > _SLACK**2:
+        chosen.append(at := random.choice(len(sample), p=gaps / gaps.sum()))
+        gaps = np.clip(squares + squares[at] - 2 * (sample @ sample[at]), 0, gaps)
+    pivots = sample[chosen]
+    for _ in range(3):
+        nearest, _ = _nearest(_few_at_a_time(sample), pivots)
+        _, cells, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+        pivots = np.zeros((len(sizes), sample.shape[1]))
+        np.add.at(pivots, cells, sample / sizes[cells, None])
+    return pivots
+
+
+def _in_cells(
+    rows: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries: bool, numbers: np.ndarray
+) -> DataFrame:
+    """Store the rows, each with a ``row`` number, its nearest pivot's number as ``cell``, and its ``distance``."""
 
     def locate(vectors: pa.ListArray) -> pa.StructArray:
-        cells, nearest = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
-        for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
-            part = slice(start, start + _ROWS_PER_PRODUCT)
-            distances = _distances(sphere.points(vectors[part], are_queries), pivots)
-            cells[part], nearest[part] = distances.argmin(axis=1), distances.min(axis=1)
-        return pa.StructArray.from_arrays([cells, nearest], ["cell", "distance"])
+        nearest, distances = _nearest((sphere.points(part, are_queries) for part in _few_at_a_time(vectors)), pivots)
+        return pa.StructArray.from_arrays([numbers[nearest].astype(np.int32), distances], ["cell", "distance"])
 
     located = with_fields(rows, map_slices(F.col("vector"), lambda: locate, "struct<cell: int, distance: double>"))
     return materialize(located.withColumn("row", F.monotonically_increasing_id()), "cells")
 
 
-def _summary(rows: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of rows and the radius of every cell."""
-    counts, radii = np.zeros(n_cells, np.int64), np.full(n_cells, -np.inf)
-    for cell, count, radius in rows.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        counts[cell], radii[cell] = count, radius
-    return counts, radii
-
+def _summary(rows: DataFrame, n_cells: int) -> np.ndarray:
+    """Every cell's number of rows, number of different ids, and least and greatest distance from its pivot."""
+    summary = np.tile([0, 0, np.inf, -np.inf], (n_cells, 1))
+    measures = F.count("*"), F.count_distinct("id"), F.min("distance"), F.max("distance")
+    for cell, *values in rows.groupBy("cell").agg(*measures).collect():
+        summary[cell] = values
+    return summary.T
 
-def _sure_distances(data: DataFrame, between: np.ndarray, needed: int) -> np.ndarray:
-    """For every pivot, a distance within which rows with ``needed`` different ids surely lie."""
-    rank = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))
-    innermost = data.select("id", "cell", "distance", rank.alias("rank")).where(F.col("rank") <= needed)
-    by_id = {row.id: (row.cell, row.distance) for row in innermost.collect()}
-    if len(by_id) < needed:
-        return np.full(len(between), np.inf)
-    cells, distances = map(np.array, zip(*by_id.values()))
-    return np.array([np.partition(to_pivots[cells] + distances, needed - 1)[needed - 1] for to_pivots in between])
 
-
-def _group_cells(counts: np.ndarray, between: np.ndarray, size: int) -> list[np.ndarray]:
+def _group_cells(counts: np.ndarray, pivots: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Gather the cells that hold queries around the fullest ones, in groups of up to ``size`` queries or one cell."""
-    groups, waiting = [], np.flatnonzero(counts)
+    waiting = np.flatnonzero(counts)
     while len(waiting):
-        waiting = waiting[np.argsort(between[waiting[counts[waiting].argmax()], waiting])]
+        fullest = pivots[waiting[counts[waiting].argmax()]]
+        waiting = waiting[np.argsort(_distances(fullest[None], pivots[waiting])[0])]
         taken = max(np.searchsorted(np.cumsum(counts[waiting]), size, "right"), 1)
-        groups.append(waiting[:taken])
+        yield waiting[:taken]
         waiting = waiting[taken:]
-    return groups
-
-
-def _plan(
-    queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int, tile: tuple[int, int]
-) -> tuple[DataFrame, DataFrame]:
-    """The group of each query cell, and for each data cell the groups that need its rows beyond ``min_distance``."""
-    between = _distances(pivots, pivots)
-    query_counts, query_radii = _summary(queries, len(pivots))
-    data_counts, data_radii = _summary(data, len(pivots))
-    # One more than k, because one of them may be the query's own row.
-    sure = _sure_distances(data, between, k + 1)
-    memberships, routes = [], []
-    for group, cells in enumerate(_group_cells(query_counts, between, tile[0])):
-        # A query's winners lie within radius + sure of it, and so within one more radius of its pivot.
-        reach = sure[cells] + 2 * query_radii[cells] + _SLACK
-        min_distances = (between[cells] - reach[:, None]).min(axis=0)
-        needed = np.flatnonzero((data_counts > 0) & (data_radii >= min_distances))
-        tiling = group, int(-(-query_counts[cells].sum() // tile[0])), int(data_counts[needed].sum() // tile[1] + 1)
-        memberships += [(cell, *tiling) for cell in cells.tolist()]
-        routes += [(cell, *tiling, float(min_distances[cell])) for cell in needed.tolist()]
-    spark, schema = data.sparkSession, "cell int, `group` int, query_blocks int, data_blocks int"
-    return spark.createDataFrame(memberships, schema), spark.createDataFrame(routes, f"{schema}, min_distance double")
+
+
+def _needed_rings(
+    batches: Iterator[pa.RecordBatch], sphere: _Sphere, pivots: np.ndarray, summary: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """For queries with the ``score`` to beat, the distances from each pivot at which their group needs that cell."""
+    _, ids, inner, outer = summary
+    for queries in (part for batch in batches for part in _few_at_a_time(batch)):
+        points, groups = sphere.points(queries["vector"], are_queries=True), queries["group"].to_numpy()
+        away, own = _distances(points, pivots), queries["cell"].to_numpy()
+        # A whole cell with more than k ids has k candidates, even if one of them is the query's own.
+        sure = np.where(ids > k, away + outer, np.inf).min(axis=1)
+        reach = np.fmin(sure, sphere.distances_at(queries["vector"], queries["score"]))[:, None] + _SLACK
+        # A cell lies beyond the hyperplane halfway between its pivot and the query's.
+        beyond = away**2 - away[np.arange(len(own)), own, None] ** 2
+        is_needed = beyond <= 2 * reach * (_distances(pivots[own], pivots) + _SLACK) + _SLACK
+        is_needed &= (ids > 0) & (away - reach <= outer) & (away + reach >= inner)
+        near, far = np.where(is_needed, away - reach, np.inf), np.where(is_needed, away + reach, -np.inf)
+        for group in np.unique(groups):
+            cells = np.flatnonzero(is_needed[groups == group].any(axis=0)).astype(np.int32)
+            ring = near[groups == group].min(axis=0)[cells], far[groups == group].max(axis=0)[cells]
+            yield pa.record_batch([np.full_like(cells, group), cells, *ring], ["group", "cell", "near", "far"])
 
 
 def _exact_products(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -164,35 +194,87 @@ def _solve_tile(queries: pa.Table, data: pa.Table, k: int, dimensions: int, skip
     return pa.table({"row": queries["row"].take(rows), "query_id": query_ids[rows], "id": ids, "score": scores})
 
 
-def tile_inputs(
-    queries: DataFrame, data: DataFrame, k: int, n_pivots: int, tile: tuple[int, int]
-) -> tuple[DataFrame, DataFrame, int]:
-    """Copy ``(id, vector)`` rows of both sides to the tiles that need them. Also returns the longest vector's size."""
-    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x))"
-    extents = data.selectExpr("size(vector) AS size", f"{norm} AS norm").union(queries.selectExpr("size(vector)", "0D"))
-    sphere = _Sphere(*extents.selectExpr("nvl(max(size), 0)", "greatest(max(norm), 1D)").first())
-    drawn = data.orderBy(F.xxhash64("id", "vector")).limit(n_pivots).toArrow()["vector"].to_pylist()
-    pivots = np.unique(sphere.points(pa.array(drawn or [[]], pa.list_(pa.int64())), are_queries=False), axis=0)
-    queries = _in_cells(queries, sphere, pivots, are_queries=True)
-    data = _in_cells(data, sphere, pivots, are_queries=False)
-    memberships, routes = _plan(queries, data, pivots, k, tile)
-    columns = ["id", "vector", "`group`"]
-    query_tiles = queries.join(F.broadcast(memberships), "cell").selectExpr(
-        *columns,
-        "row",
-        "pmod(hash(row), query_blocks) AS query_block",
-        "explode(sequence(0, data_blocks - 1)) AS data_block",
-    )
-    data_tiles = (
-        data.join(F.broadcast(routes), "cell")
-        .where("distance >= min_distance")
-        .selectExpr(
-            *columns,
-            "explode(sequence(0, query_blocks - 1)) AS query_block",
-            "pmod(hash(row), data_blocks) AS data_block",
+class VoronoiJoin:
+    """The search of ``(id, vector)`` queries among ``(id, vector)`` data, as far as the plan of its second pass.
+
+    ``routes`` says between which distances from a ``cell``'s pivot each ``group`` needs its rows, in both passes.
+    """
+
+    def __init__(
+        self,
+        queries: DataFrame,
+        data: DataFrame,
+        k: int,
+        skip_own_id: bool,
+        n_pivots: int | None,
+        tile: tuple[int, int],
+    ):
+        norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + CAST(x AS DOUBLE) * x))"
+        extents = data.selectExpr("size(vector) size", f"{norm} norm").union(queries.selectExpr("size(vector)", "NULL"))
+        *extent, n_rows = extents.selectExpr("nvl(max(size), 0)", "greatest(max(norm), 1D)", "count(norm)").first()
+        sphere, n_pivots = _Sphere(*extent), n_pivots or min(4 * isqrt(n_rows) + 1, MAX_PIVOTS)
+        n_drawn = min(n_pivots * _SAMPLE_PER_PIVOT, _SAMPLE_COMPONENTS // (sphere.dimensions + 1) + 1)
+        drawn = data.orderBy(F.xxhash64("id", "vector")).limit(n_drawn).toArrow()["vector"].combine_chunks()
+        pivots = _fit_pivots(sphere.points(drawn if n_rows else pa.array([[]], drawn.type), False), n_pivots)
+
+        # Of the rows with one vector, only those with the smallest ids can win. One of them may be the query's own.
+        place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+        contenders = data.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+        self._data = _in_cells(contenders, sphere, pivots, are_queries=False, numbers=np.arange(len(pivots)))
+        summary = _summary(self._data, len(pivots))
+        # A query starts in the nearest cell that can give it k candidates, and with them a bound.
+        filled = np.flatnonzero(summary[1] >= min(k + 1, summary[1].max()))
+        queries = _in_cells(queries, sphere, pivots[filled], are_queries=True, numbers=filled)
+        query_counts, homes = _summary(queries, len(pivots))[0], {}
+        for group, cells in enumerate(_group_cells(query_counts, pivots, tile[0])):
+            homes |= dict.fromkeys(cells.tolist(), (group, int(-(-query_counts[cells].sum() // tile[0]))))
+        cells = [(cell, int(rows), *homes.get(cell, ())) for cell, rows in enumerate(summary[0])]
+        cells = F.broadcast(_CELLS.rows(data.sparkSession, cells))
+        self._queries = queries.join(cells, "cell").withColumnRenamed("home", "group")
+        self._groups = cells.selectExpr("home AS `group`", "query_blocks").distinct()
+        self._k, self._rows_per_tile = k, tile[1]
+        self._solve = partial(_solve_tile, k=k, dimensions=sphere.dimensions, skip_own_id=skip_own_id)
+
+        at_home = cells.dropna().selectExpr("home AS `group`", "cell", "data_rows", "0D near", "double('inf') far")
+        self._home_winners = materialize(self._ranked(self._tile_winners(at_home)), "home-winners")
+        to_beat = self._queries.join(self._home_winners.where(F.col("rank") == k).select("row", "score"), "row", "left")
+        needed = partial(_needed_rings, sphere=sphere, pivots=pivots, summary=summary, k=k)
+        abroad = (
+            to_beat.sortWithinPartitions("group")
+            .mapInArrow(lambda batches: needed(batches), "`group` int, cell int, near double, far double")
+            .groupBy("group", "cell")
+            .agg(F.min("near").alias("near"), F.max("far").alias("far"))
+            .join(cells, "cell")
+            .where("NOT `group` <=> home")
         )
-    )
-    return query_tiles, data_tiles, sphere.dimensions
+        self._abroad = materialize(abroad.select(*at_home.columns), "routes")
+        self.routes = at_home.union(self._abroad)
+
+    def copies(self, routes: DataFrame) -> DataFrame:
+        """Each data row once for every group whose route covers it."""
+        return self._data.join(routes, "cell").where("distance BETWEEN near AND far")
+
+    def _tile_winners(self, routes: DataFrame) -> DataFrame:
+        sizes = routes.groupBy("group").agg(F.expr(f"int(sum(data_rows) div {self._rows_per_tile}) + 1 AS data_blocks"))
+        # At most one row per pivot.
+        tilings, keys = F.broadcast(sizes.join(self._groups, "group")), ["group", "query_block", "data_block"]
+
+        def tiled(rows: DataFrame, own: str, other: str):
+            dealt = f"pmod(hash(row), {own}_blocks) AS {own}_block"
+            repeated = f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
+            rows = rows.select("group", "row", "id", "vector")
+            return rows.join(tilings, "group").select(*rows.columns, F.expr(dealt), F.expr(repeated)).groupBy(*keys)
+
+        solve, returns = self._solve, "row long, query_id long, id long, score long"
+        tiles = tiled(self._queries, "query", "data").cogroup(tiled(self.copies(routes), "data", "query"))
+        return tiles.applyInArrow(lambda left, right: solve(left, right), returns)
+
+    def _ranked(self, winners: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "id"))
+        return winners.withColumn("rank", rank).where(F.col("rank") <= self._k)
+
+    def winners(self) -> DataFrame:
+        return self._ranked(self._home_winners.drop("rank").union(self._tile_winners(self._abroad)))
 
 
 def top_k_join(
@@ -202,33 +284,26 @@ def top_k_join(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     skip_own_id: bool = True,
-    n_pivots: int = 512,
+    n_pivots: int | None = None,
     tile: tuple[int, int] = (1024, 8192),
 ) -> DataFrame:
     """For every query row, the ``k`` data rows with the highest inner product; all of them, if there are fewer.
 
     Both inputs have an integer id and a vector of integers (see :func:`quantize`). Returns ``query_id``, ``rank``
     from 1, the data's ``id_col`` and ``score``. With ``skip_own_id``, rows that have the query's id are no candidates.
-    A task holds about ``tile[0]`` queries and ``tile[1]`` data rows at a time.
+    A task holds about ``tile[0]`` queries and ``tile[1]`` data rows at a time. Unless it is given, the number of pivots
+    grows with the root of the number of rows. They are fitted on a bounded sample, which changes no result.
 
     Ties go to the smaller id. A row with a null id, a null vector or a null component takes no part. A shorter vector
     counts as padded with zeros, and a score beyond 64 bits is clamped. A repeated data row can take several ranks, and
     a repeated query is answered each time. An empty input gives an empty result. Other columns are ignored.
     """
-    if k < 1 or not 1 <= n_pivots <= MAX_PIVOTS:
+    if k < 1 or n_pivots is not None and not 1 <= n_pivots <= MAX_PIVOTS:
         raise ValueError(f"k must be positive and n_pivots between 1 and {MAX_PIVOTS}")
 
     def usable(rows: DataFrame) -> DataFrame:
         rows = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<long>")).toDF("id", "vector")
         return rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
-    query_tiles, data_tiles, dimensions = tile_inputs(usable(queries), usable(data), k, n_pivots, tile)
-    keys = ["group", "query_block", "data_block"]
-    solve = partial(_solve_tile, k=k, dimensions=dimensions, skip_own_id=skip_own_id)
-    winners = (
-        query_tiles.groupBy(*keys)
-        .cogroup(data_tiles.groupBy(*keys))
-        .applyInArrow(lambda left, right: solve(left, right), "row long, query_id long, id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "id"))
-    return winners.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
+    winners = VoronoiJoin(usable(queries), usable(data), k, skip_own_id, n_pivots, tile).winners()
+    return winners.select("query_id", "rank", F.col("id").alias(id_col), "score")

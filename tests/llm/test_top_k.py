@@ -1,8 +1,10 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changescope.llm.top_k import quantize, tile_inputs, top_k_join
+from changescope.llm.top_k import VoronoiJoin, quantize, top_k_join
+from changescope.sources.scratch import materialize
 
 SCHEMA = "vec_id long, embedding array<long>"
 
@@ -35,11 +37,25 @@ def test_results_equal_brute_force_however_much_is_pruned(spark, as_if_large, sp
     assert search(spark, data[::4], data, 5, n_pivots=48, tile=(16, 100)) == brute_force(data[::4], data, 5)
 
 
-def test_clustered_data_is_sent_to_few_of_the_groups(spark):
-    data = spark.createDataFrame(clustered(600, 2), "id long, vector array<long>").coalesce(2)
-    query_tiles, data_tiles, _ = tile_inputs(data.where("id % 4 = 0"), data, k=5, n_pivots=48, tile=(16, 100))
-    groups = query_tiles.select("group").distinct().count()
-    assert groups >= 8 and data_tiles.count() < 0.35 * groups * 600
+@pytest.mark.parametrize("spread", [0.1, 0.3])
+def test_groups_get_a_small_share_of_clustered_vectors_with_64_dimensions(spark, spread):
+    rng = np.random.default_rng(0)
+    centres = rng.normal(size=(200, 64))[rng.integers(200, size=20_000)]
+    vectors = np.floor(32 * (centres + rng.normal(0, spread, centres.shape))).astype(np.int64)
+    data = materialize(spark.createDataFrame(pa.table({"id": range(len(vectors)), "vector": list(vectors)})), "vectors")
+    join = VoronoiJoin(data.where("id % 20 = 0"), data, 5, True, None, tile=(64, 8192))
+    copies = [row["count"] for row in join.copies(join.routes).groupBy("group").count().collect()]
+    print("share of the rows per group:", np.mean(copies) / len(vectors))
+    assert len(copies) >= 15 and max(copies) < len(vectors) / 4
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(1000), np.arange(0, 20_000, 20)] = -(2**40)
+    found = join.winners().orderBy("query_id", "rank").toArrow()["id"].to_numpy()
+    assert (found.reshape(-1, 5) == np.argsort(-scores, axis=1, kind="stable")[:, :5]).all()
+
+
+def test_a_very_long_vector_counts_to_its_last_component(spark):
+    data = [(1, [0] * 200_000 + [3]), (2, [1] * 200_001), (3, [2])]
+    assert search(spark, data, data, 1) == [(1, 1, 2, 3), (2, 1, 1, 3), (3, 1, 2, 2)]
 
 
 def test_a_crowded_cell_is_tiled_and_ties_go_to_the_smaller_id(spark):
