@@ -18,9 +18,8 @@ from changescope.llm.pieces import encode_pieces
 from changescope.llm.quality import QualityModel, fit_quality, grade_quality
 from changescope.llm.token_counts import count_tokens
 from changescope.llm.top_k import quantize, top_k_join
-from changescope.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
+from changescope.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, out_of_fold_scores, score_toxicity
 from changescope.operators.ranking import number_rows
-from changescope.sources.scratch import materialize
 
 CONTEXT_TOKENS = 2048
 TOXIC_FROM = 0.3
@@ -94,15 +93,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, its verdict at a fixed threshold, and its verdict at its language's threshold.
 
-    A quarter of the ids is held out, and their labels are never read. Of the other labels, an eighth calibrates the
-    thresholds and the rest trains the network.
+    A quarter of the ids is held out, and their labels are never read. All the other labels train the network, and
+    calibrate the thresholds through scores from networks that did not learn from them.
     """
-    docs, checksum = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string"))
-    is_held_out, calibrates = (checksum % 4).eqNullSafe(2), F.shiftright(checksum, 2) % 8 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    is_held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     labels = read_table(spark, data_dir, "labels").where(~is_held_out)
-    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~calibrates)))
-    scored = materialize(scored.select("doc_id", "lang", "score"), "toxicity-scores")
-    return flag_toxic(scored, calibrate_thresholds(scored, labels.where(calibrates)), default=TOXIC_FROM).select(
+    thresholds = calibrate_thresholds(out_of_fold_scores(docs, labels), labels)
+    return flag_toxic(score_toxicity(docs, fit_toxicity(docs, labels)), thresholds, default=TOXIC_FROM).select(
         "doc_id",
         is_held_out.alias("held_out"),
         "score",

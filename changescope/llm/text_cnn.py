@@ -168,8 +168,14 @@ class _Trainer:
         return Words(self._words.distinct, codes, offsets_of(counts))
 
     def step(self) -> None:
+        rows, by_row, *dense = self.gradients(self._random.integers(len(self._labels), size=self._settings.batch_size))
+        self._embeddings.step(by_row, rows)
+        for optimizer, gradient in zip(self._dense, dense):
+            optimizer.step(gradient)
+
+    def gradients(self, texts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The embedding rows that some texts' mean loss depends on, and its gradient by those and the other parts."""
         model, width = self.model, self.model.filters.shape[1]
-        texts = self._random.integers(len(self._labels), size=self._settings.batch_size)
         batch = self._batch(texts)
         stream, starts = batch.padded(batch.codes, width, _PADDING)
         is_word = stream != _PADDING
@@ -190,10 +196,7 @@ class _Trainer:
         rows, places = np.unique(self._buckets[stream[windows][is_word[windows]]], return_inverse=True)
         by_row = np.zeros((len(rows), self._settings.dimensions))
         np.add.at(by_row, places, by_input[:, None] / self._buckets.shape[1])
-        self._embeddings.step(by_row, rows)
-        gradients = by_filter, by_peak.sum(axis=(0, 2)), np.tensordot(by_logit, features, 1), by_logit.sum()
-        for optimizer, gradient in zip(self._dense, gradients):
-            optimizer.step(gradient)
+        return rows, by_row, by_filter, by_peak.sum(axis=(0, 2)), np.tensordot(by_logit, features, 1), by_logit.sum()
 
 
 def train_cnn(texts: pa.Array, labels: np.ndarray, settings: CnnSettings = CnnSettings()) -> TextCnn:

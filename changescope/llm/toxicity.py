@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from changescope.llm.frames import attach, fit_in_task, labelled_sample, map_slices, valid_text
 from changescope.llm.text_cnn import CnnSettings, TextCnn, train_cnn
+from changescope.operators.keyed import union_all
+from changescope.operators.sieve import sieve
 from changescope.sources.scratch import materialize
 
 # Thresholds are chosen from the multiples of one over this.
@@ -17,6 +19,10 @@ def _known(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     return labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label").where("label IN (0, 1)")
 
 
+def _fit(sample: DataFrame, settings: CnnSettings) -> TextCnn:
+    return TextCnn(**fit_in_task(sample, lambda texts, toxic: train_cnn(texts, toxic, settings)))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -34,7 +40,7 @@ def fit_toxicity(
     any label, all scores are low.
     """
     sample = labelled_sample(docs, _known(labels, id_col, label_col), max_rows, max_bytes, id_col, text_col)
-    return TextCnn(**fit_in_task(sample, lambda texts, toxic: train_cnn(texts, toxic, settings)))
+    return _fit(sample, settings)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, text_col: str = "text") -> DataFrame:
@@ -47,23 +53,59 @@ def score_toxicity(docs: DataFrame, model: TextCnn, text_col: str = "text") -> D
     return docs.withColumn("score", map_slices(valid_text(text_col), lambda: model.score, "double"))
 
 
+def out_of_fold_scores(
+    docs: DataFrame,
+    labels: DataFrame,
+    folds: int = 3,
+    settings: CnnSettings = CnnSettings(),
+    max_rows: int = 10_000,
+    max_bytes: int = 24 << 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+) -> DataFrame:
+    """All labelled documents, and a few others, each scored by a network that has seen neither it nor a copy of it.
+
+    So every label can both train the final network and calibrate its thresholds. Texts are dealt into folds by their
+    hashes, and each network is fitted on the other folds' part of :func:`fit_toxicity`'s sample. Rows fare as in
+    :func:`score_toxicity`, except that the text is dropped.
+    """
+    if folds < 2:
+        raise ValueError("there must be at least two folds")
+    known = _known(labels, id_col, label_col)
+    labelled = sieve(docs, known.withColumnRenamed("id", id_col), [id_col])
+    sample = materialize(labelled_sample(docs, known, max_rows, max_bytes, id_col, text_col), "labelled-sample")
+
+    def scored(fold: int) -> DataFrame:
+        model = _fit(sample.where(F.pmod("text_hash", F.lit(folds)) != fold), settings)
+        own = labelled.where(F.pmod(F.xxhash64(text_col), F.lit(folds)) == fold)
+        return materialize(score_toxicity(own, model, text_col).drop(text_col), "fold-scores")
+
+    return union_all(map(scored, range(folds)))
+
+
 def calibrate_thresholds(
     scored: DataFrame,
     labels: DataFrame,
-    min_examples: int = 10,
+    pooled_examples: float = 10,
     id_col: str = "doc_id",
     lang_col: str = "lang",
     label_col: str = "toxic",
 ) -> DataFrame:
-    """For each ``lang``, the ``threshold`` with the best ``f1`` over all scored rows that have a label.
+    """A ``threshold`` for every ``lang`` that has a scored row with a label, and its number of ``examples``.
 
-    The labels should be ones that the model did not learn from. Of several best thresholds the median is taken, which
-    puts it midway between classes that are apart. The null language gets no row, and neither does one with fewer than
-    ``min_examples`` of either label. Rows are counted into score bins first, so a frequent language is no hot key.
+    The scores should be those of :func:`out_of_fold_scores`. A language's own threshold is the one with the best F1; of
+    several the median is taken, which puts it midway between classes that are apart. It is averaged with the best
+    threshold of all languages together, by the weights ``examples``, which counts its rarer label, and
+    ``pooled_examples``. So a language moves from the pooled threshold to its own as its labels grow in number.
+
+    The null language counts towards the pooled threshold and gets no row. Without both labels there are no rows. Rows
+    are counted into score bins first, so a frequent language is no hot key.
     """
-    examples = scored.select(id_col, lang_col, "score").toDF("id", "lang", "score").dropna()
+    examples = scored.select(id_col, lang_col, "score").toDF("id", "lang", "score").dropna(subset="score")
     bins = (
         examples.join(_known(labels, id_col, label_col).distinct(), "id")
+        .withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
         .groupBy("lang", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("bin"))
         .agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean"))
     )
@@ -77,13 +119,17 @@ def calibrate_thresholds(
         (2 * caught / (caught + wronged + F.sum("toxic").over(language))).alias("f1"),
         F.least(F.sum("toxic").over(language), F.sum("clean").over(language)).alias("examples"),
     )
-    return (
+    best = (
         cuts.withColumn("best", F.max("f1").over(language))
-        .where((F.col("f1") == F.col("best")) & (F.col("examples") >= min_examples))
-        .selectExpr("lang", "f1", "explode(steps) AS step")
-        .groupBy("lang")
-        .agg((F.median("step") / _THRESHOLD_STEPS).alias("threshold"), F.max("f1").alias("f1"))
+        .where("f1 = best")
+        .selectExpr("lang", "examples", "explode(steps) AS step")
+        .groupBy("lang", "examples")
+        .agg((F.median("step") / _THRESHOLD_STEPS).alias("own"))
     )
+    best = materialize(best, "best-thresholds")
+    pooled = best.where("lang IS NULL AND examples > 0").agg(F.max("own")).scalar()
+    trust = F.coalesce(F.try_divide("examples", F.col("examples") + pooled_examples), F.lit(0))
+    return best.select("lang", (trust * F.col("own") + (1 - trust) * pooled).alias("threshold"), "examples").dropna()
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame, default: float = 0.3, lang_col: str = "lang") -> DataFrame:

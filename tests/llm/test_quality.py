@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from changescope.llm import quality
 from changescope.llm.optimize import minimize
 from changescope.llm.quality import fit_ordinal, fit_quality, grade_quality
 from tests.llm.corpus import documents, numbered, words
@@ -60,3 +61,30 @@ def test_empty_tables(spark):
     assert grade_quality(documents(spark, []), untrained).collect() == []
     (row,) = grade_quality(numbered(spark, ["any text"]), untrained).collect()
     assert (row.expected_grade, row.tail_probability) == pytest.approx((1, 2 / 3), abs=0.01)
+
+
+def test_the_fit_follows_the_likelihood_of_each_document_and_its_finite_differences(monkeypatch):
+    rng, grades, objectives = random.Random(5), np.arange(8) % 4, []
+    texts = [text_of_grade(rng, grade, 6) for grade in grades]
+    monkeypatch.setattr(quality, "minimize", lambda objective, start: objectives.append(objective) or start)
+    size = 3 + len(fit_ordinal(pa.array(texts), grades, 4, penalty=0.3).weights)
+    # The fit adds one featureless example of every grade.
+    rated = zip(texts + [""] * 4, [*grades, *range(4)])
+    examples = [(quality._features(pa.array([text])), grade) for text, grade in rated]
+    used = [0, 1, 2, *{3 + bucket for features, _ in examples for bucket in features.buckets}]
+
+    def loss(parameters: np.ndarray) -> float:
+        first, second, third = parameters[:3]
+        thresholds, total = np.cumsum([first, np.exp(second), np.exp(third)]), 0.15 * np.sum(parameters[used[3:]] ** 2)
+        for features, grade in examples:
+            score = sum(parameters[3 + bucket] * value for bucket, value in zip(features.buckets, features.values))
+            above = [1, *(1 / (1 + np.exp(threshold - score)) for threshold in thresholds), 0]
+            total -= np.log(above[grade] - above[grade + 1])
+        return total
+
+    point = np.zeros(size)
+    point[used] = np.random.default_rng(0).normal(size=len(used))
+    value, gradient = objectives[0](point)
+    assert value == pytest.approx(loss(point))
+    slopes = [(loss(point + 1e-7 * (np.arange(size) == at)) - loss(point)) / 1e-7 for at in used]
+    assert gradient[used] == pytest.approx(slopes, abs=1e-4)

@@ -4,6 +4,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -79,17 +80,29 @@ def test_toxicity_agrees_with_held_out_labels_and_never_reads_them(spark, data_d
     held_out = labelled.filter(labelled["held_out"])
     predicted, toxic = held_out["predicted"].to_numpy(), held_out["toxic"].to_numpy()
     assert 2 * (predicted & toxic).sum() / (predicted.sum() + toxic.sum()) >= 0.75
+    assert queries.TOXIC_FROM not in scores["language_threshold"].to_pylist()
+
+
+def article_text(page: dict) -> str:
+    parts = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page["html"], re.S)[1])
+    return "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
 
 
 def test_page_texts_are_the_blocks_of_each_article(spark, data_dir):
-    expected = []
-    for page in pq.read_table(f"{data_dir}/pages.parquet").sort_by("page_id").to_pylist():
-        parts = re.split(r"<[^>]*>", re.search(r"<article>(.*)</article>", page["html"], re.S)[1])
-        text = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
-        expected.append((page["page_id"], page["url"], text, len(text)))
+    pages = pq.read_table(f"{data_dir}/pages.parquet").sort_by("page_id").to_pylist()
+    expected = [(page["page_id"], page["url"], text := article_text(page), len(text)) for page in pages]
     assert sorted(map(tuple, queries.page_texts(spark, data_dir).collect())) == expected
 
 
+def test_the_articles_are_found_without_any_telling_tag_or_class(spark, data_dir, tmp_path):
+    pages = pq.read_table(Path(data_dir).with_name("sf0.1") / "pages.parquet").sort_by("page_id").to_pylist()
+    telling = re.compile(r"<(/?)(nav|article|footer|div)\b[^>]*>")
+    plain = [page | {"html": telling.sub(r"<\1div>", page["html"])} for page in pages]
+    pq.write_table(pa.Table.from_pylist(plain), tmp_path / "pages.parquet")
+    found = sorted(queries.page_texts(spark, str(tmp_path)).collect())
+    assert sum(row.text == article_text(page) for row, page in zip(found, pages, strict=True)) == len(pages)
+
+
 def test_the_source_mix_meets_weights_of_one_two_and_three(spark, data_dir, texts):
     sources = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")["source"].to_pylist()
     rows, sizes, taken = sorted(queries.source_mix(spark, data_dir).collect()), Counter(), Counter()

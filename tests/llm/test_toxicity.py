@@ -1,13 +1,15 @@
 """The "abuse" in these texts is made-up words."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from changescope.llm import text_cnn
 from changescope.llm.text_cnn import CnnSettings, train_cnn
-from changescope.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
+from changescope.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, out_of_fold_scores, score_toxicity
 from tests.llm.corpus import column, documents, numbered, prose, words
 
 LABELS = "doc_id long, toxic int"
@@ -56,14 +58,65 @@ def test_odd_rows_and_abuse_at_the_end_of_a_very_long_text(spark, model):
     assert 0 <= scores[0] == scores[1] == scores[2] < 0.3 <= scores[3] <= 1 and scores[4] == scores[5] < 0.3
 
 
-def test_each_language_gets_the_threshold_between_its_own_classes(spark):
-    levels = [("de", 0.1, 0), ("de", 0.2, 1), ("fr", 0.6, 0), ("fr", 0.8, 1), (None, 0.2, 0), (None, 0.4, 1)] * 10
-    rows = [(number, *level) for number, level in enumerate([*levels, ("es", 0.1, 0), ("es", 0.9, 1)])]
+@pytest.mark.parametrize("pooled_examples", [0, 10])
+def test_a_language_moves_from_the_pooled_threshold_to_the_one_between_its_own_classes(spark, pooled_examples):
+    pairs = {"de": (0.1, 0.2, 9), "fr": (0.6, 0.8, 10), "es": (0.1, 0.9, 1), None: (0.3, 0.5, 200)}
+    levels = [(lang, scores[label], label) for lang, (*scores, count) in pairs.items() for label in (0, 1) * count]
+    rows = [(number, *level) for number, level in enumerate([*levels, ("it", 0.1, 0)])]
     scored = spark.createDataFrame(rows, "doc_id long, lang string, score double, toxic int")
-    flagged = flag_toxic(scored.selectExpr("*", "9 AS threshold"), calibrate_thresholds(scored, scored)).collect()
+    calibrated = calibrate_thresholds(scored, scored, pooled_examples)
+    flagged = flag_toxic(scored.selectExpr("*", "9 AS threshold"), calibrated, default=0.45).collect()
+    expected = {
+        lang: (count * (low + high) / 2 + pooled_examples * 0.4) / (count + pooled_examples)
+        for lang, (low, high, count) in pairs.items()
+    }
     thresholds = {row.lang: row.threshold for row in flagged}
-    assert thresholds == pytest.approx({"de": 0.15, "fr": 0.7, "es": 0.3, None: 0.3}, abs=0.001)
-    assert len(flagged) == len(rows) and all(row.flagged == row.toxic for row in flagged)
+    assert thresholds == pytest.approx(expected | {"it": 0.4, None: 0.45}, abs=0.001) and len(flagged) == len(rows)
+    assert pooled_examples or all(row.flagged == row.toxic for row in flagged)
+
+
+def test_an_out_of_fold_score_does_not_depend_on_the_labels_of_its_own_text(spark):
+    rng = random.Random(5)
+    texts = [text_with(rng, 3 * (number % 3 == 0)) for number in range(60)] * 2
+
+    def scores(flipped):
+        labels = spark.createDataFrame([(n, int((n % 3 == 0) != (n in flipped))) for n in range(120)], LABELS)
+        return column(out_of_fold_scores(numbered(spark, texts), labels, 2, replace(SMALL, steps=20)), "score")
+
+    honest, misled = scores(()), scores((1, 61))
+    assert len(honest) == 120 and honest != misled and honest[1] == misled[1] == misled[61]
+
+
+def looped_probability(model, text: str) -> float:
+    buckets = text_cnn._buckets(pa.array(text.split()), len(model.embeddings))
+    vectors, logit = [model.embeddings[rows].mean(axis=0) for rows in buckets], model.bias[0]
+    for taps, bias, weights in zip(model.filters, model.filter_biases, model.weights):
+        responses = {sum(tap @ vector for tap, vector in zip(taps, vectors[at:])) for at in range(len(vectors))}
+        logit += sum(weight * max(peak + bias, 0) for weight, peak in zip(weights, sorted(responses, reverse=True)))
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_and_gradients_equal_a_looped_network_and_its_finite_differences():
+    rng, labels = random.Random(6), np.array([0, 1, 1, 0])
+    texts = [prose(rng, count) for count in (1, 2, 7, 12)]
+    settings = CnnSettings(buckets=64, dimensions=3, filters_per_width=1, word_dropout=0)
+    trainer, noise = text_cnn._Trainer(pa.array(texts), labels, settings), np.random.default_rng(0)
+    parts = [noise.normal(size=part.shape) for part in vars(trainer.model).values()]
+    parts[1] *= trainer.model.filters != 0
+    trainer.model = model = text_cnn.TextCnn(*parts)
+    probabilities = [looped_probability(model, text) for text in texts]
+    assert model.score(pa.array(texts)).to_pylist() == pytest.approx(probabilities, rel=1e-5)
+
+    def loss() -> float:
+        return -np.mean([np.log(abs(1 - y - looped_probability(model, text))) for text, y in zip(texts, labels)])
+
+    (rows, by_row, *dense), by_embedding, before = trainer.gradients(np.arange(4)), np.zeros_like(parts[0]), loss()
+    by_embedding[rows] = by_row
+    for part, gradient in zip(parts, [by_embedding, *dense], strict=True):
+        for at in zip(*np.nonzero(part)):
+            part[at] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(np.reshape(gradient, part.shape)[at], abs=1e-5)
+            part[at] -= 1e-7
 
 
 def test_empty_tables(spark):
