@@ -127,7 +127,7 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = 3600) -> DataFrame
 
     stored = "http_headers AS original_headers", "payload_digest AS original_digest", "payload"
     originals = sieve(records.selectExpr(f"{_RESPONSE} AS value", *stored), links, ["value"])
-    originals = materialize(originals.distinct(), "originals")
+    originals = materialize(originals.distinct(), "originals", compression="zstd")
     outcome = (
         F.when(F.expr("key IS NULL OR at IS NULL"), "unplaced")
         .when(F.col("value").isNull(), "no_earlier_response")

@@ -56,7 +56,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row of ``file`` and raw ``record`` for each record in the WARC files at ``path``, a folder or a glob.
 
     A gzip stream cannot be split, so a task holds one file as it is stored, which Spark limits to 2 GB, and inflates
-    it a record at a time.
+    it a record at a time. An empty folder gives an empty table.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,6 +75,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(emit, "file string, record binary")
 
 
+def write_warc(raw: DataFrame, path: str, record_col: str = "record") -> None:
+    """Write raw records to a new folder, as one gzipped WARC file per task. Nulls and other columns are left out."""
+    records = raw.select(F.col(record_col).cast("string")).dropna()
+    records.write.text(path, compression="gzip", lineSep=_BLANK_LINE)
+
+
 def header(block: Column | str, name: str) -> Column:
     """The first value of a field, whatever its case, in a block of header lines; null if it is absent or empty."""
     return F.nullif(F.btrim(F.regexp_extract(block, rf"(?imd)^{name}:(.*)", 1), F.lit(" \t\r")), F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changescope.llm.revisits import resolve_revisits
 from changescope.llm.urls import canonical_url
-from changescope.llm.warc import parse_records, read_warc, split_records
+from changescope.llm.warc import parse_records, read_warc, split_records, write_warc
 
 URL = "http://example.org/a"
 NOT_MODIFIED = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/server-not-modified"
@@ -62,6 +62,13 @@ def test_plain_and_gzipped_files_make_the_round_trip(spark, tmp_path):
     ]
 
 
+def test_written_records_are_read_back_byte_for_byte(spark, tmp_path):
+    records = [response(f"r{n}", n, body=body) for n, body in enumerate([b"", bytes(range(256)), b"\r\n\r\n"] * 2)]
+    write_warc(spark.createDataFrame([(raw,) for raw in [*records, None]], "record binary"), str(tmp_path / "out"))
+    assert sorted(row.record for row in read_warc(spark, str(tmp_path / "out")).collect()) == sorted(records)
+    assert all(file.read_bytes().startswith(b"\x1f\x8b") for file in tmp_path.glob("out/part-*"))
+
+
 def test_a_file_that_breaks_off_yields_its_last_record_in_part():
     whole, last = response("a", 0), response("b", 1, body=random.Random(0).randbytes(50_000))
     first, part = split_records(gzip.compress(whole + b"\r\n\r\n" + last)[:-20_000])
@@ -126,5 +133,15 @@ def test_only_permitted_headers_are_updated(spark):
     assert row.http_headers.split("\r\n") == merged
 
 
+def test_a_very_long_payload_is_handed_on_whole(spark):
+    body = random.Random(1).randbytes(12_000_000)
+    (row,) = resolve(spark, [response("full", 1, "ETag: x", body=body), revisit("again", 2, "ETag: x")])
+    assert row.payload == body
+
+
+def test_an_empty_folder_has_no_records(spark, tmp_path):
+    assert resolve_revisits(parse_records(read_warc(spark, str(tmp_path)))).collect() == []
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert resolve(spark, []) == []
