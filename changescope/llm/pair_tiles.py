@@ -3,6 +3,8 @@
 The matrix of all pairs is cut into square tiles, and a pair's key is its tile followed by its cell in that tile. Small
 ids are frequent, so most pairs fall into the few tiles at the origin. A well-filled tile is counted with one dense
 ``bincount``. All the others are kept as sorted coordinates with counts, which costs nothing for an empty cell.
+
+Tasks exchange their counts tile by tile. Those at the origin travel in strips of a few rows, so no one task gets them.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ import pyarrow as pa
 from changescope.llm.arrays import lengths_of, list_array
 
 ID_BITS = 31
-TILES = "tile long, cells array<int>, counts array<long>"
+STRIPS = "strip long, cells array<int>, counts array<long>"
 
 _SIDE_BITS = 10
 _CELL_BITS = 2 * _SIDE_BITS
 _COLUMN_BITS = ID_BITS - _SIDE_BITS
+_STRIP_BITS = _SIDE_BITS + 3
+_CROWDED_TILES_PER_SIDE = 4
 # From this many entries on, sweeping all the cells of a tile is cheaper than sorting. It changes no count.
 _DENSE_ENTRIES = 1 << _CELL_BITS - 3
 _PROBE_STEP = 64
@@ -97,12 +101,13 @@ def count_occurrences(occurrences: Iterable[np.ndarray]) -> Iterator[Counts]:
         yield count_keys(*_joined(pieces))
 
 
-def tile_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """The result of :func:`count_keys` as one row of :data:`TILES` per tile."""
-    offsets = np.append(_run_starts(keys >> _CELL_BITS), len(keys))
-    cells = list_array(offsets, _low(keys, _CELL_BITS).astype(np.int32))
-    tiles = keys[offsets[:-1]] >> _CELL_BITS
-    return pa.record_batch({"tile": tiles, "cells": cells, "counts": list_array(offsets, counts)})
+def strip_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """The result of :func:`count_keys` as one row of :data:`STRIPS` per strip or whole tile, named by its first key."""
+    bits = np.where(np.maximum(*pair_ids(keys)) >> _SIDE_BITS < _CROWDED_TILES_PER_SIDE, _STRIP_BITS, _CELL_BITS)
+    strips = keys >> bits << bits
+    offsets = np.append(_run_starts(strips), len(keys))
+    cells = list_array(offsets, (keys - strips).astype(np.int32))
+    return pa.record_batch({"strip": strips[offsets[:-1]], "cells": cells, "counts": list_array(offsets, counts)})
 
 
 def _entries(batch: pa.RecordBatch) -> Iterator[Counts]:
@@ -110,12 +115,12 @@ def _entries(batch: pa.RecordBatch) -> Iterator[Counts]:
     starts = _run_starts(np.cumsum(lengths) >> _CELL_BITS).tolist()
     for start, end in zip(starts, [*starts[1:], len(batch)]):
         rows = batch[start:end]
-        tiles = np.repeat(rows["tile"].to_numpy(), lengths[start:end])
-        yield tiles << _CELL_BITS | rows["cells"].flatten().to_numpy(), rows["counts"].flatten().to_numpy()
+        strips = np.repeat(rows["strip"].to_numpy(), lengths[start:end])
+        yield strips + rows["cells"].flatten().to_numpy(), rows["counts"].flatten().to_numpy()
 
 
-def merge_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
-    """Add up rows of :data:`TILES` that are sorted by tile. Only the tile being read is carried from pass to pass."""
+def merge_strips(batches: Iterable[pa.RecordBatch]) -> Iterator[Counts]:
+    """Add up rows of :data:`STRIPS` that come in order. Only the tile being read is carried from pass to pass."""
     unfinished: list[Counts] = []
     for pieces in _in_passes(piece for batch in batches for piece in _entries(batch)):
         keys, counts = count_keys(*_joined(unfinished + pieces))

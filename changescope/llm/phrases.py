@@ -30,7 +30,7 @@ from changescope.sources.scratch import materialize, scratch_folder, scratch_sco
 # With these two bounds a broadcast ranking has at most 40 MiB. They change the plan, never the result.
 BROADCAST_RANKS = 1 << 19
 _BROADCAST_KEY_BYTES = 64
-# The partial counts of more tasks than this are added up in two steps, because every task has the tile at the origin.
+# The partial counts of more tasks than this are added up in two steps, because they all have the first strips.
 TASKS_PER_MERGE = 512
 
 # Stands between codes that are no neighbours.
@@ -111,10 +111,7 @@ def _without_loners(ranks: np.ndarray) -> np.ndarray:
 
 
 def _store_blocks(blocks: DataFrame) -> DataFrame:
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    path = f"{scratch_folder(blocks.sparkSession, 'blocks')}/rows"
-    numbered.write.options(**_FEW_BLOCKS).parquet(path)
-    return blocks.sparkSession.read.schema(numbered.schema).parquet(path)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks", **_FEW_BLOCKS)
 
 
 def _as_ranks(blocks: DataFrame, keys_of: KeysOf, ranking: DataFrame, broadcast_ranks: int) -> DataFrame:
@@ -150,30 +147,30 @@ def _as_ranks(blocks: DataFrame, keys_of: KeysOf, ranking: DataFrame, broadcast_
 
 def _count_tiles(batches: Batches) -> Batches:
     for counted in pair_tiles.count_occurrences(_neighbours(block)[0] for block in _blocks_in(batches)):
-        yield pair_tiles.tile_rows(*counted)
+        yield pair_tiles.strip_rows(*counted)
 
 
-def _merge_tiles(batches: Batches) -> Batches:
-    for counted in pair_tiles.merge_tiles(batches):
-        yield pair_tiles.tile_rows(*counted)
+def _merge_strips(batches: Batches) -> Batches:
+    for counted in pair_tiles.merge_strips(batches):
+        yield pair_tiles.strip_rows(*counted)
 
 
 def _keep_frequent(batches: Batches, min_count: int) -> Batches:
-    for keys, counts in pair_tiles.merge_tiles(batches):
+    for keys, counts in pair_tiles.merge_strips(batches):
         keys, counts = keys[counts >= min_count], counts[counts >= min_count]
         yield pa.record_batch([keys, counts, *pair_tiles.pair_ids(keys)], ["key", "count", "head", "tail"])
 
 
 def _frequent_pairs(blocks: DataFrame, min_count: int) -> DataFrame:
     """The pairs of neighbouring ranks, ``head`` and ``tail``, that occur at least ``min_count`` times."""
-    tiles = map_batches(blocks.select("codes"), _count_tiles, pair_tiles.TILES)
+    strips = map_batches(blocks.select("codes"), _count_tiles, pair_tiles.STRIPS)
     if len(blocks.inputFiles()) > TASKS_PER_MERGE:
-        lanes = tiles.withColumn("lane", F.expr(f"spark_partition_id() div {TASKS_PER_MERGE}"))
-        lanes = lanes.repartition("tile", "lane").sortWithinPartitions("tile")
-        tiles = map_batches(lanes, _merge_tiles, pair_tiles.TILES)
-    by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
+        lanes = strips.withColumn("lane", F.expr(f"spark_partition_id() div {TASKS_PER_MERGE}"))
+        lanes = lanes.repartition("strip", "lane").sortWithinPartitions("strip")
+        strips = map_batches(lanes, _merge_strips, pair_tiles.STRIPS)
+    by_strip = strips.repartition("strip").sortWithinPartitions("strip")
     keep = partial(_keep_frequent, min_count=min_count)
-    return materialize(map_batches(by_tile, keep, "key long, count long, head long, tail long"), "frequent-pairs")
+    return materialize(map_batches(by_strip, keep, "key long, count long, head long, tail long"), "frequent-pairs")
 
 
 def _ranked(phrases: DataFrame) -> DataFrame:

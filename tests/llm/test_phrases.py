@@ -87,7 +87,7 @@ def test_dense_and_sparse_tiles_add_up_across_passes(monkeypatch):
     monkeypatch.setattr(pair_tiles, "_DENSE_ENTRIES", 1000)
     left, right = np.minimum(np.random.default_rng(0).zipf(1.15, (2, 60_000)), 2**31) - 1
     partial = pair_tiles.count_occurrences(np.array_split(pair_tiles.pair_keys(left, right), 40))
-    rows = pa.Table.from_batches([pair_tiles.tile_rows(*counted) for counted in partial]).sort_by("tile")
-    merged = [zip(*pair_tiles.pair_ids(keys), counts) for keys, counts in pair_tiles.merge_tiles(rows.to_batches(3))]
+    rows = pa.Table.from_batches([pair_tiles.strip_rows(*counted) for counted in partial]).sort_by("strip")
+    merged = [zip(*pair_tiles.pair_ids(keys), counts) for keys, counts in pair_tiles.merge_strips(rows.to_batches(3))]
     expected = [(*pair, count) for pair, count in Counter(zip(left, right)).items()]
     assert sorted(entry for entries in merged for entry in entries) == sorted(expected)
