@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,12 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def row_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where :func:`slices` cuts one of its columns."""
+    cuts = accumulate(map(len, slices(batch[column], size)), initial=0)
+    return (batch[start:end] for start, end in pairwise(cuts))
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings laid end to end, and their offsets. Null counts as empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")

@@ -17,18 +17,22 @@ so what the markup does say about a branch weighs on its importance too.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from changescope.llm.frames import attach, map_slices, spare_name, valid_text
+from changescope.llm.arrays import Words, hash_strings, row_slices
+from changescope.llm.frames import SLICE_BYTES, attach, map_batches, map_slices, spare_name, valid_text
 from changescope.llm.outline import ARTICLE, SUSPECT, UNMARKED, outline
 from changescope.llm.urls import host
 from changescope.operators.sieve import sieved_join
+from changescope.operators.skew import MAX_HOT_KEYS
 from changescope.sources.scratch import materialize
 
 _BRANCH = pa.struct(
@@ -44,6 +48,8 @@ _BRANCH = pa.struct(
 _OUTLINE = pa.struct({"branches": pa.list_(_BRANCH), "texts": pa.list_(pa.string()), "owners": pa.list_(pa.int32())})
 # Keeps the ratio of two content importances near 1 where both are near 0, as on a host whose pages are all alike.
 _SMOOTHING = 0.02
+# The words of a large site's nodes are dealt out to one task for each this many pages.
+_PAGES_PER_SHARD = 500
 
 
 @dataclass(frozen=True)
@@ -147,6 +153,39 @@ def _page_counts(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("weight").alias("pages")).where("pages > 0")
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many pages each word of a node occurs, as two compact lists for each shard of its words."""
+    for rows in (rows for batch in batches for rows in row_slices(batch, "text", 2 * SLICE_BYTES)):
+        words = Words.split(rows["text"])
+        hashes = (hash_strings(words.distinct) >> np.uint64(33)).astype(np.int64)[words.codes]
+        owners, hashes = np.divmod(np.unique(np.repeat(np.arange(len(rows)) << 31, words.counts) | hashes), 1 << 31)
+        uses = pa.table(rows.select(["node", "weight"]).take(owners)).append_column("word", pa.array(hashes, "int32"))
+        uses = uses.append_column("shard", pa.array(hashes % rows["shards"].to_numpy()[owners]))
+        counts = uses.group_by(["node", "shard", "word"], use_threads=False).aggregate([("weight", "sum")])
+        lists = counts.group_by(["node", "shard"], use_threads=False)
+        yield from lists.aggregate([("word", "list"), ("weight_sum", "list")]).to_batches()
+
+
+def _content_entropy(pages: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The mean entropy of each node's words. A word that occurs on n pages has an entropy of ln(n)."""
+    sizes = outlines.groupBy("site").agg(F.ceil(F.count("*") / _PAGES_PER_SHARD).alias("shards"))
+    large_sites = F.broadcast(sizes.where("shards > 1").orderBy(F.desc("shards"), "site").limit(MAX_HOT_KEYS))
+    own_texts = "transform(branches.blocks, own -> array_join(transform(own, block -> texts[block]), ' '))"
+    texts = (
+        pages.join(large_sites, "site", "left")
+        .selectExpr("site", "weight", "shards", f"inline(arrays_zip(branches.path, {own_texts})) AS (path, text)")
+        .selectExpr("xxhash64(site, path) AS node", "nvl(shards, 1) AS shards", "weight", "text")
+        .where("text != ''")
+    )
+    counts = (
+        map_batches(texts, _count_words, "node long, shard long, word_list array<int>, weight_sum_list array<long>")
+        .repartition("node", "shard")
+        .selectExpr("node", "shard", "inline(arrays_zip(word_list, weight_sum_list)) AS (word, weight)")
+    )
+    spread = _page_counts(counts, "node", "shard", "word")
+    return spread.groupBy("node").agg(F.expr("avg(ln(pages)) AS content_entropy"))
+
+
 def _novelty(branches: DataFrame) -> DataFrame:
     """The mean, over a node's distinct wordings by length, of one over the number of pages that show each piece."""
     wordings = materialize(_page_counts(branches, "node", "node_from_end", "pieces", "chars"), "wordings")
@@ -184,13 +223,8 @@ def style_tree(outlines: DataFrame) -> DataFrame:
             F.expr("try_divide(sum(link_chars), sum(chars)) AS link_share"),
         )
     )
-    own_texts = "transform(branches.blocks, own -> array_join(transform(own, block -> texts[block]), ' '))"
-    words = pages.selectExpr("site", "weight", f"inline(arrays_zip(branches.path, {own_texts})) AS (path, text)")
-    words = words.selectExpr("xxhash64(site, path) AS node", "weight", "explode(array_distinct(split(text, ' '))) word")
-    # A word that occurs on n pages has an entropy of ln(n).
-    spread = _page_counts(words.withColumn("word", F.hash("word")), "node", "word")
-    content = spread.groupBy("node").agg(F.expr("avg(ln(pages)) AS content_entropy"))
-    nodes = presentation.join(content, "node", "left").join(_novelty(branches.where("chars > 0")), "node", "full")
+    nodes = presentation.join(_content_entropy(pages, outlines), "node", "left")
+    nodes = nodes.join(_novelty(branches.where("chars > 0")), "node", "full")
     # Rounding hides the order in which tasks happened to add up the terms.
     measures = "style_entropy", "content_entropy", "link_share", "chars", "novelty"
     return nodes.withColumns({name: F.round(name, 9) for name in measures})

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changescope.llm import pair_tiles
-from changescope.llm.arrays import binaries_of, bytes_of, list_array, offsets_of, slices
+from changescope.llm.arrays import binaries_of, bytes_of, list_array, offsets_of, row_slices
 from changescope.llm.frames import SLICE_BYTES, map_batches, valid_text
 from changescope.operators.keyed import union_all
 from changescope.operators.ranking import number_rows
@@ -70,11 +70,8 @@ def _word_block(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
 
 
 def _word_blocks(batches: Batches) -> Batches:
-    for batch in batches:
-        start = 0
-        for texts in slices(batch["text"], SLICE_BYTES):
-            yield _word_block(texts, batch["lang"][start : start + len(texts)])
-            start += len(texts)
+    for rows in (rows for batch in batches for rows in row_slices(batch, "text", SLICE_BYTES)):
+        yield _word_block(rows["text"], rows["lang"])
 
 
 def _blocks_in(batches: Batches) -> Iterator[pa.StructScalar]:
