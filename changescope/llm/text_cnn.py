@@ -10,6 +10,7 @@ make a word look like another.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,38 @@ class TextCnn:
         return pa.array(self.output(peaks)[1])
 
 
+def _starting_embeddings(random: np.random.Generator, buckets: int, dimensions: int) -> np.ndarray:
+    return 0.01 * random.standard_normal((buckets, dimensions), np.float32)
+
+
+@dataclass(frozen=True)
+class PackedCnn:
+    """A network as it travels between tasks: without the many embeddings that are still the noise they began as."""
+
+    seed: int
+    first_dimension: np.ndarray
+    trained_rows: np.ndarray
+    trained_embeddings: np.ndarray
+    other_parts: list[np.ndarray]
+
+    @staticmethod
+    def of(network: TextCnn, seed: int) -> PackedCnn:
+        embeddings, *other_parts = vars(network).values()
+        noise = _starting_embeddings(np.random.default_rng(seed), *embeddings.shape)
+        rows = np.flatnonzero((embeddings[:, 1:] != noise[:, 1:]).any(axis=1))
+        return PackedCnn(seed, embeddings[:, 0].copy(), rows, embeddings[rows], other_parts)
+
+    @cached_property
+    def network(self) -> TextCnn:
+        shape = len(self.first_dimension), self.trained_embeddings.shape[1]
+        embeddings = _starting_embeddings(np.random.default_rng(self.seed), *shape)
+        embeddings[:, 0], embeddings[self.trained_rows] = self.first_dimension, self.trained_embeddings
+        return TextCnn(embeddings, *self.other_parts)
+
+    def score(self, texts: pa.Array) -> pa.Array:
+        return self.network.score(texts)
+
+
 def _evidence(words: Words, buckets: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
     """For each bucket, a cautious estimate from 0 to 1 of how surely it marks label 1.
 
@@ -152,7 +185,7 @@ class _Trainer:
         From a wholly random start the maxima fall on arbitrary words of long texts, which the network memorises.
         """
         settings = self._settings
-        embeddings = self._noise(0.01, settings.buckets, settings.dimensions)
+        embeddings = _starting_embeddings(self._random, settings.buckets, settings.dimensions)
         embeddings[:, 0] = _evidence(self._words, self._buckets, self._labels, settings.buckets)
         filters = self._noise(0.2, n_filters, max(settings.widths), settings.dimensions) * self._within_width
         weights = self._noise(0.2, n_filters, settings.maxima_per_filter)

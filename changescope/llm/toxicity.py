@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changescope.llm.frames import attach, fit_in_task, labelled_sample, map_slices, valid_text
-from changescope.llm.text_cnn import CnnSettings, TextCnn, train_cnn
+from changescope.llm.text_cnn import CnnSettings, PackedCnn, train_cnn
 from changescope.operators.keyed import union_all
 from changescope.operators.sieve import sieve
 from changescope.sources.scratch import materialize
@@ -19,8 +19,9 @@ def _known(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     return labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "label").where("label IN (0, 1)")
 
 
-def _fit(sample: DataFrame, settings: CnnSettings) -> TextCnn:
-    return TextCnn(**fit_in_task(sample, lambda texts, toxic: train_cnn(texts, toxic, settings)))
+def _fit(sample: DataFrame, settings: CnnSettings) -> PackedCnn:
+    parts = fit_in_task(sample, lambda texts, toxic: PackedCnn.of(train_cnn(texts, toxic, settings), settings.seed))
+    return PackedCnn(**parts)
 
 
 def fit_toxicity(
@@ -32,7 +33,7 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-) -> TextCnn:
+) -> PackedCnn:
     """Learn from ``labels``, which mark some ids 1 (toxic) or 0.
 
     The network is fitted on a sample of at most ``max_rows`` whole texts and ``max_bytes`` of text. Labels with a null
@@ -43,7 +44,7 @@ def fit_toxicity(
     return _fit(sample, settings)
 
 
-def score_toxicity(docs: DataFrame, model: TextCnn, text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: PackedCnn, text_col: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, which depends on the whole text and on nothing else. There is no shuffle.
 
     A null, empty or wordless text gets the score of a text in which no filter finds anything. Every row, repeated or

@@ -1,5 +1,6 @@
 """The "abuse" in these texts is made-up words."""
 
+import pickle
 import random
 from dataclasses import replace
 
@@ -43,6 +44,14 @@ def test_wider_filters_learn_word_order():
     assert np.mean((learned.score(texts[700:]).to_numpy() >= 0.5) == labels[700:]) >= 0.95
 
 
+def test_a_packed_network_is_small_and_unpacks_to_the_same():
+    rng, labels = random.Random(7), np.arange(40) % 2
+    network = train_cnn(pa.array([text_with(rng, 3 * label) for label in labels]), labels, replace(SMALL, steps=20))
+    sent = pickle.dumps(text_cnn.PackedCnn.of(network, SMALL.seed))
+    assert len(sent) < network.embeddings.nbytes / 4
+    np.testing.assert_equal(vars(pickle.loads(sent).network), vars(network))
+
+
 def test_a_score_does_not_depend_on_the_neighbouring_texts(model):
     rng = random.Random(3)
     texts = [text_with(rng, 1), prose(rng, 9000) + " graxba " + prose(rng, 9000), "", text_with(rng, 0)]
