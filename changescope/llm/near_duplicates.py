@@ -18,7 +18,7 @@ from changescope.llm.frames import document_key, map_slices, spare_name, valid_t
 from changescope.llm.shingles import MinHash
 from changescope.operators.columns import with_computed_once
 from changescope.operators.graph import connected_components
-from changescope.operators.keyed import first_per_key, union_all
+from changescope.operators.keyed import first_per_key
 from changescope.operators.sieve import sieve, sieved_join
 from changescope.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
@@ -139,13 +139,6 @@ def _decisions(docs: DataFrame, minhash: MinHash, max_paired: int, id_col: str,
         return store(rows, f"{result}/rows")
 
 
-def _decided_by_id(decisions: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop all versions of each of the ``ids`` if any is led by another id, and else none."""
-    decisions = decisions.withColumn("id", F.col("doc.id"))
-    led = decisions.join(ids, "id", "left_semi").groupBy("id").agg(F.expr("bool_or(component.id != id) AS is_led"))
-    return decisions.join(led, "id", "left").withColumn("is_dropped", F.coalesce("is_led", "is_dropped"))
-
-
 def find_near_duplicates(
     docs: DataFrame,
     minhash: MinHash = MinHash(),
@@ -176,22 +169,21 @@ def drop_near_duplicates(
     max_paired_bucket: int = MAX_PAIRED_BUCKET,
     id_col: str = "doc_id",
     text_col: str = "text",
-    other_versions: DataFrame | None = None,
+    known_copies: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one row of each component of :func:`find_near_duplicates`, with all its columns.
 
     It is the one with the smallest id. Among rows that share that id, hashes of the text and then of the other columns
     decide. Rows without words all stay, but for those that repeat both id and text.
 
-    ``other_versions`` has further texts, such as earlier ones, for some of the ids. They are linked like the others,
-    and a row also goes if another version of it is in a component with a smaller id.
+    ``known_copies`` has the ids of further rows that are to go. They still take part in the search.
     """
     key = spare_name(docs)
-    texts = union_all(rows.select(id_col, text_col) for rows in (docs, other_versions) if rows is not None)
-    decisions = _decisions(texts, minhash, max_paired_bucket, id_col, text_col)
-    decisions = decisions.withColumn("is_dropped", F.expr("doc != component"))
-    if other_versions is not None:
-        decisions = _decided_by_id(decisions, other_versions.select(F.col(id_col).alias("id")))
+    decisions = _decisions(docs, minhash, max_paired_bucket, id_col, text_col)
+    decisions = decisions.selectExpr("doc", "doc.id", "doc != component AS is_dropped")
+    if known_copies is not None:
+        known = known_copies.select(F.col(id_col).alias("id"), F.lit(True).alias("is_known"))
+        decisions = decisions.join(known, "id", "left").withColumn("is_dropped", F.coalesce("is_known", "is_dropped"))
     fates = decisions.groupBy(F.col("doc").alias(key)).agg(
         F.expr("bool_or(is_dropped) AS is_dropped"), F.expr("count(*) > 1 AS is_repeated")
     )

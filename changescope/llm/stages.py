@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from changescope.llm.decontamination import find_contamination
 from changescope.llm.inputs import DOCUMENT_COLUMNS, PIECE_BPE, read_table, tokenizer_file
 from changescope.llm.line_dedup import dedup_lines
-from changescope.llm.near_duplicates import drop_near_duplicates
+from changescope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from changescope.llm.pieces import encode_pieces
 from changescope.llm.quality import grade_quality
 from changescope.llm.queries import quality_model
-from changescope.operators.sieve import sieved_join
 from changescope.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -45,29 +44,30 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
     )
 
 
-def _earlier_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
-    """The id and text of each of the ``originals`` that is in ``docs`` with some of its lines taken out."""
+def _former_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ids in ``docs`` whose texts in ``originals`` are in one group of near duplicates with a smaller one's.
+
+    A document counts only if it is its original, or that with some lines taken out.
+    """
 
     def lines(rows: DataFrame, name: str) -> DataFrame:
         hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-        return rows.select("doc_id", hashes.alias(name), F.xxhash64("text").alias(f"{name}_hash"))
+        return rows.where(F.col("text").rlike(r"\S")).select("doc_id", hashes.alias(name)).distinct()
 
-    worded = docs.where(F.col("text").rlike(r"\S"))
-    versions = lines(worded, "left").distinct().join(lines(originals, "whole"), "doc_id")
-    shortened = versions.where("size(left) < size(whole) AND size(array_except(left, whole)) = 0")
-    shortened = materialize(shortened.select("doc_id", "whole_hash"), "shortened")
-    texts = originals.select("doc_id", "text", F.xxhash64("text").alias("whole_hash"))
-    return sieved_join(texts, shortened, shortened.columns, "left_semi").drop("whole_hash")
+    versions = lines(docs, "left").join(lines(originals, "whole"), "doc_id")
+    derived = versions.where("size(array_except(left, whole)) = 0")
+    groups = materialize(find_near_duplicates(originals).join(derived, "doc_id", "left_semi"), "former-groups")
+    return groups.join(groups.groupBy("component_id").agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_anti")
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of near duplicates. Texts without words are in no group.
 
-    Taking out repeated lines leaves of a near copy only the lines in which it differs. So a document that has lost
-    lines is also compared as the folder has it, and what remains of a copy goes with it.
+    Taking out repeated lines leaves of a near copy only the lines in which it differs. So the documents are grouped
+    twice, as they are and as the folder has them, and what remains of a copy goes too.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return drop_near_duplicates(docs, other_versions=_earlier_texts(docs, read_table(spark, data_dir, "documents")))
+    return drop_near_duplicates(docs, known_copies=_former_copies(docs, read_table(spark, data_dir, "documents")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
