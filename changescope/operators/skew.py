@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,28 @@ ROWS_PER_SHARD = 50_000
 # Bounds the broadcast. A key outside the heaviest 10,000 holds under 0.01% of the rows and is joined unsplit.
 MAX_HOT_KEYS = 10_000
 
+_SIZE = re.compile(r"(-?[\d.]+(?:e\+\d+)?) ?([kmgtpe]?)i?b?")
+_ESTIMATE = re.compile(r"Statistics\(sizeInBytes=([^,)]+)")
+
+
+def size_in_bytes(size: str) -> float:
+    """Read a size as Spark's settings and plans state it, such as ``-1``, ``10MB``, ``1.5 KiB`` or ``2.1E+22 B``."""
+    number, unit = _SIZE.fullmatch(size.strip().lower()).groups()
+    return float(number) * 1024 ** "bkmgtpe".index(unit or "b")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``, so a join broadcasts them."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return 0 <= rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Without one, they do not fit.
+
+    The estimate is read from the plan, so no job runs.
+    """
+    spark = rows.sparkSession
+    threshold = size_in_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if threshold < 0:
+        return False
+    [(plan,)] = spark.sql("EXPLAIN COST SELECT * FROM {rows}", rows=rows).collect()
+    estimate = _ESTIMATE.search(plan)
+    return estimate is not None and size_in_bytes(estimate[1]) <= threshold
 
 
 def salted_join(

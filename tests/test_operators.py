@@ -146,6 +146,29 @@ def test_a_salted_join_spreads_a_hot_key_and_null_keys(spark, as_if_large):
     assert sum(sizes) == 8_000 and max(sizes) < 2_000
 
 
+@pytest.mark.parametrize(
+    "size, expected",
+    [("-1", -1), ("4096b", 4096), ("10MB", 10 << 20), ("1.5 KiB", 1536), ("8.0 EiB", 1 << 63), ("2.1E+22 B", 2.1e22)],
+)
+def test_sizes_are_read_as_settings_and_plans_state_them(size, expected):
+    assert skew.size_in_bytes(size) == expected
+
+
+def test_only_rows_that_are_known_to_be_small_fit_a_broadcast(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "few"))
+    assert skew.fits_broadcast(spark.read.parquet(str(tmp_path / "few")).groupBy("id").count())
+    # Eight bytes a row, on either side of the default 10 MiB.
+    assert skew.fits_broadcast(spark.range(1_250_000))
+    assert not skew.fits_broadcast(spark.range(1_350_000))
+    assert skew.fits_broadcast(spark.range(10**12).limit(5))
+    of_unknown_size = spark.sparkContext.parallelize([(1,)]).toDF("id int")
+    assert not skew.fits_broadcast(of_unknown_size)
+
+
+def test_nothing_fits_a_broadcast_when_broadcasts_are_off(spark, as_if_large):
+    assert not skew.fits_broadcast(spark.range(1))
+
+
 def test_linked_groups_equal_a_union_find(spark, as_if_large):
     chance = random.Random(4)
     chain = chance.sample(range(1000, 2000), 70)
