@@ -120,7 +120,7 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, max_paired
 def _decisions(docs: DataFrame, minhash: MinHash, max_paired: int, id_col: str, text_col: str) -> DataFrame:
     """One stored row of ``(doc, n_shingles, component)`` per input row. The tables on the way there are discarded."""
     texts = docs.select(document_key(id_col, text_col).alias("doc"), valid_text(text_col).alias("text"))
-    fields = "struct<size: long, fingerprint: binary, signature: array<int>>"
+    fields = "struct<size: long, fingerprint: binary, signature: array<smallint>>"
     result = scratch_folder(docs.sparkSession, "near-duplicates")
     with scratch_scope():
         sketches = with_fields(texts, map_slices(F.col("text"), lambda: minhash.sketches, fields)).drop("text")

@@ -66,19 +66,23 @@ class MinHash:
             yield np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
     def _signature(self, shingles: np.ndarray) -> np.ndarray:
-        """The minimum under each function of the universal multiply-add-shift family."""
+        """The minimum under each function of the universal multiply-add-shift family, cut to its lowest 16 bits.
+
+        Equal minima stay equal, so no candidate is lost, and others rarely become so (Li and König, "b-Bit Minwise
+        Hashing", 2010).
+        """
         multipliers, increments = self._coefficients
         minima = np.full(self.n_hashes, np.iinfo(np.uint64).max, np.uint64)
         for start in range(0, len(shingles), _SHINGLES_PER_PASS):
             hashed = multipliers * shingles[start : start + _SHINGLES_PER_PASS]
             hashed += increments
             np.minimum(minima, hashed.min(axis=1), out=minima)
-        return (minima >> np.uint64(32)).astype(np.int32)
+        return (minima >> np.uint64(32)).astype(np.int16)
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """Each text's set ``size``, ``fingerprint`` (null for the empty set) and ``signature``."""
         sets = list(self._sets(texts))
-        minima = np.array([self._signature(shingles) for shingles in sets], np.int32).reshape(-1)
+        minima = np.array([self._signature(shingles) for shingles in sets], np.int16).reshape(-1)
         signatures = list_array(np.arange(len(sets) + 1) * self.n_hashes, minima)
         fields = [pa.array(map(len, sets), pa.int64()), _fingerprints(sets), signatures]
         return pa.StructArray.from_arrays(fields, ["size", "fingerprint", "signature"])

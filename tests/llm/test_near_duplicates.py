@@ -68,6 +68,13 @@ def test_signatures_agree_as_often_as_the_sets_are_alike():
     assert 0.5 < MinHash().min_agreements / MinHash().n_hashes < 0.6
 
 
+@pytest.mark.parametrize("length", [1, 300, 300_000])
+def test_signatures_of_unrelated_texts_hardly_agree_at_any_length(length):
+    texts = [" ".join(f"{letter}{number}" for number in range(length)) for letter in "abcd"]
+    signatures = np.array(MinHash().sketches(pa.array(texts)).field("signature").to_pylist())
+    assert max(np.sum(first == second) for first, second in combinations(signatures, 2)) <= 1
+
+
 def test_a_crowd_yields_one_pair_per_near_copy_and_none_for_a_shared_passage(spark):
     copies = [[*range(100), -node] for node in range(1, 201)]
     quoting = [[*range(1000, 1050), *range(node * 10_000, node * 10_000 + 40)] for node in range(1, 201)]
