@@ -20,6 +20,7 @@ from changescope.llm.near_duplicates import drop_near_duplicates, find_near_dupl
 from changescope.llm.pieces import encode_pieces
 from changescope.llm.quality import grade_quality
 from changescope.llm.queries import quality_model
+from changescope.operators.sieve import sieve
 from changescope.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -47,16 +48,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def _former_copies(docs: DataFrame, originals: DataFrame) -> DataFrame:
     """The ids in ``docs`` whose texts in ``originals`` are in one group of near duplicates with a smaller one's.
 
-    A document counts only if it is its original, or that with some lines taken out.
+    A document counts only if it is its original, or that with some lines taken out. One that is alone in its group
+    decides nothing, so its lines are not compared.
     """
+    groups = find_near_duplicates(originals)
+    grouped = groups.where("NOT kept").selectExpr("explode(array(doc_id, component_id)) AS doc_id")
 
     def lines(rows: DataFrame, name: str) -> DataFrame:
         hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-        return rows.where(F.col("text").rlike(r"\S")).select("doc_id", hashes.alias(name)).distinct()
+        texts = sieve(rows, grouped, ["doc_id"]).where(F.col("text").rlike(r"\S"))
+        return texts.select("doc_id", hashes.alias(name)).distinct()
 
     versions = lines(docs, "left").join(lines(originals, "whole"), "doc_id")
     derived = versions.where("size(array_except(left, whole)) = 0")
-    groups = materialize(find_near_duplicates(originals).join(derived, "doc_id", "left_semi"), "former-groups")
+    groups = materialize(groups.join(derived, "doc_id", "left_semi"), "former-groups")
     return groups.join(groups.groupBy("component_id").agg(F.min("doc_id").alias("doc_id")), "doc_id", "left_anti")
 
 

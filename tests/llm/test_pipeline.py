@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from changescope.llm.inputs import DOCUMENT_COLUMNS, PIECE_BPE, tokenizer_file
+from changescope.llm.stages import keep_one_per_group
 from tests.llm.corpus import prose, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,6 +47,17 @@ def test_each_stage_removes_its_case_and_clean_documents_arrive_encoded(spark, f
     assert all(row.n_chars == len(row.text) and row.token_ids == library.encode(row.text) for row in rows)
 
 
+def test_a_former_group_keeps_its_first_survivor_and_any_rewritten_text(spark, tmp_path):
+    def table(texts: dict[int, str]):
+        return spark.createDataFrame([(*row, None, None, None) for row in texts.items()], SCHEMA).coalesce(2)
+
+    ends = {id_: prose(random.Random(id_), 8) for id_ in range(1, 7)}
+    originals = {id_: f"{CLEAN[id_ > 4]}\n{end}" for id_, end in ends.items()} | {7: CLEAN[2]}
+    table(originals).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = table({2: ends[2], 3: ends[3], 4: CLEAN[3], 5: originals[5], 6: ends[6], 7: CLEAN[2]})
+    assert sorted(row.doc_id for row in keep_one_per_group(spark, docs, str(tmp_path)).collect()) == [2, 4, 5, 7]
+
+
 @pytest.mark.parametrize(
     ("name", "staying"),
     [
