@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changescope.operators.skew import fits_broadcast
+
 # The filter has one row of two longs for each 64-bit word in use, so this bounds its broadcast for any number of keys.
 FILTER_WORDS = 1 << 21
 
@@ -17,16 +19,16 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int =
     The wanted keys are folded into a blocked Bloom filter of at most ``words`` words, which is broadcast. At the
     default size it lets through under 1% of the other rows for ten million keys. With many more keys it lets more
     through, which costs time but never loses a row. ``wanted`` is read once more than without the filter.
+
+    Keys that are few enough to be broadcast are folded by one task, which gives the same filter without a shuffle.
     """
     hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     word = f"shiftrightunsigned({hashed}, 24) % {words}"
     bits = " | ".join(f"shiftleft(1L, CAST(shiftright({hashed}, {shift}) & 63 AS INT))" for shift in (0, 6, 12, 18))
-    bloom = (
-        wanted.select(*keys)
-        .to(rows.select(*keys).schema.toNullable())
-        .groupBy(F.expr(f"{word} AS _sieve_word"))
-        .agg(F.expr(f"bit_or({bits}) AS _sieve_bits"))
-    )
+    wanted = wanted.select(*keys).to(rows.select(*keys).schema.toNullable())
+    if fits_broadcast(wanted):
+        wanted = wanted.coalesce(1)
+    bloom = wanted.groupBy(F.expr(f"{word} AS _sieve_word")).agg(F.expr(f"bit_or({bits}) AS _sieve_bits"))
     return rows.join(F.broadcast(bloom), F.expr(f"{word} = _sieve_word AND (({bits}) & ~_sieve_bits) = 0"), "left_semi")
 
 
