@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changescope.llm.crowds import Crowd
+from changescope.llm.crowds import Crowd, Divide
 from changescope.llm.frames import document_key, map_slices, spare_name, valid_text, with_fields
 from changescope.llm.shingles import MinHash
 from changescope.operators.columns import with_computed_once
@@ -104,16 +104,22 @@ def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, max_paired
     sets = materialize(_candidate_sets(texts, nodes, buckets, minhash), "sets")
     crowd = Crowd(sets.where("is_crowded"), minhash.min_percent)
     pairs = materialize(_banded_pairs(buckets, sets, minhash).union(crowd.likely_pairs()), "pairs")
-    stars, is_merging = connected_components(_confirmed_links(pairs, sets, minhash.min_percent)), True
+
+    def connect(links: DataFrame) -> tuple[DataFrame, Divide]:
+        stars = materialize(connected_components(links), "stars")
+        return stars, crowd.between(stars.selectExpr("node.node", "component.node AS root"))
+
+    (stars, divide), is_merging = connect(_confirmed_links(pairs, sets, minhash.min_percent)), True
     for seed in count():
-        divide = crowd.between(stars.selectExpr("node.node", "component.node AS root"))
         is_last = not (is_merging and divide.is_costly())
         pairs = materialize(divide.all_pairs() if is_last else divide.promising_pairs(seed), "pairs")
         links = _confirmed_links(pairs, sets, minhash.min_percent)
-        if n_links := links.count():
-            stars = connected_components(stars.union(links))
+        n_links = links.count()
         if is_last:
+            stars = connected_components(stars.union(links)) if n_links else stars
             return stars.selectExpr("node.node", "component")
+        if n_links:
+            stars, divide = connect(stars.union(links))
         is_merging = n_links > _MIN_YIELD * pairs.count()
 
 
