@@ -1,13 +1,14 @@
 """What a load rewrites, what becomes of repeated landings, and how quarantined ones are recovered."""
 
 from pathlib import Path
+from unittest.mock import ANY
 
 import pyarrow.parquet as pq
 import pytest
 
 from changescope import Warehouse
 from changescope.jobs import collect
-from changescope.jobs.upkeep import seed_log
+from changescope.jobs.upkeep import backfill_fields, seed_log
 from changescope.plans import ingest
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.sources.quarantine import Quarantine
@@ -53,6 +54,34 @@ def test_a_correction_rewrites_only_the_file_that_holds_its_name(spark, warehous
     assert values(warehouse.log.read(), "id") == list(range(1, 801))
 
 
+def test_scattered_corrections_write_only_their_own_rows_until_a_shard_has_many(spark, tmp_path):
+    def correct(*corrections):
+        load(warehouse, *(landing(n, repo, on, {"stargazers_count": n}) for n, repo, on in corrections))
+        return values(warehouse.log.read().where("stars > 0"), "id", "stars")
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    seed_log(log(spark, [*(seen(repo, on) for on in (1, 2) for repo in range(200)), seen(7, 1)]), warehouse.log)
+    before = rows_per_file(warehouse)
+    assert correct((5, 7, 1), (6, 8, 2), (7, 300, 2)) == [(8, 5), (209, 6), (ANY, 7)]
+    assert correct((4, 7, 1), (6, 8, 2), (9, 300, 2)) == [(8, 5), (209, 6), (ANY, 9)]
+    amended = rows_per_file(warehouse)
+    assert before.items() <= amended.items() and sum(amended.values()) == 401 + 5
+    assert [warehouse.log.read([day(on)]).count() for on in (1, 2)] == [200, 201]
+    with pytest.raises(ValueError, match="holds the source"):
+        backfill_fields(warehouse.log.read(), warehouse.log.path)
+    assert correct((10, 0, 2)) == [(8, 5), (201, 10), (209, 6), (ANY, 9)]
+    assert [rows for file, rows in rows_per_file(warehouse).items() if str(day(2)) in str(file)] == [201]
+
+
+def test_corrections_beyond_the_bound_on_amendments_rewrite_their_shards(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("changescope.sources.log.MAX_AMENDMENTS", 1)
+    warehouse = Warehouse(spark, str(tmp_path))
+    seed_log(log(spark, [seen(repo, on) for on in (1, 2) for repo in range(100)]), warehouse.log)
+    load(warehouse, *(landing(on, 0, on, {"stargazers_count": on}) for on in (1, 2)))
+    assert sorted(rows_per_file(warehouse).values()) == [1, 100, 100]
+    assert values(warehouse.log.read().where("repo_full_name = 'org/repo0'"), "id", "stars") == [(1, 1), (101, 2)]
+
+
 def test_a_growing_date_splits_its_shards_even_across_a_stop(warehouse, monkeypatch, as_if_large):
     def batch(number, repos):
         return [landing(1000 * number + repo, repo, 1, {"stargazers_count": number}) for repo in repos]
