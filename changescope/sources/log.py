@@ -15,11 +15,13 @@ import json
 from bisect import bisect_right
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changescope.operators.packing import repartition_packed
 from changescope.operators.payloads import with_json_object
 from changescope.sources.journal import Journal
 from changescope.sources.schemas import IDENTIFIED_LOG, IDENTITY, LOG_WRITES, OBSERVATIONS, STORED_LOG, TableSchema
@@ -31,7 +33,10 @@ ROWS_PER_SHARD = 200_000
 ROWS_PER_AMENDMENT = 50
 # Bounds the keys that a reader broadcasts. Corrections beyond it rewrite their shards.
 MAX_AMENDMENTS = 1_000_000
+# So many whole observations can be sorted in a task's memory.
+ROWS_PER_TASK = 125_000
 
+_DAYS_PER_TASK = 16
 _SLOTS = 1024
 _SLOT = f"int(pmod(xxhash64(repo_full_name), {_SLOTS}))"
 _SHARDS = TableSchema("shards", f"{DAY} date, shard int, end int")
@@ -172,8 +177,9 @@ class ObservationLog(PartitionedTable):
         self._files.write_text(note, str(highest + count))
         return highest
 
-    def _for_storage(self, rows: DataFrame) -> DataFrame:
-        rows = super()._for_storage(self._split(self.schema.conform(rows)))
+    def _for_storage(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        rows = self.schema.conform(self._split(self.schema.conform(rows)))
+        rows = deal_for_writing(rows, self._levels) if is_whole else super()._for_storage(rows, is_whole)
         rows = rows.withColumn("unread", F.expr("nvl2(api_identity, NULL, raw_repo_payload)"))
         identity = "coalesce(api_identity, struct(payload.id, payload.full_name)) AS api_identity"
         rows = with_json_object(rows, "unread", IDENTITY, "payload")
@@ -192,6 +198,27 @@ class ObservationLog(PartitionedTable):
         return rows.join(F.broadcast(overfull), [DAY, "shard"], "left").withColumn("shard", shard)
 
 
+def deal_for_writing(observations: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Deal a whole log out to the tasks that write it by the columns ``folders``, of which the date is the first.
+
+    An observation mostly repeats that of the day before, so shuffled by date alone it would hardly compress. Each task
+    gets a range of slots over a span of dates instead, and a name's days travel side by side. All tasks get equally
+    many rows, also if one name has most. The names and dates of ``observations`` are read three times.
+    """
+    total = observations.count()
+    if total <= ROWS_PER_TASK:
+        return observations.hint("rebalance", *folders)
+    tasks = max(ceil(total / ROWS_PER_TASK), observations.sparkSession.sparkContext.defaultParallelism)
+    span = f"nvl(unix_date({DAY}), 0) div {_DAYS_PER_TASK}"
+    rows = observations.withColumn("_cell", F.expr(f"({span}) * {_SLOTS} + {_SLOT}"))
+    # At most one row for each slot of each span.
+    sizes = rows.groupBy("_cell").agg(F.expr("count(*) AS _size"))
+    cells = sizes.selectExpr("*", "sum(_size) OVER (ORDER BY _cell) - _size AS _start")
+    task = F.expr(f"int((_start + pmod(xxhash64(id), _size)) * {tasks} div {total})")
+    rows = rows.join(F.broadcast(cells), "_cell").select(*observations.columns, task.alias("_task"))
+    return repartition_packed(rows, tasks, "_task", ["repo_full_name", DAY])
+
+
 def read_log(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
     """The stored observations from ``since`` through ``until``. Files of other dates are not opened."""
     return OBSERVATIONS.conform(ObservationLog(spark, path).read().where(F.col(DAY).between(since, until)))

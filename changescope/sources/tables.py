@@ -77,7 +77,8 @@ class PartitionedTable:
         own = (f"{self.partition}=", "_", ".")
         if foreign := [name for name in self._files.names_in(self.path) if not name.startswith(own)]:
             raise FileExistsError(f"{self.path} holds {foreign[0]}, so it is not a table by {self.partition}")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        writer = self._writer(rows, is_whole=True)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def prepare(self) -> None:
         """Make the table ready for an update: create it, and complete a rewrite that an earlier run left half done."""
@@ -103,10 +104,10 @@ class PartitionedTable:
         self.write_partitions(self.spark.read.schema(self.schema.ddl).parquet(f"{pending}/rows"))
         self._files.move(f"{pending}/_READY", f"{pending}/_APPLIED")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._for_storage(rows).write.option("compression", "zstd").partitionBy(*self._levels)
+    def _writer(self, rows: DataFrame, is_whole: bool = False) -> DataFrameWriter:
+        return self._for_storage(rows, is_whole).write.option("compression", "zstd").partitionBy(*self._levels)
 
-    def _for_storage(self, rows: DataFrame) -> DataFrame:
+    def _for_storage(self, rows: DataFrame, is_whole: bool) -> DataFrame:
         # A rebalance gives small partitions one file each and splits large ones over many tasks.
         return self.schema.conform(rows).hint("rebalance", *self._levels)
 

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -41,3 +41,20 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def shuffled_bytes(spark: SparkSession) -> Callable[[Callable[[], object]], int]:
+    """A function that runs an action and tells how many bytes it has shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    def measure(action: Callable[[], object]) -> int:
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure

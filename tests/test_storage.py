@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -116,6 +117,22 @@ def test_a_copy_replaces_the_last_one_and_keeps_every_value(spark, tmp_path):
     assert values(read_log(spark, warehouse.log.path, day(2), day(3))) == values(given.observations.where("id = 2"))
 
 
+@pytest.fixture
+def repetitive_log(spark, monkeypatch):
+    """A log too large for one task, in no order, in which 32 days repeat 2,000 bytes of notes for each of 50 names."""
+    monkeypatch.setattr("changescope.sources.log.ROWS_PER_TASK", 400, raising=False)
+    chance = random.Random(1)
+    notes = [chance.randbytes(1000).hex() for _ in range(50)]
+    rows = [seen(repo, on, latest_release_body=text) for on in range(32) for repo, text in enumerate(notes)]
+    return sources(spark, chance.sample(rows, len(rows))).observations.coalesce(1)
+
+
+def test_storing_a_log_does_not_shuffle_what_repeats_daily_in_full(spark, tmp_path, repetitive_log, shuffled_bytes):
+    log = Warehouse(spark, str(tmp_path)).log
+    assert 0 < shuffled_bytes(lambda: upkeep.seed_log(repetitive_log, log)) < 32 * 50 * 2000 / 3
+    assert values(read_log(spark, log.path, day(0), day(31))) == values(repetitive_log)
+
+
 def test_a_stored_log_is_staged_without_reading_its_payloads(spark, tmp_path, capsys):
     given = sources(spark, [seen(1, 1, "new/name"), seen(None, 1), seen(2, 2, raw_repo_payload='{"id": 2')])
     warehouse = Warehouse(spark, str(tmp_path))
