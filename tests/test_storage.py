@@ -168,3 +168,8 @@ def test_backfilling_a_backfilled_log_changes_nothing(spark, tmp_path):
         (3, None, False, None, None, None),
     ]
     assert values(upkeep.backfill_fields(once, str(tmp_path / "twice"))) == values(once)
+
+
+def test_a_backfill_does_not_shuffle_what_repeats_daily_in_full(spark, tmp_path, repetitive_log, shuffled_bytes):
+    assert 0 < shuffled_bytes(lambda: upkeep.backfill_fields(repetitive_log, str(tmp_path))) < 32 * 50 * 2000 / 3
+    assert values(spark.read.parquet(str(tmp_path)), *repetitive_log.columns) == values(repetitive_log)
