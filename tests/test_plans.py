@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether they still work on a very large log."""
 
+import random
 import re
 
 import pytest
@@ -8,6 +9,7 @@ from changescope import ChangeModel, Sources
 from changescope.plans import ingest
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.queries import catalog
+from tests import builders
 
 # The JVM never compiles a longer method to machine code.
 JIT_LIMIT_BYTES = 8_000
@@ -77,3 +79,17 @@ def test_the_hot_loops_are_short_enough_to_be_compiled(sources, stored, explaine
     writes = ingest.latest_writes(ingest.inspect_payloads(sources.landed, normalize_watchlist(sources.watchlist)))
     for rows in (writes, ChangeModel(sources, stored=()).daily, stored.event_groups):
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen")))) < JIT_LIMIT_BYTES
+
+
+def described_at_length(repos, days):
+    """Observations with 4,000 bytes of description each, which no compression shortens much."""
+    chance = random.Random(1)
+    return [builders.seen(repo, on, description=chance.randbytes(2000).hex()) for repo in repos for on in days]
+
+
+def test_a_stored_log_is_reduced_to_days_without_shuffling_the_uncontested_ones(spark, shuffled_bytes):
+    odd = [builders.seen(None, 1), builders.seen(1, 1, repo_full_name="a/b"), *[builders.seen(2, 30, id=999)] * 2]
+    given = builders.sources(spark, [*described_at_length(range(20), range(20)), *odd])
+    model = ChangeModel(given, stored=["staged"])
+    assert 0 < shuffled_bytes(lambda: model.days.write.format("noop").mode("overwrite").save()) < 400 * 4000 / 10
+    assert builders.values(model.days) == builders.values(ChangeModel(given, stored=()).days)
