@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from changescope.functions.dates import noon_utc
 from changescope.operators.checks import CheckRun, schema_report
 from changescope.plans import quality
-from changescope.plans.model import ChangeModel
+from changescope.plans.model import SHARED_TABLES, ChangeModel
 from changescope.plans.staging import stage_observations, stage_runs
 from changescope.queries.marts import weekly_event_groups
 from changescope.settings import DEFAULTS, Settings
@@ -36,7 +36,7 @@ def check_marts(sources: Sources, settings: Settings = DEFAULTS) -> CheckRun:
 
 
 def _with_stored_marts(sources: Sources, settings: Settings) -> ChangeModel:
-    model = ChangeModel(sources, settings, marts_folder=scratch_folder(sources.spark, "marts"))
+    model = ChangeModel(sources, settings, SHARED_TABLES, marts_folder=scratch_folder(sources.spark, "marts"))
     model.marts()
     return model
 

@@ -93,3 +93,7 @@ def test_a_stored_log_is_reduced_to_days_without_shuffling_the_uncontested_ones(
     model = ChangeModel(given, stored=["staged"])
     assert 0 < shuffled_bytes(lambda: model.days.write.format("noop").mode("overwrite").save()) < 400 * 4000 / 10
     assert builders.values(model.days) == builders.values(ChangeModel(given, stored=()).days)
+
+
+def test_structure_checks_do_not_go_back_to_the_release_notes(spark, data_dir, explained):
+    assert "latest_release_body" not in explained(catalog()["structure_checks"](spark, data_dir), "formatted")
