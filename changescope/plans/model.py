@@ -214,4 +214,5 @@ class ChangeModel:
 
     @once
     def coverage(self) -> DataFrame:
-        return self._keep("coverage", coverage.week_coverage(self.daily))
+        days = self.staged.dropna(subset=REPO) if "staged" in self._stored else self.daily
+        return self._keep("coverage", coverage.week_coverage(days))

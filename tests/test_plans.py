@@ -97,3 +97,10 @@ def test_a_stored_log_is_reduced_to_days_without_shuffling_the_uncontested_ones(
 
 def test_structure_checks_do_not_go_back_to_the_release_notes(spark, data_dir, explained):
     assert "latest_release_body" not in explained(catalog()["structure_checks"](spark, data_dir), "formatted")
+
+
+def test_the_coverage_of_a_stored_log_needs_no_daily_pass(spark, explained):
+    given = builders.sources(spark, [builders.seen(repo, on) for repo in (1, 1, 2, None) for on in (1, 2, 9)])
+    coverage = ChangeModel(given, stored=["staged"]).coverage
+    assert "Window" not in explained(coverage)
+    assert builders.values(coverage) == [(builders.day(1), 2, 4, 2), (builders.day(8), 2, 2, 1)]
