@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from changescope.functions.dates import date_literal
 from changescope.operators.keyed import diff_by_key, union_all, upsert
 from changescope.operators.rules import Rule
-from changescope.operators.skew import salted_join
+from changescope.operators.sieve import sieve, sieved_join, sift
 from changescope.plans.daily import daily_facts, turning_points
 from changescope.plans.events import EVENT_KEY, change_events, score_events
 from changescope.plans.ingest import LOG_KEY, highest_id
 from changescope.plans.model import STAGED_COLUMNS
 from changescope.plans.releases import classify_releases, release_events, release_verdicts
-from changescope.plans.staging import repo_days, stage_observations
+from changescope.plans.staging import sift_days, stage_observations
 from changescope.session import run_together
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.inputs import last_observed_day
@@ -100,15 +100,19 @@ def correction_impact(
     """
     # These ids never reach the log, so they may have holes, and the batch's release notes need no shuffle to get them.
     batch = materialize(batch.withColumn("id", F.monotonically_increasing_id() + highest_id(log) + 1), "batch")
-    arrivals = stage_observations(batch).selectExpr(*STAGED_COLUMNS)
-    staged = materialize(stage_observations(log).selectExpr(*STAGED_COLUMNS).dropna(subset=REPO), "staged")
-    replaced = staged.join(batch, LOG_KEY, "left_semi")
+    arrivals = materialize(stage_observations(batch).selectExpr(*STAGED_COLUMNS), "arrivals")
+    staged = stage_observations(log).selectExpr(*STAGED_COLUMNS).dropna(subset=REPO)
+    staged = materialize(staged, "staged", compression="zstd")
+    replaced = sieved_join(staged, batch, LOG_KEY, "left_semi")
     affected = materialize(arrivals.select(REPO).union(replaced.select(REPO)).distinct(), "affected")
-    before = salted_join(staged, affected, [REPO], "observation_id", "left_semi")
+    # The few other repositories that pass have the same events on both sides, so no exact join is needed.
+    before = sieve(staged, affected, [REPO])
+    touched, untouched = sift(before, arrivals, LOG_KEY)
+    after = untouched.unionByName(materialize(upsert(touched, arrivals, LOG_KEY), "merged"))
     last_day = last_observed_day(log)
 
     def events(rows: DataFrame, notes: DataFrame) -> DataFrame:
-        points = materialize(turning_points(daily_facts(repo_days(rows), last_day, settings)), "turning_points")
+        points = materialize(turning_points(daily_facts(sift_days(rows).days, last_day, settings)), "turning_points")
         return change_events(points, release_events(points, notes, rules), settings).selectExpr(
             *EVENT_KEY, "before_value", "after_value", "materiality_score AS score"
         )
@@ -116,7 +120,7 @@ def correction_impact(
     old, new = run_together(
         log.sparkSession,
         lambda: events(before, log),
-        lambda: events(upsert(before, arrivals, LOG_KEY), union_all([log, batch])),
+        lambda: events(after, union_all([log, batch])),
     )
     return (
         diff_by_key(old, new, EVENT_KEY)

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from changescope import ChangeModel, Sources
+from changescope.analysis.tuning import correction_impact
 from changescope.plans import ingest
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.queries import catalog
@@ -104,3 +105,11 @@ def test_the_coverage_of_a_stored_log_needs_no_daily_pass(spark, explained):
     coverage = ChangeModel(given, stored=["staged"]).coverage
     assert "Window" not in explained(coverage)
     assert builders.values(coverage) == [(builders.day(1), 2, 4, 2), (builders.day(8), 2, 2, 1)]
+
+
+def test_the_impact_of_corrections_shuffles_the_days_once_for_each_side(spark, as_if_large, shuffled_bytes):
+    rows = described_at_length(range(200), [1])
+    log = builders.log(spark, [row | {"observed_date": builders.day(on)} for on in range(20) for row in rows])
+    batch = log.where(f"observed_date = '{builders.day(5)}'").drop("id")
+    one_pass = shuffled_bytes(lambda: log.repartition("repo_full_name").write.format("noop").mode("overwrite").save())
+    assert 0 < shuffled_bytes(lambda: correction_impact(log, batch, []).collect()) < 3.5 * one_pass
