@@ -10,10 +10,14 @@ from changescope.sources.scratch import checkpoint
 
 # A hub's neighbours are spread over this many tasks.
 _HUB_SHARDS = 1024
+# Up to this many edges, the files and tasks of a pass's shuffles cost far more than the pass itself.
+MAX_UNSHUFFLED_EDGES = 100_000
 
 
-def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
-    """Add to each ``(node, neighbour)`` the node's ``smallest`` neighbour, without gathering a hub in one task."""
+def _with_smallest_neighbour(edges: DataFrame, are_few: bool = False) -> DataFrame:
+    """Add to each ``(node, neighbour)`` the node's ``smallest`` neighbour. No large hub is gathered in one task."""
+    if are_few:
+        return edges.selectExpr("node", "neighbour", "min(neighbour) OVER (PARTITION BY node) AS smallest")
     sharded = edges.selectExpr("node", "neighbour", f"pmod(hash(neighbour), {_HUB_SHARDS}) AS shard")
     smallest = (
         sharded.groupBy("node", "shard")
@@ -23,20 +27,20 @@ def _with_smallest_neighbour(edges: DataFrame) -> DataFrame:
     return sharded.join(smallest, ["node", "shard"])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node around it."""
     both_ways = edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     return (
-        _with_smallest_neighbour(both_ways)
+        _with_smallest_neighbour(both_ways, are_few)
         .where("neighbour > node")
         .selectExpr("neighbour AS node", "least(node, smallest) AS neighbour")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, are_few: bool) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     return (
-        _with_smallest_neighbour(edges)
+        _with_smallest_neighbour(edges, are_few)
         .selectExpr("if(neighbour = smallest, node, neighbour) AS node", "smallest AS neighbour")
         .distinct()
     )
@@ -49,16 +53,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return tangled.where("is_tangled").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, max_unshuffled: int = MAX_UNSHUFFLED_EDGES) -> DataFrame:
     """For undirected edges in two columns, each linked ``node`` with its ``component``, the smallest node in reach.
 
     The smallest node of a component has no row of its own. This is the alternating star contraction of Kiveris
-    et al., "Connected Components in MapReduce and Beyond" (2014), which never adds to the number of edges.
+    et al., "Connected Components in MapReduce and Beyond" (2014), which never adds to the number of edges. So if there
+    are at most ``max_unshuffled``, every pass runs in one partition and writes no shuffle files.
     """
     edges = edges.toDF("a", "b").where("a != b")
     edges = checkpoint(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+    are_few = edges.count() <= max_unshuffled
+    while not _are_stars(edges := edges.coalesce(1) if are_few else edges):
+        edges = checkpoint(_small_star(_large_star(edges, are_few), are_few))
     return edges.toDF("node", "component")
 
 

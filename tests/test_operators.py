@@ -258,3 +258,10 @@ def test_a_sieve_keeps_every_wanted_row_and_few_others_until_it_is_full(spark):
     assert set(kept) >= set(range(0, 100_000, 100)) and len(kept) < 2_000
     assert sieve.sieve(rows, wanted, ["id"], words=1).count() == 100_000
     assert sieve.sieved_join(rows, wanted, ["id"]).count() == 1_000
+
+
+def test_few_edges_give_the_same_components_without_shuffling_in_every_pass(spark, shuffled_bytes):
+    chain, found = spark.range(0, 20, 1, 1).selectExpr("id", "id + 1"), []
+    spread = shuffled_bytes(lambda: found.append(values(graph.connected_components(chain, max_unshuffled=0))))
+    gathered = shuffled_bytes(lambda: found.append(values(graph.connected_components(chain))))
+    assert found == [[(node, 0) for node in range(1, 21)]] * 2 and gathered < spread / 10
