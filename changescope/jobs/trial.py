@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from changescope.jobs.transform import TransformResult, publish, store_checked_marts
-from changescope.plans.model import ChangeModel
+from changescope.plans.model import SHARED_TABLES, ChangeModel
 from changescope.settings import Settings
 from changescope.sources.builds import Build
 from changescope.sources.files import Files
@@ -25,7 +25,7 @@ def build_marts(sources: Sources, warehouse: Warehouse, settings: Settings, view
     """Build the five marts from the whole log, run the mart checks under the same settings, and publish them."""
     build = warehouse.new_build()
     with scratch_scope():
-        failed = store_checked_marts(ChangeModel(sources, settings, marts_folder=build.path), build)
+        failed = store_checked_marts(ChangeModel(sources, settings, SHARED_TABLES, marts_folder=build.path), build)
     return publish(warehouse, build, failed, view_prefix)
 
 

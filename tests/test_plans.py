@@ -5,9 +5,10 @@ import re
 
 import pytest
 
-from changescope import ChangeModel, Sources
+from changescope import ChangeModel, Settings, Sources, Warehouse
 from changescope.analysis.tuning import correction_impact
-from changescope.plans import ingest
+from changescope.jobs.trial import build_marts
+from changescope.plans import ingest, staging
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.queries import catalog
 from tests import builders
@@ -113,3 +114,11 @@ def test_the_impact_of_corrections_shuffles_the_days_once_for_each_side(spark, a
     batch = log.where(f"observed_date = '{builders.day(5)}'").drop("id")
     one_pass = shuffled_bytes(lambda: log.repartition("repo_full_name").write.format("noop").mode("overwrite").save())
     assert 0 < shuffled_bytes(lambda: correction_impact(log, batch, []).collect()) < 3.5 * one_pass
+
+
+def test_a_trial_sorts_only_contested_observations_to_choose_its_days(spark, tmp_path, monkeypatch):
+    sorted_rows, choose = [], staging.repo_days
+    monkeypatch.setattr(staging, "repo_days", lambda rows: sorted_rows.append(rows.count()) or choose(rows))
+    given = builders.sources(spark, [builders.seen(1, on) for on in (1, 2, 3, 3)])
+    build_marts(given, Warehouse(spark, str(tmp_path)), Settings())
+    assert sorted_rows == [2]
