@@ -58,7 +58,7 @@ class Commands:
 
     def copy_logs(self) -> None:
         """Replace the warehouse's two raw logs by those in the data folder, and measure the copy."""
-        upkeep.copy_raw_logs(self.sources, self.warehouse)
+        upkeep.copy_raw_logs(self.sources, self.warehouse, self.options.archived)
         self._show(upkeep.summarize_raw_logs(self.warehouse))
 
     def verify(self) -> None:
@@ -228,7 +228,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{location}", required=True, help=locations[location])
         return subparser
 
-    command(Commands.copy_logs, "data", "warehouse")
+    copying = command(Commands.copy_logs, "data", "warehouse")
+    copying.add_argument("--archived", action="store_true", help="store the observations by month, in far less room")
     command(Commands.verify, "data")
     command(Commands.collect, "data", "warehouse")
     command(Commands.replay_quarantine, "data", "warehouse")

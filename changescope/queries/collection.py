@@ -50,7 +50,7 @@ def collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collection job on a stored copy of the log, and return that log with what happened to each row."""
     log = Sources(spark, data_dir).observations
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    upkeep.seed_log(log, warehouse.log)
+    upkeep.seed_log(log, warehouse.log, archived=True)
     collect.collect(
         spark,
         watchlist_path=table_path(data_dir, WATCHLIST),
@@ -99,7 +99,7 @@ def collect_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_log_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy both raw logs into a separate warehouse, and measure the copy."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    upkeep.copy_raw_logs(Sources(spark, data_dir), warehouse)
+    upkeep.copy_raw_logs(Sources(spark, data_dir), warehouse, archived=True)
     return upkeep.summarize_raw_logs(warehouse)
 
 

@@ -81,7 +81,7 @@ def daily_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     """Run the newest collection day on a copy of the logs, pausing after the load, and return the digest mart."""
     sources = Sources(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    copy_raw_logs(sources, warehouse)
+    copy_raw_logs(sources, warehouse, archived=True)
     now = _transform_time(sources.outcomes.agg(utc_date(F.max("started_at"))).first()[0])
     run_day(sources, warehouse, now, settings, through="collect")
     run_day(sources, warehouse, now, settings)
