@@ -249,5 +249,8 @@ def deal_for_writing(observations: DataFrame, folders: Sequence[str]) -> DataFra
 
 
 def read_log(spark: SparkSession, path: str, since: date = date.min, until: date = date.max) -> DataFrame:
-    """The stored observations from ``since`` through ``until``. Files of other dates are not opened."""
-    return OBSERVATIONS.conform(ObservationLog(spark, path).read().where(F.col(DAY).between(since, until)))
+    """The stored observations from ``since`` through ``until``. Only folders that hold such a date are listed."""
+    log = ObservationLog(spark, path)
+    if not log.exists():
+        raise FileNotFoundError(path)
+    return OBSERVATIONS.conform(log.read([day for day in log.dates() if since <= day <= until]))

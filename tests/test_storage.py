@@ -173,3 +173,15 @@ def test_backfilling_a_backfilled_log_changes_nothing(spark, tmp_path):
 def test_a_backfill_does_not_shuffle_what_repeats_daily_in_full(spark, tmp_path, repetitive_log, shuffled_bytes):
     assert 0 < shuffled_bytes(lambda: upkeep.backfill_fields(repetitive_log, str(tmp_path))) < 32 * 50 * 2000 / 3
     assert values(spark.read.parquet(str(tmp_path)), *repetitive_log.columns) == values(repetitive_log)
+
+
+@pytest.mark.parametrize("archived", [False, True])
+def test_a_range_may_be_open_or_empty_and_opens_no_other_folder(spark, tmp_path, archived):
+    log = Warehouse(spark, str(tmp_path)).log
+    upkeep.seed_log(sources(spark, [seen(1, on) for on in (1, 2, 40)]).observations, log, archived)
+    assert values(read_log(spark, log.path), "observed_date") == [day(1), day(2), day(40)]
+    (file,) = (file for file in Path(log.path).rglob("*.parquet") if "=2026-02-" in str(file))
+    # Deliberately corrupted, to show that the scans below never open it.
+    file.write_text("not parquet")
+    assert values(read_log(spark, log.path, until=day(1)), "observed_date") == [day(1)]
+    assert values(read_log(spark, log.path, day(3), day(39))) == []
