@@ -15,6 +15,7 @@ from changescope.jobs.digest import render_digests
 from changescope.jobs.upkeep import seed_log
 from changescope.plans.watchlist import normalize_watchlist
 from changescope.session import run_together
+from changescope.sources.builds import SUMMARIES
 from changescope.sources.inputs import read_stream
 from changescope.sources.schemas import DIGEST, DIMENSION, FACT, LANDED_PAYLOADS, RULES, TIMELINE
 from changescope.streaming.landing import refresh_on_arrival
@@ -196,3 +197,11 @@ def test_ten_batches_with_corrections_cost_the_same_while_the_history_grows_tenf
     assert values(again.documents, "status") == ["unchanged"] * 20
     stored_weeks = list(Path(warehouse.root).glob(f"builds/*/periods/{FACT.name}/period*"))
     assert len(stored_weeks) == 20 and warehouse.surplus() == []
+
+
+def test_the_open_days_of_a_repository_are_handed_on_together(spark, warehouse, as_if_large):
+    given = sources(spark, [seen(repo, on) for repo in range(1, 9) for on in range(1, 9)], watched=NAMES)
+    seed_log(given.observations, warehouse.log)
+    build = refresh.refresh_marts(given, warehouse, SHORT).build
+    places = spark.read.parquet(f"{build.path}/{SUMMARIES}/open_days").select("github_repo_id", "_metadata.file_name")
+    assert values(places.distinct(), "github_repo_id") == list(range(1, 9))
