@@ -11,12 +11,12 @@ from changescope.operators.keyed import union_all
 from changescope.operators.timeseries import with_staleness
 from changescope.plans.daily import with_signals
 from changescope.plans.events import ATTRIBUTE_CHANGE_TYPES, EVENT_KEY, spike_events, stale_events
-from changescope.plans.staging import NEWEST_FIRST, PREFERENCE, repo_days, stage_observations
+from changescope.plans.staging import NEWEST_FIRST, PREFERENCE, repo_days, sift_days, stage_observations
 from changescope.settings import DEFAULTS, Settings
 from changescope.sources.files import Files
 from changescope.sources.inputs import read_table
 from changescope.sources.schemas import TableSchema
-from changescope.sources.scratch import materialize
+from changescope.sources.scratch import materialize_compact
 from changescope.sources.tables import KeyedTable, stored_hash_bucket
 from changescope.streaming.batches import Ledger, for_each_batch, record_facts
 from changescope.vocabulary import BASE_LEVELS, DAY, REPO
@@ -55,6 +55,12 @@ _CRITICAL_ATTRIBUTES = {name: ATTRIBUTE_CHANGE_TYPES[name] for name in ("api_ful
 _CRITICAL_TYPES = [change_type for change_type, level in BASE_LEVELS.items() if level == "critical"]
 
 
+def _days_in(batch: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a batch's :func:`repo_days`, for which only observations that share a day are shuffled."""
+    staged = stage_observations(batch).select(REPO, DAY, *PREFERENCE, *columns)
+    return sift_days(materialize_compact(staged, "staged")).days
+
+
 def current_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> KeyedTable:
     """The table that :func:`track_current_state` keeps in ``folder``."""
     return KeyedTable(spark, f"{folder}/table", CURRENT_STATE, [REPO], settings.buckets)
@@ -96,13 +102,13 @@ def watch_critical_changes(
     alerts = critical_alerts(observations.sparkSession, folder, settings)
 
     def summarize(seen: DataFrame) -> DataFrame:
-        history = state_history(repo_days(seen), HistorySpec(REPO, DAY, list(_CRITICAL_ATTRIBUTES)))
+        # A batch records one row per repository and day, so no id is a hot key, and one shuffle serves every window.
+        history = state_history(repo_days(seen.repartition(REPO)), HistorySpec(REPO, DAY, list(_CRITICAL_ATTRIBUTES)))
         changes = attribute_changes(history, REPO, _CRITICAL_ATTRIBUTES)
         return changes.where(F.col("change_type").isin(_CRITICAL_TYPES)).withColumnRenamed("valid_from", "detected_at")
 
     def update(rows: DataFrame, _: int) -> None:
-        days = repo_days(stage_observations(rows)).select(REPO, DAY, *PREFERENCE, *_CRITICAL_ATTRIBUTES)
-        repos, buckets, known = record_facts(days, [REPO], alerts.bucket, folder)
+        repos, buckets, known = record_facts(_days_in(rows, *_CRITICAL_ATTRIBUTES), [REPO], alerts.bucket, folder)
         alerts.replace_rows(old=alerts.read(buckets).join(repos, REPO, "left_semi"), new=summarize(known))
 
     alerts.prepare()
@@ -133,13 +139,13 @@ def watch_activity(
     def update(rows: DataFrame, batch_id: int) -> None:
         def state(days: DataFrame) -> DataFrame:
             # A replayed batch must not see what its first attempt added.
-            ranked = days.where(F.col("batch_id") < batch_id).distinct()
+            ranked = days.where(F.col("batch_id") < batch_id).repartition(REPO).distinct()
             ranked = ranked.selectExpr("*", f"row_number() OVER (PARTITION BY {REPO} ORDER BY {DAY} DESC) AS age")
             return ranked.where(F.col("age") <= settings.baseline_days + 1).drop("age")
 
-        arriving = repo_days(stage_observations(rows)).select(REPO, DAY, *PREFERENCE, "stars", "repo_pushed_at")
+        arriving = _days_in(rows, "stars", "repo_pushed_at")
         ledger = Ledger(arriving.withColumn("batch_id", F.lit(batch_id).cast("long")), [REPO], bucket, folder, state)
-        days = materialize(
+        days = materialize_compact(
             union_all([ledger.arrived, state(ledger.known())])
             .withColumn("is_new", F.col("batch_id") == batch_id)
             .withColumn("known_through", F.expr(f"max(if(is_new, NULL, {DAY})) OVER (PARTITION BY {REPO})"))
