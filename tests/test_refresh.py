@@ -205,3 +205,10 @@ def test_the_open_days_of_a_repository_are_handed_on_together(spark, warehouse,
     build = refresh.refresh_marts(given, warehouse, SHORT).build
     places = spark.read.parquet(f"{build.path}/{SUMMARIES}/open_days").select("github_repo_id", "_metadata.file_name")
     assert values(places.distinct(), "github_repo_id") == list(range(1, 9))
+
+
+def test_a_table_of_one_period_is_stored_without_a_shuffle(spark, warehouse, shuffled_bytes):
+    build, rows = warehouse.new_build(), spark.range(500).toDF("github_repo_id")
+    assert shuffled_bytes(lambda: build.write_periods("tails", rows, day(8))) == 0
+    assert list(build.periods("tails")) == [day(8)]
+    assert values(build.table("tails")) == list(range(500))
