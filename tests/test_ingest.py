@@ -1,12 +1,13 @@
 import hashlib
 import json
+import random
 
 import pytest
 
 from changescope.plans import ingest
 from changescope.plans.watchlist import EmptyWatchlistError, normalize_watchlist, skipped_entries
 from changescope.sources.schemas import WATCHLIST
-from tests.builders import at, day, landing, outcome, seen, sources, table, values
+from tests.builders import at, day, landing, log, outcome, seen, sources, table, values
 
 
 def test_the_first_entry_of_a_name_wins_whole(spark):
@@ -151,3 +152,13 @@ def test_a_restart_fetches_only_what_the_newest_day_lacks(spark):
         (7, "not_reached"),
     ]
     assert ingest.pending_fetches(watchlist, given.outcomes.limit(0), given.landed, given.observations).isEmpty()
+
+
+def test_a_merge_does_not_shuffle_the_stored_rows_that_stay(spark, as_if_large, shuffled_bytes):
+    chance, merged = random.Random(1), []
+    notes = [chance.randbytes(1000).hex() for _ in range(300)]
+    stored = log(spark, [seen(repo, 1, latest_release_body=text) for repo, text in enumerate(notes)])
+    batch = log(spark, [seen(0, 1, id=999, latest_release_body="corrected")]).selectExpr("*", "1L AS landing_id")
+    rows = ingest.merge_observations(stored, batch).select("id", "latest_release_body")
+    assert shuffled_bytes(lambda: merged.extend(rows.collect())) < 300 * 2000 / 20
+    assert sorted(merged) == list(enumerate(["corrected", *notes[1:]], start=1))
