@@ -1,6 +1,7 @@
 """Each stream is restarted from its checkpoint for every delivery, and one batch is made to fail at its very end."""
 
 import json
+import time
 from pathlib import Path
 
 import pytest
@@ -215,3 +216,23 @@ def test_either_side_of_a_delivery_may_come_first(spark, tmp_path, folder, run_t
     payloads.receive(landing(1, 2, 1), landing(3, 1, 1), landing(4, 1, 1, repo_json=None))
     run_twice(lambda: fetches.audit_deliveries(outcomes.stream, payloads.stream, folder))
     assert values(audit.read()) == [(1, "org/repo1", "delivered", 2, 4), (1, "org/repo2", "delivered", 1, 1)]
+
+
+def test_a_batch_frees_the_shuffle_files_of_each_step(spark, tmp_path, folder):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    def count(rows, _):
+        # While the DataFrame lives, garbage collection cannot free its shuffle.
+        kept.append(rows.groupBy("repo_full_name").count())
+        assert len(kept[-1].collect()) == 2
+
+    inbox, kept, before = Inbox(spark, tmp_path, LANDED_PAYLOADS), [], shuffle_files()
+    inbox.receive(landing(1, 1, 1), landing(2, 2, 1))
+    batches.for_each_batch(inbox.stream, count, folder).awaitTermination()
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert kept and not shuffle_files() - before
