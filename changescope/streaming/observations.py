@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changescope.functions.dates import date_literal
 from changescope.operators.history import HistorySpec, attribute_changes, state_history
 from changescope.operators.keyed import union_all
 from changescope.operators.timeseries import with_staleness
@@ -55,9 +56,13 @@ _CRITICAL_ATTRIBUTES = {name: ATTRIBUTE_CHANGE_TYPES[name] for name in ("api_ful
 _CRITICAL_TYPES = [change_type for change_type, level in BASE_LEVELS.items() if level == "critical"]
 
 
-def _days_in(batch: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of a batch's :func:`repo_days`, for which only observations that share a day are shuffled."""
-    staged = stage_observations(batch).select(REPO, DAY, *PREFERENCE, *columns)
+def _staged(observations: DataFrame, *columns: str) -> DataFrame:
+    """The keys and some columns of a stream. They are chosen here, since Spark reads every column of a batch."""
+    return stage_observations(observations).select(REPO, DAY, *PREFERENCE, *columns)
+
+
+def _days_in(staged: DataFrame) -> DataFrame:
+    """A batch's :func:`repo_days`, for which only observations that share a day are shuffled."""
     return sift_days(materialize_compact(staged, "staged")).days
 
 
@@ -108,7 +113,8 @@ def watch_critical_changes(
         return changes.where(F.col("change_type").isin(_CRITICAL_TYPES)).withColumnRenamed("valid_from", "detected_at")
 
     def update(rows: DataFrame, _: int) -> None:
-        repos, buckets, known = record_facts(_days_in(rows, *_CRITICAL_ATTRIBUTES), [REPO], alerts.bucket, folder)
+        days = _days_in(_staged(rows, *_CRITICAL_ATTRIBUTES))
+        repos, buckets, known = record_facts(days, [REPO], alerts.bucket, folder)
         alerts.replace_rows(old=alerts.read(buckets).join(repos, REPO, "left_semi"), new=summarize(known))
 
     alerts.prepare()
@@ -125,6 +131,17 @@ def late_observations(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, f"{folder}/set_aside", LATE_OBSERVATIONS.plus("batch_id bigint"))
 
 
+def _set_late_days_aside(days: DataFrame, earlier: DataFrame, path: str) -> DataFrame:
+    """Write the ``days`` that do not follow their repository's ``earlier`` ones to ``path``. Returns the others."""
+    ends = materialize_compact(earlier.groupBy(REPO).agg(F.max(DAY).alias("known_through")), "ends")
+    doubtful = days.where(F.col(DAY) <= date_literal(ends.agg(F.max("known_through")).first()[0]))
+    late = doubtful.join(ends, REPO).where(f"{DAY} <= known_through")
+    late = late.withColumn("reason", F.lit("not_newer_than_state"))
+    LATE_OBSERVATIONS.conform(late).write.mode("overwrite").parquet(path)
+    late = read_table(days.sparkSession, path, LATE_OBSERVATIONS)
+    return days if late.isEmpty() else days.join(late, [REPO, DAY], "left_anti")
+
+
 def watch_activity(
     observations: DataFrame, folder: str, settings: Settings = DEFAULTS, every: str | None = None
 ) -> StreamingQuery:
@@ -137,30 +154,26 @@ def watch_activity(
     """
 
     def update(rows: DataFrame, batch_id: int) -> None:
+        # A replayed batch must not see what its first attempt added.
+        is_earlier = F.col("batch_id") < batch_id
+
         def state(days: DataFrame) -> DataFrame:
-            # A replayed batch must not see what its first attempt added.
-            ranked = days.where(F.col("batch_id") < batch_id).repartition(REPO).distinct()
+            ranked = days.where(is_earlier).repartition(REPO).distinct()
             ranked = ranked.selectExpr("*", f"row_number() OVER (PARTITION BY {REPO} ORDER BY {DAY} DESC) AS age")
             return ranked.where(F.col("age") <= settings.baseline_days + 1).drop("age")
 
-        arriving = _days_in(rows, "stars", "repo_pushed_at")
+        arriving = _days_in(rows)
         ledger = Ledger(arriving.withColumn("batch_id", F.lit(batch_id).cast("long")), [REPO], bucket, folder, state)
-        days = materialize_compact(
-            union_all([ledger.arrived, state(ledger.known())])
-            .withColumn("is_new", F.col("batch_id") == batch_id)
-            .withColumn("known_through", F.expr(f"max(if(is_new, NULL, {DAY})) OVER (PARTITION BY {REPO})"))
-            .withColumn("reason", F.expr(f"if(is_new AND {DAY} <= known_through, 'not_newer_than_state', NULL)")),
-            "recent_days",
-        )
-        accepted = days.where("reason IS NULL")
-        flagged = with_signals(accepted, settings).where("is_new")
+        earlier = ledger.candidates().where(is_earlier)
+        accepted = _set_late_days_aside(ledger.arrived, earlier, f"{folder}/set_aside/batch_id={batch_id}")
+        days = accepted.drop("bucket").unionByName(earlier).repartition(REPO).distinct()
+        flagged = with_signals(days, settings).where(~is_earlier & F.expr("goes_stale OR starts_spike"))
+        flagged = materialize_compact(flagged, "flagged")
         alerts = union_all(map(ACTIVITY_ALERTS.conform, [stale_events(flagged, settings), spike_events(flagged)]))
         alerts.write.mode("overwrite").parquet(f"{folder}/table/batch_id={batch_id}")
-        late = LATE_OBSERVATIONS.conform(days.where("reason IS NOT NULL"))
-        late.write.mode("overwrite").parquet(f"{folder}/set_aside/batch_id={batch_id}")
-        ledger.add(accepted.where("is_new"))
+        ledger.add(accepted)
 
     bucket = stored_hash_bucket(observations.sparkSession, f"{folder}/ledger", REPO, settings.buckets)
     for table in ("table", "set_aside"):
         Files(observations.sparkSession).make_folder(f"{folder}/{table}")
-    return for_each_batch(observations, update, folder, every)
+    return for_each_batch(_staged(observations, "stars", "repo_pushed_at"), update, folder, every)

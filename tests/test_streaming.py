@@ -236,3 +236,16 @@ def test_a_batch_frees_the_shuffle_files_of_each_step(spark, tmp_path, folder):
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert kept and not shuffle_files() - before
+
+
+def with_unreadable_notes(spark, path, *rows):
+    # Corrupted for the test: the notes are stored as numbers, so that any read of them fails.
+    stored = table(spark, OBSERVATIONS.ddl, rows).drop("latest_release_body")
+    stored.selectExpr("*", "1 AS latest_release_body").write.parquet(str(path))
+    return read_stream(spark, str(path), OBSERVATIONS)
+
+
+def test_activity_alerts_do_not_read_the_release_notes(spark, tmp_path, folder):
+    rows = [seen(1, on, id=on, repo_pushed_at=at(-178)) for on in (1, 2)]
+    observations.watch_activity(with_unreadable_notes(spark, tmp_path / "log", *rows), folder).awaitTermination()
+    assert values(observations.activity_alerts(spark, folder), "detected_at", "change_type") == [(day(2), "went_stale")]
