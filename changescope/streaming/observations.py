@@ -19,7 +19,7 @@ from changescope.sources.inputs import read_table
 from changescope.sources.schemas import TableSchema
 from changescope.sources.scratch import materialize_compact
 from changescope.sources.tables import KeyedTable, stored_hash_bucket
-from changescope.streaming.batches import Ledger, for_each_batch, record_facts
+from changescope.streaming.batches import Ledger, for_each_batch
 from changescope.vocabulary import BASE_LEVELS, DAY, REPO
 
 CURRENT_STATE = TableSchema(
@@ -113,12 +113,13 @@ def watch_critical_changes(
         return changes.where(F.col("change_type").isin(_CRITICAL_TYPES)).withColumnRenamed("valid_from", "detected_at")
 
     def update(rows: DataFrame, _: int) -> None:
-        days = _days_in(_staged(rows, *_CRITICAL_ATTRIBUTES))
-        repos, buckets, known = record_facts(days, [REPO], alerts.bucket, folder)
-        alerts.replace_rows(old=alerts.read(buckets).join(repos, REPO, "left_semi"), new=summarize(known))
+        ledger = Ledger(_days_in(rows), [REPO], alerts.bucket, folder)
+        ledger.add(ledger.arrived)
+        versions = alerts.read(ledger.buckets), summarize(ledger.candidates())
+        alerts.replace_rows(*(version.join(ledger.groups, REPO, "left_semi") for version in versions))
 
     alerts.prepare()
-    return for_each_batch(observations, update, folder, every)
+    return for_each_batch(_staged(observations, *_CRITICAL_ATTRIBUTES), update, folder, every)
 
 
 def activity_alerts(spark: SparkSession, folder: str) -> DataFrame:

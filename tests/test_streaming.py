@@ -249,3 +249,10 @@ def test_activity_alerts_do_not_read_the_release_notes(spark, tmp_path, folder):
     rows = [seen(1, on, id=on, repo_pushed_at=at(-178)) for on in (1, 2)]
     observations.watch_activity(with_unreadable_notes(spark, tmp_path / "log", *rows), folder).awaitTermination()
     assert values(observations.activity_alerts(spark, folder), "detected_at", "change_type") == [(day(2), "went_stale")]
+
+
+def test_critical_alerts_do_not_read_the_release_notes(spark, tmp_path, folder):
+    stream = with_unreadable_notes(spark, tmp_path / "log", seen(1, 1, id=1), seen(1, 2, id=2, is_archived=True))
+    observations.watch_critical_changes(stream, folder).awaitTermination()
+    alerts = observations.critical_alerts(spark, folder)
+    assert values(alerts.read(), *alerts.keys) == [(1, day(2), "archived")]
