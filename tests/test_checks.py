@@ -120,3 +120,18 @@ def test_freshness_limits_are_inclusive_and_an_empty_table_is_an_error(spark):
         (73, "error"),
     ]
     assert values(checks.freshness(rows.limit(0), "loaded_at", times[:1], 36, 72), "status") == ["error"]
+
+
+def test_a_key_checked_along_its_dates_finds_the_same_repeats_in_a_far_smaller_shuffle(spark, shuffled_bytes):
+    numbers = spark.range(64_000, numPartitions=1)
+    days = numbers.selectExpr("xxhash64(id % 500) AS key", "date_from_unix_date(int(id / 500)) AS day")
+    days = days.union(spark.sql("SELECT 1L, date(NULL) UNION ALL SELECT bigint(NULL), DATE '1969-12-31'"))
+    repeats = days.where("day IS NULL OR key IS NULL OR key = xxhash64(7L) AND day = '1970-02-02'")
+    tables, found = {"days": materialize(days.union(repeats), "days")}, []
+
+    def cost(along):
+        check = checks.unique_grain("grain", "days", "key", "day", along=along)
+        return shuffled_bytes(lambda: found.append(values(check.violations(tables), "key", "day")))
+
+    assert cost("day") < cost(None) / 10
+    assert found == [values(repeats)] * 2 and len(found[0]) == 3
