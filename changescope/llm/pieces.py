@@ -13,8 +13,8 @@ type decides when an edge wins:
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 from pathlib import Path
@@ -34,7 +34,12 @@ _SPACE = "▁"
 # A lone surrogate, which no text and no piece can hold, keeps edges from running from one word into the next.
 _SEPARATOR = "\ud800"
 _NO_PIECE = -1
-_BYTES_PER_INDEX = 1 << 19
+# An index and its edges take some 300 times the room of the words in it.
+_BYTES_PER_INDEX = 1 << 17
+_IDS_PER_DECODING = 1 << 16
+_MEMO_BYTES = 32 << 20
+# A prime, so that pairs of pieces spread evenly over the slots.
+_PAIR_SLOTS = 2_097_143
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 Edges = Iterable[tuple[int, int, int]]
@@ -66,7 +71,7 @@ def _shared_positions(text: np.ndarray) -> np.ndarray:
 class PieceCodec:
     """Encodes and decodes for one serialised model, whose library is used only to read it and normalise text."""
 
-    def __init__(self, serialized: bytes):
+    def __init__(self, serialized: bytes, memo_bytes: int = _MEMO_BYTES):
         model = sentencepiece_model_pb2.ModelProto.FromString(serialized)
         trainer, spacing, kinds = model.trainer_spec, model.normalizer_spec, model.SentencePiece
         self._pieces = [entry.piece if entry.type == kinds.NORMAL else "" for entry in model.pieces]
@@ -85,8 +90,9 @@ class PieceCodec:
         self._lengths = np.array([len(piece) for piece in self._pieces])
         self._patterns = np.array(self._pieces).view(np.int32).reshape(len(self._pieces), -1)
         self._relax = self._relax_by_merges if trainer.model_type == trainer.BPE else self._relax_by_score
-        self._is_compatible = lru_cache(1 << 18)(self._survive_merging)
-        self._word_ids = WordMemo(self._encode_words)
+        # Each slot tells which of its pairs was tried last and, in the lowest bit, whether that one is compatible.
+        self._tried_pairs = array("i", [-1]) * _PAIR_SLOTS
+        self._word_ids = WordMemo(self._encode_words, memo_bytes)
 
         self._unknown = trainer.unk_id
         self._byte_ids = {
@@ -115,10 +121,14 @@ class PieceCodec:
         return parts == expected
 
     def _relax_by_merges(self, edges: Edges, size: int) -> list[int]:
-        winners, is_compatible = [_NO_PIECE] * (size + 1), self._is_compatible
+        winners, tried, count = [_NO_PIECE] * (size + 1), self._tried_pairs, len(self._pieces)
         for start, end, piece in edges:
-            if winners[end] == _NO_PIECE and is_compatible(winners[start], piece):
-                winners[end] = piece
+            if winners[end] == _NO_PIECE:
+                which, slot = divmod((winners[start] + 1) * count + piece, _PAIR_SLOTS)
+                if (known := tried[slot]) >> 1 != which:
+                    known = tried[slot] = which << 1 | self._survive_merging(winners[start], piece)
+                if known & 1:
+                    winners[end] = piece
         return winners
 
     def _relax_by_score(self, edges: Edges, size: int) -> list[int]:
@@ -178,8 +188,11 @@ class PieceCodec:
         return pa.array(map(_as_text, binaries_of(content, offsets).to_pylist(), skips), pa.string())
 
     def encode_and_check(self, texts: pa.Array) -> pa.StructArray:
+        # Arrow's allocator keeps what is freed, which over many slices comes to more than any one of them needs.
+        pa.default_memory_pool().release_unused()
         token_ids = self.encode(texts)
-        is_lossless = pc.equal(self.decode(token_ids), texts.fill_null(""))
+        decoded = pa.concat_arrays([self.decode(part) for part in slices(token_ids, _IDS_PER_DECODING)])
+        is_lossless = pc.equal(decoded, texts.fill_null(""))
         counts = lengths_of(token_ids).astype(np.int64)
         return pa.StructArray.from_arrays([token_ids, counts, is_lossless], ["token_ids", "n_tokens", "is_lossless"])
 
@@ -198,13 +211,13 @@ def _read_model(model_file: str) -> bytes:
     return serialized
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", memo_bytes: int = _MEMO_BYTES) -> DataFrame:
     """Add each whole text's ``token_ids`` under a SentencePiece model, ``n_tokens`` and ``is_lossless``.
 
     ``is_lossless`` says that decoding the ids gave the text back. It is false where the model's normalisation changes
     the text, and where the text holds U+2581, the model's own mark for a space. No begin or end token is added. The
     model is read where the application starts. There is no shuffle, and a task's memory is bounded by its longest
-    text.
+    text. A worker remembers about ``memo_bytes`` of words with their ids; less takes more time and gives the same ids.
 
     A null or empty text has no tokens and is lossless. Of two unigram encodings with equal scores, the one whose last
     piece is longer wins. Every row, repeated or not, gives one row, and an empty table gives an empty one. Other
@@ -212,7 +225,7 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
     """
     model = _read_model(model_file)
     fields = "struct<token_ids: array<int>, n_tokens: long, is_lossless: boolean>"
-    encode = once_per_worker(docs.sparkSession, lambda: PieceCodec(model).encode_and_check)
+    encode = once_per_worker(docs.sparkSession, lambda: PieceCodec(model, memo_bytes).encode_and_check)
     return with_fields(docs, map_slices(valid_text(text_col), encode, fields))
 
 

@@ -4,6 +4,9 @@ A stage is a function of ``(spark, docs, data_dir)`` that works on all of ``docs
 it is. From the folder it reads only what it judges them by. Columns beyond those of the documents table are dropped,
 whatever their names, and nulls in ``lang``, ``source`` and ``n_chars`` pass through. An empty table gives an empty one.
 Rows that repeat each other fare alike and all stay, except that the near-duplicate stage keeps one of them.
+
+The stages share their executors, whose heaps have grown full by the last one. Those that run Python therefore switch
+the session to small Arrow batches, which changes no result.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changescope.llm.decontamination import find_contamination
+from changescope.llm.frames import use_small_batches
 from changescope.llm.inputs import DOCUMENT_COLUMNS, PIECE_BPE, read_table, tokenizer_file
 from changescope.llm.line_dedup import dedup_lines
 from changescope.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -25,9 +29,12 @@ from changescope.sources.scratch import materialize, scratch_folder, scratch_sco
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_WORD_MEMO_BYTES = 8 << 20
+
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality model of the folder's labelled documents rejects, null and blank texts included."""
+    use_small_batches(spark)
     return grade_quality(docs, quality_model(spark, data_dir)).where("selected").select(*DOCUMENT_COLUMNS)
 
 
@@ -36,6 +43,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     A document that this leaves blank goes too. One that was null, empty or blank to begin with stays.
     """
+    use_small_batches(spark)
     is_changed = F.size("removed_lines") > 0
     return (
         dedup_lines(docs.select(*DOCUMENT_COLUMNS))
@@ -71,6 +79,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     Taking out repeated lines leaves of a near copy only the lines in which it differs. So the documents are grouped
     twice, as they are and as the folder has them, and what remains of a copy goes too.
     """
+    use_small_batches(spark)
     docs = docs.select(*DOCUMENT_COLUMNS)
     return drop_near_duplicates(docs, known_copies=_former_copies(docs, read_table(spark, data_dir, "documents")))
 
@@ -83,7 +92,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add every row's SentencePiece ids, and whether they decode to its text. Null and empty texts have none."""
-    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), tokenizer_file(PIECE_BPE))
+    use_small_batches(spark)
+    return encode_pieces(docs.select(*DOCUMENT_COLUMNS), tokenizer_file(PIECE_BPE), memo_bytes=_WORD_MEMO_BYTES)
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:

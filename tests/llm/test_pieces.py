@@ -1,5 +1,8 @@
+import random
+import tracemalloc
 from functools import cache
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +66,22 @@ def test_decoding_equals_the_librarys_on_arbitrary_ids(lists):
     assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in lists]
 
 
+def test_many_new_words_are_encoded_in_little_memory():
+    chance = random.Random(5)
+    # Made-up words, nearly all different, so that nothing that is remembered helps.
+    texts = [" ".join("".join(chance.choices(ascii_letters, k=9)) for _ in range(100)) for _ in range(400)]
+    codec = PieceCodec(Path(tokenizer_file(PIECE_BPE)).read_bytes(), memo_bytes=1 << 10)
+    tracemalloc.start()
+    try:
+        encoded = codec.encode_and_check(pa.array(texts))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 << 20
+    assert encoded.field("token_ids").to_pylist() == codec_and_library()[1].encode(texts)
+    assert encoded.field("is_lossless").to_pylist() == [True] * 400
+
+
 def test_null_empty_and_very_long_texts_make_the_round_trip(spark):
     texts = [None, "", " ", "  two\r\nlines\t", "ab" * 60_000, "so many words, " * 150_000, "a▁b"]
     encoded = encode_pieces(numbered(spark, texts), tokenizer_file(PIECE_BPE))

@@ -3,11 +3,12 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from changescope.llm.inputs import DOCUMENT_COLUMNS, PIECE_BPE, tokenizer_file
-from changescope.llm.stages import keep_one_per_group
+from changescope.llm.stages import encode_documents, keep_one_per_group
 from tests.llm.corpus import prose, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -78,3 +79,16 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, staying)
     assert result.dtypes[: len(DOCUMENT_COLUMNS)] == docs.dtypes
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.STAGES[-1][1]
     assert stage(spark, docs.limit(0), folder).collect() == []
+
+
+@pytest.mark.parametrize(("own_limit", "most_rows"), [(None, 12), ("300k", 4)])
+def test_encoding_sends_workers_small_batches_and_respects_a_sessions_own_limit(spark, own_limit, most_rows):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_limit)
+    docs = session.range(0, 60, 1, 1).selectExpr(
+        "id AS doc_id", "repeat('word ', 20000) || id AS text", "'en' AS lang", "'web' AS source", "0L AS n_chars"
+    )
+    assert encode_documents(session, docs, "").where("is_lossless").count() == 60
+    batch_rows = F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts)), "long")
+    assert docs.select(F.max(batch_rows("text"))).first()[0] <= most_rows
